@@ -100,7 +100,8 @@ def read_timestamp(text: Column | str) -> Column:
     Any other text, and impossible dates, give null.
     """
     col = F.col(text) if isinstance(text, str) else text
-    return F.when(col.rlike(TIMESTAMP_PATTERN), col.try_cast("timestamp"))
+    # The appended zone makes the reading independent of the session time zone.
+    return F.when(col.rlike(TIMESTAMP_PATTERN), F.concat(col, F.lit("Z")).try_cast("timestamp"))
 
 
 def timestamp_text_invalid(text: Column | str) -> Column:
