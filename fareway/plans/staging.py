@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareway.operators.scd import pick_by_key
 from fareway.functions.payload import decode_payload, parse_ride_payloads, read_timestamps
 from fareway.schemas import LOOKUP_TABLES, RIDE_COLUMNS, STAGE_COLUMNS
 from fareway.sources.changefeed import append_only_feed
@@ -65,24 +66,6 @@ def arrival_order() -> Column:
     )
 
 
-def pick_by_key(
-    df: DataFrame, keys: list[str], columns: list[str], order: Column, last: bool, count_as: str | None = None
-) -> DataFrame:
-    """One row per key: ``columns`` from the first (or last) row by ``order``.
-
-    A hash aggregation with map-side combining, so a key holding a large
-    share of the rows is reduced on every executor before the shuffle.
-    """
-    picker = F.max_by if last else F.min_by
-    aggs = [picker(F.struct(*[F.col(c) for c in columns if c not in keys]), order).alias("_row")]
-    if count_as:
-        aggs.append(F.count(F.lit(1)).alias(count_as))
-    out = df.groupBy(*keys).agg(*aggs)
-    ordered = columns if all(k in columns for k in keys) else list(keys) + list(columns)
-    extra = [count_as] if count_as else []
-    return out.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in ordered], *extra)
-
-
 def current_state_frame(staged: DataFrame) -> DataFrame:
     """Latest version of each ride: the last staged row per ride id.
 
