@@ -78,7 +78,8 @@ def field_present(v: Column, name: str) -> Column:
 
 
 def is_json_object(v: Column) -> Column:
-    return F.coalesce(_json_type(v).startswith("OBJECT"), F.lit(False))
+    """True when a parsed payload is a JSON object."""
+    return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
 
 
 def parse_ride_payloads(df: DataFrame, text_col: str, keep: Iterable[str] = ()) -> DataFrame:
@@ -132,24 +133,51 @@ def read_timestamps(df: DataFrame, columns: Iterable[str] = TIMESTAMP_COLUMNS, s
 QUARANTINE_REASONS = ["null", "empty", "malformed", "not_object", "missing_field", "wrong_type"]
 
 
+def _kind(dtype: T.DataType) -> str:
+    if isinstance(dtype, T.LongType):
+        return "integer"
+    if isinstance(dtype, T.DoubleType):
+        return "number"
+    return "text"
+
+
+def _fits_kind(json_type: Column, kind: Column) -> Column:
+    number = F.lit(False)
+    for p in _NUMBER_PREFIXES:
+        number = number | json_type.startswith(p)
+    return (
+        (json_type == F.lit("VOID"))
+        | ((kind == F.lit("integer")) & json_type.isin(*_INTEGER_TYPES))
+        | ((kind == F.lit("number")) & number)
+        | ((kind == F.lit("text")) & (json_type == F.lit("STRING")))
+    )
+
+
 def quarantine_reason(value: Column | str) -> Column:
     """Why a binary message value is not a usable ride, or null when it is.
 
-    The first true reason wins, in the order of ``QUARANTINE_REASONS``.
+    The first true reason wins, in the order of ``QUARANTINE_REASONS``.  The
+    payload's top level is read once as a map of field name to value, and
+    one higher-order check walks its entries, so the expression stays small
+    whatever the number of ride fields.
     """
     raw = F.col(value) if isinstance(value, str) else value
     text = decode_payload(raw)
     v = parse_variant(text)
-    missing = F.lit(False)
-    wrong = F.lit(False)
-    for name, dtype in RIDE_FIELDS:
-        missing = missing | ~field_present(v, name)
-        wrong = wrong | ~field_fits(v, name, dtype)
+    fields = F.try_variant_get(v, "$", "map<string,variant>")
+    names = F.array(*[F.lit(n) for n, _ in RIDE_FIELDS])
+    kinds = F.create_map(*[x for n, t in RIDE_FIELDS for x in (F.lit(n), F.lit(_kind(t)))])
+    missing = F.size(F.array_except(names, F.map_keys(fields))) > 0
+    wrong = F.exists(
+        F.map_entries(fields),
+        lambda e: F.try_element_at(kinds, e["key"]).isNotNull()
+        & ~_fits_kind(F.schema_of_variant(e["value"]), F.try_element_at(kinds, e["key"])),
+    )
     return (
         F.when(raw.isNull(), F.lit("null"))
         .when(text.rlike(r"^\s*\z"), F.lit("empty"))
         .when(v.isNull(), F.lit("malformed"))
-        .when(~is_json_object(v), F.lit("not_object"))
+        .when(fields.isNull(), F.lit("not_object"))
         .when(missing, F.lit("missing_field"))
         .when(wrong, F.lit("wrong_type"))
     )

@@ -463,3 +463,18 @@ extra AS (SELECT k AS field, 'extra' AS kind FROM (SELECT unnest(keys) AS k FROM
 missing AS (SELECT n.field, 'missing' AS kind FROM o, names n WHERE NOT list_contains(o.keys, n.field))
 SELECT field, kind, count(*) AS messages FROM (SELECT * FROM extra UNION ALL SELECT * FROM missing) GROUP BY ALL
 """
+
+
+def _lookup_miss_sql() -> str:
+    parts = []
+    for col, table, key in LOOKUP_ROLES:
+        parts.append(
+            f"""SELECT '{col}' AS role, count(*) AS rows, count(*) FILTER (WHERE {col} IS NULL) AS null_ids,
+       count(*) FILTER (WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {key} FROM {table} WHERE {key} IS NOT NULL)) AS unmatched_ids,
+       count(DISTINCT {col}) FILTER (WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {key} FROM {table} WHERE {key} IS NOT NULL)) AS unmatched_values
+FROM s"""
+        )
+    return f"WITH s AS ({STAGE_RIDES_SQL})\n" + "\nUNION ALL\n".join(parts)
+
+
+LOOKUP_MISS_REPORT_SQL = _lookup_miss_sql()
