@@ -119,3 +119,7 @@ STATUS_COMPLETED = 1
 STATUS_CANCELLED = 2
 REASON_NONE = 4
 CANCEL_REASONS = (1, 2, 3)
+
+# The landed topic: the envelope plus a text copy of the payload.
+LANDED_SCHEMA = T.StructType(list(ENVELOPE_SCHEMA.fields) + [T.StructField("rides", T.StringType(), True)])
+ENVELOPE_COLUMNS = [f.name for f in ENVELOPE_SCHEMA.fields]
