@@ -386,3 +386,7 @@ passengers_latest = _gold("passengers_latest")
 passenger_contact_history = _gold("passenger_contact_history")
 driver_rating_history = _gold("driver_rating_history")
 first_seen_rides = _gold("first_seen_rides")
+
+LAND_RIDE_MESSAGES_SQL = """
+SELECT "key", value, topic, "partition", "offset", "timestamp", timestampType, decode(value) AS rides FROM ride_messages
+"""

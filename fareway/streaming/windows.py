@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareway.plans.staging import live_rides
+from fareway.plans.staging import STAGE_RIDES_SQL, live_rides
 from fareway.schemas import ENVELOPE_SCHEMA, LANDED_SCHEMA
 from fareway.streaming.keyed import read_table_rows, recompute_buckets
 from fareway.streaming.lakehouse import Inputs, LakehouseLayout, run_landing
@@ -71,3 +71,13 @@ def windowed_city_bookings(spark: SparkSession, root: str) -> DataFrame:
     return read_table_rows(spark, layout.table("windowed_city_bookings")).select(
         "window_start", "window_end", "pickup_city_id", "messages", "bookings"
     )
+
+
+WINDOWED_CITY_BOOKINGS_SQL = """
+WITH s AS ({stage})
+SELECT time_bucket(INTERVAL 15 MINUTE, booking_timestamp) AS window_start,
+       time_bucket(INTERVAL 15 MINUTE, booking_timestamp) + INTERVAL 15 MINUTE AS window_end,
+       pickup_city_id, count(*) AS messages, count(DISTINCT ride_id) AS bookings
+FROM s WHERE source = 'live' AND booking_timestamp IS NOT NULL AND pickup_city_id IS NOT NULL
+GROUP BY ALL
+""".format(stage=STAGE_RIDES_SQL)
