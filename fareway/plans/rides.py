@@ -21,6 +21,7 @@ from fareway.functions.rides import (
 from fareway.operators.joins import lookup_join, role_playing_join
 from fareway.operators.scd import pick_by_key, valid_rows
 from fareway.plans.model import DIM_PASSENGERS_SQL, WIDE_TABLE_SQL, build_wide_table, dim_passengers_frame
+from fareway.workspace import new_run_dir
 from fareway.plans.staging import (
     CURRENT_STATE_SQL,
     FIRST_ROWS_SQL,
@@ -168,7 +169,11 @@ def publish_messages(messages: DataFrame, path: str, fmt: str = "parquet", optio
 
 
 def publish_ride_messages(spark: SparkSession, root: str) -> DataFrame:
-    return publish_frame(RideTables(spark, root).current_state)
+    """Write one JSON message per ride to a new message folder; return what was written."""
+    folder = new_run_dir(spark, "published")
+    publish_messages(publish_frame(RideTables(spark, root).current_state), folder)
+    written = spark.read.parquet(folder)
+    return written.select(F.col("key").cast("string").alias("ride_id"), F.col("value").cast("string").alias("value"))
 
 
 def passenger_email_check_frame(passengers: DataFrame) -> DataFrame:

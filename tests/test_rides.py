@@ -91,3 +91,25 @@ def test_clean_text_is_idempotent(spark):
     twice = once.select(one_line("a").alias("a"), capitalize_first("m").alias("m"))
     assert once.collect() == twice.collect()
     assert once.first().a == "1 Main St, Unit 2\r, " and once.first().m == "Tesla model"
+
+
+def test_publish_writes_one_message_per_ride(spark, root):
+    published = rides.publish_ride_messages(spark, root)
+    current = RideTables(spark, root).current_state
+    assert published.count() == current.count()
+    assert published.select("ride_id").distinct().count() == current.count()
+
+
+def test_strict_timestamps_fail_lenient_null(spark):
+    from fareway.functions.payload import read_timestamps
+
+    # Made-up ride times for the test, one of them unreadable.
+    df = spark.createDataFrame(
+        [("2026-01-13T00:34:48.657695", "2026-01-13 00:35:48", None), ("not a time", "2026-02-30T00:00:00", "2026-01-13T00:34:48+01:00")],
+        "booking_timestamp string, pickup_timestamp string, dropoff_timestamp string",
+    )
+    lenient = read_timestamps(df).collect()
+    assert lenient[0].booking_timestamp is not None and lenient[0].pickup_timestamp is not None
+    assert lenient[1].booking_timestamp is None and lenient[1].pickup_timestamp is None and lenient[1].dropoff_timestamp is None
+    with pytest.raises(Exception, match="unreadable"):
+        read_timestamps(df, strict=True).collect()
