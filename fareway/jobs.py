@@ -48,6 +48,7 @@ JOBS = {
     "fare_quantiles_by_vehicle_type": reports.fare_quantiles_by_vehicle_type,
     "approx_daily_passengers_by_city": reports.approx_daily_passengers_by_city,
     "delivery_lag_quantiles": reports.delivery_lag_quantiles,
+    "driver_shift_sessions": reports.driver_shift_sessions,
     # Data quality.
     "late_rides": quality.late_rides,
     "duplicate_deliveries": quality.duplicate_deliveries,

@@ -39,13 +39,46 @@ def with_neighbour(
     rows = df.withColumn(bucket, bucket_of(order, bucket_micros)).withColumn("_nb_value", value)
     in_bucket = Window.partitionBy(*keys, bucket).orderBy(order)
     local = F.lag("_nb_value").over(in_bucket) if prev else F.lead("_nb_value").over(in_bucket)
-    rows = rows.withColumn("_nb_local", local)
+    windowed = rows.withColumn("_nb_local", local)
+    # The summary is taken from the windowed rows, which are already
+    # partitioned by (key, bucket): no second shuffle, and the input is
+    # computed once for both branches.
     edge_pick = F.max_by("_nb_value", order) if prev else F.min_by("_nb_value", order)
-    edges = rows.groupBy(*keys, bucket).agg(edge_pick.alias("_nb_edge"))
+    edges = windowed.groupBy(*keys, bucket).agg(
+        edge_pick.alias("_nb_edge"),
+        # Reading the window's output keeps the window in this branch, so
+        # both branches share one shuffle instead of recomputing the input.
+        F.count("_nb_local").alias("_nb_inner"),
+    )
     across = Window.partitionBy(*keys).orderBy(bucket)
     carry = F.lag("_nb_edge").over(across) if prev else F.lead("_nb_edge").over(across)
     edges = edges.select(*keys, bucket, carry.alias("_nb_carry"))
-    joined = rows.join(edges, [*keys, bucket], "left")
+    joined = windowed.join(edges, [*keys, bucket], "left")
     return joined.withColumn(out, F.coalesce("_nb_local", "_nb_carry")).drop(
         bucket, "_nb_value", "_nb_local", "_nb_carry"
     )
+
+
+def with_running_sum(
+    df: DataFrame,
+    keys: list[str],
+    order: str,
+    value: str,
+    out: str,
+    bucket_micros: int = DEFAULT_BUCKET_MICROS,
+) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the key's rows up to and including this one.
+
+    ``order`` must be a non-null timestamp column, unique within a key.  Sums
+    run per (key, time bucket); each bucket adds the total of the key's
+    earlier buckets from a one-row-per-bucket summary.
+    """
+    bucket = "_rs_bucket"
+    rows = df.withColumn(bucket, bucket_of(order, bucket_micros))
+    in_bucket = Window.partitionBy(*keys, bucket).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    windowed = rows.withColumn("_rs_local", F.sum(value).over(in_bucket))
+    totals = windowed.groupBy(*keys, bucket).agg(F.sum(value).alias("_rs_total"), F.count("_rs_local").alias("_rs_inner"))
+    before = Window.partitionBy(*keys).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(*keys, bucket, F.coalesce(F.sum("_rs_total").over(before), F.lit(0)).alias("_rs_carry"))
+    joined = windowed.join(carry, [*keys, bucket], "left")
+    return joined.withColumn(out, F.col("_rs_local") + F.col("_rs_carry")).drop(bucket, "_rs_local", "_rs_carry")

@@ -225,6 +225,7 @@ def late_rows_frame(live: DataFrame, delay_micros: int = WATERMARK_DELAY_MICROS,
         Window.unboundedPreceding, -1
     )
     rows = rows.withColumn("_local", F.max("booking_timestamp").over(in_bucket))
+    # Taken from the windowed rows, already partitioned by bucket.
     buckets = rows.groupBy("_bucket").agg(F.max("booking_timestamp").alias("_bmax"))
     # One row per bucket: a single ordered window over this summary is small.
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -270,7 +271,7 @@ def status_conflicts_frame(current: DataFrame) -> DataFrame:
 
 
 def status_reason_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    return status_conflicts_frame(RideTables(spark, root).current_state)
+    return status_conflicts_frame(RideTables(spark, root).current("ride_status_id", "cancellation_reason_id"))
 
 
 def ride_preview(spark: SparkSession, root: str, n: int = 100) -> DataFrame:

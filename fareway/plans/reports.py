@@ -55,7 +55,7 @@ def revenue_report(rides: DataFrame, cities: DataFrame, vehicle_types: DataFrame
 def revenue_by_region_vehicle_type(spark: SparkSession, root: str) -> DataFrame:
     """Headline report: rides and revenue by pickup region and vehicle type."""
     t = RideTables(spark, root)
-    return revenue_report(t.current_state, t.lookups["map_cities"], t.lookups["map_vehicle_types"])
+    return revenue_report(t.current("pickup_city_id", "vehicle_type_id", "ride_status_id", "total_fare"), t.lookups["map_cities"], t.lookups["map_vehicle_types"])
 
 
 REVENUE_BY_REGION_VEHICLE_TYPE_SQL = f"""
@@ -72,7 +72,7 @@ GROUP BY ALL
 
 def daily_city_rides(spark: SparkSession, root: str) -> DataFrame:
     """Daily rides, cancellations and revenue per pickup city (UTC days)."""
-    rides = RideTables(spark, root).current_state.where(F.col("pickup_timestamp").isNotNull())
+    rides = RideTables(spark, root).current("pickup_timestamp", "pickup_city_id", "ride_status_id", "total_fare").where(F.col("pickup_timestamp").isNotNull())
     return rides.groupBy(utc_date("pickup_timestamp").alias("day"), "pickup_city_id").agg(
         F.count(F.lit(1)).alias("rides"),
         _count_if(_status() == STATUS_CANCELLED).alias("cancelled"),
@@ -91,7 +91,7 @@ FROM cs WHERE pickup_timestamp IS NOT NULL GROUP BY ALL
 def cancellation_by_city_reason(spark: SparkSession, root: str) -> DataFrame:
     """Cancelled rides per pickup city and reason, with the city's share."""
     t = RideTables(spark, root)
-    per_pair = t.current_state.groupBy("pickup_city_id", "cancellation_reason_id").agg(
+    per_pair = t.current("pickup_city_id", "cancellation_reason_id", "ride_status_id").groupBy("pickup_city_id", "cancellation_reason_id").agg(
         F.count(F.lit(1)).alias("_all"),
         _count_if(_status() == STATUS_CANCELLED).alias("cancelled"),
     )
@@ -133,7 +133,7 @@ def payment_method_mix(spark: SparkSession, root: str) -> DataFrame:
     """Share of rides, tips and fares per payment method."""
     t = RideTables(spark, root)
     tip = F.col("tip_amount")
-    per_method = t.current_state.groupBy("payment_method_id").agg(
+    per_method = t.current("payment_method_id", "tip_amount").groupBy("payment_method_id").agg(
         F.count(F.lit(1)).alias("rides"),
         _sum_or_zero(tip).alias("total_tip"),
         F.avg(tip).alias("avg_tip"),
@@ -170,7 +170,7 @@ FROM m LEFT JOIN map_payment_methods p ON m.payment_method_id = p.payment_method
 
 def top_drivers_by_revenue(spark: SparkSession, root: str) -> DataFrame:
     """The ten drivers with the highest revenue from completed rides."""
-    rides = RideTables(spark, root).current_state.where(
+    rides = RideTables(spark, root).current("driver_id", "ride_status_id", "total_fare").where(
         (_status() == STATUS_COMPLETED) & F.col("driver_id").isNotNull()
     )
     per_driver = rides.groupBy("driver_id").agg(F.sum(_fare()).alias("revenue"), F.count(F.lit(1)).alias("rides"))
@@ -188,7 +188,7 @@ FROM d QUALIFY rank <= 10
 
 def top_passengers_by_spend(spark: SparkSession, root: str) -> DataFrame:
     """The twenty passengers who spent the most, with their ride counts."""
-    rides = RideTables(spark, root).current_state.where(F.col("passenger_id").isNotNull())
+    rides = RideTables(spark, root).current("passenger_id", "total_fare").where(F.col("passenger_id").isNotNull())
     per_passenger = rides.groupBy("passenger_id").agg(F.sum(_fare()).alias("spend"), F.count(F.lit(1)).alias("rides"))
     return ranked_top(per_passenger, 20, [F.col("spend").desc_nulls_last(), F.col("passenger_id").asc()])
 
@@ -204,7 +204,7 @@ FROM d QUALIFY rank <= 20
 
 def hourly_demand(spark: SparkSession, root: str) -> DataFrame:
     """Bookings and cancellations by UTC weekday (1 = Monday) and hour."""
-    rides = RideTables(spark, root).current_state.where(F.col("booking_timestamp").isNotNull())
+    rides = RideTables(spark, root).current("booking_timestamp", "ride_status_id").where(F.col("booking_timestamp").isNotNull())
     return rides.groupBy(
         iso_weekday(utc_date("booking_timestamp")).alias("weekday"), utc_hour("booking_timestamp").alias("hour")
     ).agg(F.count(F.lit(1)).alias("rides"), _count_if(_status() == STATUS_CANCELLED).alias("cancelled"))
@@ -221,7 +221,7 @@ FROM cs WHERE booking_timestamp IS NOT NULL GROUP BY ALL
 def surge_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Average and maximum surge, and share of surged rides, by pickup hour."""
     surge = F.col("surge_multiplier")
-    rides = RideTables(spark, root).current_state.where(F.col("pickup_timestamp").isNotNull() & surge.isNotNull())
+    rides = RideTables(spark, root).current("pickup_timestamp", "surge_multiplier").where(F.col("pickup_timestamp").isNotNull() & surge.isNotNull())
     return rides.groupBy(utc_hour("pickup_timestamp").alias("hour")).agg(
         F.count(F.lit(1)).alias("rides"),
         F.avg(surge).alias("avg_surge"),
@@ -242,7 +242,7 @@ def rating_by_vehicle_make(spark: SparkSession, root: str) -> DataFrame:
     """Passenger ratings per vehicle make."""
     t = RideTables(spark, root)
     rating = F.col("rating")
-    per_make = t.current_state.groupBy("vehicle_make_id").agg(
+    per_make = t.current("vehicle_make_id", "rating").groupBy("vehicle_make_id").agg(
         F.count(F.lit(1)).alias("rides"),
         F.count(rating).alias("rated_rides"),
         F.avg(rating).alias("avg_rating"),
@@ -273,7 +273,7 @@ FROM m LEFT JOIN map_vehicle_makes v ON m.vehicle_make_id = v.vehicle_make_id
 
 def city_pair_flows(spark: SparkSession, root: str) -> DataFrame:
     """Rides, average distance and duration per pickup and drop-off city pair."""
-    rides = RideTables(spark, root).current_state
+    rides = RideTables(spark, root).current("pickup_city_id", "dropoff_city_id", "distance_miles", "duration_minutes")
     pairs = rides.groupBy("pickup_city_id", "dropoff_city_id").agg(
         F.count(F.lit(1)).alias("rides"),
         F.avg("distance_miles").alias("avg_distance"),
@@ -292,7 +292,7 @@ FROM cs GROUP BY ALL
 
 def driver_daily_activity(spark: SparkSession, root: str) -> DataFrame:
     """Per driver and UTC day: rides, and minutes, miles and earnings of completed rides."""
-    rides = RideTables(spark, root).current_state.where(
+    rides = RideTables(spark, root).current("driver_id", "pickup_timestamp", "ride_status_id", "duration_minutes", "distance_miles", "total_fare").where(
         F.col("driver_id").isNotNull() & F.col("pickup_timestamp").isNotNull()
     )
     done = _status() == STATUS_COMPLETED
@@ -322,7 +322,7 @@ def passenger_monthly_cohorts(spark: SparkSession, root: str) -> DataFrame:
     Rides are first reduced to distinct (passenger, month) pairs, so the
     busiest passenger contributes one row per month to the later steps.
     """
-    rides = RideTables(spark, root).current_state.where(
+    rides = RideTables(spark, root).current("passenger_id", "booking_timestamp").where(
         F.col("passenger_id").isNotNull() & F.col("booking_timestamp").isNotNull()
     )
     active = rides.select("passenger_id", month_start(utc_date("booking_timestamp")).alias("month")).distinct()
@@ -359,7 +359,7 @@ def fare_quantiles_by_vehicle_type(spark: SparkSession, root: str, accuracy: int
     ``percentile_approx`` keeps a mergeable quantile sketch per group with a
     rank error of 1/accuracy and returns values that occur in the data.
     """
-    rides = RideTables(spark, root).current_state.where(_fare().isNotNull())
+    rides = RideTables(spark, root).current("vehicle_type_id", "total_fare").where(_fare().isNotNull())
     q = F.percentile_approx(_fare(), [0.5, 0.9, 0.99], accuracy)
     per_type = rides.groupBy("vehicle_type_id").agg(F.count(F.lit(1)).alias("rides"), q.alias("_q"))
     return per_type.select(
@@ -378,7 +378,7 @@ def approx_daily_passengers_by_city(spark: SparkSession, root: str, rsd: float =
     gathers its passenger ids in one place.  The estimate is capped at the
     exact ride count, which bounds the distinct count from above.
     """
-    rides = RideTables(spark, root).current_state.where(
+    rides = RideTables(spark, root).current("passenger_id", "pickup_timestamp", "pickup_city_id").where(
         F.col("passenger_id").isNotNull() & F.col("pickup_timestamp").isNotNull()
     )
     per_day = rides.groupBy(utc_date("pickup_timestamp").alias("day"), "pickup_city_id").agg(
@@ -412,3 +412,67 @@ WITH s AS ({STAGE_RIDES_SQL})
 SELECT CAST(arrival AS DATE) AS day, (epoch_us(arrival) - epoch_us(booking_timestamp)) / 1e6 AS lag
 FROM s WHERE source = 'live' AND booking_timestamp IS NOT NULL
 """
+
+
+
+SHIFT_GAP_MINUTES = 30
+
+
+def driver_shifts_frame(rides: DataFrame, gap_minutes: int = SHIFT_GAP_MINUTES) -> DataFrame:
+    """Per driver, shifts of consecutive rides whose pickups are less than
+    ``gap_minutes`` apart: first and last pickup, rides, minutes driven and
+    earnings from completed rides.
+
+    A shift opens at a driver's first pickup and wherever the previous pickup
+    is ``gap_minutes`` or more earlier; shift numbers are a running count of
+    openings.  Both the previous pickup and the running count are computed
+    per (driver, time bucket) with a small per-bucket carry, so a busy
+    driver is never one task's whole input.
+    """
+    from fareway.operators.neighbours import with_neighbour, with_running_sum
+
+    rows = rides.where(F.col("driver_id").isNotNull() & F.col("pickup_timestamp").isNotNull())
+    per_pickup = rows.groupBy("driver_id", "pickup_timestamp").agg(
+        F.count(F.lit(1)).alias("rides"),
+        F.coalesce(F.sum("duration_minutes"), F.lit(0)).alias("minutes"),
+        F.coalesce(F.sum(F.when(_status() == STATUS_COMPLETED, _fare())), F.lit(0.0)).alias("earnings"),
+    )
+    with_prev = with_neighbour(per_pickup, ["driver_id"], "pickup_timestamp", F.col("pickup_timestamp"), "_prev")
+    gap = F.lit(gap_minutes * 60_000_000)
+    opens = F.col("_prev").isNull() | ((F.unix_micros("pickup_timestamp") - F.unix_micros("_prev")) >= gap)
+    numbered = with_running_sum(
+        with_prev.withColumn("_opens", opens.cast("long")), ["driver_id"], "pickup_timestamp", "_opens", "shift_number"
+    )
+    shifts = numbered.groupBy("driver_id", "shift_number").agg(
+        F.min("pickup_timestamp").alias("first_pickup"),
+        F.max("pickup_timestamp").alias("last_pickup"),
+        F.sum("rides").alias("rides"),
+        F.sum("minutes").cast("bigint").alias("minutes"),
+        F.sum("earnings").alias("earnings"),
+    )
+    return shifts.select(
+        "driver_id", F.col("shift_number").cast("int"), "first_pickup", "last_pickup", "rides", "minutes", "earnings"
+    )
+
+
+def driver_shift_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Driver shifts: rides grouped into sessions split by 30-minute gaps."""
+    rides = RideTables(spark, root).current(
+        "driver_id", "pickup_timestamp", "duration_minutes", "ride_status_id", "total_fare"
+    )
+    return driver_shifts_frame(rides)
+
+
+DRIVER_SHIFT_SESSIONS_SQL = f"""
+WITH cs AS ({CURRENT_STATE_SQL}),
+p AS (SELECT driver_id, pickup_timestamp, count(*) AS rides, coalesce(sum(duration_minutes), 0) AS minutes,
+             coalesce(sum(total_fare) FILTER (WHERE ride_status_id = 1), 0) AS earnings
+      FROM cs WHERE driver_id IS NOT NULL AND pickup_timestamp IS NOT NULL GROUP BY ALL),
+o AS (SELECT *, CASE WHEN lag(pickup_timestamp) OVER w IS NULL
+                       OR pickup_timestamp - lag(pickup_timestamp) OVER w >= INTERVAL 30 MINUTE THEN 1 ELSE 0 END AS opens
+      FROM p WINDOW w AS (PARTITION BY driver_id ORDER BY pickup_timestamp)),
+n AS (SELECT *, sum(opens) OVER (PARTITION BY driver_id ORDER BY pickup_timestamp) AS shift_number FROM o)
+SELECT driver_id, CAST(shift_number AS INTEGER) AS shift_number, min(pickup_timestamp) AS first_pickup,
+       max(pickup_timestamp) AS last_pickup, sum(rides) AS rides, sum(minutes) AS minutes, sum(earnings) AS earnings
+FROM n GROUP BY driver_id, shift_number
+"""

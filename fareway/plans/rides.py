@@ -31,6 +31,7 @@ from fareway.plans.staging import (
 )
 
 FARES = ["distance_fare", "time_fare", "subtotal", "total_fare"]
+_PRICE_INPUTS = ["distance_miles", "duration_minutes", "surge_multiplier", "tip_amount"]
 
 
 def standard_prices(rides: DataFrame) -> DataFrame:
@@ -49,12 +50,12 @@ def rate_card_prices(rides: DataFrame, vehicle_types: DataFrame) -> DataFrame:
 
 
 def reprice_standard_rates(spark: SparkSession, root: str) -> DataFrame:
-    return standard_prices(RideTables(spark, root).first_rows)
+    return standard_prices(RideTables(spark, root).first(*_PRICE_INPUTS))
 
 
 def reprice_by_vehicle_type(spark: SparkSession, root: str) -> DataFrame:
     t = RideTables(spark, root)
-    return rate_card_prices(t.first_rows, t.lookups["map_vehicle_types"])
+    return rate_card_prices(t.first(*_PRICE_INPUTS, "vehicle_type_id"), t.lookups["map_vehicle_types"])
 
 
 def fare_discrepancies_frame(first_rows: DataFrame) -> DataFrame:
@@ -72,14 +73,14 @@ def fare_discrepancies_frame(first_rows: DataFrame) -> DataFrame:
 
 
 def fare_discrepancies(spark: SparkSession, root: str) -> DataFrame:
-    return fare_discrepancies_frame(RideTables(spark, root).first_rows)
+    return fare_discrepancies_frame(RideTables(spark, root).first(*_PRICE_INPUTS, *FARES))
 
 
 def rate_card_revenue_gap(spark: SparkSession, root: str) -> DataFrame:
     """Revenue per vehicle type at standard rates versus the type's rate card."""
     t = RideTables(spark, root)
     types = t.lookups["map_vehicle_types"]
-    rated = t.first_rows.join(
+    rated = t.first(*_PRICE_INPUTS, "vehicle_type_id").join(
         types.select("vehicle_type_id", "base_rate", "per_mile", "per_minute"), "vehicle_type_id", "inner"
     )
     std = price("distance_miles", "duration_minutes", "surge_multiplier", "tip_amount")["total_fare"]
@@ -97,7 +98,7 @@ def rate_card_revenue_gap(spark: SparkSession, root: str) -> DataFrame:
 
 def trip_timeline_check(spark: SparkSession, root: str) -> DataFrame:
     """Drop-off equals pickup plus duration; booking precedes pickup by 1-10 minutes."""
-    rides = RideTables(spark, root).first_rows
+    rides = RideTables(spark, root).first("booking_timestamp", "pickup_timestamp", "dropoff_timestamp", "duration_minutes")
     exp = expected_dropoff("pickup_timestamp", "duration_minutes")
     lead = lead_minutes("booking_timestamp", "pickup_timestamp")
     return rides.select(
@@ -140,7 +141,7 @@ def encode_lookup_labels(spark: SparkSession, root: str) -> DataFrame:
 
 def clean_ride_text(spark: SparkSession, root: str) -> DataFrame:
     """Addresses on one line and vehicle models capitalised."""
-    rides = RideTables(spark, root).first_rows
+    rides = RideTables(spark, root).first("pickup_address", "dropoff_address", "vehicle_model")
     return rides.select(
         "ride_id",
         one_line("pickup_address").alias("pickup_address"),

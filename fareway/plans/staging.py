@@ -66,19 +66,28 @@ def arrival_order() -> Column:
     )
 
 
-def current_state_frame(staged: DataFrame) -> DataFrame:
+def _with_key(columns: list[str] | None, default: list[str]) -> list[str]:
+    cols = list(columns or default)
+    return cols if "ride_id" in cols else ["ride_id", *cols]
+
+
+def current_state_frame(staged: DataFrame, columns: list[str] | None = None, deliveries: bool = True) -> DataFrame:
     """Latest version of each ride: the last staged row per ride id.
 
     ``deliveries`` counts the staged rows of the ride, repeats included.
-    Rows with a null ride id are set aside.
+    Rows with a null ride id are set aside.  Pass ``columns`` to carry only
+    the fields a job reads: fields are taken from the ride's last row, so
+    the values are the same, and unread payload fields are never parsed or
+    shuffled.
     """
     rows = staged.where(F.col("ride_id").isNotNull())
-    return pick_by_key(rows, ["ride_id"], RIDE_COLUMNS + ["arrival"], arrival_order(), last=True, count_as="deliveries")
+    cols = _with_key(columns, RIDE_COLUMNS + ["arrival"])
+    return pick_by_key(rows, ["ride_id"], cols, arrival_order(), last=True, count_as="deliveries" if deliveries else None)
 
 
 def first_rows_frame(staged: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The first staged row per non-null ride id, in arrival order."""
-    cols = list(columns or RIDE_COLUMNS)
+    cols = _with_key(columns, RIDE_COLUMNS)
     rows = staged.where(F.col("ride_id").isNotNull())
     return pick_by_key(rows, ["ride_id"], cols, arrival_order(), last=False)
 
@@ -121,6 +130,14 @@ class RideTables:
     def first_rows(self) -> DataFrame:
         return first_rows_frame(self.staged)
 
+    def current(self, *columns: str) -> DataFrame:
+        """The current state with only the named ride fields."""
+        return current_state_frame(self.staged, list(columns), deliveries=False)
+
+    def first(self, *columns: str) -> DataFrame:
+        """The first staged row per ride with only the named fields."""
+        return first_rows_frame(self.staged, list(columns))
+
 
 def stage_rides(spark: SparkSession, root: str) -> DataFrame:
     """Batch staging of the backfill and the live topic (see streaming.staging)."""

@@ -23,6 +23,7 @@ EXACT = [
     (reports.city_pair_flows, reports.CITY_PAIR_FLOWS_SQL),
     (reports.driver_daily_activity, reports.DRIVER_DAILY_ACTIVITY_SQL),
     (reports.passenger_monthly_cohorts, reports.PASSENGER_MONTHLY_COHORTS_SQL),
+    (reports.driver_shift_sessions, reports.DRIVER_SHIFT_SESSIONS_SQL),
 ]
 
 
