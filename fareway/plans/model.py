@@ -165,7 +165,7 @@ def dim_location_history(spark: SparkSession, root: str) -> DataFrame:
     return scd2(seen, [LOCATION_KEY], "updated_at", LOCATION_ATTRIBUTES)
 
 
-# Reference SQL for the gold tables (DuckDB).
+# Expected-result SQL for the gold tables (DuckDB).
 
 WIDE_TABLE_SQL = f"""
 WITH staged AS ({STAGE_RIDES_SQL})

@@ -312,7 +312,7 @@ def driver_rating_history(spark: SparkSession, root: str) -> DataFrame:
     return scd2(staged, ["driver_id"], "booking_timestamp", ["driver_rating", "driver_phone"])
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 
 _LIVE_TYPED_SQL = f"SELECT * FROM ({STAGE_RIDES_SQL}) WHERE source = 'live'"
 

@@ -224,7 +224,7 @@ def wide_table_filtered(spark: SparkSession, root: str, predicates: list[str] |
     return wide.select("ride_id", "pickup_city_id", "pickup_region", "ride_status_id", "is_completed", "total_fare")
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 
 
 def _duck_price(base: str, mile: str, minute: str) -> str:

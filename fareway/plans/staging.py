@@ -154,7 +154,7 @@ def backfill_append_only_feed(spark: SparkSession, root: str) -> DataFrame:
     return append_only_feed(RideTables(spark, root).backfill)
 
 
-# Reference SQL (DuckDB, input tables registered as views under their names)
+# Expected-result SQL (DuckDB, input tables registered as views under their names)
 # stating what staging and the current-state table hold; the tests compare
 # the Spark jobs with it.
 

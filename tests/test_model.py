@@ -1,4 +1,4 @@
-"""Gold tables and city-lookup histories, compared with reference SQL."""
+"""Gold tables and city-lookup histories, compared with expected-result SQL."""
 
 from __future__ import annotations
 

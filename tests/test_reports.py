@@ -1,4 +1,4 @@
-"""Reports over the ride current state, compared with reference SQL."""
+"""Reports over the ride current state, compared with expected-result SQL."""
 
 from __future__ import annotations
 
