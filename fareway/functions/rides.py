@@ -41,6 +41,11 @@ def expected_dropoff(pickup: Column | str, minutes: Column | str) -> Column:
     return F.timestamp_add("MINUTE", _col(minutes), _col(pickup))
 
 
+def booking_time(pickup: Column | str, lead: Column | str) -> Column:
+    """Booking time: pickup minus the lead time in minutes."""
+    return F.timestamp_add("MINUTE", -_col(lead), _col(pickup))
+
+
 def lead_minutes(booking: Column | str, pickup: Column | str) -> Column:
     """Minutes from booking to pickup, as a double."""
     return (F.unix_micros(_col(pickup)) - F.unix_micros(_col(booking))) / F.lit(60_000_000.0)

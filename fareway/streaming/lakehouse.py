@@ -98,6 +98,15 @@ class LakehouseLayout:
         return self.table("rides_raw")
 
 
+def reset_layout(spark: SparkSession, label: str = "lakehouse") -> LakehouseLayout:
+    """A fresh, empty layout: its tables and checkpoints rebuild from scratch.
+
+    Nothing is deleted; the previous folder stays for inspection and is
+    retired by whatever manages the shared storage.
+    """
+    return LakehouseLayout(new_run_dir(spark, label))
+
+
 @dataclass(frozen=True)
 class Inputs:
     """Where the topic, the backfill feed, the lookups and the spec come from."""
