@@ -1,9 +1,10 @@
 """Decode, parse and type JSON ride payloads.
 
-A payload is parsed once into a Spark variant; each ride field is then read
-with its exact JSON type, so a field whose JSON value does not fit the ride
-schema (text or a fraction in an integer field, text in a number field, a
-number in a text field) is null while the other fields survive.  A null,
+A payload is parsed once, each ride field into a Spark variant; each field
+is then read with its exact JSON type, so a field whose JSON value does not
+fit the ride schema (text or a fraction in an integer field, text in a
+number field, a number in a text field) is null while the other fields
+survive.  A null,
 empty, truncated or non-object payload gives all fields null.  Everything
 runs as built-in JVM expressions, with no Python worker.
 """
@@ -52,10 +53,7 @@ def _fits(json_type: Column, spark_type: T.DataType) -> Column:
     if isinstance(spark_type, T.LongType):
         return json_type.isin(*_INTEGER_TYPES)
     if isinstance(spark_type, T.DoubleType):
-        cond = F.lit(False)
-        for p in _NUMBER_PREFIXES:
-            cond = cond | json_type.startswith(p)
-        return cond
+        return json_type.isin(*_INTEGER_TYPES, "DOUBLE", "FLOAT") | json_type.startswith("DECIMAL")
     return json_type == F.lit("STRING")
 
 
@@ -85,14 +83,26 @@ def is_json_object(v: Column) -> Column:
 def parse_ride_payloads(df: DataFrame, text_col: str, keep: Iterable[str] = ()) -> DataFrame:
     """Replace a JSON text column by the 43 ride fields, keeping ``keep``.
 
-    The payload is parsed once into a variant column; each field is then a
-    cheap lookup into it.  Ride times stay text; :func:`read_timestamps`
-    converts them.
+    One JSON pass reads each ride field as a variant (Jackson's streaming
+    parser, matching names exactly); each field's JSON type is then taken
+    once and the value cast only when the type fits.  Unknown fields are
+    skipped by the parser, and malformed or non-object text gives nulls.
+    Ride times stay text; :func:`read_timestamps` converts them.
     """
     keep = list(keep)
-    parsed = df.select(parse_variant(text_col).alias("_payload"), *keep)
-    v = F.col("_payload")
-    return parsed.select(*[typed_field(v, name, dtype).alias(name) for name, dtype in RIDE_FIELDS], *keep)
+    as_variants = ", ".join(f"`{name}` variant" for name, _ in RIDE_FIELDS)
+    fields = df.select(F.from_json(F.col(text_col), as_variants).alias("_payload"), *keep)
+    fields = fields.select(*[F.col("_payload").getField(n).alias(n) for n, _ in RIDE_FIELDS], *keep)
+    typed = fields.select(
+        *[F.col(n) for n, _ in RIDE_FIELDS], *[_json_type(F.col(n)).alias(f"_type_{n}") for n, _ in RIDE_FIELDS], *keep
+    )
+    return typed.select(
+        *[
+            F.when(_fits(F.col(f"_type_{n}"), dtype), F.variant_get(F.col(n), "$", dtype.simpleString())).alias(n)
+            for n, dtype in RIDE_FIELDS
+        ],
+        *keep,
+    )
 
 
 def read_timestamp(text: Column | str) -> Column:

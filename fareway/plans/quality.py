@@ -121,7 +121,9 @@ def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
     rows = _message_ride_ids(RideTables(spark, root).messages).where(F.col("ride_id").isNotNull())
     per = rows.groupBy("ride_id").agg(
         F.count(F.lit(1)).alias("deliveries"),
-        F.count_distinct("value").alias("distinct_payloads"),
+        # Payloads are compared by SHA-256 digest: 32 bytes per row cross the
+        # shuffle instead of the whole payload; equal bytes give equal digests.
+        F.count_distinct(F.sha2("value", 256)).alias("distinct_payloads"),
         F.count_distinct("partition", "offset").alias("distinct_positions"),
         F.min("timestamp").alias("first_timestamp"),
         F.max("timestamp").alias("last_timestamp"),
