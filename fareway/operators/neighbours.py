@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from fareway.functions.timeparts import bucket_of
 
-DEFAULT_BUCKET_MICROS = 3_600_000_000  # one hour
+# One minute: a key's rows within a minute share a task, and the per-key
+# carry summary has at most one row per minute in which the key is active.
+DEFAULT_BUCKET_MICROS = 60_000_000
 
 
 def with_neighbour(

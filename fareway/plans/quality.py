@@ -214,21 +214,27 @@ def late_rows_frame(live: DataFrame, delay_micros: int = WATERMARK_DELAY_MICROS,
     """Live rows behind the event-time watermark when they arrive.
 
     The watermark at a row is the greatest booking time of all earlier rows
-    (by broker time, partition, offset) minus the delay.  The running
-    maximum is computed per time bucket of broker time, and each bucket
-    starts from the maximum of all earlier buckets, taken from a one-row-per-
-    bucket summary, so no task sees more than a bucket.
+    (by broker time, partition, offset) minus the delay.  Exact copies of a
+    message are collapsed first (a copy cannot move the watermark past its
+    own booking time) and expanded again at the end, so a large group of
+    copies costs one row.  The running maximum is computed per time bucket
+    of broker time, and each bucket starts from the maximum of all earlier
+    buckets, taken from a one-row-per-bucket summary.
     """
-    rows = live.where(F.col("booking_timestamp").isNotNull()).select(
-        "partition", "offset", "ride_id", "booking_timestamp", F.col("arrival").alias("timestamp"),
-        bucket_of("arrival", bucket_micros).alias("_bucket"),
+    cols = ["partition", "offset", "ride_id", "booking_timestamp", "timestamp"]
+    rows = (
+        live.where(F.col("booking_timestamp").isNotNull())
+        .select("partition", "offset", "ride_id", "booking_timestamp", F.col("arrival").alias("timestamp"))
+        .groupBy(*cols)
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .withColumn("_bucket", bucket_of("timestamp", bucket_micros))
     )
     in_bucket = Window.partitionBy("_bucket").orderBy("timestamp", "partition", "offset").rowsBetween(
         Window.unboundedPreceding, -1
     )
     rows = rows.withColumn("_local", F.max("booking_timestamp").over(in_bucket))
     # Taken from the windowed rows, already partitioned by bucket.
-    buckets = rows.groupBy("_bucket").agg(F.max("booking_timestamp").alias("_bmax"))
+    buckets = rows.groupBy("_bucket").agg(F.max("booking_timestamp").alias("_bmax"), F.count("_local").alias("_n"))
     # One row per bucket: a single ordered window over this summary is small.
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     buckets = buckets.select("_bucket", F.max("_bmax").over(before).alias("_carry"))
@@ -237,7 +243,8 @@ def late_rows_frame(live: DataFrame, delay_micros: int = WATERMARK_DELAY_MICROS,
     watermark = F.timestamp_micros(F.unix_micros(peak) - F.lit(delay_micros))
     flagged = joined.withColumn("watermark", watermark)
     late = flagged.where(F.col("booking_timestamp") < F.col("watermark"))
-    return late.select(
+    expanded = late.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int"))))
+    return expanded.select(
         "partition",
         "offset",
         "ride_id",

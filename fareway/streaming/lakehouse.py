@@ -250,7 +250,8 @@ def process_batch(
     back_rows = batch.where(F.col(_SOURCE) == "backfill").select(*[f.name for f in BACKFILL_SCHEMA.fields])
     staged_batch = backfill_rides(back_rows).unionByName(live_rides(live_msgs))
     write_batch(staged_batch, layout.table("stg_rides"), batch_id)
-    write_batch(quarantine_frame(live_msgs), layout.table("quarantine"), batch_id)
+    if "quarantine" in tables:
+        write_batch(quarantine_frame(live_msgs), layout.table("quarantine"), batch_id)
     staged = read_batches(spark, layout.table("stg_rides"), upto=batch_id).where(F.col("batch_id") == batch_id).drop("batch_id")
 
     lookups = {n: spark.read.parquet(p) for n, p in inputs.lookup_paths.items()}
@@ -307,7 +308,7 @@ def run_model(
     spark: SparkSession, inputs: Inputs, layout: LakehouseLayout, tables: list[str] | None = None
 ) -> None:
     """Process every landed message and backfill commit not yet processed, then stop."""
-    chosen = list(GOLD_TABLES if tables is None else tables)
+    chosen = list(["quarantine", *GOLD_TABLES] if tables is None else tables)
     query = (
         _flows(spark, inputs, layout)
         .writeStream.foreachBatch(lambda df, bid: process_batch(spark, df, bid, inputs, layout, chosen))
@@ -351,7 +352,7 @@ def _fresh(spark: SparkSession, root: str, label: str, tables: list[str]) -> tup
 
 def incremental_lakehouse_run(spark: SparkSession, root: str) -> DataFrame:
     """A full triggered run into a new lakehouse; returns each table's row count."""
-    layout, _ = _fresh(spark, root, "lakehouse", GOLD_TABLES)
+    layout, _ = _fresh(spark, root, "lakehouse", ["quarantine", *GOLD_TABLES])
     return run_summary(spark, layout)
 
 
@@ -380,7 +381,7 @@ def _gold(name: str):
 
 def payload_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Bad messages set aside by an incremental run (they stay in staging too)."""
-    layout, _ = _fresh(spark, root, "quarantine", [])
+    layout, _ = _fresh(spark, root, "quarantine", ["quarantine"])
     return table_rows(spark, layout, "quarantine")
 
 

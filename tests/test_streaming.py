@@ -33,7 +33,7 @@ SQL = {
 @pytest.fixture(scope="module")
 def full_run(spark, root):
     layout = LakehouseLayout(new_run_dir(spark, "test-full"))
-    lakehouse.run_lakehouse(spark, Inputs.from_folder(root), layout, GOLD_TABLES + EXTRA_TABLES)
+    lakehouse.run_lakehouse(spark, Inputs.from_folder(root), layout, ["quarantine", *GOLD_TABLES, *EXTRA_TABLES])
     return layout
 
 
@@ -56,7 +56,7 @@ def test_null_keys_go_to_rejects(spark, full_run):
 
 def test_restart_adds_nothing(spark, root, full_run):
     before = {n: read_table_rows(spark, full_run.table(n)).count() for n in ["rides_raw", "stg_rides", *GOLD_TABLES]}
-    lakehouse.run_lakehouse(spark, Inputs.from_folder(root), full_run, GOLD_TABLES + EXTRA_TABLES)
+    lakehouse.run_lakehouse(spark, Inputs.from_folder(root), full_run, ["quarantine", *GOLD_TABLES, *EXTRA_TABLES])
     after = {n: read_table_rows(spark, full_run.table(n)).count() for n in before}
     assert before == after
 
