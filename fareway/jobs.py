@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from fareway.plans import checks, learning, model, quality, reports, rides, staging, tables
+from fareway.plans import checks, city, learning, model, quality, reports, rides, staging, tables
 from fareway.streaming import city as city_stream
 from fareway.streaming import lakehouse, windows
 
@@ -49,6 +49,8 @@ JOBS = {
     "approx_daily_passengers_by_city": reports.approx_daily_passengers_by_city,
     "delivery_lag_quantiles": reports.delivery_lag_quantiles,
     "driver_shift_sessions": reports.driver_shift_sessions,
+    "city_revision_lag": city.city_revision_lag,
+    "vehicle_driver_consistency": quality.vehicle_driver_consistency,
     # Data quality.
     "late_rides": quality.late_rides,
     "duplicate_deliveries": quality.duplicate_deliveries,

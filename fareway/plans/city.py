@@ -62,3 +62,41 @@ SELECT city_id, arg_max_null(city, {_LATEST_ORDER}) AS city, arg_max_null(state,
        arg_max_null(region, {_LATEST_ORDER}) AS region, max(updated_at) AS updated_at
 FROM city_revisions WHERE city_id IS NOT NULL AND updated_at IS NOT NULL GROUP BY city_id
 """
+
+
+def revision_lag_frame(revisions: DataFrame) -> DataFrame:
+    """Per distinct city version: its delay from effective time to first load,
+    and whether it was loaded after a newer version of the same city.
+
+    Works on the change feed (one row per version), so repeated deliveries
+    count once; the window per city runs over a handful of versions.
+    """
+    from pyspark.sql import Window
+
+    feed = city_change_feed_frame(valid_rows(revisions, ["city_id"], ["updated_at"]))
+    earlier_loads = Window.partitionBy("city_id").orderBy("first_loaded_at", "updated_at").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    newest_before = F.max("updated_at").over(earlier_loads)
+    return feed.select(
+        "city_id",
+        "updated_at",
+        "first_loaded_at",
+        ((F.unix_micros("first_loaded_at") - F.unix_micros("updated_at")) / F.lit(1_000_000.0)).alias("lag_seconds"),
+        F.coalesce(newest_before > F.col("updated_at"), F.lit(False)).alias("loaded_after_newer"),
+    ).distinct()
+
+
+def city_revision_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Delay from each city revision's effective time to its first load."""
+    return revision_lag_frame(read_table(spark, root, "city_revisions"))
+
+
+CITY_REVISION_LAG_SQL = f"""
+WITH feed AS ({CITY_CHANGE_FEED_SQL})
+SELECT DISTINCT city_id, updated_at, first_loaded_at,
+       (epoch_us(first_loaded_at) - epoch_us(updated_at)) / 1e6 AS lag_seconds,
+       coalesce(max(updated_at) OVER (PARTITION BY city_id ORDER BY first_loaded_at, updated_at
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) > updated_at, false) AS loaded_after_newer
+FROM feed
+"""

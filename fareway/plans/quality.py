@@ -488,3 +488,28 @@ FROM s"""
 
 
 LOOKUP_MISS_REPORT_SQL = _lookup_miss_sql()
+
+
+def vehicle_driver_frame(staged: DataFrame) -> DataFrame:
+    """Vehicles staged with more than one driver, against the rule that a
+    driver keeps one vehicle: drivers, rows and the booking time span."""
+    rows = staged.where(F.col("vehicle_id").isNotNull() & F.col("driver_id").isNotNull())
+    per = rows.groupBy("vehicle_id").agg(
+        F.count_distinct("driver_id").alias("drivers"),
+        F.count(F.lit(1)).alias("rides"),
+        F.min("booking_timestamp").alias("first_booking"),
+        F.max("booking_timestamp").alias("last_booking"),
+    )
+    return per.where(F.col("drivers") > 1)
+
+
+def vehicle_driver_consistency(spark: SparkSession, root: str) -> DataFrame:
+    return vehicle_driver_frame(RideTables(spark, root).staged)
+
+
+VEHICLE_DRIVER_CONSISTENCY_SQL = f"""
+WITH s AS ({STAGE_RIDES_SQL})
+SELECT vehicle_id, count(DISTINCT driver_id) AS drivers, count(*) AS rides,
+       min(booking_timestamp) AS first_booking, max(booking_timestamp) AS last_booking
+FROM s WHERE vehicle_id IS NOT NULL AND driver_id IS NOT NULL GROUP BY vehicle_id HAVING count(DISTINCT driver_id) > 1
+"""

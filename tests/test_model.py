@@ -18,6 +18,7 @@ CASES = [
     (city.city_change_feed, city.CITY_CHANGE_FEED_SQL),
     (city.city_history_scd2, city.CITY_HISTORY_SCD2_SQL),
     (city.city_lookup_latest, city.CITY_LOOKUP_LATEST_SQL),
+    (city.city_revision_lag, city.CITY_REVISION_LAG_SQL),
 ]
 
 
