@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareway.operators.scd import pick_by_key, scd2, valid_rows
+from fareway.operators.scd import change_feed, pick_by_key, scd2, valid_rows
 from fareway.plans.model import nulls_low, scd2_sql
 from fareway.workspace import read_table
 
@@ -15,9 +15,7 @@ CITY_ATTRIBUTES = ["city", "state", "region"]
 
 def city_change_feed_frame(revisions: DataFrame) -> DataFrame:
     """One row per distinct city version; repeated deliveries collapse."""
-    feed = revisions.groupBy("city_id", "city", "state", "region", "updated_at").agg(
-        F.min("loaded_at").alias("first_loaded_at"), F.count(F.lit(1)).alias("copies")
-    )
+    feed = change_feed(revisions, ["city_id"], [*CITY_ATTRIBUTES, "updated_at"], first="loaded_at")
     return feed.select("city_id", *CITY_ATTRIBUTES, "updated_at", "first_loaded_at", "copies")
 
 

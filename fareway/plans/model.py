@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fareway.operators.joins import read_spec, wide_table
 from fareway.operators.scd import pick_by_key, scd2, valid_rows
-from fareway.plans.staging import FIRST_ROWS_SQL, STAGE_RIDES_SQL, RideTables, arrival_order
+from fareway.plans.staging import STAGE_RIDES_SQL, RideTables, arrival_order
 
 PASSENGER_COLUMNS = ["passenger_id", "passenger_name", "passenger_email", "passenger_phone"]
 DRIVER_COLUMNS = ["driver_id", "driver_name", "driver_rating", "driver_phone", "driver_license"]
@@ -253,4 +253,3 @@ SELECT DISTINCT pickup_city_id, v.city AS pickup_city_name, v.state AS pickup_st
     LOCATION_ATTRIBUTES,
 )
 
-FIRST_ROWS_BY_RIDE_SQL = FIRST_ROWS_SQL
