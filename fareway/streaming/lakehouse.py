@@ -20,6 +20,7 @@ refresh them between runs, never under a running stream.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -250,16 +251,18 @@ def process_batch(
     back_rows = batch.where(F.col(_SOURCE) == "backfill").select(*[f.name for f in BACKFILL_SCHEMA.fields])
     staged_batch = backfill_rides(back_rows).unionByName(live_rides(live_msgs))
     write_batch(staged_batch, layout.table("stg_rides"), batch_id)
-    if "quarantine" in tables:
-        write_batch(quarantine_frame(live_msgs), layout.table("quarantine"), batch_id)
     staged = read_batches(spark, layout.table("stg_rides"), upto=batch_id).where(F.col("batch_id") == batch_id).drop("batch_id")
 
     lookups = {n: spark.read.parquet(p) for n, p in inputs.lookup_paths.items()}
     spec = read_spec(spark.read.parquet(inputs.spec_path))
-    write_batch(wide_table(staged, spec, lookups), layout.table("silver_obt"), batch_id)
+    silver = [lambda: write_batch(wide_table(staged, spec, lookups), layout.table("silver_obt"), batch_id)]
+    if "quarantine" in tables:
+        silver.append(lambda: write_batch(quarantine_frame(live_msgs), layout.table("quarantine"), batch_id))
+    run_concurrently(silver)
     wide = read_batches(spark, layout.table("silver_obt"), upto=batch_id).where(F.col("batch_id") == batch_id).drop("batch_id")
 
     order = arrival_order()
+    updates = []
     first_seen = {
         "dim_passengers": (staged, "passenger_id", PASSENGER_COLUMNS),
         "dim_drivers": (staged, "driver_id", DRIVER_COLUMNS),
@@ -269,39 +272,76 @@ def process_batch(
     }
     for name, (rows, key, columns) in first_seen.items():
         if name in tables:
-            append_first_seen(rows, batch_id, layout.table(name), key, columns, order, layout.rejects(name))
+            updates.append(
+                lambda rows=rows, name=name, key=key, columns=columns: append_first_seen(
+                    rows, batch_id, layout.table(name), key, columns, order, layout.rejects(name)
+                )
+            )
     if "dim_location" in tables:
-        write_batch(rejects(wide, [LOCATION_KEY], [LOCATION_SEQUENCE]), layout.rejects("dim_location"), batch_id)
-        recompute_buckets(
-            _location_changes(wide), batch_id, layout.changes("dim_location"), layout.table("dim_location"),
-            [LOCATION_KEY], _location_reduce,
-        )
+
+        def location() -> None:
+            write_batch(rejects(wide, [LOCATION_KEY], [LOCATION_SEQUENCE]), layout.rejects("dim_location"), batch_id)
+            recompute_buckets(
+                _location_changes(wide), batch_id, layout.changes("dim_location"), layout.table("dim_location"),
+                [LOCATION_KEY], _location_reduce,
+            )
+
+        updates.append(location)
     if "passengers_latest" in tables:
-        recompute_buckets(
-            _latest_changes(staged), batch_id, layout.changes("passengers_latest"), layout.table("passengers_latest"),
-            ["passenger_id"], _latest_reduce,
+        updates.append(
+            lambda: recompute_buckets(
+                _latest_changes(staged), batch_id, layout.changes("passengers_latest"),
+                layout.table("passengers_latest"), ["passenger_id"], _latest_reduce,
+            )
         )
     for name, key, attrs in [
         ("passenger_contact_history", "passenger_id", PASSENGER_ATTRIBUTES),
         ("driver_rating_history", "driver_id", DRIVER_ATTRIBUTES),
     ]:
         if name in tables:
-            write_batch(rejects(staged, [key], ["booking_timestamp"]), layout.rejects(name), batch_id)
-            recompute_buckets(
-                _history_changes(staged, key, attrs), batch_id, layout.changes(name), layout.table(name),
-                [key], _history_reduce(key, attrs),
-            )
+
+            def history(name=name, key=key, attrs=attrs) -> None:
+                write_batch(rejects(staged, [key], ["booking_timestamp"]), layout.rejects(name), batch_id)
+                recompute_buckets(
+                    _history_changes(staged, key, attrs), batch_id, layout.changes(name), layout.table(name),
+                    [key], _history_reduce(key, attrs),
+                )
+
+            updates.append(history)
     if "first_seen_rides" in tables:
-        recompute_buckets(
-            _first_seen_changes(staged), batch_id, layout.changes("first_seen_rides"), layout.table("first_seen_rides"),
-            ["ride_id"], _first_seen_reduce,
+        updates.append(
+            lambda: recompute_buckets(
+                _first_seen_changes(staged), batch_id, layout.changes("first_seen_rides"),
+                layout.table("first_seen_rides"), ["ride_id"], _first_seen_reduce,
+            )
         )
     if "ride_current_state" in tables:
-        write_batch(rejects(staged, ["ride_id"]), layout.rejects("ride_current_state"), batch_id)
-        recompute_buckets(
-            _current_state_changes(staged), batch_id, layout.changes("ride_current_state"),
-            layout.table("ride_current_state"), ["ride_id"], _current_state_reduce,
-        )
+
+        def current() -> None:
+            write_batch(rejects(staged, ["ride_id"]), layout.rejects("ride_current_state"), batch_id)
+            recompute_buckets(
+                _current_state_changes(staged), batch_id, layout.changes("ride_current_state"),
+                layout.table("ride_current_state"), ["ride_id"], _current_state_reduce,
+            )
+
+        updates.append(current)
+    run_concurrently(updates)
+
+
+def run_concurrently(updates: list, workers: int = 8) -> None:
+    """Run independent table updates as concurrent Spark jobs.
+
+    Each update reads this micro-batch's stored rows and writes its own
+    table, so they share nothing; running them side by side keeps the
+    cluster busy while one update waits on a small job.  The first failure
+    is raised after all have finished.
+    """
+    if not updates:
+        return
+    with ThreadPoolExecutor(max_workers=min(workers, len(updates))) as pool:
+        futures = [pool.submit(u) for u in updates]
+    for f in futures:
+        f.result()
 
 
 def run_model(

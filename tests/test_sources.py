@@ -46,3 +46,17 @@ def test_stream_dedup_emits_each_key_once_across_runs(spark):
     out = spark.read.parquet(f"{base}/out")
     assert sorted(r.ride_id for r in out.collect()) == ["r1", "r2", "r3"]
     assert out.where(F.col("ride_id") == "r3").first().n == 5
+
+
+def test_kafka_options_subscribe_from_earliest_with_cap():
+    from fareway.streaming.sources import kafka_options
+
+    # Made-up broker address and credentials for the test.
+    opts = kafka_options("broker.example:9093", "ride-bookings", "user", "secret-for-test")
+    assert opts["subscribe"] == "ride-bookings"
+    assert opts["startingOffsets"] == "earliest"
+    assert opts["failOnDataLoss"] == "true"
+    assert opts["maxOffsetsPerTrigger"] == "10000"
+    assert opts["kafka.security.protocol"] == "SASL_SSL" and opts["kafka.sasl.mechanism"] == "PLAIN"
+    assert 'username="user"' in opts["kafka.sasl.jaas.config"]
+    assert opts["kafka.request.timeout.ms"] == opts["kafka.session.timeout.ms"] == "10000"
