@@ -42,18 +42,18 @@ def process_revisions(batch: DataFrame, batch_id: int, layout: LakehouseLayout)
     valid = valid_rows(batch, ["city_id"], ["updated_at"])
     recompute_buckets(
         _feed_changes(batch), batch_id, layout.changes("city_change_feed"), layout.table("city_change_feed"),
-        ["city_id"], _feed_reduce,
+        ["city_id"], _feed_reduce, layout.buckets,
     )
     # The history and the latest lookup depend only on distinct revisions, so
     # the log keeps each distinct revision once per micro-batch.
     distinct = valid.dropDuplicates(["city_id", "updated_at", "loaded_at", *CITY_ATTRIBUTES])
     recompute_buckets(
         distinct, batch_id, layout.changes("city_revisions"), layout.table("city_history_scd2"),
-        ["city_id"], city_history_frame,
+        ["city_id"], city_history_frame, layout.buckets,
     )
     recompute_buckets(
         distinct, batch_id, layout.changes("city_revisions_latest"), layout.table("city_lookup_latest"),
-        ["city_id"], city_latest_frame,
+        ["city_id"], city_latest_frame, layout.buckets,
     )
 
 

@@ -78,9 +78,15 @@ _SOURCE = "_flow"
 
 @dataclass(frozen=True)
 class LakehouseLayout:
-    """Where one lakehouse keeps its tables and stream progress."""
+    """Where one lakehouse keeps its tables and stream progress.
+
+    ``buckets`` is the number of key hash buckets of the rebuilt tables; a
+    micro-batch rewrites the buckets it touches, so size it so that one
+    bucket of the largest table is a few hundred megabytes.
+    """
 
     base: str
+    buckets: int = 64
 
     def table(self, name: str) -> str:
         return f"{self.base}/tables/{name}"
@@ -283,7 +289,7 @@ def process_batch(
             write_batch(rejects(wide, [LOCATION_KEY], [LOCATION_SEQUENCE]), layout.rejects("dim_location"), batch_id)
             recompute_buckets(
                 _location_changes(wide), batch_id, layout.changes("dim_location"), layout.table("dim_location"),
-                [LOCATION_KEY], _location_reduce,
+                [LOCATION_KEY], _location_reduce, layout.buckets,
             )
 
         updates.append(location)
@@ -291,7 +297,7 @@ def process_batch(
         updates.append(
             lambda: recompute_buckets(
                 _latest_changes(staged), batch_id, layout.changes("passengers_latest"),
-                layout.table("passengers_latest"), ["passenger_id"], _latest_reduce,
+                layout.table("passengers_latest"), ["passenger_id"], _latest_reduce, layout.buckets,
             )
         )
     for name, key, attrs in [
@@ -304,7 +310,7 @@ def process_batch(
                 write_batch(rejects(staged, [key], ["booking_timestamp"]), layout.rejects(name), batch_id)
                 recompute_buckets(
                     _history_changes(staged, key, attrs), batch_id, layout.changes(name), layout.table(name),
-                    [key], _history_reduce(key, attrs),
+                    [key], _history_reduce(key, attrs), layout.buckets,
                 )
 
             updates.append(history)
@@ -312,7 +318,7 @@ def process_batch(
         updates.append(
             lambda: recompute_buckets(
                 _first_seen_changes(staged), batch_id, layout.changes("first_seen_rides"),
-                layout.table("first_seen_rides"), ["ride_id"], _first_seen_reduce,
+                layout.table("first_seen_rides"), ["ride_id"], _first_seen_reduce, layout.buckets,
             )
         )
     if "ride_current_state" in tables:
@@ -321,7 +327,7 @@ def process_batch(
             write_batch(rejects(staged, ["ride_id"]), layout.rejects("ride_current_state"), batch_id)
             recompute_buckets(
                 _current_state_changes(staged), batch_id, layout.changes("ride_current_state"),
-                layout.table("ride_current_state"), ["ride_id"], _current_state_reduce,
+                layout.table("ride_current_state"), ["ride_id"], _current_state_reduce, layout.buckets,
             )
 
         updates.append(current)

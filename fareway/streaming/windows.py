@@ -53,7 +53,7 @@ def run_windowed_bookings(spark: SparkSession, layout: LakehouseLayout) -> None:
         live.writeStream.foreachBatch(
             lambda df, bid: recompute_buckets(
                 window_changes(df), bid, layout.changes("windowed_city_bookings"),
-                layout.table("windowed_city_bookings"), ["window_start", "pickup_city_id"], window_reduce,
+                layout.table("windowed_city_bookings"), ["window_start", "pickup_city_id"], window_reduce, layout.buckets,
             )
         )
         .option("checkpointLocation", layout.checkpoint("windowed_city_bookings"))
