@@ -1,0 +1,111 @@
+"""First-seen tables kept by Spark's state store.
+
+A first-seen table holds, per key, the first row in arrival order, and a
+later row never replaces it.  The stream is grouped by key and a small
+stateful function (Spark's ``applyInPandasWithState``) remembers which keys
+were emitted; per micro-batch it emits, for each new key, its earliest row.
+State lookups are per key of the micro-batch, so the cost of a batch does
+not grow with the table, and the state store (RocksDB when configured)
+spreads the seen keys over the executors.  Rows travel through the Python
+function as JSON text with a fixed-width sort key, and are typed again in
+Spark, so no value changes type on the way.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
+
+from fareway.functions.rides import PUBLISH_TIMESTAMP_FORMAT
+
+_JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": PUBLISH_TIMESTAMP_FORMAT, "timeZone": "UTC"}
+_MICROS_SHIFT = 100_000_000_000_000_000  # keeps epoch microseconds non-negative in the sort key
+
+
+def arrival_sort_key() -> Column:
+    """Fixed-width text that sorts like (arrival, backfill first, partition, offset, ride id)."""
+    return F.concat(
+        F.format_string(
+            "%020d|%d|%011d|%020d|",
+            F.unix_micros("arrival") + F.lit(_MICROS_SHIFT),
+            (F.col("source") == "live").cast("int"),
+            F.coalesce(F.col("partition").cast("long") + 1, F.lit(0)),
+            F.coalesce(F.col("offset") + 1, F.lit(0)),
+        ),
+        F.coalesce(F.col("ride_id"), F.lit("")),
+    )
+
+
+def _emit_first(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    if state.exists:
+        return
+    rows = pd.concat(list(batches), ignore_index=True)
+    first = rows.loc[[rows["_order"].idxmin()]]
+    state.update((True,))
+    yield first[["_key", "_row"]]
+
+
+def first_seen_stream(stream: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Per key, its first row in arrival order, emitted once across all runs.
+
+    ``stream`` must carry the arrival-order columns of staged rows.  Rows
+    with a null key are dropped here; send them to a rejects table with
+    :func:`null_key_rows`.
+    """
+    row_schema: StructType = stream.select(*columns).schema
+    keyed = stream.where(F.col(key).isNotNull()).select(
+        F.col(key).cast("string").alias("_key"),
+        arrival_sort_key().alias("_order"),
+        F.to_json(F.struct(*[F.col(c) for c in columns]), _JSON_OPTIONS).alias("_row"),
+    )
+    firsts = keyed.groupBy("_key").applyInPandasWithState(
+        _emit_first,
+        outputStructType="_key string, _row string",
+        stateStructType="seen boolean",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+    parsed = firsts.select(F.from_json("_row", row_schema, _JSON_OPTIONS).alias("_r"))
+    return parsed.select(*[F.col(f"_r.{c}").alias(c) for c in columns])
+
+
+def null_key_rows(stream: DataFrame, key: str) -> DataFrame:
+    return stream.where(F.col(key).isNull())
+
+
+def run_first_seen(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint: str,
+    key: str,
+    columns: list[str],
+    rejects: str | None = None,
+) -> None:
+    """Stream a per-batch table folder into a first-seen table, then stop."""
+    schema = spark.read.parquet(source).schema
+    stream = spark.readStream.schema(schema).parquet(source)
+    query = (
+        first_seen_stream(stream, key, columns)
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", f"{checkpoint}/rows")
+        .trigger(availableNow=True)
+        .start(target)
+    )
+    query.awaitTermination()
+    if rejects:
+        bad = (
+            null_key_rows(stream, key)
+            .writeStream.format("parquet")
+            .outputMode("append")
+            .option("checkpointLocation", f"{checkpoint}/rejects")
+            .trigger(availableNow=True)
+            .start(rejects)
+        )
+        bad.awaitTermination()

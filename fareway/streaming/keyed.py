@@ -2,10 +2,8 @@
 
 Every table keeps one folder per micro-batch (``batch_id=N``), written with
 overwrite, so a replayed micro-batch replaces its own output and a restart
-never adds a row twice.  Two maintenance patterns:
+never adds a row twice.  The maintenance pattern:
 
-* first-seen: a micro-batch appends only keys absent from earlier batches;
-  existing rows are never rewritten, so the table only grows.
 * recomputed buckets: a micro-batch appends its reduced changes to a change
   log partitioned by key hash bucket, then rebuilds only the buckets it
   touched from that log, overwriting those partitions of the target.  The
@@ -21,7 +19,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareway.operators.scd import pick_by_key, rejects, valid_rows
 
 BATCH_COLUMN = "batch_id"
 BUCKET_COLUMN = "_bucket"
@@ -55,26 +52,6 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(path, batch_id))
 
 
-def append_first_seen(
-    rows: DataFrame,
-    batch_id: int,
-    target: str,
-    key: str,
-    columns: list[str],
-    order: Column,
-    rejects_path: str | None = None,
-) -> None:
-    """Append, per key new to the table, its first row of this micro-batch."""
-    spark = rows.sparkSession
-    new = pick_by_key(valid_rows(rows, [key]), [key], columns, order, last=False)
-    earlier = read_batches(spark, target, before=batch_id)
-    if earlier is not None:
-        new = new.join(earlier.select(key), key, "left_anti")
-    write_batch(new, target, batch_id)
-    if rejects_path:
-        write_batch(rejects(rows, [key]), rejects_path, batch_id)
-
-
 def bucket_of_keys(keys: list[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 

@@ -1,7 +1,7 @@
 """The incremental lakehouse: land, stage, enrich and maintain the gold tables.
 
-Two streaming queries, each run until caught up and then stopped, resuming
-from their checkpoints on the next run:
+Streaming queries, each run until caught up and then stopped, resuming from
+their checkpoints on the next run:
 
 1. Landing appends every topic message, unparsed, with a text copy of its
    payload, through the exactly-once file sink.
@@ -9,9 +9,11 @@ from their checkpoints on the next run:
    as one unioned stream (one writer for both flows).  Each micro-batch is
    staged (typed rows, duplicates kept; commits that rewrite rows skipped),
    its bad payloads quarantined, enriched into the wide table by the stored
-   join specification, and folded into the gold tables: first-seen
-   dimensions and fact by appending new keys, the current-state table and
-   the location history by rebuilding touched key buckets.
+   join specification, and folded into the rebuilt tables (the
+   current-state table and the histories) by rebuilding touched key buckets.
+3. Each first-seen dimension and the fact read the staging or wide table as
+   a stream and append the keys they have not seen, keeping seen keys in
+   Spark's state store.
 
 Every table keeps one folder per micro-batch, overwritten on replay, so a
 restart adds nothing twice.  Lookups are read when a micro-batch runs;
@@ -42,8 +44,8 @@ from fareway.plans.model import (
 from fareway.plans.quality import quarantine_frame
 from fareway.plans.staging import arrival_order, backfill_rides, live_rides
 from fareway.schemas import BACKFILL_SCHEMA, ENVELOPE_SCHEMA, LANDED_SCHEMA, LOOKUP_TABLES, RIDE_COLUMNS
+from fareway.streaming.firstseen import run_first_seen
 from fareway.streaming.keyed import (
-    append_first_seen,
     read_batches,
     read_table_rows,
     recompute_buckets,
@@ -267,22 +269,7 @@ def process_batch(
     run_concurrently(silver)
     wide = read_batches(spark, layout.table("silver_obt"), upto=batch_id).where(F.col("batch_id") == batch_id).drop("batch_id")
 
-    order = arrival_order()
     updates = []
-    first_seen = {
-        "dim_passengers": (staged, "passenger_id", PASSENGER_COLUMNS),
-        "dim_drivers": (staged, "driver_id", DRIVER_COLUMNS),
-        "dim_payments": (wide, "payment_method_id", PAYMENT_COLUMNS),
-        "dim_booking": (staged, "ride_id", BOOKING_COLUMNS),
-        "fact_rides": (wide, "ride_id", FACT_COLUMNS),
-    }
-    for name, (rows, key, columns) in first_seen.items():
-        if name in tables:
-            updates.append(
-                lambda rows=rows, name=name, key=key, columns=columns: append_first_seen(
-                    rows, batch_id, layout.table(name), key, columns, order, layout.rejects(name)
-                )
-            )
     if "dim_location" in tables:
 
         def location() -> None:
@@ -350,10 +337,25 @@ def run_concurrently(updates: list, workers: int = 8) -> None:
         f.result()
 
 
+# First-seen tables: source table (read as a stream), key and columns.
+FIRST_SEEN = {
+    "dim_passengers": ("stg_rides", "passenger_id", PASSENGER_COLUMNS),
+    "dim_drivers": ("stg_rides", "driver_id", DRIVER_COLUMNS),
+    "dim_payments": ("silver_obt", "payment_method_id", PAYMENT_COLUMNS),
+    "dim_booking": ("stg_rides", "ride_id", BOOKING_COLUMNS),
+    "fact_rides": ("silver_obt", "ride_id", FACT_COLUMNS),
+}
+
+
 def run_model(
     spark: SparkSession, inputs: Inputs, layout: LakehouseLayout, tables: list[str] | None = None
 ) -> None:
-    """Process every landed message and backfill commit not yet processed, then stop."""
+    """Process every landed message and backfill commit not yet processed, then stop.
+
+    The staging and wide tables, quarantine and the rebuilt tables are
+    written per micro-batch; then each first-seen table reads the staging or
+    wide table as a stream and appends the keys it has not seen.
+    """
     chosen = list(["quarantine", *GOLD_TABLES] if tables is None else tables)
     query = (
         _flows(spark, inputs, layout)
@@ -363,6 +365,14 @@ def run_model(
         .start()
     )
     query.awaitTermination()
+    streams = [
+        lambda name=name, source=source, key=key, columns=columns: run_first_seen(
+            spark, layout.table(source), layout.table(name), layout.checkpoint(name), key, columns, layout.rejects(name)
+        )
+        for name, (source, key, columns) in FIRST_SEEN.items()
+        if name in chosen
+    ]
+    run_concurrently(streams)
 
 
 def run_lakehouse(
