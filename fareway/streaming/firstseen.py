@@ -89,7 +89,10 @@ def run_first_seen(
 ) -> None:
     """Stream a per-batch table folder into a first-seen table, then stop."""
     schema = spark.read.parquet(source).schema
-    stream = spark.readStream.schema(schema).parquet(source)
+    # A replayed upstream micro-batch replaces its files with identical ones:
+    # vanished files are skipped, and their keys arrive again in the new
+    # files, where the state store recognises them.
+    stream = spark.readStream.schema(schema).option("ignoreMissingFiles", "true").parquet(source)
     query = (
         first_seen_stream(stream, key, columns)
         .writeStream.format("parquet")
