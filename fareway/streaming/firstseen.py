@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -88,7 +89,10 @@ def run_first_seen(
     rejects: str | None = None,
 ) -> None:
     """Stream a per-batch table folder into a first-seen table, then stop."""
-    schema = spark.read.parquet(source).schema
+    try:
+        schema = spark.read.parquet(source).schema
+    except AnalysisException:
+        return  # nothing staged yet
     # A replayed upstream micro-batch replaces its files with identical ones:
     # vanished files are skipped, and their keys arrive again in the new
     # files, where the state store recognises them.
