@@ -166,8 +166,7 @@ def run_landing(spark: SparkSession, inputs: Inputs, layout: LakehouseLayout) ->
 
 def _flows(spark: SparkSession, inputs: Inputs, layout: LakehouseLayout) -> DataFrame:
     """The landed messages and the backfill feed as one stream."""
-    landed_schema = LANDED_SCHEMA
-    reader = spark.readStream.schema(landed_schema)
+    reader = spark.readStream.schema(LANDED_SCHEMA)
     if inputs.max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", inputs.max_files_per_batch)
     live = reader.parquet(layout.landing).withColumn(_SOURCE, F.lit("live"))
@@ -182,8 +181,8 @@ def _flows(spark: SparkSession, inputs: Inputs, layout: LakehouseLayout) -> Data
 def _current_state_changes(staged: DataFrame) -> DataFrame:
     """Per ride, the micro-batch's last row and row count."""
     rows = valid_rows(staged, ["ride_id"])
-    last = pick_by_key(rows, ["ride_id"], RIDE_COLUMNS + ["arrival", "source", "partition", "offset"], arrival_order(), True, "deliveries")
-    return last
+    columns = RIDE_COLUMNS + ["arrival", "source", "partition", "offset"]
+    return pick_by_key(rows, ["ride_id"], columns, arrival_order(), True, "deliveries")
 
 
 def _current_state_reduce(changes: DataFrame) -> DataFrame:
@@ -236,14 +235,15 @@ def _history_reduce(key: str, attributes: list[str]):
     return lambda changes: scd2(changes, [key], "booking_timestamp", attributes)
 
 
-def _first_seen_changes(staged: DataFrame) -> DataFrame:
+def _first_delivery_changes(staged: DataFrame) -> DataFrame:
+    """Per ride on the topic, this micro-batch's first delivery and delivery count."""
     live = staged.where((F.col("source") == "live") & F.col("ride_id").isNotNull())
     rows = live.select("ride_id", "partition", "offset", F.col("arrival").alias("timestamp"))
     return pick_by_key(rows, ["ride_id"], ["ride_id", "partition", "offset", "timestamp"],
                        F.struct("timestamp", "partition", "offset"), False, "deliveries")
 
 
-def _first_seen_reduce(changes: DataFrame) -> DataFrame:
+def _first_delivery_reduce(changes: DataFrame) -> DataFrame:
     picked = changes.groupBy("ride_id").agg(
         F.min_by(F.struct("partition", "offset", "timestamp"), F.struct("timestamp", "partition", "offset")).alias("_p"),
         F.sum("deliveries").cast("bigint").alias("deliveries"),
@@ -304,8 +304,8 @@ def process_batch(
     if "first_seen_rides" in tables:
         updates.append(
             lambda: recompute_buckets(
-                _first_seen_changes(staged), batch_id, layout.changes("first_seen_rides"),
-                layout.table("first_seen_rides"), ["ride_id"], _first_seen_reduce, layout.buckets,
+                _first_delivery_changes(staged), batch_id, layout.changes("first_seen_rides"),
+                layout.table("first_seen_rides"), ["ride_id"], _first_delivery_reduce, layout.buckets,
             )
         )
     if "ride_current_state" in tables:
