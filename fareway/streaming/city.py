@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fareway.operators.scd import rejects, valid_rows
-from fareway.plans.city import CITY_ATTRIBUTES, city_change_feed_frame, city_history_frame, city_latest_frame
-from fareway.streaming.keyed import read_table_rows, recompute_buckets, write_batch
+from fareway.operators.scd import pick_by_key, rejects, valid_rows
+from fareway.plans.city import CITY_ATTRIBUTES, city_change_feed_frame, city_history_frame
+from fareway.streaming.keyed import merge_buckets, read_table_rows, recompute_buckets, write_batch
 from fareway.streaming.lakehouse import LakehouseLayout
 from fareway.workspace import new_run_dir
 
@@ -29,18 +29,38 @@ def _feed_changes(batch: DataFrame) -> DataFrame:
     return city_change_feed_frame(batch).withColumnRenamed("first_loaded_at", "loaded_at")
 
 
-def _feed_reduce(changes: DataFrame) -> DataFrame:
-    feed = changes.groupBy("city_id", *CITY_ATTRIBUTES, "updated_at").agg(
-        F.min("loaded_at").alias("first_loaded_at"), F.sum("copies").cast("bigint").alias("copies")
+def _feed_reduce(rows: DataFrame) -> DataFrame:
+    """Fold stored and new version rows: first load time and total copies."""
+    feed = rows.groupBy("city_id", *CITY_ATTRIBUTES, "updated_at").agg(
+        F.min("loaded_at").alias("loaded_at"), F.sum("copies").cast("bigint").alias("copies")
     )
-    return feed.select("city_id", *CITY_ATTRIBUTES, "updated_at", "first_loaded_at", "copies")
+    return feed.select("city_id", *CITY_ATTRIBUTES, "updated_at", "loaded_at", "copies")
+
+
+def _latest_reduce(rows: DataFrame) -> DataFrame:
+    """Fold stored and new revisions: the newest version per city, load time kept."""
+    order = F.struct("updated_at", "loaded_at", *CITY_ATTRIBUTES)
+    return pick_by_key(rows, ["city_id"], ["city_id", *CITY_ATTRIBUTES, "updated_at", "loaded_at"], order, last=True)
+
+
+def city_table_rows(spark: SparkSession, layout: LakehouseLayout, name: str) -> DataFrame:
+    """A maintained city table with its published columns."""
+    return _public(name, read_table_rows(spark, layout.table(name)))
+
+
+def _public(name: str, df: DataFrame) -> DataFrame:
+    if name == "city_change_feed":
+        return df.select("city_id", *CITY_ATTRIBUTES, "updated_at", F.col("loaded_at").alias("first_loaded_at"), "copies")
+    if name == "city_lookup_latest":
+        return df.select("city_id", *CITY_ATTRIBUTES, "updated_at")
+    return df
 
 
 def process_revisions(batch: DataFrame, batch_id: int, layout: LakehouseLayout) -> None:
     """Fold one micro-batch of revision deliveries into the three city tables."""
     write_batch(rejects(batch, ["city_id"], ["updated_at"]), layout.rejects("city_history_scd2"), batch_id)
     valid = valid_rows(batch, ["city_id"], ["updated_at"])
-    recompute_buckets(
+    merge_buckets(
         _feed_changes(batch), batch_id, layout.changes("city_change_feed"), layout.table("city_change_feed"),
         ["city_id"], _feed_reduce, layout.buckets,
     )
@@ -51,9 +71,10 @@ def process_revisions(batch: DataFrame, batch_id: int, layout: LakehouseLayout)
         distinct, batch_id, layout.changes("city_revisions"), layout.table("city_history_scd2"),
         ["city_id"], city_history_frame, layout.buckets,
     )
-    recompute_buckets(
-        distinct, batch_id, layout.changes("city_revisions_latest"), layout.table("city_lookup_latest"),
-        ["city_id"], city_latest_frame, layout.buckets,
+    merge_buckets(
+        valid.select("city_id", *CITY_ATTRIBUTES, "updated_at", "loaded_at"), batch_id,
+        layout.changes("city_lookup_latest"), layout.table("city_lookup_latest"), ["city_id"], _latest_reduce,
+        layout.buckets,
     )
 
 
@@ -80,7 +101,7 @@ def _city_job(name: str):
     def job(spark: SparkSession, root: str) -> DataFrame:
         layout = LakehouseLayout(new_run_dir(spark, name))
         run_city_tables(spark, root, layout, file_glob="city_revisions.parquet")
-        return read_table_rows(spark, layout.table(name))
+        return city_table_rows(spark, layout, name)
 
     job.__name__ = name
     job.__doc__ = f"The {name} table maintained incrementally from the revision stream."

@@ -2,13 +2,16 @@
 
 Every table keeps one folder per micro-batch (``batch_id=N``), written with
 overwrite, so a replayed micro-batch replaces its own output and a restart
-never adds a row twice.  The maintenance pattern:
-
-* recomputed buckets: a micro-batch appends its reduced changes to a change
-  log partitioned by key hash bucket, then rebuilds only the buckets it
-  touched from that log, overwriting those partitions of the target.  The
-  target never reads itself, a replay collapses in the reduction, and late
-  changes land in order.
+never adds a row twice.  Two maintenance patterns:
+
+* recomputed buckets (histories): a micro-batch appends its reduced changes
+  to a change log partitioned by key hash bucket, then rebuilds only the
+  buckets it touched from that log, overwriting those partitions of the
+  target.  The target never reads itself, a replay collapses in the
+  reduction, and late changes land in order.
+* merged buckets (summaries such as latest wins or counts): a micro-batch
+  reads the buckets it touches from the table itself, merges its changes and
+  writes them back, so no history is re-read.
 """
 
 from __future__ import annotations
@@ -45,7 +48,7 @@ def read_batches(spark: SparkSession, path: str, before: int | None = None, upto
 def read_table_rows(spark: SparkSession, path: str) -> DataFrame:
     """A maintained table without its bookkeeping columns."""
     df = spark.read.parquet(path)
-    return df.drop(BATCH_COLUMN, BUCKET_COLUMN)
+    return df.drop(BATCH_COLUMN, BUCKET_COLUMN, "_applied_batch")
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -87,3 +90,57 @@ def recompute_buckets(
         .partitionBy(BUCKET_COLUMN)
         .parquet(target)
     )
+
+
+APPLIED_COLUMN = "_applied_batch"
+
+
+def merge_buckets(
+    changes: DataFrame,
+    batch_id: int,
+    changes_path: str,
+    target: str,
+    keys: list[str],
+    reduce: Callable[[DataFrame], DataFrame],
+    buckets: int = DEFAULT_BUCKETS,
+) -> None:
+    """Fold this micro-batch's changes into the key buckets they touch.
+
+    For tables whose rows are themselves a summary of their changes (latest
+    wins, first wins, counts): ``reduce`` must accept stored rows and change
+    rows alike, with one schema, and return that schema.  Each touched bucket
+    is read from the table, merged with the changes and written back; the
+    new files replace the old ones only when the job commits.  Every row of a
+    bucket carries the last micro-batch applied to it, so a replayed
+    micro-batch skips the buckets it already reached.  The cost of a batch is
+    the size of the buckets it touches, not the history.
+    """
+    spark = changes.sparkSession
+    logged = changes.withColumn(BUCKET_COLUMN, bucket_of_keys(keys, buckets))
+    logged.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(batch_folder(changes_path, batch_id))
+    delta = spark.read.parquet(batch_folder(changes_path, batch_id))
+    touched = {r[0] for r in delta.select(BUCKET_COLUMN).distinct().collect()}
+    try:
+        applied = {
+            r[0]: r[1]
+            for r in spark.read.parquet(target).groupBy(BUCKET_COLUMN).agg(F.max(APPLIED_COLUMN)).collect()
+        }
+    except AnalysisException:
+        applied = {}
+    todo = sorted(b for b in touched if applied.get(b, -1) < batch_id)
+    if not todo:
+        return
+    new_rows = delta.where(F.col(BUCKET_COLUMN).isin(todo)).drop(BUCKET_COLUMN)
+    existing = [f"{target}/{BUCKET_COLUMN}={b}" for b in todo if b in applied]
+    if existing:
+        stored = spark.read.option("basePath", target).parquet(*existing).drop(BUCKET_COLUMN, APPLIED_COLUMN)
+        new_rows = stored.unionByName(new_rows.select(*stored.columns))
+    merged = reduce(new_rows)
+    (
+        merged.withColumn(BUCKET_COLUMN, bucket_of_keys(keys, buckets))
+        .withColumn(APPLIED_COLUMN, F.lit(batch_id))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BUCKET_COLUMN)
+        .parquet(target)
+    )

@@ -46,6 +46,7 @@ from fareway.plans.staging import arrival_order, backfill_rides, live_rides
 from fareway.schemas import BACKFILL_SCHEMA, ENVELOPE_SCHEMA, LANDED_SCHEMA, LOOKUP_TABLES, RIDE_COLUMNS
 from fareway.streaming.firstseen import run_first_seen
 from fareway.streaming.keyed import (
+    merge_buckets,
     read_batches,
     read_table_rows,
     recompute_buckets,
@@ -181,18 +182,20 @@ def _flows(spark: SparkSession, inputs: Inputs, layout: LakehouseLayout) -> Data
 def _current_state_changes(staged: DataFrame) -> DataFrame:
     """Per ride, the micro-batch's last row and row count."""
     rows = valid_rows(staged, ["ride_id"])
-    columns = RIDE_COLUMNS + ["arrival", "source", "partition", "offset"]
-    return pick_by_key(rows, ["ride_id"], columns, arrival_order(), True, "deliveries")
+    return pick_by_key(rows, ["ride_id"], _CURRENT_COLUMNS, arrival_order(), True, "deliveries")
 
 
-def _current_state_reduce(changes: DataFrame) -> DataFrame:
-    """Fold logged per-batch rows into one current row and total deliveries."""
-    picked = changes.groupBy("ride_id").agg(
-        F.max_by(F.struct(*[F.col(c) for c in RIDE_COLUMNS + ["arrival"] if c != "ride_id"]), arrival_order()).alias("_row"),
+_CURRENT_COLUMNS = RIDE_COLUMNS + ["arrival", "source", "partition", "offset"]
+
+
+def _current_state_reduce(rows: DataFrame) -> DataFrame:
+    """Fold stored and new per-ride rows: the last row and the total deliveries."""
+    picked = rows.groupBy("ride_id").agg(
+        F.max_by(F.struct(*[F.col(c) for c in _CURRENT_COLUMNS if c != "ride_id"]), arrival_order()).alias("_row"),
         F.sum("deliveries").alias("deliveries"),
     )
     return picked.select(
-        *[F.col(c) if c == "ride_id" else F.col(f"_row.{c}").alias(c) for c in RIDE_COLUMNS + ["arrival"]],
+        *[F.col(c) if c == "ride_id" else F.col(f"_row.{c}").alias(c) for c in _CURRENT_COLUMNS],
         F.col("deliveries").cast("bigint").alias("deliveries"),
     )
 
@@ -219,10 +222,9 @@ def _latest_changes(staged: DataFrame) -> DataFrame:
     return pick_by_key(rows, ["passenger_id"], cols, _latest_order(), last=True)
 
 
-def _latest_reduce(changes: DataFrame) -> DataFrame:
-    cols = ["passenger_id", *PASSENGER_ATTRIBUTES, "booking_timestamp"]
-    out = pick_by_key(changes, ["passenger_id"], cols, _latest_order(), last=True)
-    return out.withColumnRenamed("booking_timestamp", "last_booking")
+def _latest_reduce(rows: DataFrame) -> DataFrame:
+    cols = ["passenger_id", *PASSENGER_ATTRIBUTES, *_ORDER_COLUMNS]
+    return pick_by_key(rows, ["passenger_id"], cols, _latest_order(), last=True)
 
 
 def _history_changes(staged: DataFrame, key: str, attributes: list[str]) -> DataFrame:
@@ -282,7 +284,7 @@ def process_batch(
         updates.append(location)
     if "passengers_latest" in tables:
         updates.append(
-            lambda: recompute_buckets(
+            lambda: merge_buckets(
                 _latest_changes(staged), batch_id, layout.changes("passengers_latest"),
                 layout.table("passengers_latest"), ["passenger_id"], _latest_reduce, layout.buckets,
             )
@@ -303,7 +305,7 @@ def process_batch(
             updates.append(history)
     if "first_seen_rides" in tables:
         updates.append(
-            lambda: recompute_buckets(
+            lambda: merge_buckets(
                 _first_delivery_changes(staged), batch_id, layout.changes("first_seen_rides"),
                 layout.table("first_seen_rides"), ["ride_id"], _first_delivery_reduce, layout.buckets,
             )
@@ -312,7 +314,7 @@ def process_batch(
 
         def current() -> None:
             write_batch(rejects(staged, ["ride_id"]), layout.rejects("ride_current_state"), batch_id)
-            recompute_buckets(
+            merge_buckets(
                 _current_state_changes(staged), batch_id, layout.changes("ride_current_state"),
                 layout.table("ride_current_state"), ["ride_id"], _current_state_reduce, layout.buckets,
             )
@@ -383,8 +385,17 @@ def run_lakehouse(
     run_model(spark, inputs, layout, tables)
 
 
+def _public(name: str, df: DataFrame) -> DataFrame:
+    """The published columns of a maintained table (bookkeeping columns dropped)."""
+    if name == "ride_current_state":
+        return df.select(*RIDE_COLUMNS, "arrival", "deliveries")
+    if name == "passengers_latest":
+        return df.select("passenger_id", *PASSENGER_ATTRIBUTES, F.col("booking_timestamp").alias("last_booking"))
+    return df
+
+
 def table_rows(spark: SparkSession, layout: LakehouseLayout, name: str) -> DataFrame:
-    return read_table_rows(spark, layout.table(name))
+    return _public(name, read_table_rows(spark, layout.table(name)))
 
 
 def run_summary(spark: SparkSession, layout: LakehouseLayout) -> DataFrame:

@@ -39,7 +39,7 @@ def full_run(spark, root):
 
 @pytest.mark.parametrize("name", list(SQL))
 def test_incremental_tables_match_batch(spark, root, full_run, name):
-    assert_same_rows(read_table_rows(spark, full_run.table(name)), duck_connection(root), SQL[name])
+    assert_same_rows(lakehouse.table_rows(spark, full_run, name), duck_connection(root), SQL[name])
 
 
 def test_staging_and_quarantine(spark, root, full_run):
@@ -55,9 +55,13 @@ def test_null_keys_go_to_rejects(spark, full_run):
 
 
 def test_restart_adds_nothing(spark, root, full_run):
-    before = {n: read_table_rows(spark, full_run.table(n)).count() for n in ["rides_raw", "stg_rides", *GOLD_TABLES]}
+    before = {n: lakehouse.table_rows(spark, full_run, n).count() for n in ["rides_raw", "stg_rides", *GOLD_TABLES]}
     lakehouse.run_lakehouse(spark, Inputs.from_folder(root), full_run, ["quarantine", *GOLD_TABLES, *EXTRA_TABLES])
-    after = {n: read_table_rows(spark, full_run.table(n)).count() for n in before}
+    after = {n: lakehouse.table_rows(spark, full_run, n).count() for n in before}
+    current = lakehouse.table_rows(spark, full_run, "ride_current_state")
+    assert current.agg(F.sum("deliveries")).first()[0] == lakehouse.table_rows(spark, full_run, "stg_rides").where(
+        F.col("ride_id").isNotNull()
+    ).count()
     assert before == after
 
 
@@ -93,7 +97,7 @@ def test_sliced_run_equals_one_shot(spark, root):
     assert batches >= 2
     con = duck_connection(root)
     for name in order_free:
-        assert_same_rows(read_table_rows(spark, layout.table(name)), con, SQL[name])
+        assert_same_rows(lakehouse.table_rows(spark, layout, name), con, SQL[name])
 
 
 def test_windowed_bookings_match_batch(spark, root):
@@ -110,6 +114,26 @@ def test_city_tables_split_into_runs(spark, root):
         revisions.where(F.pmod(F.col("city_id"), F.lit(3)) == part).coalesce(1).write.parquet(f"{base}/rev/run={i}")
         city_stream.run_city_tables(spark, f"{base}/rev", layout, max_files_per_batch=1)
     con = duck_connection(root)
-    assert_same_rows(read_table_rows(spark, layout.table("city_history_scd2")), con, city_plans.CITY_HISTORY_SCD2_SQL)
-    assert_same_rows(read_table_rows(spark, layout.table("city_change_feed")), con, city_plans.CITY_CHANGE_FEED_SQL)
-    assert_same_rows(read_table_rows(spark, layout.table("city_lookup_latest")), con, city_plans.CITY_LOOKUP_LATEST_SQL)
+    for name, sql in [
+        ("city_history_scd2", city_plans.CITY_HISTORY_SCD2_SQL),
+        ("city_change_feed", city_plans.CITY_CHANGE_FEED_SQL),
+        ("city_lookup_latest", city_plans.CITY_LOOKUP_LATEST_SQL),
+    ]:
+        assert_same_rows(city_stream.city_table_rows(spark, layout, name), con, sql)
+
+
+def test_bucket_merge_replay_applies_once(spark):
+    from fareway.streaming.keyed import merge_buckets
+
+    base = new_run_dir(spark, "test-merge")
+
+    def reduce(rows):
+        return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
+    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long")
+    second = spark.createDataFrame([("a", 5), ("c", 1)], "k string, n long")
+    merge_buckets(first, 0, f"{base}/log", f"{base}/t", ["k"], reduce, buckets=4)
+    merge_buckets(second, 1, f"{base}/log", f"{base}/t", ["k"], reduce, buckets=4)
+    merge_buckets(second, 1, f"{base}/log", f"{base}/t", ["k"], reduce, buckets=4)  # a replayed batch
+    got = {r.k: r.n for r in read_table_rows(spark, f"{base}/t").collect()}
+    assert got == {"a": 6, "b": 2, "c": 1}
