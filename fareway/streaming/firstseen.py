@@ -42,13 +42,22 @@ def arrival_sort_key() -> Column:
     )
 
 
-def _emit_first(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    first = rows.loc[[rows["_order"].idxmin()]]
-    state.update((True,))
-    yield first[["_key", "_row"]]
+def _first_row_emitter():
+    """The per-key state function, built as a closure.
+
+    A closure is shipped to the Python workers by value, so they need only
+    pandas, not this package, on their path.
+    """
+
+    def emit_first(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            return
+        rows = pd.concat(list(batches), ignore_index=True)
+        first = rows.loc[[rows["_order"].idxmin()]]
+        state.update((True,))
+        yield first[["_key", "_row"]]
+
+    return emit_first
 
 
 def first_seen_stream(stream: DataFrame, key: str, columns: list[str]) -> DataFrame:
@@ -65,7 +74,7 @@ def first_seen_stream(stream: DataFrame, key: str, columns: list[str]) -> DataFr
         F.to_json(F.struct(*[F.col(c) for c in columns]), _JSON_OPTIONS).alias("_row"),
     )
     firsts = keyed.groupBy("_key").applyInPandasWithState(
-        _emit_first,
+        _first_row_emitter(),
         outputStructType="_key string, _row string",
         stateStructType="seen boolean",
         outputMode="append",
