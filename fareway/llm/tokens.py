@@ -34,10 +34,12 @@ def load_tokenizer(definition: str):
 class WordCache(dict):
     """Value of each word with what stands before it, made when first asked for."""
 
-    def __init__(self, before, value_of):
+    def __init__(self, before, value_of, join):
         super().__init__()
         self.before = before
         self.value_of = value_of
+        self.join = join
+        self.marks = {mark: value_of(mark) for mark in ",."}
 
     def __missing__(self, word):
         # A word must be set off by exactly one space or line end.
@@ -45,7 +47,11 @@ class WordCache(dict):
             raise LookupError("white space at a border")
         if len(self) >= CACHED_WORDS:
             self.clear()
-        value = self[word] = self.value_of(self.before + word)
+        if word[-1] in self.marks and word[-2:-1].isalpha():  # the mark after a letter is encoded by itself
+            value = self.join((self[word[:-1]], self.marks[word[-1]]))
+        else:
+            value = self.value_of(self.before + word)
+        self[word] = value
         return value
 
 
@@ -56,8 +62,8 @@ class TextEncoder:
         self.value_of = value_of
         self.join = join
         self.line_end = value_of("\n")
-        self.first = WordCache("", value_of)
-        self.later = WordCache(" ", value_of)
+        self.first = WordCache("", value_of, join)
+        self.later = WordCache(" ", value_of, join)
 
     def __call__(self, text):
         if not text:
