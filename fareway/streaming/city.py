@@ -9,9 +9,9 @@ from pyspark.sql import types as T
 
 from fareway.operators.scd import pick_by_key, rejects, valid_rows
 from fareway.plans.city import CITY_ATTRIBUTES, city_change_feed_frame, city_history_frame
-from fareway.streaming.keyed import merge_buckets, read_table_rows, recompute_buckets, write_batch
+from fareway.streaming.keyed import merge_changes, read_snapshot, write_batch
 from fareway.streaming.lakehouse import LakehouseLayout
-from fareway.workspace import new_run_dir
+from fareway.workspace import new_run_dir, stream_path
 
 REVISION_SCHEMA = T.StructType(
     [
@@ -45,7 +45,7 @@ def _latest_reduce(rows: DataFrame) -> DataFrame:
 
 def city_table_rows(spark: SparkSession, layout: LakehouseLayout, name: str) -> DataFrame:
     """A maintained city table with its published columns."""
-    return _public(name, read_table_rows(spark, layout.table(name)))
+    return _public(name, read_snapshot(spark, layout.table(name)))
 
 
 def _public(name: str, df: DataFrame) -> DataFrame:
@@ -57,34 +57,22 @@ def _public(name: str, df: DataFrame) -> DataFrame:
 
 
 def process_revisions(batch: DataFrame, batch_id: int, layout: LakehouseLayout) -> None:
-    """Fold one micro-batch of revision deliveries into the three city tables."""
+    """Log one micro-batch's changes to the three city tables."""
     write_batch(rejects(batch, ["city_id"], ["updated_at"]), layout.rejects("city_history_scd2"), batch_id)
     valid = valid_rows(batch, ["city_id"], ["updated_at"])
-    merge_buckets(
-        _feed_changes(batch), batch_id, layout.changes("city_change_feed"), layout.table("city_change_feed"),
-        ["city_id"], _feed_reduce, layout.buckets,
-    )
-    # The history and the latest lookup depend only on distinct revisions, so
-    # the log keeps each distinct revision once per micro-batch.
+    write_batch(_feed_changes(batch), layout.changes("city_change_feed"), batch_id)
+    # The history and the latest lookup depend only on distinct revisions.
     distinct = valid.dropDuplicates(["city_id", "updated_at", "loaded_at", *CITY_ATTRIBUTES])
-    recompute_buckets(
-        distinct, batch_id, layout.changes("city_revisions"), layout.table("city_history_scd2"),
-        ["city_id"], city_history_frame, layout.buckets,
-    )
-    merge_buckets(
-        valid.select("city_id", *CITY_ATTRIBUTES, "updated_at", "loaded_at"), batch_id,
-        layout.changes("city_lookup_latest"), layout.table("city_lookup_latest"), ["city_id"], _latest_reduce,
-        layout.buckets,
-    )
+    write_batch(distinct, layout.changes("city_history_scd2"), batch_id)
+    latest = valid.select("city_id", *CITY_ATTRIBUTES, "updated_at", "loaded_at")
+    write_batch(_latest_reduce(latest), layout.changes("city_lookup_latest"), batch_id)
 
 
 def run_city_tables(
-    spark: SparkSession, path: str, layout: LakehouseLayout, file_glob: str | None = None, max_files_per_batch: int | None = None
+    spark: SparkSession, path: str, layout: LakehouseLayout, max_files_per_batch: int | None = None
 ) -> None:
     """Process every revision file not yet processed, then stop."""
     reader = spark.readStream.schema(REVISION_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     query = (
@@ -95,12 +83,18 @@ def run_city_tables(
         .start()
     )
     query.awaitTermination()
+    for name, reduce, whole_log in [
+        ("city_change_feed", _feed_reduce, False),
+        ("city_history_scd2", city_history_frame, True),
+        ("city_lookup_latest", _latest_reduce, False),
+    ]:
+        merge_changes(spark, layout.changes(name), layout.table(name), reduce, whole_log)
 
 
 def _city_job(name: str):
     def job(spark: SparkSession, root: str) -> DataFrame:
         layout = LakehouseLayout(new_run_dir(spark, name))
-        run_city_tables(spark, root, layout, file_glob="city_revisions.parquet")
+        run_city_tables(spark, stream_path(root, "city_revisions"), layout)
         return city_table_rows(spark, layout, name)
 
     job.__name__ = name

@@ -1,17 +1,10 @@
-"""Keyed tables maintained micro-batch by micro-batch on plain Parquet.
-
-Every table keeps one folder per micro-batch (``batch_id=N``), written with
-overwrite, so a replayed micro-batch replaces its own output and a restart
-never adds a row twice.  Two maintenance patterns:
-
-* recomputed buckets (histories): a micro-batch appends its reduced changes
-  to a change log partitioned by key hash bucket, then rebuilds only the
-  buckets it touched from that log, overwriting those partitions of the
-  target.  The target never reads itself, a replay collapses in the
-  reduction, and late changes land in order.
-* merged buckets (summaries such as latest wins or counts): a micro-batch
-  reads the buckets it touches from the table itself, merges its changes and
-  writes them back, so no history is re-read.
+"""Keyed tables maintained by streams on plain Parquet.
+
+Each micro-batch appends its reduced changes to a change log, in a folder of
+its own that a replay overwrites.  After a run the new changes are merged once
+into a new snapshot of the table.  A snapshot counts only when the micro-batch
+it reaches has been noted beside it, so an unfinished one is never read and
+nothing stored is replaced.
 """
 
 from __future__ import annotations
@@ -19,128 +12,81 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
 BATCH_COLUMN = "batch_id"
-BUCKET_COLUMN = "_bucket"
-DEFAULT_BUCKETS = 64
 
 
 def batch_folder(path: str, batch_id: int) -> str:
     return f"{path}/{BATCH_COLUMN}={batch_id}"
 
 
-def read_batches(spark: SparkSession, path: str, before: int | None = None, upto: int | None = None) -> DataFrame | None:
-    """Rows of a per-batch table, optionally only of earlier batches."""
-    try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    if before is not None:
-        df = df.where(F.col(BATCH_COLUMN) < before)
-    if upto is not None:
-        df = df.where(F.col(BATCH_COLUMN) <= upto)
-    return df
-
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write a micro-batch's rows; a replay replaces them."""
+    df.write.mode("overwrite").parquet(batch_folder(path, batch_id))
 
-def read_table_rows(spark: SparkSession, path: str) -> DataFrame:
-    """A maintained table without its bookkeeping columns."""
-    df = spark.read.parquet(path)
-    return df.drop(BATCH_COLUMN, BUCKET_COLUMN, "_applied_batch")
 
+def read_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """One micro-batch's rows, without looking at any other batch."""
+    return spark.read.parquet(batch_folder(path, batch_id))
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(batch_folder(path, batch_id))
 
+def read_table_rows(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of a per-batch table."""
+    return spark.read.parquet(path).drop(BATCH_COLUMN)
 
-def bucket_of_keys(keys: list[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
+def _read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
-def recompute_buckets(
-    changes: DataFrame,
-    batch_id: int,
-    changes_path: str,
-    target: str,
-    keys: list[str],
-    reduce: Callable[[DataFrame], DataFrame],
-    buckets: int = DEFAULT_BUCKETS,
-) -> None:
-    """Log this micro-batch's changes, then rebuild the key buckets it touched.
 
-    ``reduce`` turns all logged changes of some keys into their table rows;
-    it must give the same result whatever the order or grouping of the
-    changes.  Only the bucket numbers touched are fetched to the driver (at
-    most ``buckets`` small integers).
-    """
-    spark = changes.sparkSession
-    logged = changes.withColumn(BUCKET_COLUMN, bucket_of_keys(keys, buckets))
-    logged.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(batch_folder(changes_path, batch_id))
-    touched = [r[0] for r in spark.read.parquet(batch_folder(changes_path, batch_id)).select(BUCKET_COLUMN).distinct().collect()]
-    if not touched:
-        return
-    history = read_batches(spark, changes_path, upto=batch_id)
-    history = history.where(F.col(BUCKET_COLUMN).isin(touched)).drop(BATCH_COLUMN, BUCKET_COLUMN)
-    rebuilt = reduce(history).withColumn(BUCKET_COLUMN, bucket_of_keys(keys, buckets))
-    (
-        rebuilt.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET_COLUMN)
-        .parquet(target)
-    )
+def _reached(spark: SparkSession, target: str) -> int | None:
+    """The last micro-batch in the newest finished snapshot."""
+    noted = _read_if_there(spark, f"{target}/reached")
+    return None if noted is None else noted.agg(F.max(BATCH_COLUMN)).first()[0]
 
 
-APPLIED_COLUMN = "_applied_batch"
+def read_snapshot(spark: SparkSession, target: str) -> DataFrame:
+    """The newest finished snapshot of a maintained table."""
+    reached = _reached(spark, target)
+    if reached is None:
+        raise FileNotFoundError(f"no finished snapshot in {target}")
+    return spark.read.parquet(f"{target}/upto-{reached}")
 
 
-def merge_buckets(
-    changes: DataFrame,
-    batch_id: int,
+def merge_changes(
+    spark: SparkSession,
     changes_path: str,
     target: str,
-    keys: list[str],
     reduce: Callable[[DataFrame], DataFrame],
-    buckets: int = DEFAULT_BUCKETS,
+    whole_log: bool = False,
 ) -> None:
-    """Fold this micro-batch's changes into the key buckets they touch.
-
-    For tables whose rows are themselves a summary of their changes (latest
-    wins, first wins, counts): ``reduce`` must accept stored rows and change
-    rows alike, with one schema, and return that schema.  Each touched bucket
-    is read from the table, merged with the changes and written back; the
-    new files replace the old ones only when the job commits.  Every row of a
-    bucket carries the last micro-batch applied to it, so a replayed
-    micro-batch skips the buckets it already reached.  The cost of a batch is
-    the size of the buckets it touches, not the history.
+    """Merge the changes logged since the last snapshot into a new one.
+
+    ``reduce`` takes stored rows and changes alike and returns rows of the
+    same columns.  With ``whole_log`` the table is rebuilt from all changes
+    instead, for tables such as histories where a late change can alter what
+    an earlier reduction left out.
     """
-    spark = changes.sparkSession
-    logged = changes.withColumn(BUCKET_COLUMN, bucket_of_keys(keys, buckets))
-    logged.write.mode("overwrite").partitionBy(BUCKET_COLUMN).parquet(batch_folder(changes_path, batch_id))
-    delta = spark.read.parquet(batch_folder(changes_path, batch_id))
-    touched = {r[0] for r in delta.select(BUCKET_COLUMN).distinct().collect()}
-    try:
-        applied = {
-            r[0]: r[1]
-            for r in spark.read.parquet(target).groupBy(BUCKET_COLUMN).agg(F.max(APPLIED_COLUMN)).collect()
-        }
-    except AnalysisException:
-        applied = {}
-    todo = sorted(b for b in touched if applied.get(b, -1) < batch_id)
-    if not todo:
+    log = _read_if_there(spark, changes_path)
+    if log is None:
+        return
+    reached = _reached(spark, target)
+    new = log if reached is None else log.where(F.col(BATCH_COLUMN) > reached)
+    last = new.agg(F.max(BATCH_COLUMN)).first()[0]
+    if last is None and reached is not None:
         return
-    new_rows = delta.where(F.col(BUCKET_COLUMN).isin(todo)).drop(BUCKET_COLUMN)
-    existing = [f"{target}/{BUCKET_COLUMN}={b}" for b in todo if b in applied]
-    if existing:
-        stored = spark.read.option("basePath", target).parquet(*existing).drop(BUCKET_COLUMN, APPLIED_COLUMN)
-        new_rows = stored.unionByName(new_rows.select(*stored.columns))
-    merged = reduce(new_rows)
-    (
-        merged.withColumn(BUCKET_COLUMN, bucket_of_keys(keys, buckets))
-        .withColumn(APPLIED_COLUMN, F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET_COLUMN)
-        .parquet(target)
-    )
+    if last is None:  # every batch so far was without changes
+        last = -1
+    rows = (log if whole_log else new).drop(BATCH_COLUMN)
+    if reached is not None and not whole_log:
+        stored = spark.read.parquet(f"{target}/upto-{reached}")
+        rows = stored.unionByName(rows.select(*stored.columns))
+    reduce(rows).write.mode("overwrite").parquet(f"{target}/upto-{last}")
+    spark.range(1).select(F.lit(last).cast("long").alias(BATCH_COLUMN)).write.mode("append").parquet(f"{target}/reached")

@@ -8,20 +8,19 @@ their checkpoints on the next run:
 2. The model query reads the landed messages and the backfill change feed
    as one unioned stream (one writer for both flows).  Each micro-batch is
    staged (typed rows, duplicates kept; commits that rewrite rows skipped),
-   its bad payloads quarantined, enriched into the wide table by the stored
-   join specification, and folded into the rebuilt tables (the
-   current-state table and the histories) by rebuilding touched key buckets.
-3. Each first-seen dimension and the fact read the staging or wide table as
-   a stream and append the keys they have not seen, keeping seen keys in
-   Spark's state store.
-
-Every table keeps one folder per micro-batch, overwritten on replay, so a
-restart adds nothing twice.  Lookups are read when a micro-batch runs;
-refresh them between runs, never under a running stream.
+   its bad payloads are quarantined, and it is enriched into the wide table
+   by the stored join specification where a chosen table reads that.  Its
+   changes to each table are reduced to a row per key and logged.
+3. After the run, each table's new changes are merged into a new snapshot.
+
+Staging, the wide table and the logs keep one folder per micro-batch,
+overwritten on replay, so a restart adds nothing twice.  Lookups are read when
+a micro-batch runs; refresh them between runs, never under a running stream.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -44,16 +43,9 @@ from fareway.plans.model import (
 from fareway.plans.quality import quarantine_frame
 from fareway.plans.staging import arrival_order, backfill_rides, live_rides
 from fareway.schemas import BACKFILL_SCHEMA, ENVELOPE_SCHEMA, LANDED_SCHEMA, LOOKUP_TABLES, RIDE_COLUMNS
-from fareway.streaming.firstseen import run_first_seen
-from fareway.streaming.keyed import (
-    merge_buckets,
-    read_batches,
-    read_table_rows,
-    recompute_buckets,
-    write_batch,
-)
+from fareway.streaming.keyed import merge_changes, read_batch, read_snapshot, read_table_rows, write_batch
 from fareway.streaming.sources import change_feed_stream, topic_stream
-from fareway.workspace import new_run_dir, table_path
+from fareway.workspace import new_run_dir, stream_path, table_path
 
 GOLD_TABLES = [
     "dim_passengers",
@@ -81,15 +73,9 @@ _SOURCE = "_flow"
 
 @dataclass(frozen=True)
 class LakehouseLayout:
-    """Where one lakehouse keeps its tables and stream progress.
-
-    ``buckets`` is the number of key hash buckets of the rebuilt tables; a
-    micro-batch rewrites the buckets it touches, so size it so that one
-    bucket of the largest table is a few hundred megabytes.
-    """
+    """Where one lakehouse keeps its tables and stream progress."""
 
     base: str
-    buckets: int = 64
 
     def table(self, name: str) -> str:
         return f"{self.base}/tables/{name}"
@@ -122,9 +108,7 @@ class Inputs:
     """Where the topic, the backfill feed, the lookups and the spec come from."""
 
     topic_path: str
-    topic_glob: str | None
     backfill_path: str
-    backfill_glob: str | None
     lookup_paths: dict[str, str]
     spec_path: str
     topic_format: str = "parquet"
@@ -135,10 +119,8 @@ class Inputs:
     def from_folder(cls, root: str) -> "Inputs":
         """Inputs laid out as one Parquet table per name in one folder."""
         return cls(
-            topic_path=root,
-            topic_glob="ride_messages.parquet",
-            backfill_path=root,
-            backfill_glob="ride_backfill.parquet",
+            topic_path=stream_path(root, "ride_messages"),
+            backfill_path=stream_path(root, "ride_backfill"),
             lookup_paths={n: table_path(root, n) for n in LOOKUP_TABLES},
             spec_path=table_path(root, "join_spec"),
         )
@@ -152,7 +134,7 @@ def land_messages(stream: DataFrame) -> DataFrame:
 def run_landing(spark: SparkSession, inputs: Inputs, layout: LakehouseLayout) -> None:
     """Append the topic's new messages to the landing table, then stop."""
     stream = topic_stream(
-        spark, inputs.topic_path, inputs.topic_format, inputs.topic_options, inputs.topic_glob, inputs.max_files_per_batch
+        spark, inputs.topic_path, inputs.topic_format, inputs.topic_options, inputs.max_files_per_batch
     )
     query = (
         land_messages(stream)
@@ -171,9 +153,7 @@ def _flows(spark: SparkSession, inputs: Inputs, layout: LakehouseLayout) -> Data
     if inputs.max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", inputs.max_files_per_batch)
     live = reader.parquet(layout.landing).withColumn(_SOURCE, F.lit("live"))
-    back = change_feed_stream(spark, inputs.backfill_path, file_glob=inputs.backfill_glob).withColumn(
-        _SOURCE, F.lit("backfill")
-    )
+    back = change_feed_stream(spark, inputs.backfill_path).withColumn(_SOURCE, F.lit("backfill"))
     live_cols = [c.name for c in ENVELOPE_SCHEMA.fields]
     back_cols = [f.name for f in BACKFILL_SCHEMA.fields]
     return live.select(_SOURCE, *live_cols).unionByName(back.select(_SOURCE, *back_cols), allowMissingColumns=True)
@@ -253,74 +233,89 @@ def _first_delivery_reduce(changes: DataFrame) -> DataFrame:
     return picked.select("ride_id", "_p.partition", "_p.offset", "_p.timestamp", "deliveries")
 
 
+@dataclass(frozen=True)
+class MaintainedTable:
+    """How a keyed table follows the staged or wide rows of each micro-batch.
+
+    Rows without ``required`` values go to the table's rejects.  ``changes``
+    reduces a micro-batch, ``reduce`` merges reduced rows, and ``whole_log``
+    rebuilds the table from all of them.
+    """
+
+    changes: Callable[[DataFrame], DataFrame]
+    reduce: Callable[[DataFrame], DataFrame]
+    required: tuple[list[str], list[str]] | None = None
+    wide: bool = False
+    whole_log: bool = False
+
+
+def _first_seen(key: str, columns: list[str], wide: bool = False) -> MaintainedTable:
+    """A table of each key's first row in arrival order."""
+    kept = list(dict.fromkeys([key, *columns, "arrival", "source", "partition", "offset", "ride_id"]))
+
+    def first(rows: DataFrame) -> DataFrame:
+        return pick_by_key(rows, [key], kept, arrival_order(), last=False)
+
+    return MaintainedTable(lambda rows: first(valid_rows(rows, [key])), first, ([key], []), wide)
+
+
+def _history(key: str, attributes: list[str]) -> MaintainedTable:
+    return MaintainedTable(
+        lambda rows: _history_changes(rows, key, attributes), _history_reduce(key, attributes),
+        ([key], ["booking_timestamp"]), whole_log=True,
+    )
+
+
+MAINTAINED = {
+    "dim_passengers": _first_seen("passenger_id", PASSENGER_COLUMNS),
+    "dim_drivers": _first_seen("driver_id", DRIVER_COLUMNS),
+    "dim_payments": _first_seen("payment_method_id", PAYMENT_COLUMNS, wide=True),
+    "dim_booking": _first_seen("ride_id", BOOKING_COLUMNS),
+    "fact_rides": _first_seen("ride_id", FACT_COLUMNS, wide=True),
+    "dim_location": MaintainedTable(
+        _location_changes, _location_reduce, ([LOCATION_KEY], [LOCATION_SEQUENCE]), wide=True, whole_log=True
+    ),
+    "ride_current_state": MaintainedTable(_current_state_changes, _current_state_reduce, (["ride_id"], [])),
+    "passengers_latest": MaintainedTable(_latest_changes, _latest_reduce),
+    "passenger_contact_history": _history("passenger_id", PASSENGER_ATTRIBUTES),
+    "driver_rating_history": _history("driver_id", DRIVER_ATTRIBUTES),
+    "first_seen_rides": MaintainedTable(_first_delivery_changes, _first_delivery_reduce),
+}
+
+PUBLISHED = {
+    "dim_passengers": PASSENGER_COLUMNS,
+    "dim_drivers": DRIVER_COLUMNS,
+    "dim_payments": PAYMENT_COLUMNS,
+    "dim_booking": BOOKING_COLUMNS,
+    "fact_rides": FACT_COLUMNS,
+    "ride_current_state": [*RIDE_COLUMNS, "arrival", "deliveries"],
+}
+
+
 def process_batch(
     spark: SparkSession, batch: DataFrame, batch_id: int, inputs: Inputs, layout: LakehouseLayout, tables: list[str]
 ) -> None:
-    """Stage, quarantine, enrich and fold one micro-batch into the gold tables."""
+    """Stage, quarantine and enrich one micro-batch, and log its changes to the chosen tables."""
     live_msgs = batch.where(F.col(_SOURCE) == "live").select(*[c.name for c in ENVELOPE_SCHEMA.fields])
     back_rows = batch.where(F.col(_SOURCE) == "backfill").select(*[f.name for f in BACKFILL_SCHEMA.fields])
-    staged_batch = backfill_rides(back_rows).unionByName(live_rides(live_msgs))
-    write_batch(staged_batch, layout.table("stg_rides"), batch_id)
-    staged = read_batches(spark, layout.table("stg_rides"), upto=batch_id).where(F.col("batch_id") == batch_id).drop("batch_id")
-
-    lookups = {n: spark.read.parquet(p) for n, p in inputs.lookup_paths.items()}
-    spec = read_spec(spark.read.parquet(inputs.spec_path))
-    silver = [lambda: write_batch(wide_table(staged, spec, lookups), layout.table("silver_obt"), batch_id)]
+    write_batch(backfill_rides(back_rows).unionByName(live_rides(live_msgs)), layout.table("stg_rides"), batch_id)
+    staged = wide = read_batch(spark, layout.table("stg_rides"), batch_id)
     if "quarantine" in tables:
-        silver.append(lambda: write_batch(quarantine_frame(live_msgs), layout.table("quarantine"), batch_id))
-    run_concurrently(silver)
-    wide = read_batches(spark, layout.table("silver_obt"), upto=batch_id).where(F.col("batch_id") == batch_id).drop("batch_id")
-
-    updates = []
-    if "dim_location" in tables:
-
-        def location() -> None:
-            write_batch(rejects(wide, [LOCATION_KEY], [LOCATION_SEQUENCE]), layout.rejects("dim_location"), batch_id)
-            recompute_buckets(
-                _location_changes(wide), batch_id, layout.changes("dim_location"), layout.table("dim_location"),
-                [LOCATION_KEY], _location_reduce, layout.buckets,
-            )
-
-        updates.append(location)
-    if "passengers_latest" in tables:
-        updates.append(
-            lambda: merge_buckets(
-                _latest_changes(staged), batch_id, layout.changes("passengers_latest"),
-                layout.table("passengers_latest"), ["passenger_id"], _latest_reduce, layout.buckets,
-            )
-        )
-    for name, key, attrs in [
-        ("passenger_contact_history", "passenger_id", PASSENGER_ATTRIBUTES),
-        ("driver_rating_history", "driver_id", DRIVER_ATTRIBUTES),
-    ]:
-        if name in tables:
-
-            def history(name=name, key=key, attrs=attrs) -> None:
-                write_batch(rejects(staged, [key], ["booking_timestamp"]), layout.rejects(name), batch_id)
-                recompute_buckets(
-                    _history_changes(staged, key, attrs), batch_id, layout.changes(name), layout.table(name),
-                    [key], _history_reduce(key, attrs), layout.buckets,
-                )
-
-            updates.append(history)
-    if "first_seen_rides" in tables:
-        updates.append(
-            lambda: merge_buckets(
-                _first_delivery_changes(staged), batch_id, layout.changes("first_seen_rides"),
-                layout.table("first_seen_rides"), ["ride_id"], _first_delivery_reduce, layout.buckets,
-            )
-        )
-    if "ride_current_state" in tables:
+        write_batch(quarantine_frame(live_msgs), layout.table("quarantine"), batch_id)
+    if "silver_obt" in tables or any(MAINTAINED[n].wide for n in tables if n in MAINTAINED):
+        lookups = {n: spark.read.parquet(p) for n, p in inputs.lookup_paths.items()}
+        spec = read_spec(spark.read.parquet(inputs.spec_path))
+        write_batch(wide_table(staged, spec, lookups), layout.table("silver_obt"), batch_id)
+        wide = read_batch(spark, layout.table("silver_obt"), batch_id)
 
-        def current() -> None:
-            write_batch(rejects(staged, ["ride_id"]), layout.rejects("ride_current_state"), batch_id)
-            merge_buckets(
-                _current_state_changes(staged), batch_id, layout.changes("ride_current_state"),
-                layout.table("ride_current_state"), ["ride_id"], _current_state_reduce, layout.buckets,
-            )
+    def log(name: str) -> None:
+        table = MAINTAINED[name]
+        rows = wide if table.wide else staged
+        if table.required:
+            write_batch(rejects(rows, *table.required), layout.rejects(name), batch_id)
+        write_batch(table.changes(rows), layout.changes(name), batch_id)
 
-        updates.append(current)
-    run_concurrently(updates)
+    run_concurrently([lambda name=name: log(name) for name in tables if name in MAINTAINED])
 
 
 def run_concurrently(updates: list, workers: int = 8) -> None:
@@ -339,24 +334,12 @@ def run_concurrently(updates: list, workers: int = 8) -> None:
         f.result()
 
 
-# First-seen tables: source table (read as a stream), key and columns.
-FIRST_SEEN = {
-    "dim_passengers": ("stg_rides", "passenger_id", PASSENGER_COLUMNS),
-    "dim_drivers": ("stg_rides", "driver_id", DRIVER_COLUMNS),
-    "dim_payments": ("silver_obt", "payment_method_id", PAYMENT_COLUMNS),
-    "dim_booking": ("stg_rides", "ride_id", BOOKING_COLUMNS),
-    "fact_rides": ("silver_obt", "ride_id", FACT_COLUMNS),
-}
-
-
 def run_model(
     spark: SparkSession, inputs: Inputs, layout: LakehouseLayout, tables: list[str] | None = None
 ) -> None:
     """Process every landed message and backfill commit not yet processed, then stop.
 
-    The staging and wide tables, quarantine and the rebuilt tables are
-    written per micro-batch; then each first-seen table reads the staging or
-    wide table as a stream and appends the keys it has not seen.
+    Changes logged by an earlier run that broke off are merged as well.
     """
     chosen = list(["quarantine", *GOLD_TABLES] if tables is None else tables)
     query = (
@@ -367,14 +350,12 @@ def run_model(
         .start()
     )
     query.awaitTermination()
-    streams = [
-        lambda name=name, source=source, key=key, columns=columns: run_first_seen(
-            spark, layout.table(source), layout.table(name), layout.checkpoint(name), key, columns, layout.rejects(name)
-        )
-        for name, (source, key, columns) in FIRST_SEEN.items()
-        if name in chosen
-    ]
-    run_concurrently(streams)
+
+    def merge(name: str) -> None:
+        table = MAINTAINED[name]
+        merge_changes(spark, layout.changes(name), layout.table(name), table.reduce, table.whole_log)
+
+    run_concurrently([lambda name=name: merge(name) for name in chosen if name in MAINTAINED])
 
 
 def run_lakehouse(
@@ -385,17 +366,14 @@ def run_lakehouse(
     run_model(spark, inputs, layout, tables)
 
 
-def _public(name: str, df: DataFrame) -> DataFrame:
-    """The published columns of a maintained table (bookkeeping columns dropped)."""
-    if name == "ride_current_state":
-        return df.select(*RIDE_COLUMNS, "arrival", "deliveries")
+def table_rows(spark: SparkSession, layout: LakehouseLayout, name: str) -> DataFrame:
+    """A lakehouse table with its published columns."""
+    if name not in MAINTAINED:
+        return read_table_rows(spark, layout.table(name))
+    df = read_snapshot(spark, layout.table(name))
     if name == "passengers_latest":
         return df.select("passenger_id", *PASSENGER_ATTRIBUTES, F.col("booking_timestamp").alias("last_booking"))
-    return df
-
-
-def table_rows(spark: SparkSession, layout: LakehouseLayout, name: str) -> DataFrame:
-    return _public(name, read_table_rows(spark, layout.table(name)))
+    return df.select(*PUBLISHED.get(name, df.columns))
 
 
 def run_summary(spark: SparkSession, layout: LakehouseLayout) -> DataFrame:

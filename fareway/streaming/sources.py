@@ -51,30 +51,23 @@ def topic_stream(
     path: str,
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
-    file_glob: str | None = None,
     max_files_per_batch: int | None = None,
 ) -> DataFrame:
     """The message topic as a stream of envelope rows.
 
     ``fmt="kafka"`` subscribes with ``options`` (see :func:`kafka_options`);
-    a file format reads a folder of envelope files, ``file_glob`` selecting
-    the files of the topic, with ``max_files_per_batch`` as the cap.
+    a file format reads the envelope files of a path or pattern, with
+    ``max_files_per_batch`` as the cap.
     """
     if fmt == "kafka":
         return spark.readStream.format("kafka").options(**(options or {})).load()
     reader = spark.readStream.format(fmt).schema(ENVELOPE_SCHEMA).options(**(options or {}))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return reader.load(path)
 
 
-def change_feed_stream(
-    spark: SparkSession, path: str, fmt: str = "parquet", file_glob: str | None = None
-) -> DataFrame:
+def change_feed_stream(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """A table's change feed as a stream; each commit must sit in one file."""
     reader = spark.readStream.format(fmt).schema(BACKFILL_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     return reader.load(path)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fareway.plans.staging import STAGE_RIDES_SQL, live_rides
 from fareway.schemas import ENVELOPE_SCHEMA, LANDED_SCHEMA
-from fareway.streaming.keyed import read_table_rows, recompute_buckets
+from fareway.streaming.keyed import merge_changes, read_snapshot, write_batch
 from fareway.streaming.lakehouse import Inputs, LakehouseLayout, run_landing
 from fareway.workspace import new_run_dir
 
@@ -51,16 +51,16 @@ def run_windowed_bookings(spark: SparkSession, layout: LakehouseLayout) -> None:
     live = live_rides(stream.select(*[c.name for c in ENVELOPE_SCHEMA.fields])).withWatermark("booking_timestamp", WATERMARK)
     query = (
         live.writeStream.foreachBatch(
-            lambda df, bid: recompute_buckets(
-                window_changes(df), bid, layout.changes("windowed_city_bookings"),
-                layout.table("windowed_city_bookings"), ["window_start", "pickup_city_id"], window_reduce, layout.buckets,
-            )
+            lambda df, bid: write_batch(window_changes(df), layout.changes("windowed_city_bookings"), bid)
         )
         .option("checkpointLocation", layout.checkpoint("windowed_city_bookings"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    merge_changes(
+        spark, layout.changes("windowed_city_bookings"), layout.table("windowed_city_bookings"), window_reduce, whole_log=True
+    )
 
 
 def windowed_city_bookings(spark: SparkSession, root: str) -> DataFrame:
@@ -68,7 +68,7 @@ def windowed_city_bookings(spark: SparkSession, root: str) -> DataFrame:
     layout = LakehouseLayout(new_run_dir(spark, "windows"))
     run_landing(spark, Inputs.from_folder(root), layout)
     run_windowed_bookings(spark, layout)
-    return read_table_rows(spark, layout.table("windowed_city_bookings")).select(
+    return read_snapshot(spark, layout.table("windowed_city_bookings")).select(
         "window_start", "window_end", "pickup_city_id", "messages", "bookings"
     )
 

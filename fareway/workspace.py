@@ -19,6 +19,11 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(root: str, name: str) -> str:
+    """A pattern for the same table that streams read whether it is one file or a folder of files."""
+    return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Batch read of one input table."""
     return spark.read.parquet(table_path(root, name))

@@ -10,9 +10,9 @@ from fareway.plans import city as city_plans
 from fareway.plans import model, quality, staging
 from fareway.streaming import city as city_stream
 from fareway.streaming import lakehouse, windows
-from fareway.streaming.keyed import read_table_rows
+from fareway.streaming.keyed import merge_changes, read_snapshot, read_table_rows, write_batch
 from fareway.streaming.lakehouse import GOLD_TABLES, EXTRA_TABLES, Inputs, LakehouseLayout
-from fareway.workspace import new_run_dir, table_path
+from fareway.workspace import new_run_dir, stream_path, table_path
 from tests.support import assert_same_rows, duck_connection
 
 SQL = {
@@ -85,12 +85,11 @@ def test_sliced_run_equals_one_shot(spark, root):
     _split_topic(spark, root, topic, 3)
     one = Inputs.from_folder(root)
     inputs = Inputs(
-        topic_path=topic, topic_glob="*.parquet", backfill_path=root, backfill_glob="ride_backfill.parquet",
+        topic_path=f"{topic}/*", backfill_path=one.backfill_path,
         lookup_paths=one.lookup_paths, spec_path=one.spec_path, max_files_per_batch=1,
     )
     layout = LakehouseLayout(f"{base}/lake")
-    order_free = ["dim_location", "ride_current_state", "passengers_latest", "passenger_contact_history",
-                  "driver_rating_history", "first_seen_rides"]
+    order_free = list(SQL)
     lakehouse.run_lakehouse(spark, Inputs(**{**inputs.__dict__, "topic_path": f"{topic}/slice=0"}), layout, order_free)
     lakehouse.run_lakehouse(spark, inputs, layout, order_free)
     batches = spark.read.parquet(layout.table("stg_rides")).select("batch_id").distinct().count()
@@ -112,7 +111,7 @@ def test_city_tables_split_into_runs(spark, root):
     # Deliver the revision log in three runs, newest deliveries first.
     for i, part in enumerate([2, 1, 0]):
         revisions.where(F.pmod(F.col("city_id"), F.lit(3)) == part).coalesce(1).write.parquet(f"{base}/rev/run={i}")
-        city_stream.run_city_tables(spark, f"{base}/rev", layout, max_files_per_batch=1)
+        city_stream.run_city_tables(spark, f"{base}/rev/*", layout, max_files_per_batch=1)
     con = duck_connection(root)
     for name, sql in [
         ("city_history_scd2", city_plans.CITY_HISTORY_SCD2_SQL),
@@ -122,18 +121,48 @@ def test_city_tables_split_into_runs(spark, root):
         assert_same_rows(city_stream.city_table_rows(spark, layout, name), con, sql)
 
 
-def test_bucket_merge_replay_applies_once(spark):
-    from fareway.streaming.keyed import merge_buckets
-
+def test_unfinished_snapshot_is_ignored(spark):
     base = new_run_dir(spark, "test-merge")
 
-    def reduce(rows):
-        return rows.groupBy("k").agg(F.sum("n").alias("n"))
+    def merge():
+        merge_changes(spark, f"{base}/log", f"{base}/t", lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")))
+        return {r.k: r.n for r in read_snapshot(spark, f"{base}/t").collect()}
+
+    write_batch(spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long"), f"{base}/log", 0)
+    assert merge() == {"a": 1, "b": 2}
+    # A merge that broke off before noting how far it came.
+    spark.createDataFrame([("a", 99)], "k string, n long").write.parquet(f"{base}/t/upto-1")
+    for _ in range(2):  # the second write stands for a replayed micro-batch
+        write_batch(spark.createDataFrame([("a", 5), ("c", 1)], "k string, n long"), f"{base}/log", 1)
+    assert {r.k: r.n for r in read_snapshot(spark, f"{base}/t").collect()} == {"a": 1, "b": 2}
+    assert merge() == merge() == {"a": 6, "b": 2, "c": 1}
+
 
-    first = spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long")
-    second = spark.createDataFrame([("a", 5), ("c", 1)], "k string, n long")
-    merge_buckets(first, 0, f"{base}/log", f"{base}/t", ["k"], reduce, buckets=4)
-    merge_buckets(second, 1, f"{base}/log", f"{base}/t", ["k"], reduce, buckets=4)
-    merge_buckets(second, 1, f"{base}/log", f"{base}/t", ["k"], reduce, buckets=4)  # a replayed batch
-    got = {r.k: r.n for r in read_table_rows(spark, f"{base}/t").collect()}
-    assert got == {"a": 6, "b": 2, "c": 1}
+def test_tables_of_several_files_and_batches_without_changes(spark, root):
+    base = new_run_dir(spark, "test-files")
+    one = Inputs.from_folder(root)
+    for name in ("ride_messages", "ride_backfill", "city_revisions"):
+        spark.read.parquet(table_path(root, name)).repartition(1).write.parquet(table_path(base, name))
+    # The change feed's commits stay whole; the topic gets a second and third file.
+    inputs = Inputs(stream_path(base, "ride_messages"), stream_path(base, "ride_backfill"), one.lookup_paths, one.spec_path)
+    layout = LakehouseLayout(f"{base}/lake")
+    tables = ["quarantine", *SQL]
+    lakehouse.run_lakehouse(spark, inputs, layout, tables)
+    con = duck_connection(root)
+    for name, sql in SQL.items():
+        assert_same_rows(lakehouse.table_rows(spark, layout, name), con, sql)
+
+    before = {n: lakehouse.table_rows(spark, layout, n).count() for n in SQL}
+    feed = spark.read.parquet(table_path(root, "ride_backfill"))
+    updates = feed.where("_change_type like 'update%'").withColumn("_commit_version", F.lit(10**6).cast("long"))
+    updates.coalesce(1).write.mode("append").parquet(table_path(base, "ride_backfill"))
+    lakehouse.run_lakehouse(spark, inputs, layout, tables)
+    bad = spark.read.parquet(table_path(root, "ride_messages")).limit(3).withColumn("value", F.lit(b"[1"))
+    bad.coalesce(1).write.mode("append").parquet(table_path(base, "ride_messages"))
+    lakehouse.run_lakehouse(spark, inputs, layout, tables)
+    assert {n: lakehouse.table_rows(spark, layout, n).count() for n in SQL} == before
+
+    city = city_stream.run_city_tables(spark, stream_path(base, "city_revisions"), LakehouseLayout(f"{base}/cities"))
+    assert city is None
+    rows = city_stream.city_table_rows(spark, LakehouseLayout(f"{base}/cities"), "city_history_scd2")
+    assert_same_rows(rows, con, city_plans.CITY_HISTORY_SCD2_SQL)
