@@ -35,14 +35,26 @@ def decode_payload(value: Column | str) -> Column:
     return col.cast("string")
 
 
-def parse_variant(text: Column | str) -> Column:
-    """JSON text as a variant; null when the text is not valid JSON."""
+# A text is valid JSON when an object around it can be read to its end.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _inside_object(text: Column | str) -> Column:
     col = F.col(text) if isinstance(text, str) else text
-    return F.try_parse_json(col)
+    return F.concat(F.lit('{"p":'), col, F.lit(',"end":1}'))
 
 
-def _field_variant(v: Column, name: str) -> Column:
-    return F.variant_get(v, f"$.{name}", "variant")
+def valid_json(text: Column | str) -> Column:
+    """True for text that is exactly one JSON value in valid UTF-8."""
+    col = F.col(text) if isinstance(text, str) else text
+    whole = F.from_json(_inside_object(col), "end int", _STRICT)["end"] == 1
+    return F.coalesce(whole & F.is_valid_utf8(col), F.lit(False))
+
+
+def parse_variant(text: Column | str) -> Column:
+    """JSON text as a variant; null when the text is not valid JSON."""
+    col = F.col(text) if isinstance(text, str) else text
+    return F.when(valid_json(col), F.try_parse_json(col))
 
 
 def _json_type(field: Column) -> Column:
@@ -57,49 +69,36 @@ def _fits(json_type: Column, spark_type: T.DataType) -> Column:
     return json_type == F.lit("STRING")
 
 
-def typed_field(v: Column, name: str, spark_type: T.DataType) -> Column:
-    """One ride field read from a parsed payload with strict JSON typing."""
-    field = _field_variant(v, name)
-    return F.when(_fits(_json_type(field), spark_type), F.variant_get(field, "$", spark_type.simpleString()))
-
-
-def field_fits(v: Column, name: str, spark_type: T.DataType) -> Column:
-    """True when the field is absent, JSON null, or of a fitting JSON type."""
-    field = _field_variant(v, name)
-    jt = _json_type(field)
-    return field.isNull() | (jt == F.lit("VOID")) | _fits(jt, spark_type)
-
-
-def field_present(v: Column, name: str) -> Column:
-    """True when the object has the field, even with a JSON null value."""
-    return _field_variant(v, name).isNotNull()
-
-
 def is_json_object(v: Column) -> Column:
     """True when a parsed payload is a JSON object."""
     return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
 
 
-def parse_ride_payloads(df: DataFrame, text_col: str, keep: Iterable[str] = ()) -> DataFrame:
-    """Replace a JSON text column by the 43 ride fields, keeping ``keep``.
+def parse_ride_payloads(
+    df: DataFrame, text_col: str, keep: Iterable[str] = (), names: Iterable[str] | None = None
+) -> DataFrame:
+    """Replace a JSON text column by its ride fields, keeping ``keep``.
 
-    One JSON pass reads each ride field as a variant (Jackson's streaming
-    parser, matching names exactly); each field's JSON type is then taken
-    once and the value cast only when the type fits.  Unknown fields are
-    skipped by the parser, and malformed or non-object text gives nulls.
-    Ride times stay text; :func:`read_timestamps` converts them.
+    One JSON pass reads each field in ``names`` (all by default) as a variant
+    (Jackson's streaming parser, matching names exactly); each field's JSON
+    type is then taken once and the value cast only when the type fits.  Other
+    fields are skipped by the parser, and text that is not exactly one JSON
+    object in valid UTF-8 gives nulls.  Ride times stay text;
+    :func:`read_timestamps` converts them.
     """
     keep = list(keep)
-    as_variants = ", ".join(f"`{name}` variant" for name, _ in RIDE_FIELDS)
-    fields = df.select(F.from_json(F.col(text_col), as_variants).alias("_payload"), *keep)
-    fields = fields.select(*[F.col("_payload").getField(n).alias(n) for n, _ in RIDE_FIELDS], *keep)
-    typed = fields.select(
-        *[F.col(n) for n, _ in RIDE_FIELDS], *[_json_type(F.col(n)).alias(f"_type_{n}") for n, _ in RIDE_FIELDS], *keep
+    wanted = [(n, t) for n, t in RIDE_FIELDS if names is None or n in set(names)]
+    as_variants = ", ".join(f"`{name}`: variant" for name, _ in wanted)
+    payload = F.from_json(_inside_object(text_col), f"p struct<{as_variants}>, end int", _STRICT)
+    whole = (F.col("_payload.end") == 1) & F.is_valid_utf8(F.col(text_col))
+    fields = df.select(payload.alias("_payload"), text_col, *keep).select(
+        *[F.when(whole, F.col(f"_payload.p.{n}")).alias(n) for n, _ in wanted], *keep
     )
+    typed = fields.select(*[n for n, _ in wanted], *[_json_type(F.col(n)).alias(f"_type_{n}") for n, _ in wanted], *keep)
     return typed.select(
         *[
             F.when(_fits(F.col(f"_type_{n}"), dtype), F.variant_get(F.col(n), "$", dtype.simpleString())).alias(n)
-            for n, dtype in RIDE_FIELDS
+            for n, dtype in wanted
         ],
         *keep,
     )

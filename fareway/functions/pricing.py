@@ -3,8 +3,9 @@
 distance_fare = miles x per_mile; time_fare = minutes x per_minute;
 subtotal = (distance_fare + time_fare + base) x surge; total = subtotal + tip;
 each rounded to cents in turn.  Doubles enter as decimals of their shortest
-text (up to eight decimals), every product fits a 38-digit decimal exactly,
-and the results leave as doubles.
+text (up to 15 decimals, rates up to six), every product fits a 38-digit decimal
+exactly, and the results leave as doubles.  A value too large to price gives
+null.
 """
 
 from __future__ import annotations
@@ -17,18 +18,26 @@ STANDARD_BASE = "2.50"
 STANDARD_PER_MILE = "1.75"
 STANDARD_PER_MINUTE = "0.35"
 
-_MONEY = "decimal(18,8)"
+_AMOUNT = "decimal(27,15)"
+_RATE = "decimal(11,6)"
+_FACTOR = "decimal(17,13)"
 _MINUTES = "decimal(19,0)"
-_SUM = "decimal(19,8)"
+_SUM = "decimal(20,6)"
 
 
-def _dec(c: Column | str, t: str = _MONEY) -> Column:
+def _dec(c: Column | str, t: str) -> Column:
+    """The decimal that a number's shortest text states, or null where it doesn't fit."""
     col = F.col(c) if isinstance(c, str) else c
-    return col.cast(t)
+    return col.cast("string").try_cast(t)
 
 
 def _cents(x: Column) -> Column:
-    return F.round(x, 2).cast("decimal(20,2)")
+    return F.round(x, 2).try_cast("decimal(20,2)")
+
+
+def exact_sum(c: Column | str) -> Column:
+    """Sum of a double column as an exact decimal, so that equal totals compare equal."""
+    return F.sum(_dec(c, "decimal(28,10)"))
 
 
 def price(
@@ -45,13 +54,13 @@ def price(
     Rates default to the standard ones; pass columns to price by a rate
     card.  A null input nulls the fares that depend on it.
     """
-    base_c = F.lit(STANDARD_BASE).cast(_MONEY) if base is None else _dec(base)
-    mile_c = F.lit(STANDARD_PER_MILE).cast(_MONEY) if per_mile is None else _dec(per_mile)
-    minute_c = F.lit(STANDARD_PER_MINUTE).cast(_MONEY) if per_minute is None else _dec(per_minute)
-    distance_fare = _cents(_dec(distance) * mile_c)
+    base_c = _dec(F.lit(STANDARD_BASE) if base is None else base, _RATE)
+    mile_c = _dec(F.lit(STANDARD_PER_MILE) if per_mile is None else per_mile, _RATE)
+    minute_c = _dec(F.lit(STANDARD_PER_MINUTE) if per_minute is None else per_minute, _RATE)
+    distance_fare = _cents(_dec(distance, _AMOUNT) * mile_c)
     time_fare = _cents(_dec(minutes, _MINUTES) * minute_c)
-    subtotal = _cents((distance_fare + time_fare + base_c).cast(_SUM) * _dec(surge))
-    total = _cents(subtotal + _dec(tip))
+    subtotal = _cents((distance_fare + time_fare + base_c).try_cast(_SUM) * _dec(surge, _FACTOR))
+    total = _cents(subtotal + _dec(tip, _AMOUNT))
     return {
         "distance_fare": distance_fare.cast("double"),
         "time_fare": time_fare.cast("double"),

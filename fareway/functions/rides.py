@@ -31,14 +31,19 @@ def one_line(text: Column | str) -> Column:
 
 
 def capitalize_first(text: Column | str) -> Column:
-    """Upper-case the first character and lower-case the rest."""
-    c = _col(text)
-    return F.concat(F.upper(F.substring(c, 1, 1)), F.lower(F.substring(c, 2, 2_147_483_647)))
+    """Upper-case the first character and lower-case the rest.
+
+    A character whose upper case is two letters keeps only the first of them
+    in upper case, so a second pass changes nothing.
+    """
+    c, rest = _col(text), 2_147_483_647
+    first = F.upper(F.substring(c, 1, 1))
+    return F.concat(F.substring(first, 1, 1), F.lower(F.concat(F.substring(first, 2, rest), F.substring(c, 2, rest))))
 
 
 def expected_dropoff(pickup: Column | str, minutes: Column | str) -> Column:
-    """Pickup time plus the ride's duration in minutes."""
-    return F.timestamp_add("MINUTE", _col(minutes), _col(pickup))
+    """Pickup time plus the ride's duration in minutes; null for over a billion minutes."""
+    return F.when(F.abs(_col(minutes)) <= 10**9, F.timestamp_add("MINUTE", _col(minutes), _col(pickup)))
 
 
 def booking_time(pickup: Column | str, lead: Column | str) -> Column:

@@ -1,57 +1,11 @@
-"""Projections, filters, sorting and deduplication as small DataFrame helpers."""
+"""Ranked reports."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def project_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Keep the named columns, in the given order."""
-    return df.select(*cols)
-
-
-def alias_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename columns, e.g. a lookup's ``city`` to ``pickup_city_name``."""
-    return df.withColumnsRenamed(dict(mapping))
-
-
-def star_except(df: DataFrame, excluded: Iterable[str]) -> DataFrame:
-    """Every column except the excluded ones (such as a join key)."""
-    return df.drop(*excluded)
-
-
-def flatten_struct(df: DataFrame, col: str, keep: Iterable[str] = ()) -> DataFrame:
-    """Promote the fields of a struct column to columns."""
-    return df.select(*keep, f"{col}.*")
-
-
-def spec_filter(df: DataFrame, predicates: Iterable[str | None]) -> DataFrame:
-    """AND every non-empty SQL predicate; empty or missing ones are skipped."""
-    for p in predicates:
-        if p is not None and p.strip():
-            df = df.where(F.expr(p))
-    return df
-
-
-def sort_rows(df: DataFrame, cols: Iterable[str | Column]) -> DataFrame:
-    """Sort ascending with nulls first."""
-    return df.orderBy(*[F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in cols])
-
-
-def limit_rows(df: DataFrame, n: int, order_by: Iterable[Column] | None = None) -> DataFrame:
-    """The first ``n`` rows, in ``order_by`` order when given.
-
-    With an order this is a top-k: each partition keeps its own first ``n``
-    rows and only those are merged, so nothing is sorted globally.
-    """
-    if order_by is not None:
-        df = df.orderBy(*order_by)
-    return df.limit(n)
-
-
 def ranked_top(df: DataFrame, n: int, order_by: list[Column], rank_col: str = "rank") -> DataFrame:
     """Top ``n`` rows by ``order_by`` with a 1-based ``rank`` column first."""
     top = df.orderBy(*order_by).limit(n)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from fareway.functions.payload import (
     decode_payload,
     is_json_object,
+    parse_ride_payloads,
     parse_variant,
     quarantine_reason,
     read_timestamp,
-    typed_field,
 )
 from fareway.functions.timeparts import bucket_of
 from fareway.operators.relational import ranked_top
@@ -106,14 +106,8 @@ def partition_offset_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _message_ride_ids(messages: DataFrame) -> DataFrame:
-    parsed = messages.select("*", parse_variant(decode_payload("value")).alias("_v"))
-    return parsed.select(
-        typed_field(F.col("_v"), "ride_id", T.StringType()).alias("ride_id"),
-        "value",
-        "partition",
-        "offset",
-        "timestamp",
-    )
+    kept = ["value", "partition", "offset", "timestamp"]
+    return parse_ride_payloads(messages.select(decode_payload("value").alias("_text"), *kept), "_text", kept, ["ride_id"])
 
 
 def duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
@@ -491,16 +485,16 @@ LOOKUP_MISS_REPORT_SQL = _lookup_miss_sql()
 
 
 def vehicle_driver_frame(staged: DataFrame) -> DataFrame:
-    """Vehicles staged with more than one driver, against the rule that a
-    driver keeps one vehicle: drivers, rows and the booking time span."""
+    """Drivers staged with more than one vehicle, against the rule that a
+    driver keeps one: vehicles, distinct rides and the booking time span."""
     rows = staged.where(F.col("vehicle_id").isNotNull() & F.col("driver_id").isNotNull())
-    per = rows.groupBy("vehicle_id").agg(
-        F.count_distinct("driver_id").alias("drivers"),
-        F.count(F.lit(1)).alias("rides"),
+    per = rows.groupBy("driver_id").agg(
+        F.count_distinct("vehicle_id").alias("vehicles"),
+        F.count_distinct("ride_id").alias("rides"),
         F.min("booking_timestamp").alias("first_booking"),
         F.max("booking_timestamp").alias("last_booking"),
     )
-    return per.where(F.col("drivers") > 1)
+    return per.where(F.col("vehicles") > 1)
 
 
 def vehicle_driver_consistency(spark: SparkSession, root: str) -> DataFrame:
@@ -509,7 +503,7 @@ def vehicle_driver_consistency(spark: SparkSession, root: str) -> DataFrame:
 
 VEHICLE_DRIVER_CONSISTENCY_SQL = f"""
 WITH s AS ({STAGE_RIDES_SQL})
-SELECT vehicle_id, count(DISTINCT driver_id) AS drivers, count(*) AS rides,
+SELECT driver_id, count(DISTINCT vehicle_id) AS vehicles, count(DISTINCT ride_id) AS rides,
        min(booking_timestamp) AS first_booking, max(booking_timestamp) AS last_booking
-FROM s WHERE vehicle_id IS NOT NULL AND driver_id IS NOT NULL GROUP BY vehicle_id HAVING count(DISTINCT driver_id) > 1
+FROM s WHERE vehicle_id IS NOT NULL AND driver_id IS NOT NULL GROUP BY driver_id HAVING count(DISTINCT vehicle_id) > 1
 """

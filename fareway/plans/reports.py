@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fareway.functions.timeparts import iso_weekday, month_start, seconds_between, utc_date, utc_hour
 from fareway.operators.joins import lookup_join
+from fareway.functions.pricing import exact_sum
 from fareway.operators.relational import ranked_top
 from fareway.plans.staging import CURRENT_STATE_SQL, STAGE_RIDES_SQL, RideTables
 from fareway.schemas import STATUS_CANCELLED, STATUS_COMPLETED
@@ -173,8 +174,9 @@ def top_drivers_by_revenue(spark: SparkSession, root: str) -> DataFrame:
     rides = RideTables(spark, root).current("driver_id", "ride_status_id", "total_fare").where(
         (_status() == STATUS_COMPLETED) & F.col("driver_id").isNotNull()
     )
-    per_driver = rides.groupBy("driver_id").agg(F.sum(_fare()).alias("revenue"), F.count(F.lit(1)).alias("rides"))
-    return ranked_top(per_driver, 10, [F.col("revenue").desc_nulls_last(), F.col("driver_id").asc()])
+    per_driver = rides.groupBy("driver_id").agg(exact_sum(_fare()).alias("revenue"), F.count(F.lit(1)).alias("rides"))
+    top = ranked_top(per_driver, 10, [F.col("revenue").desc_nulls_last(), F.col("driver_id").asc()])
+    return top.withColumn("revenue", F.col("revenue").cast("double"))
 
 
 TOP_DRIVERS_BY_REVENUE_SQL = f"""
@@ -189,8 +191,9 @@ FROM d QUALIFY rank <= 10
 def top_passengers_by_spend(spark: SparkSession, root: str) -> DataFrame:
     """The twenty passengers who spent the most, with their ride counts."""
     rides = RideTables(spark, root).current("passenger_id", "total_fare").where(F.col("passenger_id").isNotNull())
-    per_passenger = rides.groupBy("passenger_id").agg(F.sum(_fare()).alias("spend"), F.count(F.lit(1)).alias("rides"))
-    return ranked_top(per_passenger, 20, [F.col("spend").desc_nulls_last(), F.col("passenger_id").asc()])
+    per_passenger = rides.groupBy("passenger_id").agg(exact_sum(_fare()).alias("spend"), F.count(F.lit(1)).alias("rides"))
+    top = ranked_top(per_passenger, 20, [F.col("spend").desc_nulls_last(), F.col("passenger_id").asc()])
+    return top.withColumn("spend", F.col("spend").cast("double"))
 
 
 TOP_PASSENGERS_BY_SPEND_SQL = f"""

@@ -228,13 +228,13 @@ def wide_table_filtered(spark: SparkSession, root: str, predicates: list[str] |
 
 
 def _duck_price(base: str, mile: str, minute: str) -> str:
-    d = "CAST(CAST(distance_miles AS DECIMAL(18,8)) AS DECIMAL(38,8))"
-    m = "CAST(duration_minutes AS DECIMAL(38,0))"
-    s = "CAST(surge_multiplier AS DECIMAL(18,8))"
-    tip = "CAST(tip_amount AS DECIMAL(18,8))"
-    df = f"round({d} * CAST({mile} AS DECIMAL(18,8)), 2)"
-    tf = f"round({m} * CAST({minute} AS DECIMAL(18,8)), 2)"
-    sub = f"round(CAST(CAST({df} + {tf} + CAST({base} AS DECIMAL(18,8)) AS DECIMAL(19,8)) AS DECIMAL(38,8)) * {s}, 2)"
+    d = "CAST(CAST(distance_miles AS VARCHAR) AS DECIMAL(27,15))"
+    m = "CAST(duration_minutes AS DECIMAL(19,0))"
+    s = "CAST(CAST(surge_multiplier AS VARCHAR) AS DECIMAL(17,13))"
+    tip = "CAST(CAST(tip_amount AS VARCHAR) AS DECIMAL(27,15))"
+    df = f"round({d} * CAST({mile} AS DECIMAL(11,6)), 2)"
+    tf = f"round({m} * CAST({minute} AS DECIMAL(11,6)), 2)"
+    sub = f"round(CAST({df} + {tf} + CAST({base} AS DECIMAL(11,6)) AS DECIMAL(20,6)) * {s}, 2)"
     tot = f"round({sub} + {tip}, 2)"
     return (
         f"CAST({df} AS DOUBLE) AS distance_fare, CAST({tf} AS DOUBLE) AS time_fare, "

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fareway.operators.scd import pick_by_key
 from fareway.functions.payload import decode_payload, parse_ride_payloads, read_timestamps
-from fareway.schemas import LOOKUP_TABLES, RIDE_COLUMNS, STAGE_COLUMNS
+from fareway.schemas import LOOKUP_TABLES, RIDE_COLUMNS, STAGE_COLUMNS, TIMESTAMP_COLUMNS
 from fareway.sources.changefeed import append_only_feed
 from fareway.workspace import read_table
 
@@ -22,27 +22,33 @@ SOURCE_BACKFILL = "backfill"
 SOURCE_LIVE = "live"
 
 
-def live_rides(messages: DataFrame, timestamps: bool = True) -> DataFrame:
-    """One staged row per message: its ride fields, typed, and its position."""
+def _fields(names: list[str] | None) -> list[str]:
+    return [c for c in RIDE_COLUMNS if names is None or c in names]
+
+
+def live_rides(messages: DataFrame, timestamps: bool = True, names: list[str] | None = None) -> DataFrame:
+    """One staged row per message: its ride fields (or only ``names``), typed, and its position."""
+    columns = _fields(names)
     df = messages.select(
         decode_payload("value").alias("rides"),
         F.col("partition"),
         F.col("offset"),
         F.col("timestamp").alias("arrival"),
     )
-    parsed = parse_ride_payloads(df, "rides", keep=["arrival", "partition", "offset"])
+    parsed = parse_ride_payloads(df, "rides", keep=["arrival", "partition", "offset"], names=columns)
     if timestamps:
-        parsed = read_timestamps(parsed)
-    return parsed.select(*RIDE_COLUMNS, F.lit(SOURCE_LIVE).alias("source"), "arrival", "partition", "offset")
+        parsed = read_timestamps(parsed, [c for c in TIMESTAMP_COLUMNS if c in columns])
+    return parsed.select(*columns, F.lit(SOURCE_LIVE).alias("source"), "arrival", "partition", "offset")
 
 
-def backfill_rides(backfill: DataFrame, timestamps: bool = True) -> DataFrame:
+def backfill_rides(backfill: DataFrame, timestamps: bool = True, names: list[str] | None = None) -> DataFrame:
     """One staged row per inserted backfill row of an insert-only commit."""
-    feed = append_only_feed(backfill, keep_commit=True)
+    columns = _fields(names)
+    feed = append_only_feed(backfill, columns, keep_commit=True)
     if timestamps:
-        feed = read_timestamps(feed)
+        feed = read_timestamps(feed, [c for c in TIMESTAMP_COLUMNS if c in columns])
     return feed.select(
-        *RIDE_COLUMNS,
+        *columns,
         F.lit(SOURCE_BACKFILL).alias("source"),
         F.col("_commit_timestamp").alias("arrival"),
         F.lit(None).cast("int").alias("partition"),
@@ -50,9 +56,12 @@ def backfill_rides(backfill: DataFrame, timestamps: bool = True) -> DataFrame:
     )
 
 
-def stage_rides_frame(messages: DataFrame, backfill: DataFrame, timestamps: bool = True) -> DataFrame:
-    """The staging table: backfill rows then live rows, duplicates kept."""
-    return backfill_rides(backfill, timestamps).unionByName(live_rides(messages, timestamps)).select(*STAGE_COLUMNS)
+def stage_rides_frame(
+    messages: DataFrame, backfill: DataFrame, timestamps: bool = True, names: list[str] | None = None
+) -> DataFrame:
+    """The staging table: backfill rows then live rows, duplicates kept; only the ride fields ``names`` if given."""
+    staged = backfill_rides(backfill, timestamps, names).unionByName(live_rides(messages, timestamps, names))
+    return staged.select(*[c for c in STAGE_COLUMNS if c in staged.columns])
 
 
 def arrival_order() -> Column:
@@ -132,11 +141,14 @@ class RideTables:
 
     def current(self, *columns: str) -> DataFrame:
         """The current state with only the named ride fields."""
-        return current_state_frame(self.staged, list(columns), deliveries=False)
+        return current_state_frame(self._staged_fields(columns), list(columns), deliveries=False)
 
     def first(self, *columns: str) -> DataFrame:
         """The first staged row per ride with only the named fields."""
-        return first_rows_frame(self.staged, list(columns))
+        return first_rows_frame(self._staged_fields(columns), list(columns))
+
+    def _staged_fields(self, columns: tuple[str, ...]) -> DataFrame:
+        return stage_rides_frame(self.messages, self.backfill, names=["ride_id", *columns])
 
 
 def stage_rides(spark: SparkSession, root: str) -> DataFrame:

@@ -1,5 +1,4 @@
-"""Table sources and sinks: snapshots, load-once tables, JSON documents,
-control tables and streaming table scans.
+"""Table sources and sinks: snapshots, JSON documents and control tables.
 
 Tables are addressed by path (a folder of Parquet files by default), so the
 same jobs run against a local folder, a cluster file system or object
@@ -30,21 +29,6 @@ def snapshot_write(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     return df.sparkSession.read.format(fmt).load(path)
 
 
-def table_scan(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """A batch snapshot of a table."""
-    return spark.read.format(fmt).load(path)
-
-
-def table_stream_scan(
-    spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet", max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """A stream over a table folder: the files present, then files added later."""
-    reader = spark.readStream.format(fmt).schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(path)
-
-
 def control_table_write(spark: SparkSession, path: str, query_text: str) -> None:
     """Store one query definition as a one-row table."""
     spark.createDataFrame([(query_text,)], "query_string string").write.mode("overwrite").parquet(path)
