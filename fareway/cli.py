@@ -1,9 +1,12 @@
 """Run one job from the command line and write its result.
 
     python -m fareway.cli JOB INPUT_FOLDER OUTPUT_PATH [--format parquet]
+    python -m fareway.cli incremental_lakehouse_run INPUT_FOLDER OUTPUT_PATH --lakehouse FOLDER
 
 ``INPUT_FOLDER`` holds one Parquet table per input name.  Jobs that keep
-tables or stream progress write them below ``spark.checkpoint.dir``.
+tables or stream progress write them below ``spark.checkpoint.dir``.  With
+``--lakehouse``, the incremental run keeps its tables in that folder and a
+later run goes on from there.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from fareway.jobs import JOBS
+from fareway.streaming.lakehouse import Inputs, LakehouseLayout, run_lakehouse, run_summary
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -21,10 +25,19 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("input_folder")
     parser.add_argument("output_path")
     parser.add_argument("--format", default="parquet")
+    parser.add_argument("--lakehouse", help="folder of a lakehouse to start or continue")
     args = parser.parse_args(argv)
+    if args.lakehouse and args.job != "incremental_lakehouse_run":
+        parser.error("--lakehouse goes with incremental_lakehouse_run")
     spark = SparkSession.builder.appName(f"fareway-{args.job}").getOrCreate()
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    JOBS[args.job](spark, args.input_folder).write.mode("overwrite").format(args.format).save(args.output_path)
+    if args.lakehouse:
+        layout = LakehouseLayout(args.lakehouse.rstrip("/"))
+        run_lakehouse(spark, Inputs.from_folder(args.input_folder), layout)
+        result = run_summary(spark, layout)
+    else:
+        result = JOBS[args.job](spark, args.input_folder)
+    result.write.mode("overwrite").format(args.format).save(args.output_path)
 
 
 if __name__ == "__main__":

@@ -8,6 +8,9 @@ only deletes.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -66,9 +69,26 @@ def snapshot(feed: DataFrame, key: str = "ride_id", columns: list[str] | None =
 
 
 def load_once(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Write ``df`` to ``path`` only if nothing is there yet; read what is there.
+    """Write ``df`` below ``path`` unless a load was finished there; read the first finished one.
 
-    A second load with other input keeps the first contents.
+    A second load with other input keeps the first contents.  A load counts
+    only once its folder is noted, so one that broke off is done again.
     """
-    df.write.mode("ignore").format(fmt).save(path)
-    return df.sparkSession.read.format(fmt).load(path)
+    spark = df.sparkSession
+    notes = f"{path}/loaded"
+
+    def first_load() -> str | None:
+        try:
+            noted = spark.read.schema("folder string, loaded_at timestamp").parquet(notes)
+            return noted.agg(F.min_by("folder", "loaded_at")).first()[0]
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+
+    if first_load() is None:
+        folder = f"{path}/load-{uuid.uuid4().hex}"
+        df.write.format(fmt).save(folder)
+        note = spark.range(1).select(F.lit(folder).alias("folder"), F.current_timestamp().alias("loaded_at"))
+        note.write.mode("append").parquet(notes)
+    return spark.read.format(fmt).load(first_load())

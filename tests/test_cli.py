@@ -20,3 +20,13 @@ def test_cli_writes_result(spark, tmp_path):
     written = spark.read.parquet(out)
     assert written.columns == ["pickup_region", "vehicle_type", "rides", "completed_rides", "revenue", "avg_fare"]
     assert written.count() > 0
+
+
+def test_cli_continues_a_lakehouse(spark, tmp_path):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    counts = []
+    for run in range(2):
+        out = os.path.join(tmp_path, f"summary-{run}")
+        main(["incremental_lakehouse_run", root, out, "--lakehouse", os.path.join(tmp_path, "lake")])
+        counts.append({r.table_name: r.row_count for r in spark.read.parquet(out).collect()})
+    assert counts[0] == counts[1] and counts[0]["fact_rides"] > 0
