@@ -23,7 +23,7 @@ WINDOW_WORDS = 10
 # Questions beyond this size are searched with several automatons, block by block.
 AUTOMATON_BYTES = 32_000_000
 
-WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+# Every byte keeps its place: capitals turn into small letters, what stands between words into spaces.
 NORMAL = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256)
 )
@@ -84,7 +84,7 @@ def merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 def in_original(text: bytes, ranges: list[tuple[int, int]]) -> list[dict]:
     """Word ranges with their code point offsets in the original text."""
-    places = [m.span() for m in WORD.finditer(text)]
+    places = [m.span() for m in re.finditer(rb"[^ ]+", text.translate(NORMAL))]
     spans = []
     for first, last in ranges:
         start = len(text[: places[first][0]].decode())

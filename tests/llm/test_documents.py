@@ -23,7 +23,7 @@ LONG = " ".join(f"word{k % 977}" for k in range(30_000))
 # Made up: nulls, blanks only, repeated rows and ids, marks, special tokens, a very long text.
 ROWS = [
     (1, "a b c d e f g"), (2, "a  b\tc d e f g"), (3, None), (4, ""), (5, " \n\t"), (1, "a b c d e f g"),
-    (None, "a b c d e f g"), (6, f"Start. {PASSAGE}, end"), (7, LONG), (8, LONG + " tail"), (9, "naïve café x"),
+    (None, "a b c d e f g"), (6, f"START. {PASSAGE.title()}, END"), (7, LONG), (8, LONG + " tail"), (9, "naïve café x"),
     (10, "it's <|endoftext|> 12,5\r\n\r\n  two  spaces "), (11, "日本語のテキスト 🙂🙂"), (12, "A b c D e f g"),
 ]
 SCHEMA = "doc_id long, text string, run string, row_number string, n_words string, score string"
@@ -85,9 +85,9 @@ def test_passages_match_brute_force(spark, docs):
     for automaton_bytes in (32_000_000, 60):  # one automaton, and several
         found = decontaminate.find_passages(docs, items, automaton_bytes=automaton_bytes)
         rows = {(r.doc_id, r.text): r for r in found.collect()}
-        assert rows[6, f"Start. {PASSAGE}, end"].hit_items == ["1"]
-        span = rows[6, f"Start. {PASSAGE}, end"].hit_spans[0]
-        assert f"Start. {PASSAGE}, end"[span.start : span.end] == PASSAGE
+        assert rows[6, f"START. {PASSAGE.title()}, END"].hit_items == ["1"]
+        span = rows[6, f"START. {PASSAGE.title()}, END"].hit_spans[0]
+        assert f"START. {PASSAGE.title()}, END"[span.start : span.end] == PASSAGE.title()
         assert {i for (i, _), r in rows.items() if r.n_hit == 3} == {1, 2, 12, None}
         assert rows[3, None].n_words == rows[3, None].n_hit == 0
     empty = decontaminate.find_passages(docs, items.limit(0))
