@@ -9,6 +9,8 @@ shuffled.
 
 from __future__ import annotations
 
+import struct
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
@@ -16,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareway.llm.shipping import ship_by_value
-from fareway.llm.tokens import TextEncoder, load_tokenizer, tokenizer_path
+from fareway.llm.tokens import TextEncoder, id_encoder, load_tokenizer, tokenizer_path
 from fareway.workspace import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -72,11 +74,8 @@ def packer(definition: str, end_id: int, full: int, window: int, quadratic: floa
     """The function that packs the Arrow batches of one task."""
 
     def pack(batches):
-        tokenizer = load_tokenizer(definition)
-        encode = TextEncoder(
-            lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes(),
-            b"".join,
-        )
+        ids_of = id_encoder(load_tokenizer(definition))
+        encode = TextEncoder(lambda text: struct.pack(f"<{len(ids := ids_of(text))}I", *ids), b"".join)
         end = np.array([end_id], dtype="<u4").tobytes()
         first = TaskContext.get().partitionId() << 36
         docs, held = [], 0

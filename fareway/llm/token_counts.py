@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareway.llm.shipping import ship_by_value
-from fareway.llm.tokens import TextEncoder, load_tokenizer, tokenizer_path
+from fareway.llm.tokens import TextEncoder, id_encoder, load_tokenizer, tokenizer_path
 from fareway.workspace import read_table
 
 TOKEN_LIMIT = 1024
@@ -34,10 +34,10 @@ def counter(definition: str, whole: frozenset[str]):
     """A column function from text to its number of tokens."""
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokenizer = load_tokenizer(definition)
+        ids_of = id_encoder(load_tokenizer(definition))
 
         def tokens_of(text):
-            return 1 if text in whole else len(tokenizer.encode(text, add_special_tokens=False).ids)
+            return 1 if text in whole else len(ids_of(text))
 
         encode = TextEncoder(tokens_of, sum)
         for texts in batches:

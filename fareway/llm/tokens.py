@@ -31,6 +31,34 @@ def load_tokenizer(definition: str):
     return tokenizer
 
 
+# The vocabulary writes printable bytes as themselves and numbers the others from 256.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_SIGNS = {b: chr(256 + n) for n, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
+# Up to here, all versions of Unicode in use agree on what a letter is.
+LAST_LETTER = "\u052f"
+
+
+def id_encoder(tokenizer):
+    """A function from text to token ids that merges single words directly.
+
+    A word of letters, alone or after one space, is never split before
+    merging; every other text takes the tokenizer's full path.
+    """
+    merge = tokenizer.model.tokenize
+
+    def ids(text):
+        word = text[1:] if text[0] == " " else text
+        if word.isalpha() and (word.isascii() or max(word) <= LAST_LETTER):
+            if word.isascii():
+                signs = word if word is text else BYTE_SIGNS[32] + word
+            else:
+                signs = text.encode().decode("latin-1").translate(BYTE_SIGNS)
+            return [token.id for token in merge(signs)]
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    return ids
+
+
 class WordCache(dict):
     """Value of each word with what stands before it, made when first asked for."""
 
