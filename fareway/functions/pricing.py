@@ -35,9 +35,14 @@ def _cents(x: Column) -> Column:
     return F.round(x, 2).try_cast("decimal(20,2)")
 
 
+def exact_amount(c: Column | str) -> Column:
+    """A double as the decimal that its shortest text states."""
+    return _dec(c, "decimal(28,10)")
+
+
 def exact_sum(c: Column | str) -> Column:
     """Sum of a double column as an exact decimal, so that equal totals compare equal."""
-    return F.sum(_dec(c, "decimal(28,10)"))
+    return F.sum(exact_amount(c))
 
 
 def price(

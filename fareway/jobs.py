@@ -32,6 +32,7 @@ JOBS = {
     "city_lookup_latest": city_stream.city_lookup_latest,
     "windowed_city_bookings": windows.windowed_city_bookings,
     "dim_location_history": model.dim_location_history,
+    "fact_rides_keyed": model.fact_rides_keyed,
     # Reports.
     "revenue_by_region_vehicle_type": reports.revenue_by_region_vehicle_type,
     "daily_city_rides": reports.daily_city_rides,
@@ -49,6 +50,8 @@ JOBS = {
     "approx_daily_passengers_by_city": reports.approx_daily_passengers_by_city,
     "delivery_lag_quantiles": reports.delivery_lag_quantiles,
     "driver_shift_sessions": reports.driver_shift_sessions,
+    "peak_trips_in_progress": reports.peak_trips_in_progress,
+    "daily_revenue_revisions": reports.daily_revenue_revisions,
     "city_revision_lag": city.city_revision_lag,
     "vehicle_driver_consistency": quality.vehicle_driver_consistency,
     # Data quality.
@@ -80,4 +83,5 @@ JOBS = {
     "cancellation_risk_model": learning.cancellation_risk_model,
     "fare_estimate_model": learning.fare_estimate_model,
     "pickup_hotspots": learning.pickup_hotspots,
+    "city_demand_forecast": learning.city_demand_forecast,
 }

@@ -7,12 +7,12 @@ arrival order; the location dimension is a type 2 history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareway.operators.joins import read_spec, wide_table
+from fareway.operators.joins import lookup_join, read_spec, wide_table
 from fareway.operators.scd import pick_by_key, scd2, valid_rows
-from fareway.plans.staging import STAGE_RIDES_SQL, RideTables, arrival_order
+from fareway.plans.staging import FIRST_ROWS_SQL, STAGE_RIDES_SQL, RideTables, arrival_order, first_rows_frame, stage_rides_frame
 
 PASSENGER_COLUMNS = ["passenger_id", "passenger_name", "passenger_email", "passenger_phone"]
 DRIVER_COLUMNS = ["driver_id", "driver_name", "driver_rating", "driver_phone", "driver_license"]
@@ -120,19 +120,16 @@ def dim_location(spark: SparkSession, root: str) -> DataFrame:
     return dim_location_frame(build_wide_table(RideTables(spark, root)))
 
 
-def city_versions_seen(rides: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The city revision each ride saw: loaded by its arrival, newest in effect.
+def with_city_revision(rides: DataFrame, revisions: DataFrame, how: str = "left") -> DataFrame:
+    """``rides`` with ``_v``, the city revision each saw: loaded by its arrival, newest in effect.
 
     For each city, revisions sorted by load time give intervals during which
     one version is the one in effect (the greatest ``updated_at`` loaded so
     far, ties to the greatest ``loaded_at`` then text).  Rides are matched to
-    their interval by city and arrival time; only the distinct versions hit
-    are kept, an aggregation that combines map-side.  The interval table is
-    as small as the revision log, so Catalyst broadcasts it when its size
-    allows, and the busiest city's rides never meet in one task.
+    their interval by city and arrival time.  The interval table is as small
+    as the revision log, so Catalyst broadcasts it when its size allows, and
+    the busiest city's rides never meet in one task.
     """
-    from pyspark.sql import Window
-
     cand = F.struct("updated_at", "loaded_at", "city", "state", "region")
     per_load = revisions.groupBy("city_id", "loaded_at").agg(F.max(cand).alias("_v"))
     by_load = Window.partitionBy("city_id").orderBy("loaded_at")
@@ -142,15 +139,19 @@ def city_versions_seen(rides: DataFrame, revisions: DataFrame) -> DataFrame:
         F.lead("loaded_at").over(by_load).alias("_hi"),
         F.max("_v").over(by_load.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_v"),
     )
-    keyed = rides.where(F.col("pickup_city_id").isNotNull()).select("pickup_city_id", "arrival")
     cond = (
-        (keyed["pickup_city_id"] == intervals["city_id"])
-        & (keyed["arrival"] >= intervals["_lo"])
-        & (intervals["_hi"].isNull() | (keyed["arrival"] < intervals["_hi"]))
+        (rides["pickup_city_id"] == intervals["city_id"])
+        & (rides["arrival"] >= intervals["_lo"])
+        & (intervals["_hi"].isNull() | (rides["arrival"] < intervals["_hi"]))
     )
-    hit = keyed.join(intervals, cond, "inner").select("city_id", "_v").distinct()
-    return hit.select(
-        F.col("city_id").alias("pickup_city_id"),
+    return rides.join(intervals, cond, how).drop("city_id", "_lo", "_hi")
+
+
+def city_versions_seen(rides: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The distinct city revisions that rides saw, an aggregation that combines map-side."""
+    keyed = rides.where(F.col("pickup_city_id").isNotNull()).select("pickup_city_id", "arrival")
+    return with_city_revision(keyed, revisions, "inner").select("pickup_city_id", "_v").distinct().select(
+        "pickup_city_id",
         F.col("_v.city").alias("pickup_city_name"),
         F.col("_v.state").alias("pickup_state"),
         F.col("_v.region").alias("pickup_region"),
@@ -161,8 +162,48 @@ def city_versions_seen(rides: DataFrame, revisions: DataFrame) -> DataFrame:
 def dim_location_history(spark: SparkSession, root: str) -> DataFrame:
     """Pickup-city type 2 history where each ride sees the lookup loaded when it arrived."""
     t = RideTables(spark, root)
-    seen = city_versions_seen(t.staged, t.table("city_revisions"))
-    return scd2(seen, [LOCATION_KEY], "updated_at", LOCATION_ATTRIBUTES)
+    return location_history_frame(t.staged, t.table("city_revisions"))
+
+
+def location_history_frame(rides: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Type 2 history of the city revisions that rides saw."""
+    return scd2(city_versions_seen(rides, revisions), [LOCATION_KEY], "updated_at", LOCATION_ATTRIBUTES)
+
+
+FACT_KEYS = ["passenger_id", "driver_id", "payment_method_id", "pickup_city_id", "booking_timestamp"]
+
+
+def fact_rides_keyed_frame(staged: DataFrame, vehicle_types: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The ride fact with the keys that join it to every dimension.
+
+    Keys are those of the ride's first row.  ``pickup_city_valid_from`` names
+    the city version of :func:`dim_location_history` that holds the revision
+    this row saw; it is null for a city without any revision by then.
+    """
+    measures = [c for c in FACT_COLUMNS if c not in ("ride_id", "base_rate", "per_mile", "per_minute")]
+    first = first_rows_frame(staged, [*FACT_KEYS, *measures, "vehicle_type_id", "arrival"])
+    first = lookup_join(first, vehicle_types, "vehicle_type_id", "vehicle_type_id", ["base_rate", "per_mile", "per_minute"])
+    seen = with_city_revision(first, revisions)
+    versions = location_history_frame(staged, revisions).select(
+        F.col(LOCATION_KEY).alias("_city"), F.col("valid_from").alias("pickup_city_valid_from"), "valid_to"
+    )
+    in_effect = F.col("_v.updated_at")
+    holds = (
+        (F.col(LOCATION_KEY) == F.col("_city"))
+        & (in_effect >= F.col("pickup_city_valid_from"))
+        & (F.col("valid_to").isNull() | (in_effect < F.col("valid_to")))
+    )
+    return seen.join(versions, holds, "left").select(
+        "ride_id", *FACT_KEYS[:-1], "pickup_city_valid_from", "booking_timestamp", *FACT_COLUMNS[1:]
+    )
+
+
+def fact_rides_keyed(spark: SparkSession, root: str) -> DataFrame:
+    """Ride fact with passenger, driver, payment and pickup-city version keys."""
+    t = RideTables(spark, root)
+    fields = [*FACT_COLUMNS, *FACT_KEYS, "vehicle_type_id"]
+    staged = stage_rides_frame(t.messages, t.backfill, names=fields)
+    return fact_rides_keyed_frame(staged, t.table("map_vehicle_types"), t.table("city_revisions"))
 
 
 # Expected-result SQL for the gold tables (DuckDB).
@@ -253,3 +294,17 @@ SELECT DISTINCT pickup_city_id, v.city AS pickup_city_name, v.state AS pickup_st
     LOCATION_ATTRIBUTES,
 )
 
+FACT_RIDES_KEYED_SQL = f"""
+WITH f AS ({FIRST_ROWS_SQL}),
+history AS ({DIM_LOCATION_HISTORY_SQL}),
+seen AS (
+  SELECT f.ride_id, max(c.updated_at) AS updated_at
+  FROM f JOIN city_revisions c ON f.pickup_city_id = c.city_id AND c.loaded_at <= f.arrival GROUP BY f.ride_id
+)
+SELECT f.ride_id, {", ".join(f"f.{c}" for c in [*FACT_KEYS, *FACT_COLUMNS[1:-3]])},
+       vt.base_rate, vt.per_mile, vt.per_minute,
+       (SELECT max(h.valid_from) FROM history h
+        WHERE h.pickup_city_id = f.pickup_city_id AND h.valid_from <= s.updated_at) AS pickup_city_valid_from
+FROM f LEFT JOIN seen s ON f.ride_id = s.ride_id
+LEFT JOIN map_vehicle_types vt ON f.vehicle_type_id = vt.vehicle_type_id
+"""

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from fareway.functions.timeparts import iso_weekday, month_start, seconds_between, utc_date, utc_hour
 from fareway.operators.joins import lookup_join
-from fareway.functions.pricing import exact_sum
+from fareway.functions.pricing import exact_amount, exact_sum
 from fareway.operators.relational import ranked_top
-from fareway.plans.staging import CURRENT_STATE_SQL, STAGE_RIDES_SQL, RideTables
+from fareway.operators.scd import pick_by_key
+from fareway.plans.staging import CURRENT_STATE_SQL, STAGE_RIDES_SQL, RideTables, arrival_order, stage_rides_frame
 from fareway.schemas import STATUS_CANCELLED, STATUS_COMPLETED
 
 
@@ -479,3 +480,116 @@ SELECT driver_id, CAST(shift_number AS INTEGER) AS shift_number, min(pickup_time
        max(pickup_timestamp) AS last_pickup, sum(rides) AS rides, sum(minutes) AS minutes, sum(earnings) AS earnings
 FROM n GROUP BY driver_id, shift_number
 """
+
+
+def trips_in_progress_frame(rides: DataFrame) -> DataFrame:
+    """Per pickup city and day, the most trips under way when one of the day's trips starts.
+
+    Every trip adds one at its pickup and takes one away at its drop-off; the
+    running sum over a city's moments is the number under way.
+    """
+    from fareway.operators.neighbours import with_running_sum
+
+    moments = rides.select(
+        F.struct("pickup_city_id").alias("city"),  # a struct, so that rides without a city form a group too
+        F.explode(F.array(
+            F.struct(F.col("pickup_timestamp").alias("moment"), F.lit(1).alias("starts"), F.lit(1).alias("change")),
+            F.struct(F.col("dropoff_timestamp").alias("moment"), F.lit(0).alias("starts"), F.lit(-1).alias("change")),
+        )).alias("_event"),
+    )
+    per_moment = moments.groupBy("city", F.col("_event.moment").alias("moment")).agg(
+        F.sum("_event.starts").alias("starts"), F.sum("_event.change").alias("change")
+    )
+    under_way = with_running_sum(per_moment, ["city"], "moment", "change", "trips_now").where("starts > 0")
+    return under_way.groupBy(utc_date("moment").alias("day"), "city").agg(
+        F.sum("starts").alias("trips"),
+        F.max("trips_now").alias("peak"),
+        F.min_by("moment", F.struct(-F.col("trips_now"), "moment")).alias("peak_at"),
+    ).select("day", "city.pickup_city_id", "trips", "peak", "peak_at")
+
+
+def peak_trips_in_progress(spark: SparkSession, root: str) -> DataFrame:
+    """Most trips under way at one moment per pickup city and day, to size the fleet."""
+    rides = RideTables(spark, root).current("pickup_city_id", "pickup_timestamp", "dropoff_timestamp", "ride_status_id")
+    not_cancelled = F.coalesce(_status() != STATUS_CANCELLED, F.lit(True))
+    return trips_in_progress_frame(rides.where(not_cancelled & (F.col("dropoff_timestamp") > F.col("pickup_timestamp"))))
+
+
+PEAK_TRIPS_IN_PROGRESS_SQL = f"""
+WITH cs AS ({CURRENT_STATE_SQL}),
+t AS (SELECT pickup_city_id, pickup_timestamp AS p, dropoff_timestamp AS d FROM cs
+      WHERE d > p AND ride_status_id IS DISTINCT FROM 2),
+m AS (SELECT DISTINCT pickup_city_id, p AS moment FROM t),
+n AS (SELECT m.pickup_city_id, m.moment, count(*) AS under_way, count(*) FILTER (t.p = m.moment) AS starts
+      FROM m JOIN t ON t.pickup_city_id IS NOT DISTINCT FROM m.pickup_city_id AND t.p <= m.moment AND t.d > m.moment
+      GROUP BY ALL)
+SELECT CAST(moment AS DATE) AS day, pickup_city_id, CAST(sum(starts) AS BIGINT) AS trips, max(under_way) AS peak,
+       arg_min(moment, (-under_way, moment)) AS peak_at
+FROM n GROUP BY ALL
+"""
+
+
+def revenue_revisions_frame(staged: DataFrame) -> DataFrame:
+    """How each day's rides, cancellations and revenue changed from one day's end to the next.
+
+    A ride's last row of every arrival date is compared with the one before
+    it; what it takes from one day and adds to another is summed per day and
+    date.  Only windows over calendar dates remain: per ride, then per day.
+    """
+    rows = staged.where(F.col("ride_id").isNotNull()).withColumn("as_of", utc_date("arrival"))
+    fields = ["ride_id", "as_of", "pickup_timestamp", "total_fare", "ride_status_id"]
+    states = pick_by_key(rows, ["ride_id", "as_of"], fields, arrival_order(), last=True)
+    part = F.when(F.col("pickup_timestamp").isNotNull(), F.struct(
+        utc_date("pickup_timestamp").alias("day"),
+        F.coalesce(exact_amount("total_fare"), F.lit(0)).alias("fare"),
+        F.coalesce(_status() == STATUS_CANCELLED, F.lit(False)).cast("int").alias("cancelled"),
+    ))
+    parts = states.select("ride_id", "as_of", part.alias("now"))
+    changes = parts.withColumn("before", F.lag("now").over(Window.partitionBy("ride_id").orderBy("as_of"))).where(
+        ~F.col("now").eqNullSafe(F.col("before"))
+    )
+    moved = changes.select("as_of", F.explode(F.array(
+        F.struct(F.lit(-1).alias("sign"), F.col("before").alias("part")),
+        F.struct(F.lit(1).alias("sign"), F.col("now").alias("part")),
+    )).alias("_c")).where("_c.part is not null").select("as_of", "_c.sign", "_c.part.*")
+    per_date = moved.groupBy("day", "as_of").agg(
+        F.sum("sign").alias("rides"),
+        F.sum(F.col("sign") * F.col("cancelled")).alias("cancelled"),
+        F.sum(F.when(F.col("sign") > 0, F.col("fare")).otherwise(-F.col("fare"))).alias("revenue"),
+    )
+    by_date = Window.partitionBy("day").orderBy("as_of")
+    return per_date.select(
+        "day", "as_of", F.row_number().over(by_date).alias("revision"),
+        *[F.sum(c).over(by_date).cast(t).alias(c) for c, t in
+          [("rides", "bigint"), ("cancelled", "bigint"), ("revenue", "double")]],
+    )
+
+
+def daily_revenue_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Revisions of each day's reported rides and revenue, for closing the books."""
+    t = RideTables(spark, root)
+    return revenue_revisions_frame(
+        stage_rides_frame(t.messages, t.backfill, names=["ride_id", "pickup_timestamp", "total_fare", "ride_status_id"])
+    )
+
+
+DAILY_REVENUE_REVISIONS_SQL = f"""
+WITH s AS ({STAGE_RIDES_SQL}),
+r AS (SELECT ride_id, CAST(arrival AS DATE) AS as_of, CAST(pickup_timestamp AS DATE) AS day,
+             coalesce(total_fare, 0) AS fare, coalesce(ride_status_id = 2, false) AS cancelled,
+             row_number() OVER (PARTITION BY ride_id, CAST(arrival AS DATE) ORDER BY arrival DESC, source = 'live' DESC,
+                                "partition" DESC NULLS LAST, "offset" DESC NULLS LAST) AS rn
+      FROM s WHERE ride_id IS NOT NULL),
+v AS (SELECT *, lead(as_of) OVER w AS until, lag(day) OVER w AS old_day, lag(fare) OVER w AS old_fare,
+             lag(cancelled) OVER w AS old_cancelled
+      FROM r WHERE rn = 1 WINDOW w AS (PARTITION BY ride_id ORDER BY as_of)),
+changed AS (SELECT * FROM v WHERE day IS DISTINCT FROM old_day
+            OR (day IS NOT NULL AND (fare <> old_fare OR cancelled <> old_cancelled))),
+c AS (SELECT day, as_of FROM changed WHERE day IS NOT NULL
+      UNION SELECT old_day, as_of FROM changed WHERE old_day IS NOT NULL),
+f AS (SELECT c.day, c.as_of, count(v.ride_id) AS rides, count(*) FILTER (v.cancelled) AS cancelled,
+             coalesce(sum(v.fare), 0) AS revenue
+      FROM c LEFT JOIN v ON v.day = c.day AND v.as_of <= c.as_of AND (v.until IS NULL OR v.until > c.as_of)
+      GROUP BY ALL)
+SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY as_of) AS INTEGER) AS revision FROM f
+"""

@@ -24,6 +24,8 @@ EXACT = [
     (reports.driver_daily_activity, reports.DRIVER_DAILY_ACTIVITY_SQL),
     (reports.passenger_monthly_cohorts, reports.PASSENGER_MONTHLY_COHORTS_SQL),
     (reports.driver_shift_sessions, reports.DRIVER_SHIFT_SESSIONS_SQL),
+    (reports.peak_trips_in_progress, reports.PEAK_TRIPS_IN_PROGRESS_SQL),
+    (reports.daily_revenue_revisions, reports.DAILY_REVENUE_REVISIONS_SQL),
 ]
 
 
