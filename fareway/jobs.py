@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from fareway.plans import checks, city, learning, model, quality, reports, rides, staging, tables
 from fareway.streaming import city as city_stream
-from fareway.streaming import lakehouse, windows
+from fareway.streaming import lakehouse, maintenance, windows
 
 JOBS = {
     # Landing, staging and the incremental lakehouse.
@@ -12,6 +12,8 @@ JOBS = {
     "stage_rides": lakehouse.stage_rides,
     "payload_quarantine": lakehouse.payload_quarantine,
     "incremental_lakehouse_run": lakehouse.incremental_lakehouse_run,
+    "weekly_lakehouse_runs": maintenance.weekly_lakehouse_runs,
+    "rebuild_derived_tables": maintenance.rebuild_derived_tables,
     "backfill_append_only_feed": staging.backfill_append_only_feed,
     "backfill_snapshot": tables.backfill_snapshot,
     "refresh_lookups": tables.refresh_lookups,

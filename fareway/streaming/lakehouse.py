@@ -71,14 +71,25 @@ DRIVER_ATTRIBUTES = ["driver_rating", "driver_phone"]
 _SOURCE = "_flow"
 
 
+LANDED = "rides_raw"
+
+
 @dataclass(frozen=True)
 class LakehouseLayout:
-    """Where one lakehouse keeps its tables and stream progress."""
+    """Where one lakehouse keeps its tables and stream progress.
+
+    Landed messages and their progress may lie in another folder,
+    ``landed_base``, so that derived tables can start anew beside them.
+    """
 
     base: str
+    landed_base: str | None = None
 
     def table(self, name: str) -> str:
-        return f"{self.base}/tables/{name}"
+        return f"{self._home(name == LANDED)}/tables/{name}"
+
+    def _home(self, landed: bool) -> str:
+        return self.landed_base or self.base if landed else self.base
 
     def changes(self, name: str) -> str:
         return f"{self.base}/changes/{name}"
@@ -87,20 +98,21 @@ class LakehouseLayout:
         return f"{self.base}/rejects/{name}"
 
     def checkpoint(self, name: str) -> str:
-        return f"{self.base}/checkpoints/{name}"
+        return f"{self._home(name == 'landing')}/checkpoints/{name}"
 
     @property
     def landing(self) -> str:
-        return self.table("rides_raw")
+        return self.table(LANDED)
 
 
-def reset_layout(spark: SparkSession, label: str = "lakehouse") -> LakehouseLayout:
-    """A fresh, empty layout: its tables and checkpoints rebuild from scratch.
+def reset_derived(spark: SparkSession, layout: LakehouseLayout) -> LakehouseLayout:
+    """The same landed messages without any derived table or its progress.
 
-    Nothing is deleted; the previous folder stays for inspection and is
+    Later runs on the new layout rebuild every derived table from the start.
+    Nothing is deleted; the previous folder stays for comparison and is
     retired by whatever manages the shared storage.
     """
-    return LakehouseLayout(new_run_dir(spark, label))
+    return LakehouseLayout(new_run_dir(spark, "rebuilt"), layout.landed_base or layout.base)
 
 
 @dataclass(frozen=True)
@@ -380,7 +392,7 @@ def run_summary(spark: SparkSession, layout: LakehouseLayout) -> DataFrame:
     """Rows held by each table of a lakehouse after a run."""
     from functools import reduce
 
-    names = ["rides_raw", "stg_rides", "quarantine", "silver_obt", *GOLD_TABLES]
+    names = [LANDED, "stg_rides", "quarantine", "silver_obt", *GOLD_TABLES]
     parts = [
         table_rows(spark, layout, n).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
         for n in names
