@@ -96,7 +96,8 @@ def judge_urls(urls: DataFrame, labelled: DataFrame, rules: tuple[Rule, ...] = R
     """``urls`` (url) with ``host``, ``path``, ``rule`` and ``verdict`` (block or allow).
 
     ``labelled`` (url, unwanted 0/1) trains the trees and should be a bounded
-    sample.  Where it lacks either label, URLs without a rule are allowed.
+    sample.  An optional ``weight`` says how many URLs each row stands for.
+    Where it lacks either label, URLs without a rule are allowed.
     A null URL or one without ``://`` has an empty host and path and is
     judged by the trees.  Existing columns of the added names are replaced.
     """
@@ -106,18 +107,19 @@ def judge_urls(urls: DataFrame, labelled: DataFrame, rules: tuple[Rule, ...] = R
 
     urls = parsed(urls)
     rule, verdict = matching_rule(rules)
-    labelled = parsed(labelled.select("url", F.col("unwanted").cast("double").alias("label"))).where("label is not null")
-    labelled = labelled.persist()
+    weight = F.col("weight").cast("double") if "weight" in labelled.columns else F.lit(1.0)
+    labelled = labelled.select("url", F.col("unwanted").cast("double").alias("label"), weight.alias("weight"))
+    labelled = parsed(labelled.where("label is not null")).persist()
     try:
         if labelled.agg(F.count_distinct("label")).first()[0] < 2:
             return urls.withColumns({"rule": rule, "verdict": F.coalesce(verdict, F.lit("allow"))})
         suffixes = labelled.groupBy(F.substring_index("host", ".", -1).alias("suffix")).agg(
-            ((F.sum("label") + 1) / (F.count("*") + 2)).alias("suffix_unwanted")
+            ((F.sum(F.col("label") * F.col("weight")) + 1) / (F.sum("weight") + 2)).alias("suffix_unwanted")
         )
         rows = suffixes.collect()  # no more than labelled URLs
         suffixes = urls.sparkSession.createDataFrame(rows, "suffix string, suffix_unwanted double")
-        trees = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3, seed=5, predictionCol="unwanted")
-        model = trees.fit(lexical_features(labelled, suffixes).select("features", "label").coalesce(1))
+        trees = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.3, seed=5, predictionCol="unwanted", weightCol="weight")
+        model = trees.fit(lexical_features(labelled, suffixes).select("features", "label", "weight").coalesce(1))
     finally:
         labelled.unpersist()
     judged = model.transform(lexical_features(urls, suffixes))
@@ -128,11 +130,23 @@ def judge_urls(urls: DataFrame, labelled: DataFrame, rules: tuple[Rule, ...] = R
 
 
 def label_by_host_words(urls: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
-    """(url, unwanted) for at most ``rows`` URLs, chosen by hash: 1 if the host holds an unwanted word."""
+    """(url, unwanted, weight) for at most ``rows`` distinct URLs: 1 if the host holds an unwanted word.
+
+    Up to half of them have each label, chosen by hash, so that rare unwanted
+    URLs are learnt from in tables of any size.  The weights of a label add
+    up to the number of its distinct URLs.
+    """
     host, _ = url_parts(F.col("url"))
-    unwanted = F.arrays_overlap(F.split(host, "[.-]"), F.array(*map(F.lit, UNWANTED_HOST_WORDS)))
-    chosen = urls.where("url is not null").select("url").orderBy(F.xxhash64("url"), "url").limit(rows)
-    return chosen.select("url", unwanted.cast("int").alias("unwanted"))
+    unwanted = F.arrays_overlap(F.split(host, "[.-]"), F.array(*map(F.lit, UNWANTED_HOST_WORDS))).cast("int")
+    distinct = urls.where("url is not null").select("url").distinct().withColumn("unwanted", unwanted)
+    totals = {r.unwanted: r["count"] for r in distinct.groupBy("unwanted").count().collect()}
+
+    def sample(label):
+        weight = max(1.0, totals.get(label, 0) / (rows // 2))
+        chosen = distinct.where(F.col("unwanted") == label).orderBy(F.xxhash64("url"), "url").limit(rows // 2)
+        return chosen.withColumn("weight", F.lit(weight))
+
+    return sample(0).union(sample(1))
 
 
 def pages_url_verdicts(spark: SparkSession, root: str) -> DataFrame:

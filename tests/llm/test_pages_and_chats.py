@@ -57,6 +57,20 @@ def test_url_parts_rules_and_trees(spark):
     assert rows[urls[9]][:2] == ("host", "")
 
 
+def test_rare_unwanted_urls_are_learnt_from(spark):
+    # Made-up URLs: one is repeated very often, and few are unwanted.
+    wanted = [f"http://www.garden.com/en/{k}" for k in range(3000)] + ["http://notes.home.com/en/1"] * 5000
+    unwanted = [f"http://www.casino-{k}-win-now.com/en/1" for k in range(3)]
+    urls = spark.createDataFrame([(u,) for u in wanted + unwanted], "url string")
+    labelled = url_filter.label_by_host_words(urls, rows=100)
+    rows = labelled.collect()
+    assert {r.url for r in rows if r.unwanted} == set(unwanted)
+    assert len({r.url for r in rows}) == len(rows) == 53
+    assert round(sum(r.weight for r in rows)) == 3004
+    judged = url_filter.judge_urls(urls, labelled).where("verdict = 'block'")
+    assert {r.url for r in judged.collect()} == set(unwanted)
+
+
 # Made up: texts that quote the template's marks and backslashes.
 quoting = st.lists(
     st.sampled_from(["</s>", "[INST]", "[/INST]", "<<SAYS>>", "<", "[", "\\", "\n", "ok", "<s>", "<</TURN>>"]) | st.text(max_size=3)
