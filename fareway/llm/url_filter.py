@@ -41,7 +41,26 @@ RULES = (
 )
 
 # Words in host names of well-known kinds of unwanted sites, to label URLs for training.
-UNWANTED_HOST_WORDS = ("ads", "bets", "casino", "pills", "spam")
+UNWANTED_HOST_WORDS = tuple(
+    # Advertising and tracking
+    "ad ads adserver adservice adsystem adtech advert adverts advertising adware affiliates banners clickbait "
+    "clicks clicktrack doubleclick popads popunder popunders popups remarketing retargeting sponsored telemetry "
+    "tracker trackers tracking "
+    # Gambling
+    "baccarat bet bets betting bingo blackjack bookie bookies bookmaker bookmakers casino casinos gamble gambling "
+    "jackpot jackpots lotto poker roulette slots sportsbook sweepstakes wager wagers "
+    # Medicines without prescription
+    "ambien cialis diazepam kamagra levitra modafinil oxycodone phentermine pill pills sildenafil steroids tadalafil "
+    "tramadol valium viagra vicodin xanax "
+    # Adult content
+    "adult camgirls camsex erotic erotica escorts fetish hentai hookup hookups milf nsfw nude nudes porn porno "
+    "pornos sex sexcam sexcams sexy striptease xxx "
+    # Fraud, malware and pirated goods
+    "counterfeit cracked cracks fakes hacked keygen keygens keylogger malware nulled payday phish phishing pirated "
+    "ransomware replica replicas scam scams serialz spyware torrent torrents trojan warez "
+    # Bulk mail and made-up traffic
+    "backlinks bulkmail followers linkfarm spam spammer spammers spamming".split()
+)
 
 FEATURES = [
     "url_size", "host_size", "host_depth", "path_depth", "digit_share", "hyphens", "longest_word",

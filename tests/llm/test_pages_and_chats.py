@@ -71,6 +71,18 @@ def test_rare_unwanted_urls_are_learnt_from(spark):
     assert {r.url for r in judged.collect()} == set(unwanted)
 
 
+def test_unwanted_hosts_without_a_listed_word_are_blocked(spark):
+    # Made-up hosts: the unlisted ones, unseen in training, only look like those with a listed word.
+    listed = [f"http://{w}-4u-{k}-best-now.biz/en/?id={k}" for k in range(40) for w in ("poker", "viagra", "warez", "porn")]
+    unlisted = [f"http://{w}-4u-{k}-best-now.biz/en/?id={k}" for k in range(0, 40, 8) for w in ("diets", "curses", "clones")]
+    wanted = [f"http://www.{w}.com/en/{k}" for k in range(100) for w in ("garden", "notes", "letters")]
+    assert not {"diets", "curses", "clones"} & set(url_filter.UNWANTED_HOST_WORDS)
+    known = spark.createDataFrame([(u,) for u in listed + wanted], "url string")
+    urls = known.union(spark.createDataFrame([(u,) for u in unlisted], "url string"))
+    judged = url_filter.judge_urls(urls, url_filter.label_by_host_words(known)).where("verdict = 'block'")
+    assert {r.url for r in judged.collect()} == {*listed, *unlisted}
+
+
 # Made up: texts that quote the template's marks and backslashes.
 quoting = st.lists(
     st.sampled_from(["</s>", "[INST]", "[/INST]", "<<SAYS>>", "<", "[", "\\", "\n", "ok", "<s>", "<</TURN>>"]) | st.text(max_size=3)
