@@ -25,10 +25,11 @@ from fareway.workspace import materialize, new_run_dir, read_table
 SHINGLE_WORDS = 5
 PERCENT = 80
 # Two sets of similarity 0.8 agree in all 7 minima of a band with probability
-# 0.21; that all 90 bands miss them happens about once in a million.
-MINIMA = 160
+# 0.21.  No two bands share a minimum, so all 90 miss them less than once in a
+# billion pairs.
 BAND_MINIMA = 7
 BANDS = 90
+MINIMA = BANDS * BAND_MINIMA
 # Larger candidate groups are compared block by block.
 BLOCK_SHINGLES = 1_500_000
 
@@ -41,7 +42,6 @@ def sketcher(shingle_words: int):
     def sketch(batches):
         rng = np.random.default_rng(11)
         factors = rng.integers(0, 1 << 32, MINIMA, dtype=np.uint32) | np.uint32(1)
-        members = np.array([rng.choice(MINIMA, BAND_MINIMA, replace=False) for _ in range(BANDS)])
         weights = rng.integers(0, 1 << 63, (BANDS, BAND_MINIMA), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
         words = WordHashes()
         for batch in batches:
@@ -57,7 +57,7 @@ def sketcher(shingle_words: int):
                 minima = np.full(MINIMA, 0xFFFFFFFF, np.uint32)
                 for k in range(0, len(short), 2048):
                     np.minimum(minima, (short[k : k + 2048] * factors[:, None]).min(axis=1), out=minima)
-                bands.append(mixed((minima[members] * weights).sum(axis=1, dtype=np.uint64)).view(np.int64))
+                bands.append(mixed((minima.reshape(BANDS, BAND_MINIMA) * weights).sum(axis=1, dtype=np.uint64)).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
                  pa.array(bands, pa.list_(pa.int64()))],

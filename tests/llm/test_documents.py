@@ -7,6 +7,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -123,6 +124,18 @@ def test_near_duplicates_match_brute_force(spark, block):
     assert {tuple(r) for r in got.collect()} == linked_by_brute_force(rows)
 
 
+def test_similar_sets_share_a_band():
+    # Words are the shingles: 140 of 200 are in both texts of a pair.
+    rng, texts = np.random.default_rng(3), []
+    for _ in range(4000):
+        words = [str(w) for w in rng.integers(0, 10**12, 200)]
+        texts += [" ".join(words[:170]), " ".join(words[30:])]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array([t.encode() for t in texts])], ["doc_id", "text"])
+    bands = np.array(next(near_duplicates.sketcher(1)([batch])).column(3).to_pylist())
+    missed = (~(bands[::2] == bands[1::2]).any(axis=1)).sum()
+    assert missed <= 8  # 0.7 ** 7 for each of 90 bands: 1.7 expected
+
+
 def test_near_duplicates_of_odd_rows(docs):
     rows = near_duplicates.near_duplicate_components(docs).collect()
     assert len(rows) == len(ROWS)
