@@ -13,15 +13,17 @@ from fareway.llm.decontaminate import find_passages
 from fareway.llm.exact_dedup import drop_copies
 from fareway.llm.near_duplicates import drop_near_duplicates
 from fareway.llm.packing import pack_documents
-from fareway.llm.quality import score_quality
+from fareway.llm.quality import learn_quality, score_with
 from fareway.llm.tokens import tokenizer_path
 from fareway.workspace import materialize, new_run_dir, read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
-    scored = score_quality(docs, read_table(spark, root, "labels"))
-    return scored.where("predicted = 1").select(*docs.columns)
+    """Documents that the quality classifier accepts; all of them if no label is there to learn from."""
+    model = learn_quality(docs, read_table(spark, root, "labels"))
+    if model is None:
+        return docs
+    return score_with(model, docs).where("predicted = 1").select(*docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -134,6 +134,18 @@ def scorer(model) -> Column:
     return F.arrow_udf(score, "double")
 
 
+def learn_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS):
+    """The model for ``score_with``, or None without any usable label."""
+    return fit_in_task(labelled_sample(docs, labels, "quality", training_rows), train)
+
+
+def score_with(model, docs: DataFrame) -> DataFrame:
+    """``docs`` with the ``score`` and ``predicted`` that a model gives them."""
+    return docs.withColumn("score", scorer(model)(F.encode("text", "UTF-8"))).withColumn(
+        "predicted", (F.col("score") >= ACCEPTED).cast("int")
+    )
+
+
 def score_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS) -> DataFrame:
     """``docs`` with ``score`` (0 to 1) and ``predicted`` (1 from a score of 0.7).
 
@@ -143,10 +155,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, training_rows: int = TRAIN
     label every score is 0.5.  Existing columns named ``score`` or
     ``predicted`` are replaced; repeated rows get equal scores.
     """
-    model = fit_in_task(labelled_sample(docs, labels, "quality", training_rows), train)
-    return docs.withColumn("score", scorer(model)(F.encode("text", "UTF-8"))).withColumn(
-        "predicted", (F.col("score") >= ACCEPTED).cast("int")
-    )
+    return score_with(learn_quality(docs, labels, training_rows), docs)
 
 
 def documents_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fareway.llm import decontaminate, exact_dedup, near_duplicates, packing, quality, token_counts, toxicity
 from fareway.llm.components import connected_components
 from fareway.llm.signature_tree import groups_of_links
@@ -190,6 +191,12 @@ def test_scores_without_labels_and_of_odd_rows(spark, docs, score):
     assert all(0 <= r.score <= 1 for r in score(docs, labels).collect())
 
 
+def test_all_documents_stay_without_labels(spark, docs, tmp_path):
+    labels = spark.createDataFrame([(1, None), (99, 1)], "doc_id long, quality int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.keep_good(spark, docs, str(tmp_path)).count() == len(ROWS)
+
+
 def test_ids_checksum(docs, spark):
     row = packing.packed_digest(spark.createDataFrame([(1, None)], "doc_id long, text string")).first()
     assert row.ids_crc32 == zlib.crc32(np.array([1], "<u4").tobytes())
