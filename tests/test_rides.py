@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 
 import pytest
 
@@ -45,6 +46,36 @@ def test_half_up_rounding(spark):
     assert got[2]["total_fare"] == round(round((1.75 + 0.35 + 2.5) * 1.5 + 1e-9, 2) + 2.675 + 1e-9, 2)
 
 
+def test_fares_use_every_digit(spark):
+    from decimal import ROUND_HALF_UP, Decimal, localcontext
+
+    from fareway.functions.pricing import price
+
+    rng = random.Random(4)
+    rides_in = [(2.0028571428571427, 7, 1.0, 0.1 + 0.2, 2.5, 1.75, 0.35), (2.002857142857143, 7, 1.1 * 3, 0.005, 2.5, 1.75, 0.35),
+                (1e-7, 0, 1.5, 0.0, 2.5, 1.75, 0.35), (1.2e7, 100, 2.0, -0.005, 2.5, 10.0, 0.35), (-1.5, 1, 1.0, 0.0, 0.0, 1.75, 0.35)]
+    rides_in += [(rng.uniform(0, 50), rng.randrange(90), rng.uniform(1, 3), rng.uniform(0, 9), 2.5 * 1.1, rng.random(), rng.random())
+                 for _ in range(300)]
+
+    def cents(x):
+        return x.quantize(Decimal("0.01"), ROUND_HALF_UP)
+
+    want = []
+    with localcontext(prec=100):
+        for ride in rides_in:
+            distance, minutes, surge, tip, base, per_mile, per_minute = (Decimal(repr(v)) for v in ride)
+            by_distance, by_time = cents(distance * per_mile), cents(minutes * per_minute)
+            subtotal = cents((by_distance + by_time + base) * surge)
+            want.append(tuple(map(float, (by_distance, by_time, subtotal, cents(subtotal + tip)))))
+    df = spark.createDataFrame(
+        [(k, *ride) for k, ride in enumerate(rides_in)],
+        "k int, d double, m long, s double, t double, base double, mile double, minute double",
+    )
+    fares = price("d", "m", "s", "t", "base", "mile", "minute")
+    got = df.select("k", *[fares[f].alias(f) for f in rides.FARES]).orderBy("k").collect()
+    assert [tuple(r)[1:] for r in got] == want
+
+
 def test_published_messages_parse_back(spark, root):
     from fareway.plans.staging import live_rides
     from fareway.schemas import RIDE_COLUMNS
