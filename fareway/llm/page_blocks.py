@@ -12,10 +12,14 @@ from fareway.llm.shipping import ship_by_value
 
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
-    "strong sub sup time tt u var wbr".split()
+    "strong sub sup time tt u var wbr "
+    # Formulas
+    "math annotation annotation-xml maction menclose merror mfenced mfrac mglyph mi mlabeledtr mmultiscripts mn mo mover "
+    "mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder "
+    "munderover none semantics".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("script style template noscript title iframe object svg math textarea select".split())
+HIDDEN = frozenset("script style template noscript title iframe object svg textarea select".split())
 CONTROLS = frozenset("form input button select textarea label option fieldset".split())
 # An element of the first kind ends where one of the second kind begins.
 ENDS_AT = {

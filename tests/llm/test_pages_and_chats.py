@@ -35,6 +35,12 @@ def test_main_text_of_odd_pages(spark):
     assert [r.text for r in rows if r.page_id in (2, 3, 5)] == [""] * 3
 
 
+def test_formulas_belong_to_the_text_around_them():
+    page = parse_page("<p>So <math><mrow><mi>x</mi><mo>=</mo><msup><mn>2</mn><mn>3</mn></msup></mrow></math> holds.</p>")
+    assert [b.tag for b in page.blocks] == ["", "p"]
+    assert "".join(text for block, text in page.pieces if block == 1) == "So x=23 holds."
+
+
 def test_url_parts_rules_and_trees(spark):
     urls = [
         "http://A.Example.NET/en/x?y", "https://example.net/de/", "http://net", "http://b.org/fr/1#t", "HTTP://x.example.com/de/",
