@@ -1,11 +1,9 @@
 """Decode, parse and type JSON ride payloads.
 
-A payload is parsed once, each ride field into a Spark variant; each field
-is then read with its exact JSON type, so a field whose JSON value does not
-fit the ride schema (text or a fraction in an integer field, text in a
-number field, a number in a text field) is null while the other fields
-survive.  A null,
-empty, truncated or non-object payload gives all fields null.  Everything
+A payload is parsed once.  A field whose JSON value does not fit the ride
+schema (text or a fraction in an integer field, text in a number field, a
+number in a text field) is null while the other fields survive.  A null,
+empty, malformed or non-object payload gives all fields null.  Everything
 runs as built-in JVM expressions, with no Python worker.
 """
 
@@ -35,43 +33,67 @@ def decode_payload(value: Column | str) -> Column:
     return col.cast("string")
 
 
-# A text is valid JSON when an object around it can be read to its end.
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _inside_object(text: Column | str) -> Column:
-    col = F.col(text) if isinstance(text, str) else text
-    return F.concat(F.lit('{"p":'), col, F.lit(',"end":1}'))
+def _closing(text: Column) -> Column:
+    return F.hex(F.xxhash64(text))
+
+
+def _read_whole(text: Column, element: str, last: str) -> Column:
+    """Read text that is exactly one JSON value, as an array of that value and a closing element.
+
+    The text stands in an array before an element with a hash of the text.
+    Nothing in the text can end the array early, or add an element, and still
+    leave that hash in second place.
+    """
+    return F.from_json(F.concat(F.lit("["), text, F.lit(last[0]), _closing(text), F.lit(last[1])), f"array<{element}>", _STRICT)
 
 
 def valid_json(text: Column | str) -> Column:
     """True for text that is exactly one JSON value in valid UTF-8."""
     col = F.col(text) if isinstance(text, str) else text
-    whole = F.from_json(_inside_object(col), "end int", _STRICT)["end"] == 1
-    return F.coalesce(whole & F.is_valid_utf8(col), F.lit(False))
+    parts = _read_whole(col, "string", (',"', '"]'))
+    closed = (F.size(parts) == 2) & (F.get(parts, F.lit(1)) == _closing(col))
+    return F.coalesce(closed & F.is_valid_utf8(col), F.lit(False))
 
 
-def parse_variant(text: Column | str) -> Column:
-    """JSON text as a variant; null when the text is not valid JSON."""
-    col = F.col(text) if isinstance(text, str) else text
-    return F.when(valid_json(col), F.try_parse_json(col))
+def json_objects(df: DataFrame, text_col: str, out: str, schema: str) -> DataFrame:
+    """Add ``out``: the fields of a text that is exactly one JSON object, read as ``schema``; else null.
 
+    ``schema`` lists struct fields.  Of a repeated name the last value counts,
+    but a number stays if what follows it isn't one.
+    """
+    text = F.col(text_col)
+    parts = _read_whole(text, f"struct<{schema}, `_closing`: string>", (',{"_closing":"', '"}]'))
+    # Later filters stay above the generator, so they don't parse the text again.
+    parsed = df.select("*", F.explode_outer(F.array(parts)).alias("_parts"))
+    closed = (F.size("_parts") == 2) & (F.get("_parts", F.lit(1))["_closing"] == _closing(text)) & F.is_valid_utf8(text)
+    return parsed.withColumn(out, F.when(closed, F.get("_parts", F.lit(0)))).drop("_parts")
 
-def _json_type(field: Column) -> Column:
-    return F.schema_of_variant(field)
 
+def json_fields(text: Column | str) -> Column:
+    """The fields of a text that is exactly one JSON object, as a map from name to variant; else null.
 
-def _fits(json_type: Column, spark_type: T.DataType) -> Column:
-    if isinstance(spark_type, T.LongType):
-        return json_type.isin(*_INTEGER_TYPES)
-    if isinstance(spark_type, T.DoubleType):
-        return json_type.isin(*_INTEGER_TYPES, "DOUBLE", "FLOAT") | json_type.startswith("DECIMAL")
-    return json_type == F.lit("STRING")
+    Of a repeated name the last value counts.
+    """
+    col = F.col(text) if isinstance(text, str) else text
+    parts = _read_whole(col, "map<string,variant>", (',{"_closing":"', '"}]'))
+    closed = F.map_contains_key(F.get(parts, F.lit(1)), "_closing") & (
+        F.get(parts, F.lit(1))["_closing"].cast("string") == _closing(col)
+    )
+    fields = F.get(parts, F.lit(0))
+    names = F.map_keys(fields)
+    last = F.filter(
+        F.map_entries(fields), lambda e, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), e["key"])
+    )
+    single = F.when(F.size(F.array_distinct(names)) < F.size(names), F.map_from_entries(last)).otherwise(fields)
+    return F.when((F.size(parts) == 2) & closed & F.is_valid_utf8(col), single)
 
 
-def is_json_object(v: Column) -> Column:
-    """True when a parsed payload is a JSON object."""
-    return F.try_variant_get(v, "$", "map<string,variant>").isNotNull()
+def _read_as(spark_type: T.DataType) -> str:
+    # A number is read only from a JSON number that fits; text could come from any value.
+    return "variant" if isinstance(spark_type, T.StringType) else spark_type.simpleString()
 
 
 def parse_ride_payloads(
@@ -79,25 +101,19 @@ def parse_ride_payloads(
 ) -> DataFrame:
     """Replace a JSON text column by its ride fields, keeping ``keep``.
 
-    One JSON pass reads each field in ``names`` (all by default) as a variant
-    (Jackson's streaming parser, matching names exactly); each field's JSON
-    type is then taken once and the value cast only when the type fits.  Other
-    fields are skipped by the parser, and text that is not exactly one JSON
-    object in valid UTF-8 gives nulls.  Ride times stay text;
-    :func:`read_timestamps` converts them.
+    One JSON pass reads the fields in ``names`` (all by default), matching
+    names exactly; other fields are skipped by the parser.  Ride times stay
+    text; :func:`read_timestamps` converts them.
     """
-    keep = list(keep)
-    wanted = [(n, t) for n, t in RIDE_FIELDS if names is None or n in set(names)]
-    as_variants = ", ".join(f"`{name}`: variant" for name, _ in wanted)
-    payload = F.from_json(_inside_object(text_col), f"p struct<{as_variants}>, end int", _STRICT)
-    whole = (F.col("_payload.end") == 1) & F.is_valid_utf8(F.col(text_col))
-    fields = df.select(payload.alias("_payload"), text_col, *keep).select(
-        *[F.when(whole, F.col(f"_payload.p.{n}")).alias(n) for n, _ in wanted], *keep
-    )
-    typed = fields.select(*[n for n, _ in wanted], *[_json_type(F.col(n)).alias(f"_type_{n}") for n, _ in wanted], *keep)
-    return typed.select(
+    keep, names = list(keep), None if names is None else set(names)
+    wanted = [(n, t) for n, t in RIDE_FIELDS if names is None or n in names]
+    schema = ", ".join(f"`{name}`: {_read_as(dtype)}" for name, dtype in wanted)
+    parsed = json_objects(df.select(F.col(text_col).alias("_text"), *keep), "_text", "_ride", schema)
+    fields = parsed.select(*[F.col(f"_ride.{n}").alias(n) for n, _ in wanted], *keep)
+    return fields.select(
         *[
-            F.when(_fits(F.col(f"_type_{n}"), dtype), F.variant_get(F.col(n), "$", dtype.simpleString())).alias(n)
+            F.when(F.schema_of_variant(n) == "STRING", F.variant_get(n, "$", "string")).alias(n)
+            if _read_as(dtype) == "variant" else n
             for n, dtype in wanted
         ],
         *keep,
@@ -155,7 +171,8 @@ def _fits_kind(json_type: Column, kind: Column) -> Column:
     for p in _NUMBER_PREFIXES:
         number = number | json_type.startswith(p)
     return (
-        (json_type == F.lit("VOID"))
+        json_type.isNull()  # a JSON null
+        | (json_type == F.lit("VOID"))
         | ((kind == F.lit("integer")) & json_type.isin(*_INTEGER_TYPES))
         | ((kind == F.lit("number")) & number)
         | ((kind == F.lit("text")) & (json_type == F.lit("STRING")))
@@ -168,12 +185,12 @@ def quarantine_reason(value: Column | str) -> Column:
     The first true reason wins, in the order of ``QUARANTINE_REASONS``.  The
     payload's top level is read once as a map of field name to value, and
     one higher-order check walks its entries, so the expression stays small
-    whatever the number of ride fields.
+    whatever the number of ride fields.  Of a repeated field the last value
+    counts, as in staging.
     """
     raw = F.col(value) if isinstance(value, str) else value
     text = decode_payload(raw)
-    v = parse_variant(text)
-    fields = F.try_variant_get(v, "$", "map<string,variant>")
+    fields = json_fields(text)
     names = F.array(*[F.lit(n) for n, _ in RIDE_FIELDS])
     kinds = F.create_map(*[x for n, t in RIDE_FIELDS for x in (F.lit(n), F.lit(_kind(t)))])
     missing = F.size(F.array_except(names, F.map_keys(fields))) > 0
@@ -185,8 +202,7 @@ def quarantine_reason(value: Column | str) -> Column:
     return (
         F.when(raw.isNull(), F.lit("null"))
         .when(text.rlike(r"^\s*\z"), F.lit("empty"))
-        .when(v.isNull(), F.lit("malformed"))
-        .when(fields.isNull(), F.lit("not_object"))
-        .when(missing, F.lit("missing_field"))
-        .when(wrong, F.lit("wrong_type"))
+        .when(fields.isNotNull(), F.when(missing, F.lit("missing_field")).when(wrong, F.lit("wrong_type")))
+        .when(valid_json(text), F.lit("not_object"))
+        .otherwise(F.lit("malformed"))
     )

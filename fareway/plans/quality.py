@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from fareway.functions.payload import (
     decode_payload,
-    is_json_object,
+    json_fields,
     parse_ride_payloads,
-    parse_variant,
     quarantine_reason,
     read_timestamp,
 )
@@ -49,10 +48,10 @@ def field_drift_frame(messages: DataFrame) -> DataFrame:
 
     Only messages holding one JSON object count; names compare exactly.
     """
-    text = decode_payload("value")
-    objects = messages.select(text.alias("t")).where(is_json_object(parse_variant("t")))
+    names = F.map_keys(json_fields(decode_payload("value")))
+    objects = messages.select(F.explode_outer(F.array(names)).alias("keys")).where("keys is not null")
     ride_names = F.array(*[F.lit(c) for c in RIDE_COLUMNS])
-    keys = F.array_distinct(F.json_object_keys("t"))
+    keys = F.col("keys")
     drift = objects.select(
         F.explode(
             F.concat(
@@ -201,7 +200,7 @@ def lookup_miss_frame(staged: DataFrame, lookups: dict[str, DataFrame]) -> DataF
 
 def lookup_miss_report(spark: SparkSession, root: str) -> DataFrame:
     t = RideTables(spark, root)
-    return lookup_miss_frame(t.staged, t.lookups)
+    return lookup_miss_frame(t.staged_with(*[c for c, _, _ in LOOKUP_ROLES]), t.lookups)
 
 
 def late_rows_frame(live: DataFrame, delay_micros: int = WATERMARK_DELAY_MICROS, bucket_micros: int = 60_000_000) -> DataFrame:
@@ -249,7 +248,7 @@ def late_rows_frame(live: DataFrame, delay_micros: int = WATERMARK_DELAY_MICROS,
 
 
 def late_rides(spark: SparkSession, root: str) -> DataFrame:
-    return late_rows_frame(RideTables(spark, root).live)
+    return late_rows_frame(RideTables(spark, root).live_with("ride_id", "booking_timestamp"))
 
 
 def invalid_timestamps_frame(raw_staged: DataFrame) -> DataFrame:
@@ -279,7 +278,7 @@ def status_reason_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def ride_preview(spark: SparkSession, root: str, n: int = 100) -> DataFrame:
     """The first ``n`` staged rows by booking time, numbered from 1."""
-    staged = RideTables(spark, root).staged
+    staged = RideTables(spark, root).staged_with("ride_id", "booking_timestamp", "pickup_city_id", "total_fare")
     order = [
         F.col("booking_timestamp").asc_nulls_first(),
         F.col("ride_id").asc_nulls_first(),

@@ -401,7 +401,7 @@ FROM cs WHERE passenger_id IS NOT NULL AND pickup_timestamp IS NOT NULL GROUP BY
 
 def delivery_lag_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
     """Daily delivery lag of the live topic: seconds from booking to broker append."""
-    live = RideTables(spark, root).live.where(F.col("booking_timestamp").isNotNull())
+    live = RideTables(spark, root).live_with("booking_timestamp").where(F.col("booking_timestamp").isNotNull())
     lag = seconds_between("arrival", "booking_timestamp")
     per_day = live.select(utc_date("arrival").alias("day"), lag.alias("lag")).groupBy("day").agg(
         F.count(F.lit(1)).alias("messages"),

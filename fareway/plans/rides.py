@@ -87,11 +87,13 @@ def rate_card_revenue_gap(spark: SparkSession, root: str) -> DataFrame:
     card = price(
         "distance_miles", "duration_minutes", "surge_multiplier", "tip_amount", "base_rate", "per_mile", "per_minute"
     )["total_fare"]
-    both = rated.select("vehicle_type_id", std.alias("std"), card.alias("card")).where(
-        F.col("std").isNotNull() & F.col("card").isNotNull()
-    )
-    per = both.groupBy("vehicle_type_id").agg(
-        F.count(F.lit(1)).alias("rides"), F.sum("std").alias("standard_total"), F.sum("card").alias("rate_card_total")
+    # One value holds both fares, so that each is computed once.
+    fares = F.explode_outer(F.array(F.struct(std.alias("std"), card.alias("card")))).alias("fares")
+    priced = F.col("fares.std").isNotNull() & F.col("fares.card").isNotNull()
+    per = rated.select("vehicle_type_id", fares).groupBy("vehicle_type_id").agg(
+        F.count(F.when(priced, 1)).alias("rides"),
+        F.sum(F.when(priced, F.col("fares.std"))).alias("standard_total"),
+        F.sum(F.when(priced, F.col("fares.card"))).alias("rate_card_total"),
     )
     return per.withColumn("gap", F.col("rate_card_total") - F.col("standard_total"))
 
@@ -190,7 +192,7 @@ def ride_payment_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Payment-method attributes attached to each staged ride."""
     t = RideTables(spark, root)
     joined = lookup_join(
-        t.staged.select("ride_id", "payment_method_id"),
+        t.staged_with("ride_id", "payment_method_id").select("ride_id", "payment_method_id"),
         t.lookups["map_payment_methods"],
         "payment_method_id",
         "payment_method_id",
@@ -202,7 +204,8 @@ def ride_payment_lookup(spark: SparkSession, root: str) -> DataFrame:
 def ride_city_roles(spark: SparkSession, root: str) -> DataFrame:
     """The city lookup joined twice per ride: as pickup and as drop-off city."""
     t = RideTables(spark, root)
-    base = t.staged.select("ride_id", "pickup_city_id", "dropoff_city_id")
+    fields = ["ride_id", "pickup_city_id", "dropoff_city_id"]
+    base = t.staged_with(*fields).select(*fields)
     roles = {
         "pickup": ("pickup_city_id", {"city": "pickup_city_name", "region": "pickup_region"}),
         "dropoff": ("dropoff_city_id", {"city": "dropoff_city_name", "region": "dropoff_region"}),
@@ -266,10 +269,12 @@ WHERE ingested IS NOT NULL AND expected IS NOT NULL AND abs(ingested - expected)
 
 RATE_CARD_REVENUE_GAP_SQL = f"""
 WITH s AS ({REPRICE_STANDARD_RATES_SQL}), c AS ({REPRICE_BY_VEHICLE_TYPE_SQL})
-SELECT c.vehicle_type_id, count(*) AS rides, sum(s.total_fare) AS standard_total, sum(c.total_fare) AS rate_card_total,
-       sum(c.total_fare) - sum(s.total_fare) AS gap
+SELECT c.vehicle_type_id, count(s.total_fare + c.total_fare) AS rides,
+       sum(s.total_fare) FILTER (WHERE c.total_fare IS NOT NULL) AS standard_total,
+       sum(c.total_fare) FILTER (WHERE s.total_fare IS NOT NULL) AS rate_card_total,
+       rate_card_total - standard_total AS gap
 FROM s JOIN c ON s.ride_id = c.ride_id
-WHERE s.total_fare IS NOT NULL AND c.total_fare IS NOT NULL
+WHERE c.vehicle_type_id IN (SELECT vehicle_type_id FROM map_vehicle_types)
 GROUP BY c.vehicle_type_id
 """
 

@@ -127,10 +127,6 @@ class RideTables:
     def staged(self) -> DataFrame:
         return stage_rides_frame(self.messages, self.backfill)
 
-    @cached_property
-    def live(self) -> DataFrame:
-        return live_rides(self.messages)
-
     @cached_property
     def current_state(self) -> DataFrame:
         return current_state_frame(self.staged)
@@ -141,14 +137,19 @@ class RideTables:
 
     def current(self, *columns: str) -> DataFrame:
         """The current state with only the named ride fields."""
-        return current_state_frame(self._staged_fields(columns), list(columns), deliveries=False)
+        return current_state_frame(self.staged_with("ride_id", *columns), list(columns), deliveries=False)
 
     def first(self, *columns: str) -> DataFrame:
         """The first staged row per ride with only the named fields."""
-        return first_rows_frame(self._staged_fields(columns), list(columns))
+        return first_rows_frame(self.staged_with("ride_id", *columns), list(columns))
+
+    def staged_with(self, *columns: str) -> DataFrame:
+        """The staging table with only the named ride fields, so that no other is parsed."""
+        return stage_rides_frame(self.messages, self.backfill, names=list(columns))
 
-    def _staged_fields(self, columns: tuple[str, ...]) -> DataFrame:
-        return stage_rides_frame(self.messages, self.backfill, names=["ride_id", *columns])
+    def live_with(self, *columns: str) -> DataFrame:
+        """The topic's staged rows with only the named ride fields."""
+        return live_rides(self.messages, names=list(columns))
 
 
 def stage_rides(spark: SparkSession, root: str) -> DataFrame:
