@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from fareway.plans import checks, city, learning, model, quality, reports, rides, staging, tables
 from fareway.streaming import city as city_stream
-from fareway.streaming import lakehouse, maintenance, windows
+from fareway.streaming import lakehouse, maintenance, publishing, windows
 
 JOBS = {
     # Landing, staging and the incremental lakehouse.
@@ -14,6 +14,8 @@ JOBS = {
     "incremental_lakehouse_run": lakehouse.incremental_lakehouse_run,
     "weekly_lakehouse_runs": maintenance.weekly_lakehouse_runs,
     "rebuild_derived_tables": maintenance.rebuild_derived_tables,
+    "compact_stored_tables": maintenance.compact_stored_tables,
+    "publish_ride_changes": publishing.publish_ride_changes,
     "backfill_append_only_feed": staging.backfill_append_only_feed,
     "backfill_snapshot": tables.backfill_snapshot,
     "refresh_lookups": tables.refresh_lookups,

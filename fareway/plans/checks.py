@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from fareway.functions.payload import read_timestamps
 from fareway.plans.model import (
+    LOCATION_KEY,
     build_wide_table,
     dim_booking_frame,
     dim_drivers_frame,
     dim_location_frame,
     dim_passengers_frame,
+    dim_payments_frame,
     fact_rides_frame,
 )
 from fareway.plans.quality import (
@@ -76,6 +78,66 @@ def gold_tables(t: RideTables, staged: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+GOLD_KEYS = {
+    "dim_passengers": ["passenger_id"],
+    "dim_drivers": ["driver_id"],
+    "dim_payments": ["payment_method_id"],
+    "dim_booking": ["ride_id"],
+    "dim_location": [LOCATION_KEY, "valid_from"],
+    "fact_rides": ["ride_id"],
+}
+
+
+def damaged_keys(stored: DataFrame, expected: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys that a stored table lacks, shouldn't have, repeats or holds with other values than ``expected``.
+
+    ``expected`` has one row for each key.  Nulls are equal.  Each damaged key
+    comes as text by column, with its number of stored rows and of rows that
+    differ, and whether it is missing or unexpected.
+    """
+    rest = [c for c in expected.columns if c not in keys]
+    have = stored.select(*[F.col(k).alias(f"_{k}") for k in keys], F.struct(*rest).alias("_have"))
+    want = expected.select(*keys, F.struct(*rest).alias("_want"))
+    same_key = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    both = want.join(have, same_key, "full")
+    per_key = both.groupBy(*[F.coalesce(k, f"_{k}").alias(k) for k in keys]).agg(
+        F.count("_have").alias("stored_rows"),
+        F.count_if(~F.col("_have").eqNullSafe(F.col("_want")) & F.col("_have").isNotNull() & F.col("_want").isNotNull()).alias("changed_rows"),
+        (F.count("_have") == 0).alias("missing"),
+        (F.count("_want") == 0).alias("unexpected"),
+    )
+    damaged = per_key.where("missing or unexpected or stored_rows > 1 or changed_rows > 0")
+    key = F.create_map(*[x for k in keys for x in (F.lit(k), F.col(k).cast("string"))])
+    return damaged.select(key.alias("key"), "stored_rows", "changed_rows", "missing", "unexpected")
+
+
+def audit_gold(staged: DataFrame, wide: DataFrame, stored: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Compare stored gold tables with what staging and the wide table say they should hold.
+
+    The damaged keys of each table go to ``folder``, for repair; the report
+    counts them.  No stored table changes.
+    """
+    expected = {
+        "dim_passengers": dim_passengers_frame(staged),
+        "dim_drivers": dim_drivers_frame(staged),
+        "dim_payments": dim_payments_frame(wide),
+        "dim_booking": dim_booking_frame(staged),
+        "dim_location": dim_location_frame(wide),
+        "fact_rides": fact_rides_frame(wide),
+    }
+    report = []
+    for name, rows in stored.items():
+        found = materialize(damaged_keys(rows, expected[name], GOLD_KEYS[name]), f"{folder}/{name}")
+        total = rows.agg(F.count("*").alias("stored_rows"))
+        counts = found.agg(
+            F.count_if("missing").alias("missing_keys"), F.count_if("unexpected").alias("unexpected_keys"),
+            F.count_if(F.col("stored_rows") > 1).alias("repeated_keys"),
+            F.coalesce(F.sum("changed_rows"), F.lit(0)).alias("changed_rows"),
+        )
+        report.append(total.join(counts).select(F.lit(name).alias("table_name"), "*"))  # a row each
+    return reduce(DataFrame.unionByName, report)
+
+
 def gold_reconciliation(spark: SparkSession, root: str, fail_on_mismatch: bool = True) -> DataFrame:
     """Check the gold tables against staging; fails the run when a check is false."""
     t = RideTables(spark, root)

@@ -7,7 +7,7 @@ arrival order; the location dimension is a type 2 history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareway.operators.joins import lookup_join, read_spec, wide_table
@@ -184,16 +184,20 @@ def fact_rides_keyed_frame(staged: DataFrame, vehicle_types: DataFrame, revision
     first = first_rows_frame(staged, [*FACT_KEYS, *measures, "vehicle_type_id", "arrival"])
     first = lookup_join(first, vehicle_types, "vehicle_type_id", "vehicle_type_id", ["base_rate", "per_mile", "per_minute"])
     seen = with_city_revision(first, revisions)
-    versions = location_history_frame(staged, revisions).select(
+    return with_city_version(seen, location_history_frame(staged, revisions), F.col("_v.updated_at"))
+
+
+def with_city_version(rides: DataFrame, history: DataFrame, revised_at: Column) -> DataFrame:
+    """The keyed fact's columns, with the start of the city version in ``history`` that holds ``revised_at``."""
+    versions = history.select(
         F.col(LOCATION_KEY).alias("_city"), F.col("valid_from").alias("pickup_city_valid_from"), "valid_to"
     )
-    in_effect = F.col("_v.updated_at")
     holds = (
         (F.col(LOCATION_KEY) == F.col("_city"))
-        & (in_effect >= F.col("pickup_city_valid_from"))
-        & (F.col("valid_to").isNull() | (in_effect < F.col("valid_to")))
+        & (revised_at >= F.col("pickup_city_valid_from"))
+        & (F.col("valid_to").isNull() | (revised_at < F.col("valid_to")))
     )
-    return seen.join(versions, holds, "left").select(
+    return rides.join(versions, holds, "left").select(
         "ride_id", *FACT_KEYS[:-1], "pickup_city_valid_from", "booking_timestamp", *FACT_COLUMNS[1:]
     )
 

@@ -83,12 +83,13 @@ def run_city_tables(
         .start()
     )
     query.awaitTermination()
-    for name, reduce, whole_log in [
-        ("city_change_feed", _feed_reduce, False),
-        ("city_history_scd2", city_history_frame, True),
-        ("city_lookup_latest", _latest_reduce, False),
+    for name, reduce, derive in [
+        ("city_change_feed", _feed_reduce, None),
+        ("city_history_scd2", DataFrame.distinct, city_history_frame),
+        ("city_lookup_latest", _latest_reduce, None),
     ]:
-        merge_changes(spark, layout.changes(name), layout.table(name), reduce, whole_log)
+        # A lookup is small: one bucket holds it.
+        merge_changes(spark, layout.changes(name), layout.table(name), reduce, ["city_id"], derive, buckets=1)
 
 
 def _city_job(name: str):

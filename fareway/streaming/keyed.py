@@ -2,20 +2,29 @@
 
 Each micro-batch appends its reduced changes to a change log, in a folder of
 its own that a replay overwrites.  After a run the new changes are merged once
-into a new snapshot of the table.  A snapshot counts only when the micro-batch
-it reaches has been noted beside it, so an unfinished one is never read and
-nothing stored is replaced.
+into the table.  A table is split into buckets by its key, and each merge
+writes new folders for the buckets that changed and nothing else.  A note says
+which folders make up the table and which micro-batch they reach.  Only noted
+folders are ever read, so a merge that broke off changes nothing and is done
+again.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch_id"
+BUCKET = "bucket"
+BUCKETS = 16
+# A bucket in more folders than this is written anew, in one.
+MOST_FOLDERS = 16
 
 
 def batch_folder(path: str, batch_id: int) -> str:
@@ -32,12 +41,8 @@ def read_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
     return spark.read.parquet(batch_folder(path, batch_id))
 
 
-def read_table_rows(spark: SparkSession, path: str) -> DataFrame:
-    """All rows of a per-batch table."""
-    return spark.read.parquet(path).drop(BATCH_COLUMN)
-
-
-def _read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet folder, or None where there is none."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as error:
@@ -46,18 +51,75 @@ def _read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def _reached(spark: SparkSession, target: str) -> int | None:
-    """The last micro-batch in the newest finished snapshot."""
-    noted = _read_if_there(spark, f"{target}/reached")
-    return None if noted is None else noted.agg(F.max(BATCH_COLUMN)).first()[0]
+@dataclass(frozen=True)
+class TableNote:
+    """The micro-batch a table reaches, its columns, and the folders of each bucket."""
+
+    reached: int
+    buckets: int
+    schema: str
+    folders: dict[int, list[str]]
+
+
+def read_note(spark: SparkSession, target: str, upto: int | None = None) -> TableNote | None:
+    """The newest note of a table (that reaches at most ``upto``), or None before its first merge."""
+    notes = read_if_there(spark, f"{target}/notes")
+    if notes is not None and upto is not None:
+        notes = notes.where(F.col("reached") <= upto)
+    row = None if notes is None else notes.orderBy(F.desc("reached")).first()
+    return None if row is None else TableNote(row.reached, row.buckets, row.schema, row.folders)
+
+
+def _write_note(spark: SparkSession, target: str, note: TableNote) -> None:
+    folders = [x for b, names in sorted(note.folders.items()) for x in (F.lit(b), F.array(*[F.lit(n) for n in names]))]
+    spark.range(1).select(
+        F.lit(note.reached).cast("long").alias("reached"), F.lit(note.buckets).alias("buckets"),
+        F.lit(note.schema).alias("schema"),
+        (F.create_map(*folders) if folders else F.create_map()).cast("map<int,array<string>>").alias("folders"),
+    ).write.mode("append").parquet(f"{target}/notes")
+
+
+def _read_buckets(spark: SparkSession, target: str, part: str, note: TableNote, only: set[int] | None = None) -> DataFrame:
+    chosen = note.folders if only is None else only & note.folders.keys()
+    paths = [f"{target}/{part}/{name}/{BUCKET}={b}" for b in chosen for name in note.folders[b]]
+    if part == "rows":
+        return spark.read.schema(note.schema).parquet(*paths) if paths else spark.createDataFrame([], note.schema)
+    return spark.read.parquet(*paths)
+
+
+def _write_buckets(df: DataFrame, keys: list[str], buckets: int, path: str) -> set[int]:
+    """Write rows by bucket; return the buckets written."""
+    bucketed = df.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+    # Splits large buckets and joins small ones, so that file sizes are even.
+    bucketed.hint("rebalance", F.col(BUCKET)).write.partitionBy(BUCKET).parquet(path)
+    files = df.sparkSession.read.schema(f"{BUCKET} int").parquet(path).inputFiles()
+    return {int(b) for f in files for b in re.findall(rf"/{BUCKET}=(\d+)/", f)}
 
 
 def read_snapshot(spark: SparkSession, target: str) -> DataFrame:
-    """The newest finished snapshot of a maintained table."""
-    reached = _reached(spark, target)
-    if reached is None:
-        raise FileNotFoundError(f"no finished snapshot in {target}")
-    return spark.read.parquet(f"{target}/upto-{reached}")
+    """A maintained table as its newest note has it."""
+    note = read_note(spark, target)
+    if note is None:
+        raise FileNotFoundError(f"no finished merge in {target}")
+    derived = read_if_there(spark, f"{target}/derived-columns")
+    if derived is None:
+        return _read_buckets(spark, target, "rows", note)
+    return _read_buckets(spark, target, "derived", note) if note.folders else derived
+
+
+def changed_buckets(spark: SparkSession, target: str, since: int | None) -> tuple[DataFrame, DataFrame, int]:
+    """A table's rows as of micro-batch ``since`` and now, of the buckets written in between; and the batch it reaches.
+
+    Buckets that no merge has touched since then are not read.  Without
+    ``since`` there are no earlier rows.
+    """
+    now = read_note(spark, target)
+    if now is None:
+        raise FileNotFoundError(f"no finished merge in {target}")
+    then = None if since is None else read_note(spark, target, since)
+    then = then or TableNote(-1, now.buckets, now.schema, {})
+    changed = {b for b, names in now.folders.items() if names != then.folders.get(b)}
+    return *(_read_buckets(spark, target, "rows", note, changed) for note in (then, now)), now.reached
 
 
 def merge_changes(
@@ -65,28 +127,68 @@ def merge_changes(
     changes_path: str,
     target: str,
     reduce: Callable[[DataFrame], DataFrame],
-    whole_log: bool = False,
-) -> None:
-    """Merge the changes logged since the last snapshot into a new one.
+    keys: list[str],
+    derive: Callable[[DataFrame], DataFrame] | None = None,
+    first_by: Column | None = None,
+    buckets: int = BUCKETS,
+) -> set[int]:
+    """Merge the changes logged since the last merge; return the buckets written.
 
     ``reduce`` takes stored rows and changes alike and returns rows of the
-    same columns.  With ``whole_log`` the table is rebuilt from all changes
-    instead, for tables such as histories where a late change can alter what
-    an earlier reduction left out.
+    same columns.  ``keys`` deal rows to buckets, so rows that are reduced
+    together must agree in them.
+
+    With ``derive`` the reduced rows are kept, and the table read is what
+    ``derive`` makes of them.  This suits histories, where a late change can
+    alter what was derived before: all of a changed bucket is derived again.
+
+    With ``first_by`` a key keeps its first row in that order.  New keys are
+    appended beside the bucket's other folders; the bucket is only written anew
+    if an earlier row of a known key came late.
     """
-    log = _read_if_there(spark, changes_path)
+    log = read_if_there(spark, changes_path)
     if log is None:
-        return
-    reached = _reached(spark, target)
-    new = log if reached is None else log.where(F.col(BATCH_COLUMN) > reached)
-    last = new.agg(F.max(BATCH_COLUMN)).first()[0]
-    if last is None and reached is not None:
-        return
-    if last is None:  # every batch so far was without changes
-        last = -1
-    rows = (log if whole_log else new).drop(BATCH_COLUMN)
-    if reached is not None and not whole_log:
-        stored = spark.read.parquet(f"{target}/upto-{reached}")
-        rows = stored.unionByName(rows.select(*stored.columns))
-    reduce(rows).write.mode("overwrite").parquet(f"{target}/upto-{last}")
-    spark.range(1).select(F.lit(last).cast("long").alias(BATCH_COLUMN)).write.mode("append").parquet(f"{target}/reached")
+        return set()
+    note = read_note(spark, target)
+    fresh = log if note is None else log.where(F.col(BATCH_COLUMN) > note.reached)
+    last = fresh.agg(F.max(BATCH_COLUMN)).first()[0]
+    if last is None and note is not None:
+        return set()
+    changes = reduce(fresh.drop(BATCH_COLUMN))
+    name = uuid.uuid4().hex
+    if note is None:
+        note = TableNote(-1, buckets, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in changes.schema.fields), {})
+        if derive:
+            derive(changes.limit(0)).write.parquet(f"{target}/derived-columns")
+        written = _write_buckets(changes, keys, buckets, f"{target}/rows/{name}")
+        folders = {b: [name] for b in written}
+    else:
+        bucket = F.pmod(F.xxhash64(*keys), F.lit(note.buckets)).cast("int")
+        touched = {r[0] for r in changes.select(bucket).distinct().collect()}  # at most all buckets
+        folders, anew = dict(note.folders), touched
+        if first_by is not None:
+            stored = _read_buckets(spark, target, "rows", note, touched)
+            known = stored.select(*keys, first_by.alias("_known"))
+            added = changes.join(known, keys, "left").where(F.col("_known").isNull() | (first_by < F.col("_known")))
+            added = added.withColumn("_late", F.col("_known").isNotNull()).drop("_known")
+            touched = _write_buckets(added, keys, note.buckets, f"{target}/rows/{name}")
+            folders |= {b: [*folders.get(b, []), name] for b in touched}
+            late = spark.read.parquet(f"{target}/rows/{name}").where("_late") if touched else None
+            anew = {r[0] for r in late.select(BUCKET).distinct().collect()} if touched else set()
+            anew |= {b for b in touched if len(folders[b]) > MOST_FOLDERS}
+            rows = _read_buckets(spark, target, "rows", replace(note, folders=folders), anew)
+        else:
+            rows = _read_buckets(spark, target, "rows", note, touched)
+            rows = rows.unionByName(changes.select(*rows.columns))
+        if anew:
+            name = uuid.uuid4().hex
+            _write_buckets(reduce(rows), keys, note.buckets, f"{target}/rows/{name}")
+            folders |= {b: [name] for b in anew}
+        written = touched | anew
+    # Batches without any change leave no number; the next one has a higher one.
+    reached = TableNote(-1 if last is None else last, note.buckets, note.schema, folders)
+    if derive and written:
+        rows = _read_buckets(spark, target, "rows", reached, written)
+        _write_buckets(derive(rows), keys, note.buckets, f"{target}/derived/{name}")
+    _write_note(spark, target, reached)
+    return written

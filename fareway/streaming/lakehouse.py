@@ -4,22 +4,25 @@ Streaming queries, each run until caught up and then stopped, resuming from
 their checkpoints on the next run:
 
 1. Landing appends every topic message, unparsed, with a text copy of its
-   payload, through the exactly-once file sink.
+   payload.
 2. The model query reads the landed messages and the backfill change feed
    as one unioned stream (one writer for both flows).  Each micro-batch is
    staged (typed rows, duplicates kept; commits that rewrite rows skipped),
    its bad payloads are quarantined, and it is enriched into the wide table
    by the stored join specification where a chosen table reads that.  Its
    changes to each table are reduced to a row per key and logged.
-3. After the run, each table's new changes are merged into a new snapshot.
+3. After the run, each table's new changes are merged into it (see
+   ``streaming.keyed``): new keys are appended, and only buckets with changed
+   rows are written anew.
 
-Staging, the wide table and the logs keep one folder per micro-batch,
-overwritten on replay, so a restart adds nothing twice.  Lookups are read when
+The landed messages, staging, the wide table and the logs keep one folder per
+micro-batch, so a restart adds nothing twice.  Lookups are read when
 a micro-batch runs; refresh them between runs, never under a running stream.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -34,16 +37,20 @@ from fareway.plans.model import (
     BOOKING_COLUMNS,
     DRIVER_COLUMNS,
     FACT_COLUMNS,
+    FACT_KEYS,
     LOCATION_ATTRIBUTES,
     LOCATION_KEY,
     LOCATION_SEQUENCE,
     PASSENGER_COLUMNS,
     PAYMENT_COLUMNS,
+    with_city_revision,
+    with_city_version,
 )
 from fareway.plans.quality import quarantine_frame
 from fareway.plans.staging import arrival_order, backfill_rides, live_rides
 from fareway.schemas import BACKFILL_SCHEMA, ENVELOPE_SCHEMA, LANDED_SCHEMA, LOOKUP_TABLES, RIDE_COLUMNS
-from fareway.streaming.keyed import merge_changes, read_batch, read_snapshot, read_table_rows, write_batch
+from fareway.streaming.appended import read_table_rows, write_batch_once
+from fareway.streaming.keyed import merge_changes, read_batch, read_if_there, read_snapshot, write_batch
 from fareway.streaming.sources import change_feed_stream, topic_stream
 from fareway.workspace import new_run_dir, stream_path, table_path
 
@@ -65,6 +72,9 @@ EXTRA_TABLES = [
     "first_seen_rides",
 ]
 
+# Tables that also need the log of city revisions.
+KEYED_FACT_TABLES = ["fact_rides_keyed", "dim_location_history"]
+
 PASSENGER_ATTRIBUTES = ["passenger_name", "passenger_email", "passenger_phone"]
 DRIVER_ATTRIBUTES = ["driver_rating", "driver_phone"]
 
@@ -80,6 +90,7 @@ class LakehouseLayout:
 
     Landed messages and their progress may lie in another folder,
     ``landed_base``, so that derived tables can start anew beside them.
+    :func:`open_lakehouse` gives the layout of a stored lakehouse.
     """
 
     base: str
@@ -105,14 +116,30 @@ class LakehouseLayout:
         return self.table(LANDED)
 
 
-def reset_derived(spark: SparkSession, layout: LakehouseLayout) -> LakehouseLayout:
+def open_lakehouse(spark: SparkSession, folder: str) -> LakehouseLayout:
+    """The layout of the lakehouse in ``folder``, with its derived tables where the last rebuild left them."""
+    folder = folder.rstrip("/")
+    rebuilds = read_if_there(spark, f"{folder}/rebuilds")
+    last = None if rebuilds is None else rebuilds.orderBy(F.desc("finished_at")).first()
+    return LakehouseLayout(folder) if last is None else LakehouseLayout(f"{folder}/{last.derived}", folder)
+
+
+def reset_derived(layout: LakehouseLayout) -> LakehouseLayout:
     """The same landed messages without any derived table or its progress.
 
     Later runs on the new layout rebuild every derived table from the start.
-    Nothing is deleted; the previous folder stays for comparison and is
+    Nothing is deleted; the tables before it stay for comparison and are
     retired by whatever manages the shared storage.
     """
-    return LakehouseLayout(new_run_dir(spark, "rebuilt"), layout.landed_base or layout.base)
+    landed = layout.landed_base or layout.base
+    return LakehouseLayout(f"{landed}/derived-{uuid.uuid4().hex}", landed)
+
+
+def use_derived(spark: SparkSession, layout: LakehouseLayout) -> None:
+    """Note in the lakehouse's folder that its derived tables are now those of ``layout``."""
+    name = layout.base.rsplit("/", 1)[-1]
+    note = spark.range(1).select(F.lit(name).alias("derived"), F.current_timestamp().alias("finished_at"))
+    note.write.mode("append").parquet(f"{layout.landed_base}/rebuilds")
 
 
 @dataclass(frozen=True)
@@ -126,6 +153,7 @@ class Inputs:
     topic_format: str = "parquet"
     topic_options: dict | None = None
     max_files_per_batch: int | None = None
+    revisions_path: str | None = None
 
     @classmethod
     def from_folder(cls, root: str) -> "Inputs":
@@ -135,6 +163,7 @@ class Inputs:
             backfill_path=stream_path(root, "ride_backfill"),
             lookup_paths={n: table_path(root, n) for n in LOOKUP_TABLES},
             spec_path=table_path(root, "join_spec"),
+            revisions_path=table_path(root, "city_revisions"),
         )
 
 
@@ -150,11 +179,10 @@ def run_landing(spark: SparkSession, inputs: Inputs, layout: LakehouseLayout) ->
     )
     query = (
         land_messages(stream)
-        .writeStream.format("parquet")
-        .outputMode("append")
+        .writeStream.foreachBatch(lambda df, bid: write_batch_once(df, layout.landing, bid))
         .option("checkpointLocation", layout.checkpoint("landing"))
         .trigger(availableNow=True)
-        .start(layout.landing)
+        .start()
     )
     query.awaitTermination()
 
@@ -197,8 +225,21 @@ def _location_changes(wide: DataFrame) -> DataFrame:
     return valid_rows(wide.select(*cols), [LOCATION_KEY], [LOCATION_SEQUENCE]).distinct()
 
 
-def _location_reduce(changes: DataFrame) -> DataFrame:
-    return scd2(changes.distinct(), [LOCATION_KEY], LOCATION_SEQUENCE, LOCATION_ATTRIBUTES)
+def _location_history(versions: DataFrame) -> DataFrame:
+    return scd2(versions, [LOCATION_KEY], LOCATION_SEQUENCE, LOCATION_ATTRIBUTES)
+
+
+def _revision_changes(seen: DataFrame) -> DataFrame:
+    """The distinct city revisions that a micro-batch's rides saw."""
+    revised = valid_rows(seen, [LOCATION_KEY], ["revised_at"])
+    return revised.select(
+        LOCATION_KEY, F.col("_v.city").alias("pickup_city_name"), F.col("_v.state").alias("pickup_state"),
+        F.col("_v.region").alias("pickup_region"), "revised_at",
+    ).distinct()
+
+
+def _revision_history(versions: DataFrame) -> DataFrame:
+    return scd2(versions, [LOCATION_KEY], "revised_at", LOCATION_ATTRIBUTES)
 
 
 def _latest_order() -> F.Column:
@@ -225,10 +266,6 @@ def _history_changes(staged: DataFrame, key: str, attributes: list[str]) -> Data
     return per_seq.select(key, "booking_timestamp", *[F.col(f"_a.{a}").alias(a) for a in attributes])
 
 
-def _history_reduce(key: str, attributes: list[str]):
-    return lambda changes: scd2(changes, [key], "booking_timestamp", attributes)
-
-
 def _first_delivery_changes(staged: DataFrame) -> DataFrame:
     """Per ride on the topic, this micro-batch's first delivery and delivery count."""
     live = staged.where((F.col("source") == "live") & F.col("ride_id").isNotNull())
@@ -237,61 +274,75 @@ def _first_delivery_changes(staged: DataFrame) -> DataFrame:
                        F.struct("timestamp", "partition", "offset"), False, "deliveries")
 
 
+def _delivery_order() -> F.Column:
+    return F.struct("timestamp", "partition", "offset")
+
+
 def _first_delivery_reduce(changes: DataFrame) -> DataFrame:
-    picked = changes.groupBy("ride_id").agg(
-        F.min_by(F.struct("partition", "offset", "timestamp"), F.struct("timestamp", "partition", "offset")).alias("_p"),
-        F.sum("deliveries").cast("bigint").alias("deliveries"),
-    )
-    return picked.select("ride_id", "_p.partition", "_p.offset", "_p.timestamp", "deliveries")
+    return pick_by_key(changes, ["ride_id"], ["ride_id", "partition", "offset", "timestamp"], _delivery_order(), last=False)
 
 
 @dataclass(frozen=True)
 class MaintainedTable:
-    """How a keyed table follows the staged or wide rows of each micro-batch.
+    """How a keyed table follows the staged rows of each micro-batch.
 
-    Rows without ``required`` values go to the table's rejects.  ``changes``
-    reduces a micro-batch, ``reduce`` merges reduced rows, and ``whole_log``
-    rebuilds the table from all of them.
+    ``source`` names the rows it follows: ``staged``, ``wide`` (with the
+    lookups) or ``seen`` (with the city revision each ride saw as well).
+    Those without ``required`` values go to the table's rejects.  ``changes``
+    reduces a micro-batch; the rest is passed to :func:`merge_changes`.
     """
 
     changes: Callable[[DataFrame], DataFrame]
     reduce: Callable[[DataFrame], DataFrame]
+    keys: list[str]
     required: tuple[list[str], list[str]] | None = None
-    wide: bool = False
-    whole_log: bool = False
+    source: str = "staged"
+    derive: Callable[[DataFrame], DataFrame] | None = None
+    first_by: Callable[[], F.Column] | None = None
 
 
-def _first_seen(key: str, columns: list[str], wide: bool = False) -> MaintainedTable:
+def _first_seen(key: str, columns: list[str], source: str = "staged") -> MaintainedTable:
     """A table of each key's first row in arrival order."""
     kept = list(dict.fromkeys([key, *columns, "arrival", "source", "partition", "offset", "ride_id"]))
 
     def first(rows: DataFrame) -> DataFrame:
         return pick_by_key(rows, [key], kept, arrival_order(), last=False)
 
-    return MaintainedTable(lambda rows: first(valid_rows(rows, [key])), first, ([key], []), wide)
+    return MaintainedTable(
+        lambda rows: first(valid_rows(rows, [key])), first, [key], ([key], []), source, first_by=arrival_order
+    )
 
 
 def _history(key: str, attributes: list[str]) -> MaintainedTable:
+    def changes(rows: DataFrame) -> DataFrame:
+        return _history_changes(rows, key, attributes)
+
     return MaintainedTable(
-        lambda rows: _history_changes(rows, key, attributes), _history_reduce(key, attributes),
-        ([key], ["booking_timestamp"]), whole_log=True,
+        changes, changes, [key], ([key], ["booking_timestamp"]),
+        derive=lambda rows: scd2(rows, [key], "booking_timestamp", attributes),
     )
 
 
 MAINTAINED = {
     "dim_passengers": _first_seen("passenger_id", PASSENGER_COLUMNS),
     "dim_drivers": _first_seen("driver_id", DRIVER_COLUMNS),
-    "dim_payments": _first_seen("payment_method_id", PAYMENT_COLUMNS, wide=True),
+    "dim_payments": _first_seen("payment_method_id", PAYMENT_COLUMNS, "wide"),
     "dim_booking": _first_seen("ride_id", BOOKING_COLUMNS),
-    "fact_rides": _first_seen("ride_id", FACT_COLUMNS, wide=True),
+    "fact_rides": _first_seen("ride_id", FACT_COLUMNS, "wide"),
     "dim_location": MaintainedTable(
-        _location_changes, _location_reduce, ([LOCATION_KEY], [LOCATION_SEQUENCE]), wide=True, whole_log=True
+        _location_changes, DataFrame.distinct, [LOCATION_KEY], ([LOCATION_KEY], [LOCATION_SEQUENCE]), "wide", _location_history
     ),
-    "ride_current_state": MaintainedTable(_current_state_changes, _current_state_reduce, (["ride_id"], [])),
-    "passengers_latest": MaintainedTable(_latest_changes, _latest_reduce),
+    "ride_current_state": MaintainedTable(_current_state_changes, _current_state_reduce, ["ride_id"], (["ride_id"], [])),
+    "passengers_latest": MaintainedTable(_latest_changes, _latest_reduce, ["passenger_id"]),
     "passenger_contact_history": _history("passenger_id", PASSENGER_ATTRIBUTES),
     "driver_rating_history": _history("driver_id", DRIVER_ATTRIBUTES),
-    "first_seen_rides": MaintainedTable(_first_delivery_changes, _first_delivery_reduce),
+    "first_seen_rides": MaintainedTable(
+        _first_delivery_changes, _first_delivery_reduce, ["ride_id"], first_by=_delivery_order
+    ),
+    "fact_rides_keyed": _first_seen("ride_id", [*FACT_COLUMNS, *FACT_KEYS, "revised_at"], "seen"),
+    "dim_location_history": MaintainedTable(
+        _revision_changes, DataFrame.distinct, [LOCATION_KEY], source="seen", derive=_revision_history
+    ),
 }
 
 PUBLISHED = {
@@ -314,15 +365,20 @@ def process_batch(
     staged = wide = read_batch(spark, layout.table("stg_rides"), batch_id)
     if "quarantine" in tables:
         write_batch(quarantine_frame(live_msgs), layout.table("quarantine"), batch_id)
-    if "silver_obt" in tables or any(MAINTAINED[n].wide for n in tables if n in MAINTAINED):
+    needed = {MAINTAINED[n].source for n in tables if n in MAINTAINED}
+    if "silver_obt" in tables or needed & {"wide", "seen"}:
         lookups = {n: spark.read.parquet(p) for n, p in inputs.lookup_paths.items()}
         spec = read_spec(spark.read.parquet(inputs.spec_path))
         write_batch(wide_table(staged, spec, lookups), layout.table("silver_obt"), batch_id)
         wide = read_batch(spark, layout.table("silver_obt"), batch_id)
+    sources = {"staged": staged, "wide": wide}
+    if "seen" in needed:
+        seen = with_city_revision(wide, spark.read.parquet(inputs.revisions_path))
+        sources["seen"] = seen.withColumn("revised_at", F.col("_v.updated_at"))
 
     def log(name: str) -> None:
         table = MAINTAINED[name]
-        rows = wide if table.wide else staged
+        rows = sources[table.source]
         if table.required:
             write_batch(rejects(rows, *table.required), layout.rejects(name), batch_id)
         write_batch(table.changes(rows), layout.changes(name), batch_id)
@@ -365,7 +421,10 @@ def run_model(
 
     def merge(name: str) -> None:
         table = MAINTAINED[name]
-        merge_changes(spark, layout.changes(name), layout.table(name), table.reduce, table.whole_log)
+        merge_changes(
+            spark, layout.changes(name), layout.table(name), table.reduce, table.keys, table.derive,
+            table.first_by and table.first_by(),
+        )
 
     run_concurrently([lambda name=name: merge(name) for name in chosen if name in MAINTAINED])
 
@@ -383,6 +442,13 @@ def table_rows(spark: SparkSession, layout: LakehouseLayout, name: str) -> DataF
     if name not in MAINTAINED:
         return read_table_rows(spark, layout.table(name))
     df = read_snapshot(spark, layout.table(name))
+    if name == "first_seen_rides":  # counts are only ever appended, so they are summed when read
+        counts = spark.read.parquet(layout.changes(name)).groupBy("ride_id").agg(F.sum("deliveries").alias("deliveries"))
+        return df.join(counts, "ride_id")
+    if name == "fact_rides_keyed":
+        # The revision a ride saw never changes, but a late ride may split the version that holds it.
+        versions = table_rows(spark, layout, "dim_location_history")
+        return with_city_version(df, versions, F.col("revised_at"))
     if name == "passengers_latest":
         return df.select("passenger_id", *PASSENGER_ATTRIBUTES, F.col("booking_timestamp").alias("last_booking"))
     return df.select(*PUBLISHED.get(name, df.columns))
@@ -417,7 +483,7 @@ def land_ride_messages(spark: SparkSession, root: str) -> DataFrame:
     """Land the topic into a new landing table with a streaming run."""
     layout = LakehouseLayout(new_run_dir(spark, "landing"))
     run_landing(spark, Inputs.from_folder(root), layout)
-    return spark.read.parquet(layout.landing)
+    return table_rows(spark, layout, LANDED)
 
 
 def stage_rides(spark: SparkSession, root: str) -> DataFrame:

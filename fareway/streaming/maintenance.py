@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,7 +14,10 @@ from fareway.plans.quality import PAYLOAD_QUARANTINE_SQL
 from fareway.plans.staging import STAGE_RIDES_SQL
 from fareway.plans.tables import refresh_lookups_into
 from fareway.schemas import LOOKUP_TABLES
-from fareway.streaming.lakehouse import Inputs, LakehouseLayout, reset_derived, run_lakehouse, run_model, table_rows
+from fareway.streaming.appended import combine_small_files, table_files
+from fareway.streaming.lakehouse import (
+    LANDED, Inputs, LakehouseLayout, reset_derived, run_lakehouse, run_model, table_rows, use_derived,
+)
 from fareway.workspace import new_run_dir, read_table, table_path
 
 # Derived tables by the name reports use and the one they are stored under.
@@ -47,10 +51,13 @@ def rebuild_derived(spark: SparkSession, inputs: Inputs, layout: LakehouseLayout
     """Rebuild every derived table from landed messages, backfill and lookups.
 
     Returns the layout that later runs continue from, and a report of what
-    differs from the tables in ``layout``.
+    differs from the tables in ``layout``.  Whoever opens the lakehouse's folder
+    from then on gets the rebuilt tables; a rebuild that breaks off leaves the
+    old ones in place.
     """
-    rebuilt = reset_derived(spark, layout)
+    rebuilt = reset_derived(layout)
     run_model(spark, inputs, rebuilt)
+    use_derived(spark, rebuilt)
     report = [
         compare_rows(table_rows(spark, layout, stored), table_rows(spark, rebuilt, stored))
         .select(F.lit(name).alias("table_name"), "*")
@@ -81,12 +88,18 @@ def run_totals(spark: SparkSession, layout: LakehouseLayout) -> DataFrame:
     return reduce(DataFrame.unionByName, [df.agg(one).withColumn("measure", F.lit(m)) for m, df in counted.items()])
 
 
-def run_weekly(spark: SparkSession, root: str, base: str) -> LakehouseLayout:
+def run_weekly(
+    spark: SparkSession,
+    root: str,
+    base: str,
+    tables: list[str] | None = None,
+    after_run: Callable[[LakehouseLayout, str], None] | None = None,
+) -> LakehouseLayout:
     """Run the lakehouse in ``base`` once for every week in which rows arrived.
 
     Arrivals are stored by week (from Monday, UTC) first; each run refreshes
     the lookups, reads its own week and goes on from the tables of the runs
-    before it.  The totals after each run are kept in ``{base}/runs``.
+    before it.  ``after_run`` gets the tables after each run, and its week.
     """
     layout = LakehouseLayout(f"{base}/lake")
     arrivals = {"ride_messages": "timestamp", "ride_backfill": "_commit_timestamp"}
@@ -101,11 +114,41 @@ def run_weekly(spark: SparkSession, root: str, base: str) -> LakehouseLayout:
         # A pattern, as one of the two may have no rows that week.
         topic, backfill = (f"{base}/arrivals/{name}/week={day[:-1]}[{day[-1]}]" for name in arrivals)
         lookups = {name: f"{base}/lookups/{name}" for name in LOOKUP_TABLES}
-        run_lakehouse(spark, Inputs(topic, backfill, lookups, table_path(root, "join_spec")), layout)
-        run_totals(spark, layout).write.mode("overwrite").parquet(f"{base}/runs/week={day}")
+        revisions = table_path(root, "city_revisions")
+        inputs = Inputs(topic, backfill, lookups, table_path(root, "join_spec"), revisions_path=revisions)
+        run_lakehouse(spark, inputs, layout, tables)
+        if after_run:
+            after_run(layout, day)
     return layout
 
 
+# Append-only tables by the name reports use and the one they are stored under.
+APPENDED = {"land_ride_messages": LANDED, "stage_rides": "stg_rides", "build_wide_table": "silver_obt"}
+
+
+def compact_tables(spark: SparkSession, layout: LakehouseLayout) -> DataFrame:
+    """Combine the small files of each append-only table, and report its files and that no row changed."""
+    report = []
+    for name, stored in APPENDED.items():
+        path = layout.table(stored)
+        before, (files_before, _) = table_rows(spark, layout, stored), table_files(spark, path)
+        combine_small_files(spark, path)
+        files_after, bytes_after = table_files(spark, path)
+        report.append(
+            compare_rows(before, table_rows(spark, layout, stored)).select(
+                F.lit(name).alias("table_name"), F.col("rows_after").alias("row_count"), "rows_changed",
+                *[F.lit(n).cast("bigint").alias(c) for c, n in
+                  (("files_before", files_before), ("files_after", files_after), ("bytes_after", bytes_after))],
+            )
+        )
+    return reduce(DataFrame.unionByName, report)
+
+
+def compact_stored_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Run a new lakehouse week after week, then combine the small files this left."""
+    return compact_tables(spark, run_weekly(spark, root, new_run_dir(spark, "compacted")))
+
+
 def weekly_report(runs: DataFrame) -> DataFrame:
     """What every run added, from the totals (week, measure, total) after each."""
     columns = ["backfill_rows", "live_rows", "new_rides", "new_passengers", "new_drivers", "quarantined"]
@@ -117,10 +160,15 @@ def weekly_report(runs: DataFrame) -> DataFrame:
     return report.where("backfill_rows + live_rows > 0")
 
 
+def keep_totals(spark: SparkSession, folder: str) -> Callable[[LakehouseLayout, str], None]:
+    """A step after each weekly run that stores the lakehouse's totals in ``folder``."""
+    return lambda layout, week: run_totals(spark, layout).write.parquet(f"{folder}/week={week}")
+
+
 def weekly_lakehouse_runs(spark: SparkSession, root: str) -> DataFrame:
     """Run a new lakehouse week after week and report what each run added."""
     base = new_run_dir(spark, "weekly")
-    run_weekly(spark, root, base)
+    run_weekly(spark, root, base, after_run=keep_totals(spark, f"{base}/runs"))
     return weekly_report(spark.read.parquet(f"{base}/runs"))
 
 
@@ -140,6 +188,12 @@ SELECT w.*, (SELECT count(*) FROM r WHERE r.week = w.week) AS new_rides,
 FROM w
 """
 
+COMPACTED_ROWS_SQL = f"""
+SELECT 'land_ride_messages' AS table_name, count(*) AS row_count, 0 AS rows_changed FROM ride_messages
+UNION ALL SELECT 'stage_rides', count(*), 0 FROM ({STAGE_RIDES_SQL})
+UNION ALL SELECT 'build_wide_table', count(*), 0 FROM ({model.WIDE_TABLE_SQL})
+"""
+
 REBUILD_DERIVED_TABLES_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, count(*) AS rows_before, count(*) AS rows_after, 0 AS rows_changed FROM ({sql})"
     for name, sql in {

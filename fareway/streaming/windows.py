@@ -32,6 +32,13 @@ def window_changes(live: DataFrame) -> DataFrame:
     )
 
 
+def window_rides(changes: DataFrame) -> DataFrame:
+    """Messages per window, city and ride."""
+    return changes.groupBy("window_start", "window_end", "pickup_city_id", "ride_id").agg(
+        F.sum("messages").cast("bigint").alias("messages")
+    )
+
+
 def window_reduce(changes: DataFrame) -> DataFrame:
     """Total messages and distinct non-null rides per window and city."""
     return changes.groupBy("window_start", "window_end", "pickup_city_id").agg(
@@ -59,7 +66,8 @@ def run_windowed_bookings(spark: SparkSession, layout: LakehouseLayout) -> None:
     )
     query.awaitTermination()
     merge_changes(
-        spark, layout.changes("windowed_city_bookings"), layout.table("windowed_city_bookings"), window_reduce, whole_log=True
+        spark, layout.changes("windowed_city_bookings"), layout.table("windowed_city_bookings"),
+        window_rides, ["window_start", "pickup_city_id"], window_reduce,
     )
 
 

@@ -10,8 +10,9 @@ from fareway.plans import city as city_plans
 from fareway.plans import model, quality, staging
 from fareway.streaming import city as city_stream
 from fareway.streaming import lakehouse, windows
-from fareway.streaming.keyed import merge_changes, read_snapshot, read_table_rows, write_batch
-from fareway.streaming.lakehouse import GOLD_TABLES, EXTRA_TABLES, Inputs, LakehouseLayout
+from fareway.streaming.appended import combine_small_files, read_table_rows, table_files
+from fareway.streaming.keyed import merge_changes, read_note, read_snapshot, write_batch
+from fareway.streaming.lakehouse import EXTRA_TABLES, GOLD_TABLES, KEYED_FACT_TABLES, Inputs, LakehouseLayout
 from fareway.workspace import new_run_dir, stream_path, table_path
 from tests.support import assert_same_rows, duck_connection
 
@@ -27,13 +28,16 @@ SQL = {
     "passenger_contact_history": quality.PASSENGER_CONTACT_HISTORY_SQL,
     "driver_rating_history": quality.DRIVER_RATING_HISTORY_SQL,
     "first_seen_rides": quality.FIRST_SEEN_RIDES_SQL,
+    "fact_rides_keyed": model.FACT_RIDES_KEYED_SQL,
+    "dim_location_history": model.DIM_LOCATION_HISTORY_SQL,
 }
+ALL_TABLES = ["quarantine", *GOLD_TABLES, *EXTRA_TABLES, *KEYED_FACT_TABLES]
 
 
 @pytest.fixture(scope="module")
 def full_run(spark, root):
     layout = LakehouseLayout(new_run_dir(spark, "test-full"))
-    lakehouse.run_lakehouse(spark, Inputs.from_folder(root), layout, ["quarantine", *GOLD_TABLES, *EXTRA_TABLES])
+    lakehouse.run_lakehouse(spark, Inputs.from_folder(root), layout, ALL_TABLES)
     return layout
 
 
@@ -56,7 +60,7 @@ def test_null_keys_go_to_rejects(spark, full_run):
 
 def test_restart_adds_nothing(spark, root, full_run):
     before = {n: lakehouse.table_rows(spark, full_run, n).count() for n in ["rides_raw", "stg_rides", *GOLD_TABLES]}
-    lakehouse.run_lakehouse(spark, Inputs.from_folder(root), full_run, ["quarantine", *GOLD_TABLES, *EXTRA_TABLES])
+    lakehouse.run_lakehouse(spark, Inputs.from_folder(root), full_run, ALL_TABLES)
     after = {n: lakehouse.table_rows(spark, full_run, n).count() for n in before}
     current = lakehouse.table_rows(spark, full_run, "ride_current_state")
     assert current.agg(F.sum("deliveries")).first()[0] == lakehouse.table_rows(spark, full_run, "stg_rides").where(
@@ -86,7 +90,7 @@ def test_sliced_run_equals_one_shot(spark, root):
     one = Inputs.from_folder(root)
     inputs = Inputs(
         topic_path=f"{topic}/*", backfill_path=one.backfill_path,
-        lookup_paths=one.lookup_paths, spec_path=one.spec_path, max_files_per_batch=1,
+        lookup_paths=one.lookup_paths, spec_path=one.spec_path, max_files_per_batch=1, revisions_path=one.revisions_path,
     )
     layout = LakehouseLayout(f"{base}/lake")
     order_free = list(SQL)
@@ -121,21 +125,93 @@ def test_city_tables_split_into_runs(spark, root):
         assert_same_rows(city_stream.city_table_rows(spark, layout, name), con, sql)
 
 
-def test_unfinished_snapshot_is_ignored(spark):
+def _log(spark, base, batch, rows):
+    write_batch(spark.createDataFrame(rows, "k string, n long"), f"{base}/log", batch)
+
+
+def _sums(rows):
+    return rows.groupBy("k").agg(F.sum("n").alias("n"))
+
+
+def test_merge_writes_only_changed_buckets(spark):
     base = new_run_dir(spark, "test-merge")
+    keys = [f"k{i}" for i in range(200)]
 
-    def merge():
-        merge_changes(spark, f"{base}/log", f"{base}/t", lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")))
+    def stored():
         return {r.k: r.n for r in read_snapshot(spark, f"{base}/t").collect()}
 
-    write_batch(spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long"), f"{base}/log", 0)
-    assert merge() == {"a": 1, "b": 2}
-    # A merge that broke off before noting how far it came.
-    spark.createDataFrame([("a", 99)], "k string, n long").write.parquet(f"{base}/t/upto-1")
+    _log(spark, base, 0, [(k, 1) for k in keys])
+    assert len(merge_changes(spark, f"{base}/log", f"{base}/t", _sums, ["k"])) == 16
+    assert stored() == dict.fromkeys(keys, 1)
+    before = read_note(spark, f"{base}/t").folders
+    # A merge that broke off before its note.
+    spark.createDataFrame([("k1", 99)], "k string, n long").write.parquet(f"{base}/t/rows/broken/bucket=1")
     for _ in range(2):  # the second write stands for a replayed micro-batch
-        write_batch(spark.createDataFrame([("a", 5), ("c", 1)], "k string, n long"), f"{base}/log", 1)
-    assert {r.k: r.n for r in read_snapshot(spark, f"{base}/t").collect()} == {"a": 1, "b": 2}
-    assert merge() == merge() == {"a": 6, "b": 2, "c": 1}
+        _log(spark, base, 1, [("k7", 5), ("k7", 1), ("new", 1)])
+    assert stored() == dict.fromkeys(keys, 1)
+    written = merge_changes(spark, f"{base}/log", f"{base}/t", _sums, ["k"])
+    assert 1 <= len(written) <= 2
+    assert stored() == {**dict.fromkeys(keys, 1), "k7": 7, "new": 1}
+    after = read_note(spark, f"{base}/t").folders
+    assert {b for b in after if after[b] != before.get(b)} == written
+    assert merge_changes(spark, f"{base}/log", f"{base}/t", _sums, ["k"]) == set()
+
+
+def test_first_rows_are_appended_until_an_earlier_one_comes(spark, monkeypatch):
+    base = new_run_dir(spark, "test-first")
+    first = lambda rows: rows.groupBy("k").agg(F.min("n").alias("n"))
+
+    def merge(batch, rows):
+        _log(spark, base, batch, rows)
+        merge_changes(spark, f"{base}/log", f"{base}/t", first, ["k"], first_by=F.struct("n"), buckets=1)
+        got = read_snapshot(spark, f"{base}/t").collect()
+        assert len({r.k for r in got}) == len(got)
+        return {r.k: r.n for r in got}, len(read_note(spark, f"{base}/t").folders[0])
+
+    assert merge(0, [("a", 5), ("b", 5)]) == ({"a": 5, "b": 5}, 1)
+    assert merge(1, [("a", 6), ("c", 6)]) == ({"a": 5, "b": 5, "c": 6}, 2)
+    assert merge(2, [("a", 7)]) == ({"a": 5, "b": 5, "c": 6}, 2)
+    assert merge(3, [("b", 1), ("d", 8)]) == ({"a": 5, "b": 1, "c": 6, "d": 8}, 1)
+    monkeypatch.setattr("fareway.streaming.keyed.MOST_FOLDERS", 2)
+    assert merge(4, [("e", 9)])[1] == 2
+    assert merge(5, [("f", 9)]) == ({"a": 5, "b": 1, "c": 6, "d": 8, "e": 9, "f": 9}, 1)
+
+
+def test_history_derives_only_changed_buckets(spark):
+    base = new_run_dir(spark, "test-history")
+    chain = lambda rows: rows.groupBy("k").agg(F.sort_array(F.collect_list("n")).alias("all"))
+
+    def merge():
+        return merge_changes(spark, f"{base}/log", f"{base}/t", lambda rows: rows.distinct(), ["k"], chain)
+
+    _log(spark, base, 0, [])
+    assert merge() == set() and read_snapshot(spark, f"{base}/t").columns == ["k", "all"]
+    _log(spark, base, 1, [(f"k{i}", 5) for i in range(100)])
+    assert len(merge()) == 16
+    _log(spark, base, 2, [("k3", 2)])
+    assert len(merge()) == 1
+    got = {r.k: r["all"] for r in read_snapshot(spark, f"{base}/t").collect()}
+    assert got == {f"k{i}": [5] for i in range(100)} | {"k3": [2, 5]}
+
+
+def test_small_files_are_combined_without_changing_a_row(spark):
+    path = f"{new_run_dir(spark, 'test-combine')}/t"
+
+    def rows():
+        return sorted(r.n for r in read_table_rows(spark, path).collect())
+
+    for batch in range(30):
+        write_batch(spark.range(batch, batch + 2).selectExpr("id AS n").coalesce(1), path, batch)
+    before = rows()
+    assert combine_small_files(spark, path) and not combine_small_files(spark, path)
+    assert rows() == before and table_files(spark, path)[0] == 1
+    for batch in (30, 31):
+        write_batch(spark.range(1).selectExpr("id AS n").coalesce(1), path, batch)
+    # A copy that broke off before its note.
+    spark.range(9).selectExpr("id AS n").write.parquet(f"{path}-combined/broken")
+    assert rows() == sorted([*before, 0, 0])
+    assert combine_small_files(spark, path) and rows() == sorted([*before, 0, 0])
+    assert spark.read.parquet(path).select("batch_id").distinct().count() == 32  # what streams read stays
 
 
 def test_tables_of_several_files_and_batches_without_changes(spark, root):
@@ -144,7 +220,7 @@ def test_tables_of_several_files_and_batches_without_changes(spark, root):
     for name in ("ride_messages", "ride_backfill", "city_revisions"):
         spark.read.parquet(table_path(root, name)).repartition(1).write.parquet(table_path(base, name))
     # The change feed's commits stay whole; the topic gets a second and third file.
-    inputs = Inputs(stream_path(base, "ride_messages"), stream_path(base, "ride_backfill"), one.lookup_paths, one.spec_path)
+    inputs = Inputs(stream_path(base, "ride_messages"), stream_path(base, "ride_backfill"), one.lookup_paths, one.spec_path, revisions_path=one.revisions_path)
     layout = LakehouseLayout(f"{base}/lake")
     tables = ["quarantine", *SQL]
     lakehouse.run_lakehouse(spark, inputs, layout, tables)
