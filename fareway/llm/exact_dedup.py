@@ -28,12 +28,12 @@ def without_blanks(text: Column) -> Column:
     return text
 
 
-def digest_rows(docs: DataFrame) -> DataFrame:
-    """One narrow row per document: row number, length, digests and its run."""
+def digest_rows(docs: DataFrame, number: str | None = None) -> DataFrame:
+    """One narrow row per document: row number (or the column ``number``), length, digests and its run."""
     whole = F.coalesce("text", F.lit(""))
     return (
         docs.select(
-            F.monotonically_increasing_id().alias("row_number") if "row_number" not in docs.columns else "row_number",
+            (F.col(number) if number else F.monotonically_increasing_id()).alias("row_number"),
             "doc_id",
             F.char_length(whole).cast("long").alias("length"),
             without_blanks(whole).alias("plain"),
@@ -65,18 +65,18 @@ def merge_runs(digests: DataFrame) -> DataFrame:
     return runs.drop("run")
 
 
-def mark_copies(docs: DataFrame) -> DataFrame:
+def mark_copies(docs: DataFrame, number: str | None = None) -> DataFrame:
     """Every row of ``docs`` (doc_id, text) with the document that stands for its text.
 
     Texts are equal when they agree after deleting blanks.  The longest
     original text stays, then the smallest doc_id; a null doc_id comes last.
     A null text counts as empty.  Of rows repeated with the same doc_id and
-    text, exactly one is kept.  Other columns are ignored, except that an
-    existing ``row_number`` is used as the row's identity.  An empty table
+    text, exactly one is kept.  ``row_number`` numbers the rows, or repeats the
+    column ``number`` that does.  Other columns are ignored.  An empty table
     gives an empty result.
     """
     spark = docs.sparkSession
-    digests = materialize(digest_rows(docs), new_run_dir(spark, "digests"))
+    digests = materialize(digest_rows(docs, number), new_run_dir(spark, "digests"))
     return digests.join(merge_runs(digests), IDENTITY).select(
         "row_number",
         "doc_id",
@@ -90,14 +90,15 @@ def mark_copies(docs: DataFrame) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
     spark = docs.sparkSession
-    columns = docs.columns
     row = "row_number"
+    while row in docs.columns:
+        row = f"_{row}"
     # Numbers are stored with the rows, as a second read could number them otherwise.
     numbered = materialize(
-        docs.drop(row).withColumn(row, F.monotonically_increasing_id()), new_run_dir(spark, "numbered")
+        docs.withColumn(row, F.monotonically_increasing_id()), new_run_dir(spark, "numbered")
     )
-    kept = mark_copies(numbered).where("kept").select(row)
-    return numbered.join(kept, row, "left_semi").select(*[c for c in columns if c != row])
+    kept = mark_copies(numbered, row).where("kept").select(F.col("row_number").alias(row))
+    return numbered.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def documents_exact_copies(spark: SparkSession, root: str) -> DataFrame:

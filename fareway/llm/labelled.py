@@ -5,10 +5,11 @@ from __future__ import annotations
 import pickle
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareway.llm.shipping import ship_by_value
+from fareway.workspace import materialize, new_run_dir
 
 
 def fold(doc_id: str, folds: int) -> Column:
@@ -18,14 +19,30 @@ def fold(doc_id: str, folds: int) -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, target: str, rows: int) -> DataFrame:
-    """(text, label) of at most ``rows`` labelled documents, chosen by a hash of their id."""
-    chosen = (
-        labels.where(F.col(target).isin(0, 1) & F.col("doc_id").isNotNull())
-        .groupBy("doc_id").agg(F.max(target).alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    """(doc_id, text, label) of at most ``rows`` labelled documents, chosen by a hash of their id.
+
+    Only labels whose document exists count, and all of them are taken if
+    they are no more than ``rows``.  Otherwise each label keeps its share, but
+    a rare one gets up to a fiftieth of the rows.  A document that comes more
+    than once is one row, with one of its texts.
+    """
+    known = docs.where("doc_id is not null").select("doc_id").distinct()
+    usable = labels.where(F.col(target).isin(0, 1)).groupBy("doc_id").agg(F.max(target).cast("int").alias("label"))
+    usable = materialize(usable.join(known, "doc_id"), new_run_dir(docs.sparkSession, "labelled"))
+    counts = {r.label: r["count"] for r in usable.groupBy("label").count().collect()}
+    total = sum(counts.values())
+    shares = {label: n if total <= rows else max(rows * n // total, min(n, rows // 50)) for label, n in counts.items()}
+    if counts:
+        common = max(counts, key=counts.get)
+        shares[common] = min(counts[common], rows - sum(n for label, n in shares.items() if label != common))
+    place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    limit = F.coalesce(*[F.when(F.col("label") == label, n) for label, n in shares.items()], F.lit(0))
+    # At most ``rows`` ids, so they can go to every executor.
+    chosen = usable.withColumn("_place", place).where(F.col("_place") <= limit).drop("_place")
+    texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    return texts.groupBy("doc_id").agg(
+        F.min_by("text", F.xxhash64("text")).alias("text"), F.first("label").alias("label")
     )
-    # The sample's ids are bounded by ``rows``, so they can go to every executor.
-    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label")
 
 
 def fit_in_task(sample: DataFrame, fit):

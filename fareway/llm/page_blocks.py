@@ -11,8 +11,8 @@ import numpy as np
 from fareway.llm.shipping import ship_by_value
 
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike "
-    "strong sub sup time tt u var wbr "
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr output q rb rp rt rtc ruby s "
+    "samp small span strike strong sub sup time tt u var wbr "
     # Formulas
     "math annotation annotation-xml maction menclose merror mfenced mfrac mglyph mi mlabeledtr mmultiscripts mn mo mover "
     "mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder "
@@ -63,17 +63,21 @@ class PageParser(HTMLParser):
         self.stack = [0]
         self.pieces: list[tuple[int, str]] = []
         self.hidden = ""
+        self.inside: list[str] = []  # elements open within the hidden one
         self.links = 0
 
     def handle_starttag(self, tag, attrs):
         if self.hidden:
+            if tag not in VOID:
+                self.inside.append(tag)
             return
         if tag in CONTROLS:
             self.blocks[self.stack[-1]].controls += 1
         if tag in VOID:
-            self.pieces.append((self.stack[-1], " "))
+            if tag != "wbr":  # where a word may be broken, not where it ends
+                self.pieces.append((self.stack[-1], " "))
         elif tag in HIDDEN:
-            self.hidden = tag
+            self.hidden, self.inside = tag, []
         elif tag in INLINE:
             self.links += tag == "a"
         else:
@@ -95,9 +99,17 @@ class PageParser(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
+        if self.hidden and tag in self.inside:
+            while self.inside.pop() != tag:
+                pass
+            return
         if self.hidden:
-            self.hidden = "" if tag == self.hidden else self.hidden
-        elif tag == "a":
+            # A hidden element that nobody closed ends with the one around it.
+            around = any(self.blocks[k].tag == tag for k in self.stack[1:])
+            ended, self.hidden = tag == self.hidden, "" if tag == self.hidden or around else self.hidden
+            if ended or self.hidden:
+                return
+        if tag == "a":
             self.links = max(0, self.links - 1)
         elif tag not in INLINE:
             for k in range(len(self.stack) - 1, 0, -1):

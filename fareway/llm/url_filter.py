@@ -95,7 +95,7 @@ def lexical_features(urls: DataFrame, suffixes: DataFrame) -> DataFrame:
     shares = F.transform(F.array_distinct(F.split("host", "")), lambda c: F.when(c == "", 0.0).otherwise(
         (F.char_length("host") - F.char_length(F.replace(F.col("host"), c, F.lit("")))) / F.greatest(F.char_length("host"), F.lit(1))
     ))
-    featured = urls.withColumn("suffix", F.substring_index("host", ".", -1)).join(suffixes, "suffix", "left").withColumns({
+    featured = urls.withColumn("suffix", F.substring_index("host", ".", -1)).join(F.broadcast(suffixes), "suffix", "left").withColumns({
         "url_size": F.char_length(url).cast("double"),
         "host_size": F.char_length("host").cast("double"),
         "host_depth": count(F.col("host"), ".").cast("double"),
@@ -124,14 +124,17 @@ def judge_urls(urls: DataFrame, labelled: DataFrame, rules: tuple[Rule, ...] = R
         host, path = url_parts(F.col("url"))
         return df.withColumns({"host": host, "path": path})
 
-    urls = parsed(urls)
+    added = ["host", "path", "rule", "verdict"]
+    own = [F.col(f"_row.{c}").alias(c) for c in urls.columns if c not in added]
+    # The other columns travel in one, so that no name can clash.
+    urls = parsed(urls.select("url", F.struct(*urls.columns).alias("_row")))
     rule, verdict = matching_rule(rules)
     weight = F.col("weight").cast("double") if "weight" in labelled.columns else F.lit(1.0)
     labelled = labelled.select("url", F.col("unwanted").cast("double").alias("label"), weight.alias("weight"))
     labelled = parsed(labelled.where("label is not null")).persist()
     try:
         if labelled.agg(F.count_distinct("label")).first()[0] < 2:
-            return urls.withColumns({"rule": rule, "verdict": F.coalesce(verdict, F.lit("allow"))})
+            return urls.withColumns({"rule": rule, "verdict": F.coalesce(verdict, F.lit("allow"))}).select(*own, *added)
         suffixes = labelled.groupBy(F.substring_index("host", ".", -1).alias("suffix")).agg(
             ((F.sum(F.col("label") * F.col("weight")) + 1) / (F.sum("weight") + 2)).alias("suffix_unwanted")
         )
@@ -143,9 +146,7 @@ def judge_urls(urls: DataFrame, labelled: DataFrame, rules: tuple[Rule, ...] = R
         labelled.unpersist()
     judged = model.transform(lexical_features(urls, suffixes))
     by_trees = F.when(F.col("unwanted") == 1, "block").otherwise("allow")
-    return judged.withColumns({"rule": rule, "verdict": F.coalesce(verdict, by_trees)}).drop(
-        "features", "rawPrediction", "probability", "unwanted"
-    )
+    return judged.withColumns({"rule": rule, "verdict": F.coalesce(verdict, by_trees)}).select(*own, *added)
 
 
 def label_by_host_words(urls: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:

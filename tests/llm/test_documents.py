@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fareway.llm import decontaminate, exact_dedup, near_duplicates, packing, quality, token_counts, toxicity
+from fareway.llm.labelled import labelled_sample
 from fareway.llm.components import connected_components
 from fareway.llm.signature_tree import groups_of_links
 from fareway.llm.tokens import load_tokenizer, tokenizer_path
@@ -51,10 +52,38 @@ def test_exact_copies_match_sql(spark, table):
 
 
 def test_one_row_of_each_text_stays(docs):
-    kept = exact_dedup.drop_copies(docs.drop("row_number"))
-    assert sorted((r.doc_id, r.run) for r in kept.collect()) == [
-        (i, "x") for i in (2, 5, 6, 7, 8, 9, 10, 11, 12)
+    kept = exact_dedup.drop_copies(docs)
+    assert sorted((r.doc_id, r.run, r.row_number) for r in kept.collect()) == [
+        (i, "x", "y") for i in (2, 5, 6, 7, 8, 9, 10, 11, 12)
     ]
+    marked = exact_dedup.mark_copies(docs)  # its own row numbers, not the column of that name
+    assert marked.where("kept").count() == marked.select("row_number").distinct().where("row_number is not null").count() - 5
+
+
+def test_passages_of_very_many_words(spark):
+    # Made up: one question that fills several blocks, with codes of three characters in each.
+    words = [f"w{k}" for k in range(200_000)]
+    items = spark.createDataFrame([(1, " ".join(words)), (2, "short one")], "item_id long, text string")
+    texts = {1: words[69_990:70_020], 2: words[:9], 3: [*words[-10:], "x"], 4: ["a", "short", "one"]}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string").coalesce(1)
+    found = decontaminate.find_passages(docs, items, block_words=140_000).collect()
+    found = {r.doc_id: (r.n_words, r.n_hit, r.hit_items) for r in found}
+    assert found == {1: (30, 30, ["1"]), 2: (9, 0, []), 3: (11, 10, ["1"]), 4: (3, 2, ["2"])}
+
+
+def test_training_samples_hold_usable_labels_and_rare_ones(spark):
+    docs = spark.range(200).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    docs = docs.union(spark.range(5000).selectExpr("7L", "concat('copy ', id)"))
+    labels = spark.range(30_000).selectExpr("id * 3 AS doc_id", "if(id % 30 = 1, 1, 0) AS toxic")
+
+    def sample(rows):
+        return [(r.doc_id, r.label) for r in labelled_sample(docs, labels, "toxic", rows).collect()]
+
+    usable = {(i, int(i // 3 % 30 == 1)) for i in range(0, 200, 3)}
+    assert len(sample(1000)) == len(usable) and set(sample(1000)) == usable
+    assert len(sample(50)) == 50 and {label for _, label in sample(50)} == {0, 1}
+    repeated = labels.where("doc_id = 0").selectExpr("7L AS doc_id", "1 AS toxic")
+    assert labelled_sample(docs, repeated, "toxic", 10).count() == 1
 
 
 def test_token_counts_match_the_library(docs, tokenizer):
@@ -84,8 +113,8 @@ def test_packed_ids_round_trip(docs, tokenizer):
 
 def test_passages_match_brute_force(spark, docs):
     items = spark.createDataFrame([(1, PASSAGE), (2, "c D, e"), (3, None), (4, "!"), (1, PASSAGE)], "item_id long, text string")
-    for automaton_bytes in (32_000_000, 60):  # one automaton, and several
-        found = decontaminate.find_passages(docs, items, automaton_bytes=automaton_bytes)
+    for block_words in (500_000, 6):  # one automaton, and several
+        found = decontaminate.find_passages(docs, items, block_words=block_words)
         rows = {(r.doc_id, r.text): r for r in found.collect()}
         assert rows[6, f"START. {PASSAGE.title()}, END"].hit_items == ["1"]
         span = rows[6, f"START. {PASSAGE.title()}, END"].hit_spans[0]
@@ -197,6 +226,16 @@ def test_all_documents_stay_without_labels(spark, docs, tmp_path):
     assert corpus_pipeline.keep_good(spark, docs, str(tmp_path)).count() == len(ROWS)
 
 
+def test_stages_keep_columns_with_names_of_their_own(spark, docs, tmp_path):
+    labels = spark.createDataFrame([(1, 1), (2, 0), (6, 1)], "doc_id long, quality int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, PASSAGE)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for stage in (corpus_pipeline.keep_good, corpus_pipeline.keep_unseen):
+        kept = stage(spark, docs, str(tmp_path))
+        assert kept.columns == docs.columns
+        assert {(r.n_words, r.score) for r in kept.collect()} <= {("z", "s")}
+
+
 def test_ids_checksum(docs, spark):
     row = packing.packed_digest(spark.createDataFrame([(1, None)], "doc_id long, text string")).first()
     assert row.ids_crc32 == zlib.crc32(np.array([1], "<u4").tobytes())

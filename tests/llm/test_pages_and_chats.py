@@ -41,6 +41,17 @@ def test_formulas_belong_to_the_text_around_them():
     assert "".join(text for block, text in page.pieces if block == 1) == "So x=23 holds."
 
 
+def test_inline_markup_and_unclosed_elements():
+    cases = {
+        "<p>super<wbr>cali <nobr>foo</nobr>bar <ruby>k<rt>i</rt></ruby>t <output>1</output>2</p>": "supercali foobar kit 12",
+        "<div><p>One<svg><g></p>two</div><p>three": "Onetwothree",
+        "<div>a<svg><foreignObject><div>x</div>y</foreignObject></svg>b</div>": "ab",
+        "<p>a<br>b</p>": "a b",
+    }
+    for html, text in cases.items():
+        assert "".join(piece for _, piece in parse_page(html).pieces) == text
+
+
 def test_url_parts_rules_and_trees(spark):
     urls = [
         "http://A.Example.NET/en/x?y", "https://example.net/de/", "http://net", "http://b.org/fr/1#t", "HTTP://x.example.com/de/",
@@ -49,9 +60,10 @@ def test_url_parts_rules_and_trees(spark):
     labelled = [(f"http://www.{a}-{b}.com/en/{k}", 1) for k, (a, b) in enumerate([("casino", "win"), ("cheap", "pills")] * 30)]
     labelled += [(f"http://www.{name}.com/en/{k}", 0) for k, name in enumerate(["garden", "notes", "letters"] * 30)]
     judged = url_filter.judge_urls(
-        spark.createDataFrame([(u, "old") for u in urls], "url string, rule string"),
+        spark.createDataFrame([(u, "old", "own", 5, "s") for u in urls], "url string, rule string, features string, entropy int, suffix string"),
         spark.createDataFrame(labelled, "url string, unwanted int"),
     )
+    assert {(r.features, r.entropy, r.suffix) for r in judged.collect()} == {("own", 5, "s")}
     rows = {r.url: (r.host, r.path, r.rule, r.verdict) for r in judged.collect()}
     assert rows[urls[0]] == ("a.example.net", "/en/x", "example.net/en/", "allow")
     assert rows[urls[1]] == ("example.net", "/de/", "net/", "block")
