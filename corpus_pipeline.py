@@ -8,6 +8,7 @@ the last return rows of ``documents`` with all their columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fareway.llm.decontaminate import find_passages
 from fareway.llm.exact_dedup import drop_copies
@@ -18,12 +19,17 @@ from fareway.llm.tokens import tokenizer_path
 from fareway.workspace import materialize, new_run_dir, read_table
 
 
+def in_one_column(docs: DataFrame) -> DataFrame:
+    """Documents as (doc_id, text, document), so that added columns can't replace their own."""
+    return docs.select("doc_id", "text", F.struct(*docs.columns).alias("document"))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the quality classifier accepts; all of them if no label is there to learn from."""
     model = learn_quality(docs, read_table(spark, root, "labels"))
     if model is None:
         return docs
-    return score_with(model, docs).where("predicted = 1").select(*docs.columns)
+    return score_with(model, in_one_column(docs)).where("predicted = 1").select("document.*")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -38,7 +44,8 @@ def keep_one_version(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def keep_unseen(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    return find_passages(docs, read_table(spark, root, "benchmark")).where("n_hit = 0").select(*docs.columns)
+    benchmark = read_table(spark, root, "benchmark")
+    return find_passages(in_one_column(docs), benchmark).where("n_hit = 0").select("document.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -74,13 +74,13 @@ def _product(a: Column | str, b: Column | str) -> Column:
 
 
 def exact_amount(c: Column | str) -> Column:
-    """A double as the decimal that its shortest text states."""
-    return _dec(c, "decimal(28,10)")
+    """A double as the decimal that its shortest text states, to 18 decimals; null from 10^20 up."""
+    return _dec(c, "decimal(38,18)")
 
 
 def exact_sum(c: Column | str) -> Column:
     """Sum of a double column as an exact decimal, so that equal totals compare equal."""
-    return F.sum(exact_amount(c))
+    return F.try_sum(exact_amount(c))
 
 
 def price(
