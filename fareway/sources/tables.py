@@ -1,4 +1,4 @@
-"""Table sources and sinks: snapshots, JSON documents and control tables.
+"""Table sources and sinks: snapshots and control tables.
 
 Tables are addressed by path (a folder of Parquet files by default), so the
 same jobs run against a local folder, a cluster file system or object
@@ -8,19 +8,6 @@ storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
-
-
-def json_array_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read JSON documents, one row per element of each top-level array.
-
-    A pretty-printed document cannot be split, so each file is one task;
-    many files read in parallel.  Pass a schema to skip inference.
-    """
-    reader = spark.read.option("multiLine", True)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
 
 
 def snapshot_write(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:

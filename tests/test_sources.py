@@ -2,26 +2,13 @@
 
 from __future__ import annotations
 
-import json
-import os
-
 from pyspark.sql import functions as F
 
-from fareway.sources.tables import control_table_query, control_table_write, json_array_scan
+from fareway.sources.tables import control_table_query, control_table_write
 from fareway.streaming.dedup import append_to, dedup_stream
 from fareway.workspace import new_run_dir
 
 
-def test_json_array_scan_reads_pretty_arrays(spark, tmp_path):
-    # A made-up lookup document, pretty-printed over several lines.
-    doc = [{"city_id": 1, "city": "A", "region": None}, {"city_id": 2, "city": "B", "region": "R"}]
-    path = os.path.join(tmp_path, "cities.json")
-    with open(path, "w") as f:
-        json.dump(doc, f, indent=2)
-    rows = sorted(tuple(r) for r in json_array_scan(spark, path, "city_id long, city string, region string").collect())
-    assert rows == [(1, "A", None), (2, "B", "R")]
-
-
 def test_control_table_runs_stored_query(spark, root):
     path = new_run_dir(spark, "test-control")
     spark.read.parquet(f"{root}/map_vehicle_makes.parquet").createOrReplaceTempView("makes_for_control_test")
