@@ -72,15 +72,13 @@ def json_objects(df: DataFrame, text_col: str, out: str, schema: str) -> DataFra
     return parsed.withColumn(out, F.when(closed, F.get("_parts", F.lit(0)))).drop("_parts")
 
 
-def json_fields(text: Column | str) -> Column:
-    """The fields of a text that is exactly one JSON object, as a map from name to variant; else null.
+def _field_maps(text: Column) -> Column:
+    return _read_whole(text, "map<string,variant>", (',{"_closing":"', '"}]'))
 
-    Of a repeated name the last value counts.
-    """
-    col = F.col(text) if isinstance(text, str) else text
-    parts = _read_whole(col, "map<string,variant>", (',{"_closing":"', '"}]'))
+
+def _object_fields(parts: Column, text: Column) -> Column:
     closed = F.map_contains_key(F.get(parts, F.lit(1)), "_closing") & (
-        F.get(parts, F.lit(1))["_closing"].cast("string") == _closing(col)
+        F.get(parts, F.lit(1))["_closing"].cast("string") == _closing(text)
     )
     fields = F.get(parts, F.lit(0))
     names = F.map_keys(fields)
@@ -88,7 +86,46 @@ def json_fields(text: Column | str) -> Column:
         F.map_entries(fields), lambda e, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), e["key"])
     )
     single = F.when(F.size(F.array_distinct(names)) < F.size(names), F.map_from_entries(last)).otherwise(fields)
-    return F.when((F.size(parts) == 2) & closed & F.is_valid_utf8(col), single)
+    return F.when((F.size(parts) == 2) & closed & F.is_valid_utf8(text), single)
+
+
+def json_fields(text: Column | str) -> Column:
+    """The fields of a text that is exactly one JSON object, as a map from name to variant; else null.
+
+    Of a repeated name the last value counts.
+    """
+    col = F.col(text) if isinstance(text, str) else text
+    return _object_fields(_field_maps(col), col)
+
+
+# The 26 letters whose case is ignored in field names.
+_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+
+def with_new_fields(df: DataFrame, text_col: str, out: str) -> DataFrame:
+    """Add ``out``: the non-null fields of a JSON object that are no ride fields, as a map from name to variant.
+
+    Names are compared and kept in lower case (A-Z only).  Of several
+    spellings the last one with a value counts.  Objects without such fields,
+    and texts that are no object, give null.
+    """
+    text, known = F.col(text_col), F.array(*[F.lit(n) for n, _ in RIDE_FIELDS])
+    # The generator keeps the parsed text from being parsed again by each use below.
+    parsed = df.select("*", F.explode_outer(F.array(_field_maps(text))).alias("_parts"))
+    entries = F.transform(
+        F.map_entries(_object_fields(F.col("_parts"), text)),
+        lambda e: F.struct(F.translate(e["key"], _UPPER, _LOWER).alias("key"), e["value"].alias("value")),
+    )
+    named = parsed.withColumn(
+        "_new",
+        F.filter(
+            entries,
+            lambda e: ~F.array_contains(known, e["key"]) & (F.coalesce(F.schema_of_variant(e["value"]), F.lit("VOID")) != "VOID"),
+        ),
+    )
+    names = F.transform("_new", lambda e: e["key"])
+    last = F.filter("_new", lambda e, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), e["key"]))
+    return named.withColumn(out, F.when(F.size("_new") > 0, F.map_from_entries(last))).drop("_parts", "_new")
 
 
 def _read_as(spark_type: T.DataType) -> str:

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from fareway.plans import checks, city, learning, model, quality, reports, rides, staging, tables
 from fareway.streaming import city as city_stream
-from fareway.streaming import lakehouse, maintenance, publishing, windows
+from fareway.streaming import grown_staging, lakehouse, maintenance, publishing, windows
 
 JOBS = {
     # Landing, staging and the incremental lakehouse.
     "land_ride_messages": lakehouse.land_ride_messages,
     "stage_rides": lakehouse.stage_rides,
+    "stage_new_payload_fields": grown_staging.stage_new_payload_fields,
     "payload_quarantine": lakehouse.payload_quarantine,
     "incremental_lakehouse_run": lakehouse.incremental_lakehouse_run,
     "weekly_lakehouse_runs": maintenance.weekly_lakehouse_runs,
@@ -37,6 +38,7 @@ JOBS = {
     "windowed_city_bookings": windows.windowed_city_bookings,
     "dim_location_history": model.dim_location_history,
     "fact_rides_keyed": model.fact_rides_keyed,
+    "monthly_revenue_rollup": model.monthly_revenue_rollup,
     # Reports.
     "revenue_by_region_vehicle_type": reports.revenue_by_region_vehicle_type,
     "daily_city_rides": reports.daily_city_rides,
@@ -58,6 +60,7 @@ JOBS = {
     "daily_revenue_revisions": reports.daily_revenue_revisions,
     "city_revision_lag": city.city_revision_lag,
     "vehicle_driver_consistency": quality.vehicle_driver_consistency,
+    "double_booked_drivers": quality.double_booked_drivers,
     # Data quality.
     "late_rides": quality.late_rides,
     "duplicate_deliveries": quality.duplicate_deliveries,

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fareway.functions.timeparts import month_start, utc_date
 from fareway.operators.joins import lookup_join, read_spec, wide_table
 from fareway.operators.scd import pick_by_key, scd2, valid_rows
 from fareway.plans.staging import FIRST_ROWS_SQL, STAGE_RIDES_SQL, RideTables, arrival_order, first_rows_frame, stage_rides_frame
@@ -312,3 +313,59 @@ SELECT f.ride_id, {", ".join(f"f.{c}" for c in [*FACT_KEYS, *FACT_COLUMNS[1:-3]]
 FROM f LEFT JOIN seen s ON f.ride_id = s.ride_id
 LEFT JOIN map_vehicle_types vt ON f.vehicle_type_id = vt.vehicle_type_id
 """
+
+
+_ROLLUP_GROUPS = ["month", "pickup_region", "pickup_state", "pickup_city_name"]
+_ROLLUP_LEVELS = ["month", "region", "state", "city"]
+
+
+def monthly_revenue_frame(fact: DataFrame, history: DataFrame) -> DataFrame:
+    """Rides, passengers and revenue per month and city, with subtotals per state, region and month.
+
+    ``fact`` is the keyed ride fact and ``history`` the city versions it
+    points to, so a ride counts under the city's details of its time.  Rides
+    are first reduced per passenger, which leaves the subtotals little to do.
+    """
+    versions = history.select(
+        F.col(LOCATION_KEY).alias("_city"), F.col("valid_from").alias("_from"), *LOCATION_ATTRIBUTES
+    )
+    at_version = (F.col("pickup_city_id") == F.col("_city")) & (F.col("pickup_city_valid_from") == F.col("_from"))
+    placed = fact.withColumn("month", month_start(utc_date("booking_timestamp"))).join(versions, at_version, "left")
+    per_passenger = placed.groupBy(*_ROLLUP_GROUPS, "passenger_id").agg(
+        F.count("*").alias("rides"), F.sum("total_fare").alias("revenue")
+    )
+    sets = [[F.col(c) for c in _ROLLUP_GROUPS[: n + 1]] for n in range(len(_ROLLUP_GROUPS))]
+    totals = per_passenger.groupingSets(sets, *_ROLLUP_GROUPS).agg(
+        F.grouping_id().alias("_left_out"),
+        F.sum("rides").alias("rides"),
+        F.countDistinct("passenger_id").alias("passengers"),
+        F.coalesce(F.sum("revenue"), F.lit(0.0)).alias("revenue"),
+    )
+    # The id has a bit for each group column that a subtotal leaves out, the last column's lowest.
+    names = F.create_map(*[x for n, level in enumerate(_ROLLUP_LEVELS) for x in (F.lit(2 ** (3 - n) - 1), F.lit(level))])
+    level = F.element_at(names, F.col("_left_out").cast("int")).alias("level")
+    return totals.select(level, *_ROLLUP_GROUPS, "rides", "passengers", "revenue")
+
+
+def monthly_revenue_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly rides, passengers and revenue per city with subtotals, from the keyed fact and the city history."""
+    t = RideTables(spark, root)
+    history = location_history_frame(t.staged_with("pickup_city_id"), t.table("city_revisions"))
+    return monthly_revenue_frame(fact_rides_keyed(spark, root), history)
+
+
+MONTHLY_REVENUE_ROLLUP_SQL = f"""
+WITH fact AS ({FACT_RIDES_KEYED_SQL}), history AS ({DIM_LOCATION_HISTORY_SQL}),
+placed AS (
+  SELECT CAST(date_trunc('month', f.booking_timestamp) AS DATE) AS month, h.pickup_region, h.pickup_state,
+         h.pickup_city_name, f.passenger_id, f.total_fare
+  FROM fact f LEFT JOIN history h ON f.pickup_city_id = h.pickup_city_id AND f.pickup_city_valid_from = h.valid_from
+)
+SELECT CASE GROUPING(month, pickup_region, pickup_state, pickup_city_name)
+         WHEN 0 THEN 'city' WHEN 1 THEN 'state' WHEN 3 THEN 'region' ELSE 'month' END AS level,
+       month, pickup_region, pickup_state, pickup_city_name,
+       count(*) AS rides, count(DISTINCT passenger_id) AS passengers, coalesce(sum(total_fare), 0) AS revenue
+FROM placed
+GROUP BY GROUPING SETS ((month, pickup_region, pickup_state, pickup_city_name), (month, pickup_region, pickup_state),
+                        (month, pickup_region), (month))
+"""

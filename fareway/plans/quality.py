@@ -12,7 +12,8 @@ from fareway.functions.payload import (
     quarantine_reason,
     read_timestamp,
 )
-from fareway.functions.timeparts import bucket_of
+from fareway.functions.timeparts import bucket_of, seconds_between
+from fareway.operators.overlaps import overlapping_pairs
 from fareway.operators.relational import ranked_top
 from fareway.operators.scd import pick_by_key, scd2
 from fareway.plans.model import scd2_sql
@@ -27,6 +28,7 @@ from fareway.schemas import (
     STATUS_COMPLETED,
     TIMESTAMP_COLUMNS,
 )
+from fareway.workspace import materialize, new_run_dir
 from pyspark.sql import types as T
 
 WATERMARK_DELAY_MICROS = 3 * 60 * 1_000_000
@@ -506,3 +508,37 @@ SELECT driver_id, count(DISTINCT vehicle_id) AS vehicles, count(DISTINCT ride_id
        min(booking_timestamp) AS first_booking, max(booking_timestamp) AS last_booking
 FROM s WHERE vehicle_id IS NOT NULL AND driver_id IS NOT NULL GROUP BY driver_id HAVING count(DISTINCT vehicle_id) > 1
 """
+
+
+def double_booked_frame(rides: DataFrame) -> DataFrame:
+    """Pairs of trips that one driver seems to have driven at the same time.
+
+    A trip runs from its pickup up to its drop-off; cancelled rides are no trips.
+    Such pairs point to shared accounts or wrong times.
+    """
+    driven = rides.where(~F.col("ride_status_id").eqNullSafe(STATUS_CANCELLED))
+    pairs = overlapping_pairs(driven, "driver_id", "ride_id", "pickup_timestamp", "dropoff_timestamp")
+    return pairs.select(
+        "driver_id",
+        F.col("first_id").alias("first_ride_id"),
+        F.col("second_id").alias("second_ride_id"),
+        "overlap_start",
+        (seconds_between("overlap_end", "overlap_start") / 60).alias("overlap_minutes"),
+    )
+
+
+def double_booked_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Overlapping trips of one driver in the rides' current state."""
+    rides = RideTables(spark, root).current("driver_id", "pickup_timestamp", "dropoff_timestamp", "ride_status_id")
+    # Both sides of the pairing read the reduced rides, so they are reduced once.
+    return double_booked_frame(materialize(rides, new_run_dir(spark, "driven-trips")))
+
+
+DOUBLE_BOOKED_DRIVERS_SQL = f"""
+WITH cs AS ({CURRENT_STATE_SQL}),
+t AS (SELECT driver_id, ride_id, pickup_timestamp AS s, dropoff_timestamp AS e FROM cs
+      WHERE driver_id IS NOT NULL AND dropoff_timestamp > pickup_timestamp AND ride_status_id IS DISTINCT FROM 2)
+SELECT a.driver_id, a.ride_id AS first_ride_id, b.ride_id AS second_ride_id, b.s AS overlap_start,
+       date_diff('microsecond', b.s, least(a.e, b.e)) / 60000000.0 AS overlap_minutes
+FROM t a JOIN t b ON a.driver_id = b.driver_id AND (a.s < b.s OR (a.s = b.s AND a.ride_id < b.ride_id)) AND b.s < a.e
+"""

@@ -26,19 +26,22 @@ def _fields(names: list[str] | None) -> list[str]:
     return [c for c in RIDE_COLUMNS if names is None or c in names]
 
 
-def live_rides(messages: DataFrame, timestamps: bool = True, names: list[str] | None = None) -> DataFrame:
-    """One staged row per message: its ride fields (or only ``names``), typed, and its position."""
+def live_rides(
+    messages: DataFrame, timestamps: bool = True, names: list[str] | None = None, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """One staged row per message: its ride fields (or only ``names``), typed, its position and the columns ``keep``."""
     columns = _fields(names)
     df = messages.select(
         decode_payload("value").alias("rides"),
         F.col("partition"),
         F.col("offset"),
         F.col("timestamp").alias("arrival"),
+        *keep,
     )
-    parsed = parse_ride_payloads(df, "rides", keep=["arrival", "partition", "offset"], names=columns)
+    parsed = parse_ride_payloads(df, "rides", keep=["arrival", "partition", "offset", *keep], names=columns)
     if timestamps:
         parsed = read_timestamps(parsed, [c for c in TIMESTAMP_COLUMNS if c in columns])
-    return parsed.select(*columns, F.lit(SOURCE_LIVE).alias("source"), "arrival", "partition", "offset")
+    return parsed.select(*columns, F.lit(SOURCE_LIVE).alias("source"), "arrival", "partition", "offset", *keep)
 
 
 def backfill_rides(backfill: DataFrame, timestamps: bool = True, names: list[str] | None = None) -> DataFrame:

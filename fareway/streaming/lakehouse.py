@@ -78,7 +78,8 @@ KEYED_FACT_TABLES = ["fact_rides_keyed", "dim_location_history"]
 PASSENGER_ATTRIBUTES = ["passenger_name", "passenger_email", "passenger_phone"]
 DRIVER_ATTRIBUTES = ["driver_rating", "driver_phone"]
 
-_SOURCE = "_flow"
+# Names the flow that a row of the unioned stream comes from.
+FLOW = "_flow"
 
 
 LANDED = "rides_raw"
@@ -187,16 +188,16 @@ def run_landing(spark: SparkSession, inputs: Inputs, layout: LakehouseLayout) ->
     query.awaitTermination()
 
 
-def _flows(spark: SparkSession, inputs: Inputs, layout: LakehouseLayout) -> DataFrame:
+def landed_and_backfill(spark: SparkSession, inputs: Inputs, layout: LakehouseLayout) -> DataFrame:
     """The landed messages and the backfill feed as one stream."""
     reader = spark.readStream.schema(LANDED_SCHEMA)
     if inputs.max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", inputs.max_files_per_batch)
-    live = reader.parquet(layout.landing).withColumn(_SOURCE, F.lit("live"))
-    back = change_feed_stream(spark, inputs.backfill_path).withColumn(_SOURCE, F.lit("backfill"))
+    live = reader.parquet(layout.landing).withColumn(FLOW, F.lit("live"))
+    back = change_feed_stream(spark, inputs.backfill_path).withColumn(FLOW, F.lit("backfill"))
     live_cols = [c.name for c in ENVELOPE_SCHEMA.fields]
     back_cols = [f.name for f in BACKFILL_SCHEMA.fields]
-    return live.select(_SOURCE, *live_cols).unionByName(back.select(_SOURCE, *back_cols), allowMissingColumns=True)
+    return live.select(FLOW, *live_cols).unionByName(back.select(FLOW, *back_cols), allowMissingColumns=True)
 
 
 def _current_state_changes(staged: DataFrame) -> DataFrame:
@@ -359,8 +360,8 @@ def process_batch(
     spark: SparkSession, batch: DataFrame, batch_id: int, inputs: Inputs, layout: LakehouseLayout, tables: list[str]
 ) -> None:
     """Stage, quarantine and enrich one micro-batch, and log its changes to the chosen tables."""
-    live_msgs = batch.where(F.col(_SOURCE) == "live").select(*[c.name for c in ENVELOPE_SCHEMA.fields])
-    back_rows = batch.where(F.col(_SOURCE) == "backfill").select(*[f.name for f in BACKFILL_SCHEMA.fields])
+    live_msgs = batch.where(F.col(FLOW) == "live").select(*[c.name for c in ENVELOPE_SCHEMA.fields])
+    back_rows = batch.where(F.col(FLOW) == "backfill").select(*[f.name for f in BACKFILL_SCHEMA.fields])
     write_batch(backfill_rides(back_rows).unionByName(live_rides(live_msgs)), layout.table("stg_rides"), batch_id)
     staged = wide = read_batch(spark, layout.table("stg_rides"), batch_id)
     if "quarantine" in tables:
@@ -411,7 +412,7 @@ def run_model(
     """
     chosen = list(["quarantine", *GOLD_TABLES] if tables is None else tables)
     query = (
-        _flows(spark, inputs, layout)
+        landed_and_backfill(spark, inputs, layout)
         .writeStream.foreachBatch(lambda df, bid: process_batch(spark, df, bid, inputs, layout, chosen))
         .option("checkpointLocation", layout.checkpoint("model"))
         .trigger(availableNow=True)

@@ -16,6 +16,7 @@ CASES = [
     (model.dim_location, model.DIM_LOCATION_SQL),
     (model.dim_location_history, model.DIM_LOCATION_HISTORY_SQL),
     (model.fact_rides_keyed, model.FACT_RIDES_KEYED_SQL),
+    (model.monthly_revenue_rollup, model.MONTHLY_REVENUE_ROLLUP_SQL),
     (city.city_change_feed, city.CITY_CHANGE_FEED_SQL),
     (city.city_history_scd2, city.CITY_HISTORY_SCD2_SQL),
     (city.city_lookup_latest, city.CITY_LOOKUP_LATEST_SQL),

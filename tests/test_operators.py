@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fareway.operators.joins import JoinStep, split_select_list, wide_table
 from fareway.operators.neighbours import with_neighbour, with_running_sum
+from fareway.operators.overlaps import overlapping_pairs
 from fareway.operators.scd import scd1, scd2
 
 BASE = dt.datetime(2026, 1, 1)
@@ -110,3 +111,22 @@ def test_wide_table_keeps_unmatched_and_doubles_duplicate_keys(spark):
     assert got == [(1, 10, "A"), (1, 10, "A2"), (2, 11, None), (3, None, None)]
     filtered = wide_table(base, spec, {"cities": cities}, extra_where=["pc.name = 'A'"]).collect()
     assert [tuple(r) for r in filtered] == [(1, 10, "A")]
+
+
+def test_overlapping_pairs_equal_brute_force(spark):
+    """Intervals from a second to centuries long, on bin edges, touching, empty, reversed and null."""
+    rnd = random.Random(8)
+    rows = []
+    for i in range(400):
+        start = BASE + dt.timedelta(minutes=rnd.choice([-15, 0, 15, rnd.randrange(-9000, 9000)]))
+        length = rnd.choice([0, 1, 900, 901, 3600, 64 * 900, 90 * 86400, -5, 9000 * 86400])
+        rows.append((rnd.choice(["hot", "hot", "b", None]), i, start, start + dt.timedelta(seconds=length)))
+    rows += [("b", 400, dt.datetime(1930, 1, 1), dt.datetime(2500, 1, 1)), ("b", 401, None, BASE), ("b", 402, BASE, None)]
+    df = spark.createDataFrame(rows, "key string, id int, lo timestamp, hi timestamp")
+    got = overlapping_pairs(df, "key", "id", "lo", "hi").collect()
+    good = sorted((r for r in rows if r[0] and r[2] and r[3] and r[2] < r[3]), key=lambda r: (r[2], r[1]))
+    want = [
+        (a[0], a[1], b[1], b[2], min(a[3], b[3]))
+        for n, a in enumerate(good) for b in good[n + 1:] if a[0] == b[0] and b[2] < a[3]
+    ]
+    assert len(want) > 1000 and sorted(map(tuple, got)) == sorted(want)

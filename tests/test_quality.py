@@ -21,6 +21,7 @@ CASES = [
     (quality.driver_rating_history, quality.DRIVER_RATING_HISTORY_SQL),
     (quality.late_rides, quality.LATE_RIDES_SQL),
     (quality.invalid_ride_timestamps, quality.INVALID_RIDE_TIMESTAMPS_SQL),
+    (quality.double_booked_drivers, quality.DOUBLE_BOOKED_DRIVERS_SQL),
     (quality.vehicle_driver_consistency, quality.VEHICLE_DRIVER_CONSISTENCY_SQL),
 ]
 
