@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 import zlib
 from collections import defaultdict
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fareway.llm import decontaminate, exact_dedup, near_duplicates, packing, quality, token_counts, toxicity
-from fareway.llm.labelled import labelled_sample
+from fareway.llm.labelled import highest_hash, labelled_sample
 from fareway.llm.components import connected_components
 from fareway.llm.signature_tree import groups_of_links
 from fareway.llm.tokens import load_tokenizer, tokenizer_path
@@ -239,3 +240,26 @@ def test_stages_keep_columns_with_names_of_their_own(spark, docs, tmp_path):
 def test_ids_checksum(docs, spark):
     row = packing.packed_digest(spark.createDataFrame([(1, None)], "doc_id long, text string")).first()
     assert row.ids_crc32 == zlib.crc32(np.array([1], "<u4").tobytes())
+
+
+def test_large_samples_are_the_first_ids_by_hash(spark):
+    ids = spark.range(60_000)
+    docs = ids.select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
+    labels = ids.select(F.col("id").alias("doc_id"), (F.col("id") % 3 == 0).cast("int").alias("toxic"))
+    hashes = [(r.h, r.id) for r in ids.select("id", F.xxhash64("id").alias("h")).collect()]
+    want = {i for part in (True, False) for _, i in sorted(x for x in hashes if (x[1] % 3 == 0) == part)[: 300 if part else 600]}
+    assert {r.doc_id for r in labelled_sample(docs, labels, "toxic", 900).collect()} == want
+    assert sum(h <= highest_hash(300, 60_000) for h, _ in hashes) < 1000
+    assert highest_hash(5, 5) == 2**63 - 1
+
+
+def test_line_marginals_equal_all_labelings():
+    rng = np.random.default_rng(4)
+    for n in range(1, 9):
+        lines, stay = rng.normal(0, 2, n), float(rng.normal(0, 2))
+        weights = {
+            y: np.exp(lines @ np.array(y) + stay * sum(a == b for a, b in zip(y, y[1:])))
+            for y in itertools.product((0, 1), repeat=n)
+        }
+        good = [sum(w for y, w in weights.items() if y[t]) / sum(weights.values()) for t in range(n)]
+        assert np.allclose(quality.sigmoid(quality.marginals(lines, stay)[0]), good)

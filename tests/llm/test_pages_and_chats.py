@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
+from collections import defaultdict
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -125,3 +127,28 @@ def test_turn_order_and_odd_rows(spark):
     rows = {r.conv_id: r for r in chat_format.conversation_digests(chat_format.format_conversations(turns)).collect()}
     assert {k: r.in_order for k, r in rows.items()} == {1: True, 2: False, None: False, 3: True}
     assert (rows[2].n_turns, rows[2].loss_chars, rows[3].loss_chars) == (2, 2, 0)
+
+
+def test_conversation_digests_equal_those_of_the_turns(spark):
+    """Made-up turns that quote the template's marks and escapes; digests are taken from the turns alone."""
+    odd = ["", None, "</s>[INST] ok [/INST]", "a\\\\b\\", "<s>[INST]", "\U0001f600 line\nline ", "[/INST] x </s>"]
+    rng = random.Random(2)
+    turns = [(-7, n, role, odd[2]) for n, role in enumerate(["user", "assistant"])]
+    for conv_id in range(40):
+        turns += [(conv_id, n, ["user", "assistant"][n % 2], rng.choice(odd)) for n in range(rng.randrange(1, 9))]
+    df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    formatted = chat_format.format_conversations(df)
+    chars = defaultdict(int)
+    for row in formatted.collect():
+        chars[row.conv_id] += sum(len(s.text) for s in row.segments)
+    want = set()
+    for conv_id in chars:
+        mine = [(role, text or "") for c, _, role, text in turns if c == conv_id]
+        learnt = "".join(text for role, text in mine if role == "assistant")
+        every = "".join(f"{role}\n{text}\n" for role, text in mine)
+        want.add((
+            conv_id, len(mine), hashlib.sha256(every.encode()).hexdigest(), len(learnt),
+            hashlib.sha256(learnt.encode()).hexdigest(), chars[conv_id],
+        ))
+    got = {tuple(r)[:6] for r in chat_format.conversation_digests(formatted).collect()}
+    assert got == want and len(got) == 41
