@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import pickle
 
 import pyarrow as pa
@@ -18,6 +19,16 @@ def fold(doc_id: str, folds: int) -> Column:
     return F.coalesce(F.pmod(number, F.lit(folds)), F.lit(0))
 
 
+def highest_hash(wanted: int, rows: int) -> int:
+    """A 64-bit hash that some more than ``wanted`` of ``rows`` different ids lie below.
+
+    The margin is ten times the deviation to expect, so too few ids never
+    happens in practice; it would only make a sample smaller.
+    """
+    share = min(1.0, (wanted + 10 * math.sqrt(wanted) + 100) / rows)
+    return min(int(share * 2**64) - 2**63, 2**63 - 1)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, target: str, rows: int) -> DataFrame:
     """(doc_id, text, label) of at most ``rows`` labelled documents, chosen by a hash of their id.
 
@@ -37,8 +48,11 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, target: str, rows: int)
         shares[common] = min(counts[common], rows - sum(n for label, n in shares.items() if label != common))
     place = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id"))
     limit = F.coalesce(*[F.when(F.col("label") == label, n) for label, n in shares.items()], F.lit(0))
+    # Ids with higher hashes can't be among the first, so one task can put the others of a label in order.
+    highest = [F.when(F.col("label") == label, highest_hash(n, counts[label])) for label, n in shares.items()]
+    near = usable.where(F.xxhash64("doc_id") <= F.coalesce(*highest, F.lit(0)))
     # At most ``rows`` ids, so they can go to every executor.
-    chosen = usable.withColumn("_place", place).where(F.col("_place") <= limit).drop("_place")
+    chosen = near.withColumn("_place", place).where(F.col("_place") <= limit).drop("_place")
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return texts.groupBy("doc_id").agg(
         F.min_by("text", F.xxhash64("text")).alias("text"), F.first("label").alias("label")
