@@ -243,3 +243,49 @@ def quarantine_reason(value: Column | str) -> Column:
         .when(valid_json(text), F.lit("not_object"))
         .otherwise(F.lit("malformed"))
     )
+
+
+# A whole text that is one JSON number, and one without fraction and exponent.
+_NUMBER_TEXT = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+_INTEGER_TEXT = r"^-?(0|[1-9][0-9]*)\z"
+
+
+def _as_number(value: Column, kind: Column) -> Column:
+    """A JSON text as the number that it spells, if that fits a ride field of this kind; else the value as it is."""
+    text = F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string"))
+    number = F.try_parse_json(text)
+    whole = F.schema_of_variant(number).isin(*_INTEGER_TYPES) & text.rlike(_INTEGER_TEXT)
+    finite = text.rlike(_NUMBER_TEXT) & (F.abs(text.try_cast("double")) < F.lit(float("inf")))
+    return F.when(((kind == "integer") & whole) | ((kind == "number") & finite), number).otherwise(value)
+
+
+def with_repaired_payload(df: DataFrame, text_col: str, out: str) -> DataFrame:
+    """Add ``out``: a faulty ride payload as JSON text that is a usable ride, or null if it can't be repaired.
+
+    Two faults of a JSON object are repaired.  A name that is no ride field,
+    but a missing one when the case of A-Z is ignored, becomes that field,
+    unless several names fit it.  A text in a number field becomes a number if
+    all of it is a JSON number that fits the field.
+    """
+    text, ride_names = F.col(text_col), F.array(*[F.lit(n) for n, _ in RIDE_FIELDS])
+    kinds = F.create_map(*[x for n, t in RIDE_FIELDS for x in (F.lit(n), F.lit(_kind(t)))])
+    # The generators keep what they hold from being worked out again by each use below.
+    parsed = df.select("*", F.explode_outer(F.array(json_fields(text))).alias("_fields"))
+    missing = F.array_except(ride_names, F.map_keys("_fields"))
+    spelt = F.filter(F.transform(F.map_keys("_fields"), _lower), lambda n: F.array_contains(missing, n))
+    named = parsed.select("*", F.explode_outer(F.array(spelt)).alias("_spelt"))
+
+    def repaired(entry: Column) -> Column:
+        fits = F.size(F.filter("_spelt", lambda n: n == _lower(entry["key"]))) == 1
+        name = F.when(fits, _lower(entry["key"])).otherwise(entry["key"])
+        kind = F.coalesce(F.try_element_at(kinds, name), F.lit("other"))
+        return F.struct(name.alias("key"), _as_number(entry["value"], kind).alias("value"))
+
+    fields = F.map_from_entries(F.transform(F.map_entries("_fields"), repaired))
+    written = named.select("*", F.explode_outer(F.array(F.to_json(fields, {"ignoreNullFields": "false"}))).alias("_json"))
+    usable = F.col("_json").isNotNull() & quarantine_reason(F.col("_json").cast("binary")).isNull()
+    return written.withColumn(out, F.when(usable, F.col("_json"))).drop("_fields", "_spelt", "_json")
+
+
+def _lower(name: Column) -> Column:
+    return F.translate(name, _UPPER, _LOWER)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from fareway.plans import checks, city, learning, model, quality, reports, rides, staging, tables
 from fareway.streaming import city as city_stream
-from fareway.streaming import grown_staging, lakehouse, maintenance, publishing, windows
+from fareway.streaming import grown_staging, lakehouse, maintenance, publishing, replay, windows
 
 JOBS = {
     # Landing, staging and the incremental lakehouse.
@@ -12,6 +12,7 @@ JOBS = {
     "stage_rides": lakehouse.stage_rides,
     "stage_new_payload_fields": grown_staging.stage_new_payload_fields,
     "payload_quarantine": lakehouse.payload_quarantine,
+    "replay_quarantined_messages": replay.replay_quarantined_messages,
     "incremental_lakehouse_run": lakehouse.incremental_lakehouse_run,
     "weekly_lakehouse_runs": maintenance.weekly_lakehouse_runs,
     "rebuild_derived_tables": maintenance.rebuild_derived_tables,

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from fareway.functions.timeparts import month_start, utc_date
 from fareway.operators.joins import lookup_join, read_spec, wide_table
 from fareway.operators.scd import pick_by_key, scd2, valid_rows
-from fareway.plans.staging import FIRST_ROWS_SQL, STAGE_RIDES_SQL, RideTables, arrival_order, first_rows_frame, stage_rides_frame
+from fareway.plans.staging import (
+    FIRST_ROWS_SQL, STAGE_RIDES_SQL, RideTables, first_arrival_order, first_rows_frame, stage_rides_frame,
+)
 
 PASSENGER_COLUMNS = ["passenger_id", "passenger_name", "passenger_email", "passenger_phone"]
 DRIVER_COLUMNS = ["driver_id", "driver_name", "driver_rating", "driver_phone", "driver_license"]
@@ -62,7 +64,7 @@ def build_wide_table(t: RideTables, base: DataFrame | None = None, extra_where:
 
 def first_seen(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
     """Per non-null key, ``columns`` from its first row in arrival order."""
-    return pick_by_key(valid_rows(rows, [key]), [key], columns, arrival_order(), last=False)
+    return pick_by_key(valid_rows(rows, [key]), [key], columns, first_arrival_order(), last=False)
 
 
 def dim_passengers_frame(staged: DataFrame) -> DataFrame:

@@ -34,9 +34,12 @@ from pyspark.sql import types as T
 WATERMARK_DELAY_MICROS = 3 * 60 * 1_000_000
 
 
-def quarantine_frame(messages: DataFrame) -> DataFrame:
-    """Messages whose payload is not a usable ride, with the first reason."""
-    flagged = messages.select("partition", "offset", "timestamp", quarantine_reason("value").alias("reason"))
+QUARANTINE_COLUMNS = ["partition", "offset", "timestamp", "reason"]
+
+
+def quarantine_frame(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Messages whose payload is not a usable ride, with the first reason and the columns ``keep``."""
+    flagged = messages.withColumn("reason", quarantine_reason("value")).select(*QUARANTINE_COLUMNS, *keep)
     return flagged.where(F.col("reason").isNotNull())
 
 

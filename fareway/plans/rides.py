@@ -27,7 +27,7 @@ from fareway.plans.staging import (
     FIRST_ROWS_SQL,
     STAGE_RIDES_SQL,
     RideTables,
-    arrival_order,
+    first_arrival_order,
 )
 
 FARES = ["distance_fare", "time_fare", "subtotal", "total_fare"]
@@ -137,7 +137,7 @@ def encode_lookup_labels(spark: SparkSession, root: str) -> DataFrame:
     t = RideTables(spark, root)
     wide = build_wide_table(t)
     labels = [lc for lc, *_ in LABELS]
-    first = pick_by_key(valid_rows(wide, ["ride_id"]), ["ride_id"], ["ride_id", *labels], arrival_order(), last=False)
+    first = pick_by_key(valid_rows(wide, ["ride_id"]), ["ride_id"], ["ride_id", *labels], first_arrival_order(), last=False)
     return encode_labels_frame(first, t.lookups)
 
 

@@ -20,6 +20,7 @@ from fareway.workspace import read_table
 
 SOURCE_BACKFILL = "backfill"
 SOURCE_LIVE = "live"
+SOURCE_REPLAYED = "replayed"  # a message that was repaired and staged again
 
 
 def _fields(names: list[str] | None) -> list[str]:
@@ -67,17 +68,30 @@ def stage_rides_frame(
     return staged.select(*[c for c in STAGE_COLUMNS if c in staged.columns])
 
 
-def arrival_order() -> Column:
-    """Sort key of a staged row in arrival order (smaller is earlier)."""
+def _position(settles_ties: Column) -> Column:
     return F.struct(
         F.col("arrival"),
-        (F.col("source") == F.lit(SOURCE_LIVE)).alias("is_live"),
+        (F.col("source") != F.lit(SOURCE_BACKFILL)).alias("is_live"),
         F.col("partition"),
         F.col("offset"),
+        settles_ties.alias("settles_ties"),
         F.col("ride_id"),
     )
 
 
+def arrival_order() -> Column:
+    """Sort key of a staged row in arrival order, to take the last row.
+
+    A repaired message keeps its place, right after the row it had before.
+    """
+    return _position(F.col("source") == F.lit(SOURCE_REPLAYED))
+
+
+def first_arrival_order() -> Column:
+    """The same order to take the first row: here a repaired message comes right before its earlier row."""
+    return _position(F.col("source") != F.lit(SOURCE_REPLAYED))
+
+
 def _with_key(columns: list[str] | None, default: list[str]) -> list[str]:
     cols = list(columns or default)
     return cols if "ride_id" in cols else ["ride_id", *cols]
@@ -101,7 +115,7 @@ def first_rows_frame(staged: DataFrame, columns: list[str] | None = None) -> Dat
     """The first staged row per non-null ride id, in arrival order."""
     cols = _with_key(columns, RIDE_COLUMNS)
     rows = staged.where(F.col("ride_id").isNotNull())
-    return pick_by_key(rows, ["ride_id"], cols, arrival_order(), last=False)
+    return pick_by_key(rows, ["ride_id"], cols, first_arrival_order(), last=False)
 
 
 class RideTables:

@@ -122,4 +122,6 @@ CANCEL_REASONS = (1, 2, 3)
 
 # The landed topic: the envelope plus a text copy of the payload.
 LANDED_SCHEMA = T.StructType(list(ENVELOPE_SCHEMA.fields) + [T.StructField("rides", T.StringType(), True)])
+# Repaired messages are stored like landed ones, and marked.
+REPAIRED_SCHEMA = T.StructType(list(LANDED_SCHEMA.fields) + [T.StructField("repaired", T.BooleanType(), True)])
 ENVELOPE_COLUMNS = [f.name for f in ENVELOPE_SCHEMA.fields]

@@ -46,9 +46,11 @@ from fareway.plans.model import (
     with_city_revision,
     with_city_version,
 )
-from fareway.plans.quality import quarantine_frame
-from fareway.plans.staging import arrival_order, backfill_rides, live_rides
-from fareway.schemas import BACKFILL_SCHEMA, ENVELOPE_SCHEMA, LANDED_SCHEMA, LOOKUP_TABLES, RIDE_COLUMNS
+from fareway.plans.quality import QUARANTINE_COLUMNS, quarantine_frame
+from fareway.plans.staging import (
+    SOURCE_BACKFILL, SOURCE_LIVE, SOURCE_REPLAYED, arrival_order, backfill_rides, first_arrival_order, live_rides,
+)
+from fareway.schemas import BACKFILL_SCHEMA, ENVELOPE_SCHEMA, LOOKUP_TABLES, REPAIRED_SCHEMA, RIDE_COLUMNS
 from fareway.streaming.appended import read_table_rows, write_batch_once
 from fareway.streaming.keyed import merge_changes, read_batch, read_if_there, read_snapshot, write_batch
 from fareway.streaming.sources import change_feed_stream, topic_stream
@@ -83,6 +85,8 @@ FLOW = "_flow"
 
 
 LANDED = "rides_raw"
+# Repaired copies of landed messages (see ``streaming.replay``).
+REPAIRED = "rides_repaired"
 
 
 @dataclass(frozen=True)
@@ -98,7 +102,7 @@ class LakehouseLayout:
     landed_base: str | None = None
 
     def table(self, name: str) -> str:
-        return f"{self._home(name == LANDED)}/tables/{name}"
+        return f"{self._home(name in (LANDED, REPAIRED))}/tables/{name}"
 
     def _home(self, landed: bool) -> str:
         return self.landed_base or self.base if landed else self.base
@@ -189,12 +193,14 @@ def run_landing(spark: SparkSession, inputs: Inputs, layout: LakehouseLayout) ->
 
 
 def landed_and_backfill(spark: SparkSession, inputs: Inputs, layout: LakehouseLayout) -> DataFrame:
-    """The landed messages and the backfill feed as one stream."""
-    reader = spark.readStream.schema(LANDED_SCHEMA)
+    """The landed messages, those repaired since, and the backfill feed as one stream."""
+    reader = spark.readStream.schema(REPAIRED_SCHEMA).option("recursiveFileLookup", True)
     if inputs.max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", inputs.max_files_per_batch)
-    live = reader.parquet(layout.landing).withColumn(FLOW, F.lit("live"))
-    back = change_feed_stream(spark, inputs.backfill_path).withColumn(FLOW, F.lit("backfill"))
+    # A pattern, as most lakehouses have no repaired messages.
+    both = layout.landing.removesuffix(LANDED) + f"{{{LANDED},{REPAIRED}}}"
+    live = reader.parquet(both).withColumn(FLOW, F.when(F.col("repaired"), SOURCE_REPLAYED).otherwise(SOURCE_LIVE))
+    back = change_feed_stream(spark, inputs.backfill_path).withColumn(FLOW, F.lit(SOURCE_BACKFILL))
     live_cols = [c.name for c in ENVELOPE_SCHEMA.fields]
     back_cols = [f.name for f in BACKFILL_SCHEMA.fields]
     return live.select(FLOW, *live_cols).unionByName(back.select(FLOW, *back_cols), allowMissingColumns=True)
@@ -307,10 +313,10 @@ def _first_seen(key: str, columns: list[str], source: str = "staged") -> Maintai
     kept = list(dict.fromkeys([key, *columns, "arrival", "source", "partition", "offset", "ride_id"]))
 
     def first(rows: DataFrame) -> DataFrame:
-        return pick_by_key(rows, [key], kept, arrival_order(), last=False)
+        return pick_by_key(rows, [key], kept, first_arrival_order(), last=False)
 
     return MaintainedTable(
-        lambda rows: first(valid_rows(rows, [key])), first, [key], ([key], []), source, first_by=arrival_order
+        lambda rows: first(valid_rows(rows, [key])), first, [key], ([key], []), source, first_by=first_arrival_order
     )
 
 
@@ -346,6 +352,9 @@ MAINTAINED = {
     ),
 }
 
+# The rest of a quarantined message, stored beside the reason so that it can be replayed.
+QUARANTINED_MESSAGE = tuple(c.name for c in ENVELOPE_SCHEMA.fields if c.name not in QUARANTINE_COLUMNS)
+
 PUBLISHED = {
     "dim_passengers": PASSENGER_COLUMNS,
     "dim_drivers": DRIVER_COLUMNS,
@@ -360,12 +369,14 @@ def process_batch(
     spark: SparkSession, batch: DataFrame, batch_id: int, inputs: Inputs, layout: LakehouseLayout, tables: list[str]
 ) -> None:
     """Stage, quarantine and enrich one micro-batch, and log its changes to the chosen tables."""
-    live_msgs = batch.where(F.col(FLOW) == "live").select(*[c.name for c in ENVELOPE_SCHEMA.fields])
-    back_rows = batch.where(F.col(FLOW) == "backfill").select(*[f.name for f in BACKFILL_SCHEMA.fields])
-    write_batch(backfill_rides(back_rows).unionByName(live_rides(live_msgs)), layout.table("stg_rides"), batch_id)
+    messages = batch.where(F.col(FLOW) != SOURCE_BACKFILL).select(*[c.name for c in ENVELOPE_SCHEMA.fields], FLOW)
+    back_rows = batch.where(F.col(FLOW) == SOURCE_BACKFILL).select(*[f.name for f in BACKFILL_SCHEMA.fields])
+    live_rows = live_rides(messages, keep=(FLOW,)).withColumn("source", F.col(FLOW)).drop(FLOW)
+    write_batch(backfill_rides(back_rows).unionByName(live_rows), layout.table("stg_rides"), batch_id)
     staged = wide = read_batch(spark, layout.table("stg_rides"), batch_id)
     if "quarantine" in tables:
-        write_batch(quarantine_frame(live_msgs), layout.table("quarantine"), batch_id)
+        landed = messages.where(F.col(FLOW) == SOURCE_LIVE)
+        write_batch(quarantine_frame(landed, keep=QUARANTINED_MESSAGE), layout.table("quarantine"), batch_id)
     needed = {MAINTAINED[n].source for n in tables if n in MAINTAINED}
     if "silver_obt" in tables or needed & {"wide", "seen"}:
         lookups = {n: spark.read.parquet(p) for n, p in inputs.lookup_paths.items()}
@@ -441,7 +452,8 @@ def run_lakehouse(
 def table_rows(spark: SparkSession, layout: LakehouseLayout, name: str) -> DataFrame:
     """A lakehouse table with its published columns."""
     if name not in MAINTAINED:
-        return read_table_rows(spark, layout.table(name))
+        rows = read_table_rows(spark, layout.table(name))
+        return rows.select(*QUARANTINE_COLUMNS) if name == "quarantine" else rows
     df = read_snapshot(spark, layout.table(name))
     if name == "first_seen_rides":  # counts are only ever appended, so they are summed when read
         counts = spark.read.parquet(layout.changes(name)).groupBy("ride_id").agg(F.sum("deliveries").alias("deliveries"))

@@ -49,7 +49,7 @@ def test_incremental_tables_match_batch(spark, root, full_run, name):
 def test_staging_and_quarantine(spark, root, full_run):
     con = duck_connection(root)
     assert_same_rows(read_table_rows(spark, full_run.table("stg_rides")), con, staging.STAGE_RIDES_SQL)
-    assert_same_rows(read_table_rows(spark, full_run.table("quarantine")), con, quality.PAYLOAD_QUARANTINE_SQL)
+    assert_same_rows(lakehouse.table_rows(spark, full_run, "quarantine"), con, quality.PAYLOAD_QUARANTINE_SQL)
 
 
 def test_null_keys_go_to_rejects(spark, full_run):
