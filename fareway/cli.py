@@ -4,12 +4,13 @@
     python -m fareway.cli incremental_lakehouse_run INPUT_FOLDER OUTPUT_PATH --lakehouse FOLDER
     python -m fareway.cli rebuild_derived_tables INPUT_FOLDER OUTPUT_PATH --lakehouse FOLDER
     python -m fareway.cli compact_stored_tables INPUT_FOLDER OUTPUT_PATH --lakehouse FOLDER
+    python -m fareway.cli replay_quarantined_messages INPUT_FOLDER OUTPUT_PATH --lakehouse FOLDER
 
 ``INPUT_FOLDER`` holds one Parquet table per input name.  Jobs that keep
 tables or stream progress write them below ``spark.checkpoint.dir``.  With
 ``--lakehouse``, the incremental run keeps its tables in that folder and a
-later run goes on from there; the other two jobs rebuild or compact those
-tables.  ``--topic-options`` names a JSON file with the settings of a broker
+later run goes on from there; the other jobs rebuild or compact those tables, or
+repair and replay the messages quarantined there.  ``--topic-options`` names a JSON file with the settings of a broker
 subscription, to land messages from there instead of from the input folder.
 """
 
@@ -24,6 +25,7 @@ from pyspark.sql import SparkSession
 from fareway.jobs import JOBS
 from fareway.streaming.lakehouse import Inputs, open_lakehouse, run_lakehouse, run_summary
 from fareway.streaming.maintenance import compact_tables, rebuild_derived
+from fareway.streaming.replay import replay_quarantine
 from fareway.streaming.sources import kafka_options
 
 
@@ -36,7 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--lakehouse", help="folder of a lakehouse to start or continue")
     parser.add_argument("--topic-options", help="JSON file with the arguments of kafka_options")
     args = parser.parse_args(argv)
-    stored = ["incremental_lakehouse_run", "rebuild_derived_tables", "compact_stored_tables"]
+    stored = ["incremental_lakehouse_run", "rebuild_derived_tables", "compact_stored_tables", "replay_quarantined_messages"]
     if args.lakehouse and args.job not in stored:
         parser.error(f"--lakehouse goes with {', '.join(stored)}")
     if args.topic_options and not args.lakehouse:
@@ -52,6 +54,8 @@ def main(argv: list[str] | None = None) -> None:
             _, result = rebuild_derived(spark, inputs, layout)
         elif args.job == "compact_stored_tables":
             result = compact_tables(spark, layout)
+        elif args.job == "replay_quarantined_messages":
+            result = replay_quarantine(spark, inputs, layout)
         else:
             run_lakehouse(spark, inputs, layout)
             result = run_summary(spark, layout)

@@ -30,3 +30,11 @@ def test_cli_continues_a_lakehouse(spark, tmp_path):
         main(["incremental_lakehouse_run", root, out, "--lakehouse", os.path.join(tmp_path, "lake")])
         counts.append({r.table_name: r.row_count for r in spark.read.parquet(out).collect()})
     assert counts[0] == counts[1] and counts[0]["fact_rides"] > 0
+    new_rides = []
+    for run in range(2):
+        out = os.path.join(tmp_path, f"replayed-{run}")
+        main(["replay_quarantined_messages", root, out, "--lakehouse", os.path.join(tmp_path, "lake")])
+        report = spark.read.parquet(out)
+        assert report.count() == counts[0]["quarantine"]
+        new_rides.append(report.where("new_ride").count())
+    assert new_rides[1] == 0
