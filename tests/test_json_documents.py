@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 
-from fareway.sources.json_documents import load_documents
+import pytest
+
+from fareway.sources.json_documents import load_documents, read_elements
 from fareway.workspace import new_run_dir
 
 
@@ -34,3 +36,39 @@ def test_documents_are_loaded_and_bad_elements_kept(spark, tmp_path):
     path.write_text(json.dumps(good[:1]))
     assert load() == (dict.fromkeys(documents, (1, 1, 0)), rows[:1], 0)
     assert spark.read.parquet(f"{folder}/tables/past/load-*").count() == 4  # written once
+
+
+def test_documents_with_whole_elements_on_each_line_are_split(spark, tmp_path):
+    # Texts made up for the test, with brackets, quotes and commas in strings.
+    elements = [{"id": i, "text": text} for i in range(50) for text in ("]", '{"[,', "a\\", "\n,", "x")] + ["broken,", {}, [1, [2]], None]
+    lines = ",\n".join(json.dumps(e) for e in elements)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 1000)
+    spark.conf.set("spark.sql.files.openCostInBytes", 1000)
+
+    def read(name, *parts):
+        for i, part in enumerate(parts):
+            (tmp_path / name).mkdir(exist_ok=True)
+            (tmp_path / name / f"part-{i}.json").write_text(part)
+        found = read_elements(spark, f"file://{tmp_path / name}")
+        return found.rdd.getNumPartitions(), sorted(r[0] for r in found.selectExpr("to_json(element)").collect())
+
+    try:
+        want = sorted(json.dumps(e, separators=(",", ":")) for e in elements)
+        cut = lines.index("\n", 5000) + 1
+        for name, parts in {
+            "lines": [f"[\n{lines}\n]\n"], "closed": [f"[{lines}]"], "parts": ["[\n", lines[:cut], f"{lines[cut:]}]"],
+        }.items():
+            tasks, got = read(name, *parts)
+            assert tasks > 5 and got == want, name
+        assert read("two", f"[{lines}]", f"[{lines}]")[1] == sorted(want * 2)
+        # Laid out otherwise, a document is read whole.
+        assert read("indented", json.dumps(elements, indent=1)) == (1, want)
+        assert read("one-line", json.dumps(elements)) == (1, want)
+        assert read("nested", "[[\n1,\n2\n],\n3]") == (1, ["3", "[1,2]"])
+        assert read("empty", "[\n]")[1] == []
+        for i, text in enumerate(["[\n1\n2\n]", "[\n1,\n]", "[\n1,\n2", "[1,\n,2]", '[\n"a\n",\n1]']):
+            with pytest.raises(Exception, match="MALFORMED|Malformed|malformed"):
+                print(text, read(f"bad-{i}", text))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
