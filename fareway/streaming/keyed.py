@@ -1,8 +1,8 @@
 """Keyed tables maintained by streams on plain Parquet.
 
-Each micro-batch appends its reduced changes to a change log, in a folder of
-its own that a replay overwrites.  After a run the new changes are merged once
-into the table.  A table is split into buckets by its key, and each merge
+Each micro-batch appends its rows or its reduced changes to a log, in a folder
+of its own that a replay overwrites.  After a run what is new in the log is merged
+once into the table.  A table is split into buckets by its key, and each merge
 writes new folders for the buckets that changed and nothing else.  A note says
 which folders make up the table and which micro-batch they reach.  Only noted
 folders are ever read, so a merge that broke off changes nothing and is done
@@ -25,6 +25,8 @@ BUCKET = "bucket"
 BUCKETS = 16
 # A bucket in more folders than this is written anew, in one.
 MOST_FOLDERS = 16
+# Stored tables take about half the space that they have with Parquet's default.
+COMPRESSION = "zstd"
 
 
 def batch_folder(path: str, batch_id: int) -> str:
@@ -33,7 +35,7 @@ def batch_folder(path: str, batch_id: int) -> str:
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write a micro-batch's rows; a replay replaces them."""
-    df.write.mode("overwrite").parquet(batch_folder(path, batch_id))
+    df.write.mode("overwrite").parquet(batch_folder(path, batch_id), compression=COMPRESSION)
 
 
 def read_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
@@ -90,25 +92,31 @@ def _read_buckets(spark: SparkSession, target: str, part: str, note: TableNote,
 def _write_buckets(df: DataFrame, keys: list[str], buckets: int, path: str) -> set[int]:
     """Write rows by bucket; return the buckets written."""
     bucketed = df.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
-    # Splits large buckets and joins small ones, so that file sizes are even.
-    bucketed.hint("rebalance", F.col(BUCKET)).write.partitionBy(BUCKET).parquet(path)
+    # Each task writes its rows of every bucket: dealing them out by bucket would shuffle the whole table again.
+    bucketed.write.partitionBy(BUCKET).parquet(path, compression=COMPRESSION)
     files = df.sparkSession.read.schema(f"{BUCKET} int").parquet(path).inputFiles()
     return {int(b) for f in files for b in re.findall(rf"/{BUCKET}=(\d+)/", f)}
 
 
-def read_snapshot(spark: SparkSession, target: str) -> DataFrame:
-    """A maintained table as its newest note has it."""
+def read_snapshot(
+    spark: SparkSession, target: str, reduce: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """A maintained table as its newest note has it.
+
+    A table merged with ``keep_versions`` needs its ``reduce`` here as well.
+    """
     note = read_note(spark, target)
     if note is None:
         raise FileNotFoundError(f"no finished merge in {target}")
     derived = read_if_there(spark, f"{target}/derived-columns")
     if derived is None:
-        return _read_buckets(spark, target, "rows", note)
+        rows = _read_buckets(spark, target, "rows", note)
+        return reduce(rows) if reduce and any(len(names) > 1 for names in note.folders.values()) else rows
     return _read_buckets(spark, target, "derived", note) if note.folders else derived
 
 
-def changed_buckets(spark: SparkSession, target: str, since: int | None) -> tuple[DataFrame, DataFrame, int]:
-    """A table's rows as of micro-batch ``since`` and now, of the buckets written in between; and the batch it reaches.
+def added_rows(spark: SparkSession, target: str, since: int | None) -> tuple[DataFrame, DataFrame, int]:
+    """A table's stored rows as of micro-batch ``since``, those written after it, and the batch the table reaches.
 
     Buckets that no merge has touched since then are not read.  Without
     ``since`` there are no earlier rows.
@@ -118,22 +126,29 @@ def changed_buckets(spark: SparkSession, target: str, since: int | None) -> tupl
         raise FileNotFoundError(f"no finished merge in {target}")
     then = None if since is None else read_note(spark, target, since)
     then = then or TableNote(-1, now.buckets, now.schema, {})
-    changed = {b for b, names in now.folders.items() if names != then.folders.get(b)}
-    return *(_read_buckets(spark, target, "rows", note, changed) for note in (then, now)), now.reached
+    added = {b: [n for n in names if n not in then.folders.get(b, [])] for b, names in now.folders.items()}
+    added = {b: names for b, names in added.items() if names}
+    before = _read_buckets(spark, target, "rows", then, set(added))
+    return before, _read_buckets(spark, target, "rows", replace(now, folders=added)), now.reached
 
 
 def merge_changes(
     spark: SparkSession,
-    changes_path: str,
+    log_path: str,
     target: str,
     reduce: Callable[[DataFrame], DataFrame],
     keys: list[str],
     derive: Callable[[DataFrame], DataFrame] | None = None,
     first_by: Column | None = None,
     buckets: int = BUCKETS,
+    changes_of: Callable[[DataFrame], DataFrame] | None = None,
+    keep_versions: bool = False,
 ) -> set[int]:
     """Merge the changes logged since the last merge; return the buckets written.
 
+    The log holds changes, or rows of any kind that ``changes_of`` turns into
+    changes.
+
     ``reduce`` takes stored rows and changes alike and returns rows of the
     same columns.  ``keys`` deal rows to buckets, so rows that are reduced
     together must agree in them.
@@ -145,8 +160,12 @@ def merge_changes(
     With ``first_by`` a key keeps its first row in that order.  New keys are
     appended beside the bucket's other folders; the bucket is only written anew
     if an earlier row of a known key came late.
+
+    With ``keep_versions`` changes are appended beside the earlier rows of their
+    keys, and ``reduce`` folds them when the table is read.  This suits tables
+    where every merge changes keys in most buckets.
     """
-    log = read_if_there(spark, changes_path)
+    log = read_if_there(spark, log_path)
     if log is None:
         return set()
     note = read_note(spark, target)
@@ -154,7 +173,7 @@ def merge_changes(
     last = fresh.agg(F.max(BATCH_COLUMN)).first()[0]
     if last is None and note is not None:
         return set()
-    changes = reduce(fresh.drop(BATCH_COLUMN))
+    changes = (changes_of or reduce)(fresh.drop(BATCH_COLUMN))
     name = uuid.uuid4().hex
     if note is None:
         note = TableNote(-1, buckets, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in changes.schema.fields), {})
@@ -162,6 +181,14 @@ def merge_changes(
             derive(changes.limit(0)).write.parquet(f"{target}/derived-columns")
         written = _write_buckets(changes, keys, buckets, f"{target}/rows/{name}")
         folders = {b: [name] for b in written}
+    elif keep_versions:
+        written = _write_buckets(changes, keys, note.buckets, f"{target}/rows/{name}")
+        folders = note.folders | {b: [*note.folders.get(b, []), name] for b in written}
+        anew = {b for b in written if len(folders[b]) > MOST_FOLDERS}
+        if anew:
+            rows, name = _read_buckets(spark, target, "rows", replace(note, folders=folders), anew), uuid.uuid4().hex
+            _write_buckets(reduce(rows), keys, note.buckets, f"{target}/rows/{name}")
+            folders |= {b: [name] for b in anew}
     else:
         bucket = F.pmod(F.xxhash64(*keys), F.lit(note.buckets)).cast("int")
         touched = {r[0] for r in changes.select(bucket).distinct().collect()}  # at most all buckets

@@ -9,11 +9,10 @@ their checkpoints on the next run:
    as one unioned stream (one writer for both flows).  Each micro-batch is
    staged (typed rows, duplicates kept; commits that rewrite rows skipped),
    its bad payloads are quarantined, and it is enriched into the wide table
-   by the stored join specification where a chosen table reads that.  Its
-   changes to each table are reduced to a row per key and logged.
-3. After the run, each table's new changes are merged into it (see
-   ``streaming.keyed``): new keys are appended, and only buckets with changed
-   rows are written anew.
+   by the stored join specification where a chosen table reads that.
+3. After the run, the new staged or enriched rows are reduced to a row per key
+   and merged into each table (see ``streaming.keyed``): new keys are appended,
+   and only buckets with changed rows are written anew.
 
 The landed messages, staging, the wide table and the logs keep one folder per
 micro-batch, so a restart adds nothing twice.  Lookups are read when
@@ -296,7 +295,7 @@ class MaintainedTable:
     ``source`` names the rows it follows: ``staged``, ``wide`` (with the
     lookups) or ``seen`` (with the city revision each ride saw as well).
     Those without ``required`` values go to the table's rejects.  ``changes``
-    reduces a micro-batch; the rest is passed to :func:`merge_changes`.
+    reduces new rows; the rest is passed to :func:`merge_changes`.
     """
 
     changes: Callable[[DataFrame], DataFrame]
@@ -306,6 +305,11 @@ class MaintainedTable:
     source: str = "staged"
     derive: Callable[[DataFrame], DataFrame] | None = None
     first_by: Callable[[], F.Column] | None = None
+    keep_versions: bool = False
+
+
+# Where the rows that tables follow are stored.
+SOURCE_TABLES = {"staged": "stg_rides", "wide": "silver_obt"}
 
 
 def _first_seen(key: str, columns: list[str], source: str = "staged") -> MaintainedTable:
@@ -339,7 +343,9 @@ MAINTAINED = {
     "dim_location": MaintainedTable(
         _location_changes, DataFrame.distinct, [LOCATION_KEY], ([LOCATION_KEY], [LOCATION_SEQUENCE]), "wide", _location_history
     ),
-    "ride_current_state": MaintainedTable(_current_state_changes, _current_state_reduce, ["ride_id"], (["ride_id"], [])),
+    "ride_current_state": MaintainedTable(
+        _current_state_changes, _current_state_reduce, ["ride_id"], (["ride_id"], []), keep_versions=True
+    ),
     "passengers_latest": MaintainedTable(_latest_changes, _latest_reduce, ["passenger_id"]),
     "passenger_contact_history": _history("passenger_id", PASSENGER_ATTRIBUTES),
     "driver_rating_history": _history("driver_id", DRIVER_ATTRIBUTES),
@@ -368,7 +374,7 @@ PUBLISHED = {
 def process_batch(
     spark: SparkSession, batch: DataFrame, batch_id: int, inputs: Inputs, layout: LakehouseLayout, tables: list[str]
 ) -> None:
-    """Stage, quarantine and enrich one micro-batch, and log its changes to the chosen tables."""
+    """Stage, quarantine and enrich one micro-batch, and set aside the rows that the chosen tables can't take."""
     messages = batch.where(F.col(FLOW) != SOURCE_BACKFILL).select(*[c.name for c in ENVELOPE_SCHEMA.fields], FLOW)
     back_rows = batch.where(F.col(FLOW) == SOURCE_BACKFILL).select(*[f.name for f in BACKFILL_SCHEMA.fields])
     live_rows = live_rides(messages, keep=(FLOW,)).withColumn("source", F.col(FLOW)).drop(FLOW)
@@ -393,7 +399,8 @@ def process_batch(
         rows = sources[table.source]
         if table.required:
             write_batch(rejects(rows, *table.required), layout.rejects(name), batch_id)
-        write_batch(table.changes(rows), layout.changes(name), batch_id)
+        if table.source not in SOURCE_TABLES:  # revisions may have been replaced by the time of the merge
+            write_batch(table.changes(rows), layout.changes(name), batch_id)
 
     run_concurrently([lambda name=name: log(name) for name in tables if name in MAINTAINED])
 
@@ -419,7 +426,7 @@ def run_model(
 ) -> None:
     """Process every landed message and backfill commit not yet processed, then stop.
 
-    Changes logged by an earlier run that broke off are merged as well.
+    Rows staged by an earlier run that broke off are merged as well.
     """
     chosen = list(["quarantine", *GOLD_TABLES] if tables is None else tables)
     query = (
@@ -433,9 +440,11 @@ def run_model(
 
     def merge(name: str) -> None:
         table = MAINTAINED[name]
+        stored = SOURCE_TABLES.get(table.source)
         merge_changes(
-            spark, layout.changes(name), layout.table(name), table.reduce, table.keys, table.derive,
-            table.first_by and table.first_by(),
+            spark, layout.table(stored) if stored else layout.changes(name), layout.table(name), table.reduce, table.keys,
+            table.derive, table.first_by and table.first_by(), changes_of=table.changes if stored else None,
+            keep_versions=table.keep_versions,
         )
 
     run_concurrently([lambda name=name: merge(name) for name in chosen if name in MAINTAINED])
@@ -454,10 +463,11 @@ def table_rows(spark: SparkSession, layout: LakehouseLayout, name: str) -> DataF
     if name not in MAINTAINED:
         rows = read_table_rows(spark, layout.table(name))
         return rows.select(*QUARANTINE_COLUMNS) if name == "quarantine" else rows
-    df = read_snapshot(spark, layout.table(name))
-    if name == "first_seen_rides":  # counts are only ever appended, so they are summed when read
-        counts = spark.read.parquet(layout.changes(name)).groupBy("ride_id").agg(F.sum("deliveries").alias("deliveries"))
-        return df.join(counts, "ride_id")
+    table = MAINTAINED[name]
+    df = read_snapshot(spark, layout.table(name), table.reduce if table.keep_versions else None)
+    if name == "first_seen_rides":  # a first row stays as it is, so deliveries are counted when read
+        live = table_rows(spark, layout, "stg_rides").where(F.col("source") == SOURCE_LIVE)
+        return df.drop("deliveries").join(live.groupBy("ride_id").agg(F.count("*").alias("deliveries")), "ride_id")
     if name == "fact_rides_keyed":
         # The revision a ride saw never changes, but a late ride may split the version that holds it.
         versions = table_rows(spark, layout, "dim_location_history")

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from fareway.functions.rides import ride_json
 from fareway.plans.staging import STAGE_RIDES_SQL
 from fareway.schemas import RIDE_COLUMNS
-from fareway.streaming.keyed import changed_buckets, read_if_there
-from fareway.streaming.lakehouse import LakehouseLayout
+from fareway.streaming.keyed import COMPRESSION, added_rows, read_if_there
+from fareway.streaming.lakehouse import MAINTAINED, LakehouseLayout
 from fareway.streaming.maintenance import run_weekly
-from fareway.workspace import new_run_dir
+from fareway.workspace import materialize, new_run_dir
 
 
 def state_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -38,14 +38,21 @@ def publish_changes(spark: SparkSession, layout: LakehouseLayout, label: str) ->
     it is noted: a run that broke off writes its messages again in the same
     folder, and repeating a finished one adds nothing.
     """
-    notes = read_if_there(spark, f"{layout.base}/published/notes")
+    published = f"{layout.base}/published"
+    notes = read_if_there(spark, f"{published}/notes")
     since = None if notes is None else notes.agg(F.max("reached")).first()[0]
-    before, after, reached = changed_buckets(spark, layout.table("ride_current_state"), since)
+    stored, added, reached = added_rows(spark, layout.table("ride_current_state"), since)
     if since == reached:
         return
-    state_changes(before, after).write.mode("overwrite").parquet(f"{layout.base}/published/messages/run={label}")
+    # Most rides are new or stay as they are: only the ids of stored rides are compared, not their rows.
+    known = stored.select("ride_id").join(added.select("ride_id"), "ride_id", "left_semi").distinct()
+    known = materialize(known, f"{published}/known/run={label}")
+    fold = MAINTAINED["ride_current_state"].reduce
+    earlier = stored.join(known, "ride_id", "left_semi")
+    changes = state_changes(fold(earlier), fold(earlier.unionByName(added)))
+    changes.write.mode("overwrite").parquet(f"{published}/messages/run={label}", compression=COMPRESSION)
     note = spark.range(1).select(F.lit(reached).cast("long").alias("reached"))
-    note.write.mode("append").parquet(f"{layout.base}/published/notes")
+    note.write.mode("append").parquet(f"{published}/notes")
 
 
 def published_messages(spark: SparkSession, layout: LakehouseLayout) -> DataFrame:

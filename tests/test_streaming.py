@@ -11,7 +11,7 @@ from fareway.plans import model, quality, staging
 from fareway.streaming import city as city_stream
 from fareway.streaming import lakehouse, windows
 from fareway.streaming.appended import combine_small_files, read_table_rows, table_files
-from fareway.streaming.keyed import merge_changes, read_note, read_snapshot, write_batch
+from fareway.streaming.keyed import added_rows, merge_changes, read_note, read_snapshot, write_batch
 from fareway.streaming.lakehouse import EXTRA_TABLES, GOLD_TABLES, KEYED_FACT_TABLES, Inputs, LakehouseLayout
 from fareway.workspace import new_run_dir, stream_path, table_path
 from tests.support import assert_same_rows, duck_connection
@@ -157,6 +157,20 @@ def test_merge_writes_only_changed_buckets(spark):
     assert merge_changes(spark, f"{base}/log", f"{base}/t", _sums, ["k"]) == set()
 
 
+def test_versions_are_kept_and_folded_when_read(spark, monkeypatch):
+    base = new_run_dir(spark, "test-versions")
+    monkeypatch.setattr("fareway.streaming.keyed.MOST_FOLDERS", 2)
+    want = {"a": 0, "b": 0}
+    for batch, folders in enumerate([1, 2, 1, 2]):  # the third merge folds what is stored
+        _log(spark, base, batch, [("a", 1), ("a", 2), ("b", batch)])
+        merge_changes(spark, f"{base}/log", f"{base}/t", _sums, ["k"], buckets=1, keep_versions=True)
+        want = {"a": want["a"] + 3, "b": want["b"] + batch}
+        assert {r.k: r.n for r in read_snapshot(spark, f"{base}/t", _sums).collect()} == want
+        assert len(read_note(spark, f"{base}/t").folders[0]) == folders
+    _, added, reached = added_rows(spark, f"{base}/t", 2)
+    assert sorted(map(tuple, added.collect())) == [("a", 3), ("b", 3)] and reached == 3
+
+
 def test_first_rows_are_appended_until_an_earlier_one_comes(spark, monkeypatch):
     base = new_run_dir(spark, "test-first")
     first = lambda rows: rows.groupBy("k").agg(F.min("n").alias("n"))
