@@ -1,4 +1,4 @@
-"""Ranked reports."""
+"""Ranked reports, rows without repeats, and digests to compare rows by."""
 
 from __future__ import annotations
 
@@ -21,3 +21,13 @@ def batch_dedup(df: DataFrame, keys: list[str], order_by: list[Column] | None =
         F.min_by(F.struct(*[F.col(c) for c in df.columns]), F.struct(*order_by)).alias("_row")
     )
     return picked.select("_row.*")
+
+
+def row_digest(columns: list[str]) -> Column:
+    """128 bits of a row's values: equal for equal rows, nulls included.
+
+    Among a billion different rows, the chance that any two agree is about 1 in 10^20.
+    """
+    # Hashes pass over nulls, so each value comes with whether it is there.
+    values = [x for c in columns for x in (F.col(c), F.col(c).isNull())]
+    return F.struct(F.xxhash64(F.lit(0), *values).alias("a"), F.xxhash64(F.lit(1), *reversed(values)).alias("b"))

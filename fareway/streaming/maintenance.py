@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareway.functions.timeparts import utc_date
+from fareway.operators.relational import row_digest
 from fareway.plans import model
 from fareway.plans.quality import PAYLOAD_QUARANTINE_SQL
 from fareway.plans.staging import STAGE_RIDES_SQL
@@ -36,13 +37,14 @@ DERIVED = {
 def compare_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     """Row counts of two tables with the same columns, and the rows only one of them holds.
 
-    Repeated rows count as often as they occur; nulls are equal.
+    Repeated rows count as often as they occur; nulls are equal.  Rows are
+    compared by their digests, so that only those are shuffled.
     """
-    columns = before.columns
-    both = before.withColumn("_old", F.lit(1)).withColumn("_new", F.lit(0)).unionByName(
-        after.select(*columns).withColumn("_old", F.lit(0)).withColumn("_new", F.lit(1))
+    digest = row_digest(before.columns).alias("_row")
+    both = before.select(digest, F.lit(1).alias("_old"), F.lit(0).alias("_new")).unionByName(
+        after.select(digest, F.lit(0).alias("_old"), F.lit(1).alias("_new"))
     )
-    per_row = both.groupBy(*columns).agg(F.sum("_old").alias("_old"), F.sum("_new").alias("_new"))
+    per_row = both.groupBy("_row.a", "_row.b").agg(F.sum("_old").alias("_old"), F.sum("_new").alias("_new"))
     total = {"rows_before": F.sum("_old"), "rows_after": F.sum("_new"), "rows_changed": F.sum(F.abs(F.col("_old") - F.col("_new")))}
     return per_row.agg(*[F.coalesce(v, F.lit(0)).cast("bigint").alias(k) for k, v in total.items()])
 

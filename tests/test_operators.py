@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from fareway.operators.joins import JoinStep, split_select_list, wide_table
 from fareway.operators.neighbours import with_neighbour, with_running_sum
 from fareway.operators.overlaps import overlapping_pairs
+from fareway.operators.relational import row_digest
 from fareway.operators.scd import scd1, scd2
+from fareway.streaming.maintenance import compare_rows
 
 BASE = dt.datetime(2026, 1, 1)
 
@@ -130,3 +132,12 @@ def test_overlapping_pairs_equal_brute_force(spark):
         for n, a in enumerate(good) for b in good[n + 1:] if a[0] == b[0] and b[2] < a[3]
     ]
     assert len(want) > 1000 and sorted(map(tuple, got)) == sorted(want)
+
+
+def test_rows_are_compared_by_digests_without_shuffling_their_texts(spark):
+    rows = [("a", None, 0.0), (None, "a", 0.0), ("a", "a", None), ("a", "a", None), (None, None, -0.0)]
+    before, after = (spark.createDataFrame(r, "x string, y string, z double") for r in (rows, [*rows[1:], (None, None, 1.0)]))
+    assert tuple(compare_rows(before, before).first()) == (5, 5, 0)
+    assert tuple(compare_rows(before, after).first()) == (5, 5, 2)
+    digests = before.select(row_digest(before.columns).alias("d")).distinct()
+    assert digests.count() == 4 and {f.dataType.simpleString() for f in digests.schema["d"].dataType} == {"bigint"}
