@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareway.streaming.keyed import BATCH_COLUMN, batch_folder, read_if_there, write_batch
+from fareway.streaming.keyed import BATCH_COLUMN, COMPRESSION, batch_folder, read_if_there, write_batch
 
 COMBINED_FILE_BYTES = 256 << 20
 # A table is left as it is while it has at most one file for this many bytes, and one more.
@@ -78,7 +78,8 @@ def combine_small_files(spark: SparkSession, path: str) -> bool:
     parts[-1] = parts[-1].where(F.col(BATCH_COLUMN) <= reached)
     rows = reduce(DataFrame.unionByName, [part.drop(BATCH_COLUMN) for part in parts])
     folder = uuid.uuid4().hex
-    rows.repartition(1 + size // COMBINED_FILE_BYTES).write.parquet(f"{path}-combined/{folder}")
+    # Each task reads several small files and writes a large one; no row is shuffled.
+    rows.coalesce(1 + size // COMBINED_FILE_BYTES).write.parquet(f"{path}-combined/{folder}", compression=COMPRESSION)
     note = spark.range(1).select(F.lit(reached).cast("long").alias("reached"), F.lit(folder).alias("folder"))
     note.write.mode("append").parquet(f"{path}-combined/notes")
     return True
