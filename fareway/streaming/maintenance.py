@@ -16,6 +16,7 @@ from fareway.plans.staging import STAGE_RIDES_SQL
 from fareway.plans.tables import refresh_lookups_into
 from fareway.schemas import LOOKUP_TABLES
 from fareway.streaming.appended import combine_small_files, table_files
+from fareway.streaming.keyed import COMPRESSION
 from fareway.streaming.lakehouse import (
     LANDED, Inputs, LakehouseLayout, reset_derived, run_lakehouse, run_model, table_rows, use_derived,
 )
@@ -108,7 +109,7 @@ def run_weekly(
     weeks = set()
     for name, arrival in arrivals.items():
         rows = read_table(spark, root, name).withColumn("week", F.trunc(utc_date(arrival), "week"))
-        rows.write.mode("overwrite").partitionBy("week").parquet(f"{base}/arrivals/{name}")
+        rows.write.mode("overwrite").partitionBy("week").parquet(f"{base}/arrivals/{name}", compression=COMPRESSION)
         weeks |= {r.week for r in spark.read.parquet(f"{base}/arrivals/{name}").select("week").distinct().collect()}
     for week in sorted(weeks):
         refresh_lookups_into(spark, root, f"{base}/lookups").collect()
