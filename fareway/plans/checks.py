@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareway.functions.payload import read_timestamps
+from fareway.operators.relational import row_digest
 from fareway.plans.model import (
     LOCATION_KEY,
     build_wide_table,
@@ -91,13 +92,14 @@ GOLD_KEYS = {
 def damaged_keys(stored: DataFrame, expected: DataFrame, keys: list[str]) -> DataFrame:
     """Keys that a stored table lacks, shouldn't have, repeats or holds with other values than ``expected``.
 
-    ``expected`` has one row for each key.  Nulls are equal.  Each damaged key
+    ``expected`` has one row for each key.  Nulls are equal.  The other columns
+    are compared by their digests, so that only those are shuffled.  Each damaged key
     comes as text by column, with its number of stored rows and of rows that
     differ, and whether it is missing or unexpected.
     """
     rest = [c for c in expected.columns if c not in keys]
-    have = stored.select(*[F.col(k).alias(f"_{k}") for k in keys], F.struct(*rest).alias("_have"))
-    want = expected.select(*keys, F.struct(*rest).alias("_want"))
+    have = stored.select(*[F.col(k).alias(f"_{k}") for k in keys], row_digest(rest).alias("_have"))
+    want = expected.select(*keys, row_digest(rest).alias("_want"))
     same_key = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
     both = want.join(have, same_key, "full")
     per_key = both.groupBy(*[F.coalesce(k, f"_{k}").alias(k) for k in keys]).agg(
