@@ -39,8 +39,9 @@ QUARANTINE_COLUMNS = ["partition", "offset", "timestamp", "reason"]
 
 def quarantine_frame(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Messages whose payload is not a usable ride, with the first reason and the columns ``keep``."""
-    flagged = messages.withColumn("reason", quarantine_reason("value")).select(*QUARANTINE_COLUMNS, *keep)
-    return flagged.where(F.col("reason").isNotNull())
+    # The filter stays above the generator, so a payload is parsed once and not again for its reason.
+    flagged = messages.select("*", F.explode_outer(F.array(quarantine_reason("value"))).alias("reason"))
+    return flagged.select(*QUARANTINE_COLUMNS, *keep).where(F.col("reason").isNotNull())
 
 
 def payload_quarantine(spark: SparkSession, root: str) -> DataFrame:
