@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
@@ -89,6 +90,18 @@ def _read_buckets(spark: SparkSession, target: str, part: str, note: TableNote,
     return spark.read.parquet(*paths)
 
 
+@contextmanager
+def unsorted_buckets(spark: SparkSession) -> Iterator[None]:
+    """Let tasks keep a file open for every bucket meanwhile, instead of sorting (and spilling) their rows by bucket."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, max(int(before), BUCKETS))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _write_buckets(df: DataFrame, keys: list[str], buckets: int, path: str) -> set[int]:
     """Write rows by bucket; return the buckets written."""
     bucketed = df.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
@@ -194,8 +207,9 @@ def merge_changes(
         touched = {r[0] for r in changes.select(bucket).distinct().collect()}  # at most all buckets
         folders, anew = dict(note.folders), touched
         if first_by is not None:
-            stored = _read_buckets(spark, target, "rows", note, touched)
-            known = stored.select(*keys, first_by.alias("_known"))
+            stored = _read_buckets(spark, target, "rows", note, touched).select(*keys, first_by.alias("_known"))
+            # Few changes are sent to the stored keys, so that these need not be shuffled.
+            known = stored.join(changes.select(*keys), keys, "left_semi")
             added = changes.join(known, keys, "left").where(F.col("_known").isNull() | (first_by < F.col("_known")))
             added = added.withColumn("_late", F.col("_known").isNotNull()).drop("_known")
             touched = _write_buckets(added, keys, note.buckets, f"{target}/rows/{name}")
@@ -203,13 +217,16 @@ def merge_changes(
             late = spark.read.parquet(f"{target}/rows/{name}").where("_late") if touched else None
             anew = {r[0] for r in late.select(BUCKET).distinct().collect()} if touched else set()
             anew |= {b for b in touched if len(folders[b]) > MOST_FOLDERS}
-            rows = _read_buckets(spark, target, "rows", replace(note, folders=folders), anew)
+            if anew:  # a key has one stored row, so rows that an earlier one replaces are left out and nothing is reduced
+                rows = _read_buckets(spark, target, "rows", note, anew).join(late.select(*keys), keys, "left_anti")
+                new = _read_buckets(spark, target, "rows", replace(note, folders={b: [name] for b in anew}))
+                rows = new.unionByName(rows)
         else:
             rows = _read_buckets(spark, target, "rows", note, touched)
-            rows = rows.unionByName(changes.select(*rows.columns))
+            rows = reduce(rows.unionByName(changes.select(*rows.columns)))
         if anew:
             name = uuid.uuid4().hex
-            _write_buckets(reduce(rows), keys, note.buckets, f"{target}/rows/{name}")
+            _write_buckets(rows, keys, note.buckets, f"{target}/rows/{name}")
             folders |= {b: [name] for b in anew}
         written = touched | anew
     # Batches without any change leave no number; the next one has a higher one.

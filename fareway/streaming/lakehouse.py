@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from fareway.functions.payload import decode_payload
 from fareway.operators.joins import read_spec, wide_table
-from fareway.operators.scd import pick_by_key, rejects, scd2, valid_rows
+from fareway.operators.scd import pick_by_key, pick_by_rare_key, rejects, scd2, valid_rows
 from fareway.plans.model import (
     BOOKING_COLUMNS,
     DRIVER_COLUMNS,
@@ -51,7 +51,9 @@ from fareway.plans.staging import (
 )
 from fareway.schemas import BACKFILL_SCHEMA, ENVELOPE_SCHEMA, LOOKUP_TABLES, REPAIRED_SCHEMA, RIDE_COLUMNS
 from fareway.streaming.appended import read_table_rows, write_batch_once
-from fareway.streaming.keyed import merge_changes, read_batch, read_if_there, read_snapshot, write_batch
+from fareway.streaming.keyed import (
+    merge_changes, read_batch, read_if_there, read_snapshot, unsorted_buckets, write_batch,
+)
 from fareway.streaming.sources import change_feed_stream, topic_stream
 from fareway.workspace import new_run_dir, stream_path, table_path
 
@@ -208,7 +210,7 @@ def landed_and_backfill(spark: SparkSession, inputs: Inputs, layout: LakehouseLa
 def _current_state_changes(staged: DataFrame) -> DataFrame:
     """Per ride, the micro-batch's last row and row count."""
     rows = valid_rows(staged, ["ride_id"])
-    return pick_by_key(rows, ["ride_id"], _CURRENT_COLUMNS, arrival_order(), True, "deliveries")
+    return pick_by_rare_key(rows, ["ride_id"], _CURRENT_COLUMNS, arrival_order(), True, "deliveries")
 
 
 _CURRENT_COLUMNS = RIDE_COLUMNS + ["arrival", "source", "partition", "offset"]
@@ -315,9 +317,10 @@ SOURCE_TABLES = {"staged": "stg_rides", "wide": "silver_obt"}
 def _first_seen(key: str, columns: list[str], source: str = "staged") -> MaintainedTable:
     """A table of each key's first row in arrival order."""
     kept = list(dict.fromkeys([key, *columns, "arrival", "source", "partition", "offset", "ride_id"]))
+    pick = pick_by_rare_key if key == "ride_id" and source in SOURCE_TABLES else pick_by_key  # most rides arrive once
 
     def first(rows: DataFrame) -> DataFrame:
-        return pick_by_key(rows, [key], kept, first_arrival_order(), last=False)
+        return pick(rows, [key], kept, first_arrival_order(), last=False)
 
     return MaintainedTable(
         lambda rows: first(valid_rows(rows, [key])), first, [key], ([key], []), source, first_by=first_arrival_order
@@ -447,7 +450,8 @@ def run_model(
             keep_versions=table.keep_versions,
         )
 
-    run_concurrently([lambda name=name: merge(name) for name in chosen if name in MAINTAINED])
+    with unsorted_buckets(spark):
+        run_concurrently([lambda name=name: merge(name) for name in chosen if name in MAINTAINED])
 
 
 def run_lakehouse(

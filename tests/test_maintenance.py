@@ -58,8 +58,7 @@ def test_rebuild_restores_damaged_tables(spark, root):
     assert set(audit("before").values()) == {(0, 0, 0, 0)}
     # Damage made up for the test: three drivers stored twice.
     rows = lakehouse.read_snapshot(spark, layout.table("dim_drivers"))
-    files = rows.inputFiles()
-    rows.where(F.input_file_name() == files[0]).limit(3).write.mode("append").parquet(files[0].rsplit("/", 1)[0])
+    rows.limit(3).write.mode("append").parquet(rows.inputFiles()[0].rsplit("/", 1)[0])
     assert audit("after") == dict.fromkeys(checks.GOLD_KEYS, (0, 0, 0, 0)) | {"dim_drivers": (0, 0, 3, 0)}
     assert spark.read.parquet(f"{folder}/after/dim_drivers").where("key['driver_id'] is not null and stored_rows = 2").count() == 3
 

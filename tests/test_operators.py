@@ -12,7 +12,7 @@ from fareway.operators.joins import JoinStep, split_select_list, wide_table
 from fareway.operators.neighbours import with_neighbour, with_running_sum
 from fareway.operators.overlaps import overlapping_pairs
 from fareway.operators.relational import row_digest
-from fareway.operators.scd import scd1, scd2
+from fareway.operators.scd import pick_by_key, pick_by_rare_key, scd1, scd2
 from fareway.streaming.maintenance import compare_rows
 
 BASE = dt.datetime(2026, 1, 1)
@@ -98,6 +98,16 @@ def test_scd1_first_and_last(spark):
     assert last == {"k": None, "j": "z"} and first == {"k": "a", "j": "z"}
 
 
+def test_rare_keys_are_picked_without_moving_lone_rows(spark, monkeypatch):
+    rows = spark.range(3000).selectExpr("concat('k', id % 2900) k", "id n", "if(id % 7 = 0, null, repeat('x', 50)) text")
+    for bits in (1 << 25, 1 << 8):  # the small filter is hit by many keys that don't repeat
+        monkeypatch.setattr("fareway.operators.scd._FILTER_BITS", bits)
+        for last in (True, False):
+            want, got = (f(rows, ["k"], ["k", "n", "text"], F.col("n"), last, "rows") for f in (pick_by_key, pick_by_rare_key))
+            assert got.columns == want.columns and sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert pick_by_rare_key(rows.limit(0), ["k"], ["k", "n"], F.col("n"), True).count() == 0
+
+
 def test_select_list_split():
     assert split_select_list("a.x AS y, coalesce(b, 'p,q') AS z, c") == ["a.x AS y", "coalesce(b, 'p,q') AS z", "c"]
 

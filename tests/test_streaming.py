@@ -191,6 +191,22 @@ def test_first_rows_are_appended_until_an_earlier_one_comes(spark, monkeypatch):
     assert merge(5, [("f", 9)]) == ({"a": 5, "b": 1, "c": 6, "d": 8, "e": 9, "f": 9}, 1)
 
 
+def test_an_earlier_row_replaces_a_first_row_without_reducing_its_bucket(spark):
+    base, reduced = new_run_dir(spark, "test-earlier"), []
+
+    def merge(batch, rows):
+        _log(spark, base, batch, rows)
+        merge_changes(
+            spark, f"{base}/log", f"{base}/t", lambda stored: reduced.append(batch) or stored, ["k"],
+            first_by=F.struct("n"), buckets=1, changes_of=lambda new: new.groupBy("k").agg(F.min("n").alias("n")),
+        )
+        return sorted(map(tuple, read_snapshot(spark, f"{base}/t").collect()))
+
+    assert merge(0, [("a", 5), ("b", 5), ("b", 6)]) == [("a", 5), ("b", 5)]
+    assert merge(1, [("b", 2), ("b", 1), ("c", 7)]) == [("a", 5), ("b", 1), ("c", 7)]
+    assert reduced == []
+
+
 def test_history_derives_only_changed_buckets(spark):
     base = new_run_dir(spark, "test-history")
     chain = lambda rows: rows.groupBy("k").agg(F.sort_array(F.collect_list("n")).alias("all"))
