rebuild_derived_tables: parse each payload once to find why it is unusable

Symptom: Setting unusable messages aside was the most expensive step of every lakehouse run, and a rebuild does it twice.
Evidence: The plan parsed a payload's JSON in 29 places, as each use of its fields parsed the text again. The two quarantine jobs took 20.6 CPU seconds for 12,991 messages each.
Fix: The fields are parsed once per message and handed to the rule that finds the reason.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 3734 -> 3196 s, shuffle 1.28 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 18.25 -> 14.86 GB, longest task 56 -> 33 s, peak JVM execution memory of a task 77 -> 77 MB; at 6 GB of input CPU 16814 -> 11614 s, shuffle 8.18 -> 8.18 GB, spill 0.00 -> 0.00 GB, read 109.32 -> 88.80 GB, longest task 86 -> 32 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 4208 -> 2898 s, shuffle 1.27 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 18.21 -> 14.83 GB, longest task 59 -> 19 s, peak JVM execution memory of a task 77 -> 77 MB.

@@ -89,13 +89,19 @@ def _object_fields(parts: Column, text: Column) -> Column:
     return F.when((F.size(parts) == 2) & closed & F.is_valid_utf8(text), single)
 
 
-def json_fields(text: Column | str) -> Column:
+def json_fields(text: Column | str, parts: Column | None = None) -> Column:
     """The fields of a text that is exactly one JSON object, as a map from name to variant; else null.
 
-    Of a repeated name the last value counts.
+    Of a repeated name the last value counts.  ``parts`` is the parsed text, where it is there already.
     """
     col = F.col(text) if isinstance(text, str) else text
-    return _object_fields(_field_maps(col), col)
+    return _object_fields(_field_maps(col) if parts is None else parts, col)
+
+
+def with_json_fields(df: DataFrame, text: Column, out: str) -> DataFrame:
+    """Add ``out``: the :func:`json_fields` of a text, which is parsed once however often they are used."""
+    parsed = df.select("*", F.explode_outer(F.array(_field_maps(text))).alias("_parts"))
+    return parsed.withColumn(out, json_fields(text, F.col("_parts"))).drop("_parts")
 
 
 # The 26 letters whose case is ignored in field names.
@@ -216,18 +222,19 @@ def _fits_kind(json_type: Column, kind: Column) -> Column:
     )
 
 
-def quarantine_reason(value: Column | str) -> Column:
+def quarantine_reason(value: Column | str, fields: Column | None = None) -> Column:
     """Why a binary message value is not a usable ride, or null when it is.
 
     The first true reason wins, in the order of ``QUARANTINE_REASONS``.  The
     payload's top level is read once as a map of field name to value, and
     one higher-order check walks its entries, so the expression stays small
     whatever the number of ride fields.  Of a repeated field the last value
-    counts, as in staging.
+    counts, as in staging.  ``fields`` are the payload's :func:`json_fields`,
+    where they are there already.
     """
     raw = F.col(value) if isinstance(value, str) else value
     text = decode_payload(raw)
-    fields = json_fields(text)
+    fields = json_fields(text) if fields is None else fields
     names = F.array(*[F.lit(n) for n, _ in RIDE_FIELDS])
     kinds = F.create_map(*[x for n, t in RIDE_FIELDS for x in (F.lit(n), F.lit(_kind(t)))])
     missing = F.size(F.array_except(names, F.map_keys(fields))) > 0

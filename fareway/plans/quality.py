@@ -11,6 +11,7 @@ from fareway.functions.payload import (
     parse_ride_payloads,
     quarantine_reason,
     read_timestamp,
+    with_json_fields,
 )
 from fareway.functions.timeparts import bucket_of, seconds_between
 from fareway.operators.overlaps import overlapping_pairs
@@ -39,8 +40,9 @@ QUARANTINE_COLUMNS = ["partition", "offset", "timestamp", "reason"]
 
 def quarantine_frame(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Messages whose payload is not a usable ride, with the first reason and the columns ``keep``."""
-    # The filter stays above the generator, so a payload is parsed once and not again for its reason.
-    flagged = messages.select("*", F.explode_outer(F.array(quarantine_reason("value"))).alias("reason"))
+    parsed = with_json_fields(messages, decode_payload("value"), "_fields")
+    # The filter stays above the generator, so the reason isn't worked out again for it.
+    flagged = parsed.select("*", F.explode_outer(F.array(quarantine_reason("value", F.col("_fields")))).alias("reason"))
     return flagged.select(*QUARANTINE_COLUMNS, *keep).where(F.col("reason").isNotNull())
 
 

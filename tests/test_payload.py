@@ -83,3 +83,9 @@ def test_a_payload_is_parsed_once_for_a_filtered_column(messages):
     rides = parse_ride_payloads(texts, "t", names=["booking_timestamp"]).where("length(booking_timestamp) > 3")
     plan = rides._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json(") == 1 and "ride_id" not in plan
+
+
+def test_a_payload_is_parsed_once_for_its_reason(messages):
+    plan = quarantine_frame(messages)._jdf.queryExecution().executedPlan().toString()
+    # Texts that are no object are read once more in each of the two parts of valid_json.
+    assert plan.count("from_json(") == 3
