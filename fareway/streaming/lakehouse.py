@@ -396,16 +396,25 @@ def process_batch(
     if "seen" in needed:
         seen = with_city_revision(wide, spark.read.parquet(inputs.revisions_path))
         sources["seen"] = seen.withColumn("revised_at", F.col("_v.updated_at"))
+    chosen = {n: MAINTAINED[n] for n in tables if n in MAINTAINED}
+
+    def set_aside(source: str, columns: set[str]) -> None:
+        write_batch(rejects(sources[source], sorted(columns)), layout.rejects(source), batch_id)
+        rejected[source] = read_batch(spark, layout.rejects(source), batch_id)
 
     def log(name: str) -> None:
-        table = MAINTAINED[name]
-        rows = sources[table.source]
+        table = chosen[name]
         if table.required:
-            write_batch(rejects(rows, *table.required), layout.rejects(name), batch_id)
+            write_batch(rejects(rejected[table.source], *table.required), layout.rejects(name), batch_id)
         if table.source not in SOURCE_TABLES:  # revisions may have been replaced by the time of the merge
-            write_batch(table.changes(rows), layout.changes(name), batch_id)
-
-    run_concurrently([lambda name=name: log(name) for name in tables if name in MAINTAINED])
+            write_batch(table.changes(sources[table.source]), layout.changes(name), batch_id)
+
+    # Where several tables follow the same rows, one pass finds the few that any of them rejects.
+    rejected = dict(sources)
+    required = {s: [t.required for t in chosen.values() if t.source == s and t.required] for s in needed}
+    shared = {s: {c for keys, sequence in r for c in [*keys, *sequence]} for s, r in required.items() if len(r) > 1}
+    run_concurrently([lambda s=s, columns=columns: set_aside(s, columns) for s, columns in shared.items()])
+    run_concurrently([lambda name=name: log(name) for name in chosen])
 
 
 def run_concurrently(updates: list, workers: int = 8) -> None:

@@ -58,6 +58,19 @@ def test_null_keys_go_to_rejects(spark, full_run):
     assert rejected.count() == staged.where(F.col("passenger_id").isNull()).count()
 
 
+def test_one_pass_finds_the_rows_that_tables_reject(spark, root, monkeypatch):
+    passes, layout = [], LakehouseLayout(new_run_dir(spark, "test-rejects"))
+    find = lakehouse.rejects
+    monkeypatch.setattr(lakehouse, "rejects", lambda rows, *cols: passes.append(rows.inputFiles()[0]) or find(rows, *cols))
+    lakehouse.run_lakehouse(spark, Inputs.from_folder(root), layout, ["dim_passengers", "dim_drivers", "dim_booking"])
+    assert sum("/stg_rides/" in path for path in passes) == 1
+    staged = read_table_rows(spark, layout.table("stg_rides"))
+    for name, key in [("dim_passengers", "passenger_id"), ("dim_drivers", "driver_id"), ("dim_booking", "ride_id")]:
+        rejected = read_table_rows(spark, layout.rejects(name))
+        assert rejected.exceptAll(staged.where(F.col(key).isNull())).count() == 0
+        assert rejected.count() == staged.where(F.col(key).isNull()).count() > 0
+
+
 def test_restart_adds_nothing(spark, root, full_run):
     before = {n: lakehouse.table_rows(spark, full_run, n).count() for n in ["rides_raw", "stg_rides", *GOLD_TABLES]}
     lakehouse.run_lakehouse(spark, Inputs.from_folder(root), full_run, ALL_TABLES)
