weekly_lakehouse_runs: work out a run's changes once when merging them

Symptom: Every weekly run read its new staged rows up to ten times for each ride table, though it stores them once.
Evidence: The changes were worked out once to find the buckets to look at, once to find known keys and once to write them, in three scans each. Another job per table only looked for the newest micro-batch. Jobs over the staged rows and the wide table read 81,632 rows in 335 stages in five weekly runs over 1,302 messages and the backfill.
Fix: The keys of the new rows say which stored keys to look at, so the changes are worked out only to be written. The run passes on the number of its last micro-batch.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2922 -> 2727 s, shuffle 1.61 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 10.14 -> 8.07 GB, longest task 32 -> 14 s, peak JVM execution memory of a task 206 -> 206 MB; at 6 GB of input CPU 10817 -> 7447 s, shuffle 10.76 -> 10.38 GB, spill 0.00 -> 0.00 GB, read 58.04 -> 46.04 GB, longest task 81 -> 29 s, peak JVM execution memory of a task 344 -> 344 MB; with hot keys, at 1 GB of input CPU 3317 -> 2448 s, shuffle 1.60 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 10.13 -> 8.05 GB, longest task 33 -> 10 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -156,11 +156,13 @@ def merge_changes(
     buckets: int = BUCKETS,
     changes_of: Callable[[DataFrame], DataFrame] | None = None,
     keep_versions: bool = False,
+    newest: int | None = None,
 ) -> set[int]:
     """Merge the changes logged since the last merge; return the buckets written.
 
-    The log holds changes, or rows of any kind that ``changes_of`` turns into
-    changes.
+    The log holds changes, or rows of any kind with the ``keys`` that
+    ``changes_of`` turns into changes.  ``newest`` is its newest micro-batch,
+    where that is known; the log is searched for it otherwise.
 
     ``reduce`` takes stored rows and changes alike and returns rows of the
     same columns.  ``keys`` deal rows to buckets, so rows that are reduced
@@ -183,8 +185,8 @@ def merge_changes(
         return set()
     note = read_note(spark, target)
     fresh = log if note is None else log.where(F.col(BATCH_COLUMN) > note.reached)
-    last = fresh.agg(F.max(BATCH_COLUMN)).first()[0]
-    if last is None and note is not None:
+    last = fresh.agg(F.max(BATCH_COLUMN)).first()[0] if newest is None else newest
+    if note is not None and (last is None or last <= note.reached):
         return set()
     changes = (changes_of or reduce)(fresh.drop(BATCH_COLUMN))
     name = uuid.uuid4().hex
@@ -203,13 +205,15 @@ def merge_changes(
             _write_buckets(reduce(rows), keys, note.buckets, f"{target}/rows/{name}")
             folders |= {b: [name] for b in anew}
     else:
+        # The keys of the log's rows say which stored keys to look at, so the changes are worked out only once.
+        logged = changes if first_by is None else fresh.select(*keys).dropna()
         bucket = F.pmod(F.xxhash64(*keys), F.lit(note.buckets)).cast("int")
-        touched = {r[0] for r in changes.select(bucket).distinct().collect()}  # at most all buckets
+        touched = {r[0] for r in logged.select(bucket).distinct().collect()}  # at most all buckets
         folders, anew = dict(note.folders), touched
         if first_by is not None:
             stored = _read_buckets(spark, target, "rows", note, touched).select(*keys, first_by.alias("_known"))
             # Few changes are sent to the stored keys, so that these need not be shuffled.
-            known = stored.join(changes.select(*keys), keys, "left_semi")
+            known = stored.join(logged.distinct(), keys, "left_semi")
             added = changes.join(known, keys, "left").where(F.col("_known").isNull() | (first_by < F.col("_known")))
             added = added.withColumn("_late", F.col("_known").isNotNull()).drop("_known")
             touched = _write_buckets(added, keys, note.buckets, f"{target}/rows/{name}")

@@ -441,9 +441,15 @@ def run_model(
     Rows staged by an earlier run that broke off are merged as well.
     """
     chosen = list(["quarantine", *GOLD_TABLES] if tables is None else tables)
+    processed: list[int] = []
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        process_batch(spark, batch, batch_id, inputs, layout, chosen)
+        processed.append(batch_id)
+
     query = (
         landed_and_backfill(spark, inputs, layout)
-        .writeStream.foreachBatch(lambda df, bid: process_batch(spark, df, bid, inputs, layout, chosen))
+        .writeStream.foreachBatch(process)
         .option("checkpointLocation", layout.checkpoint("model"))
         .trigger(availableNow=True)
         .start()
@@ -456,7 +462,7 @@ def run_model(
         merge_changes(
             spark, layout.table(stored) if stored else layout.changes(name), layout.table(name), table.reduce, table.keys,
             table.derive, table.first_by and table.first_by(), changes_of=table.changes if stored else None,
-            keep_versions=table.keep_versions,
+            keep_versions=table.keep_versions, newest=max(processed, default=None),
         )
 
     with unsorted_buckets(spark):

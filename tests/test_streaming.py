@@ -4,12 +4,13 @@ independent of how the input is split into micro-batches."""
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareway.plans import city as city_plans
 from fareway.plans import model, quality, staging
 from fareway.streaming import city as city_stream
-from fareway.streaming import lakehouse, windows
+from fareway.streaming import keyed, lakehouse, windows
 from fareway.streaming.appended import combine_small_files, read_table_rows, table_files
 from fareway.streaming.keyed import added_rows, merge_changes, read_note, read_snapshot, write_batch
 from fareway.streaming.lakehouse import EXTRA_TABLES, GOLD_TABLES, KEYED_FACT_TABLES, Inputs, LakehouseLayout
@@ -220,6 +221,26 @@ def test_an_earlier_row_replaces_a_first_row_without_reducing_its_bucket(spark):
     assert reduced == []
 
 
+def test_new_rows_are_reduced_once_to_append_them(spark, monkeypatch):
+    base, plans = new_run_dir(spark, "test-once"), []
+    write = keyed._write_buckets
+
+    def watched(df, *args):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return write(df, *args)
+
+    monkeypatch.setattr(keyed, "_write_buckets", watched)
+    for batch, rows in enumerate([[("a", 5), ("b", 5)], [("a", 4), ("c", 6), (None, 7)], []]):
+        _log(spark, base, batch, rows)
+        merge_changes(
+            spark, f"{base}/log", f"{base}/t", DataFrame.distinct, ["k"], first_by=F.struct("n"), buckets=2,
+            changes_of=lambda new: new.where("k is not null and n <> 99"), newest=batch,
+        )
+        assert read_note(spark, f"{base}/t").reached == batch
+    assert plans[1].count("= 99") == 1
+    assert sorted(map(tuple, read_snapshot(spark, f"{base}/t").select("k", "n").collect())) == [("a", 4), ("b", 5), ("c", 6)]
+
+
 def test_history_derives_only_changed_buckets(spark):
     base = new_run_dir(spark, "test-history")
     chain = lambda rows: rows.groupBy("k").agg(F.sort_array(F.collect_list("n")).alias("all"))
