compact_stored_tables: list a table's files once before combining them

Symptom: Compaction went over every row of a table four times just to learn its files and its newest micro-batch.
Evidence: The report and the combining each listed the same files, and a further scan looked for the newest micro-batch. Combining the three append-only tables that five weekly runs left (5,309 rows) read 37,172 rows in 85 stages.
Fix: One listing gives the files, their size and the newest micro-batch, and the report hands it on. A table that needs no combining isn't listed again.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 3612 -> 3521 s, shuffle 1.84 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 15.87 -> 13.81 GB, longest task 36 -> 36 s, peak JVM execution memory of a task 206 -> 206 MB; at 6 GB of input CPU 13851 -> 10804 s, shuffle 12.14 -> 11.76 GB, spill 0.00 -> 0.00 GB, read 86.75 -> 74.78 GB, longest task 89 -> 55 s, peak JVM execution memory of a task 344 -> 344 MB; with hot keys, at 1 GB of input CPU 3936 -> 2984 s, shuffle 1.83 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 15.85 -> 13.79 GB, longest task 39 -> 31 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -52,28 +53,37 @@ def read_table_rows(spark: SparkSession, path: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [part.drop(BATCH_COLUMN) for part in _parts(spark, path)[0]])
 
 
-def table_files(spark: SparkSession, path: str) -> tuple[int, int]:
-    """How many data files with rows a per-batch table is read from, and their size in bytes."""
+class TableFiles(NamedTuple):
+    """How many data files with rows a per-batch table is read from, their size in bytes, and their newest batch."""
+
+    files: int
+    size: int
+    newest: int
+
+
+def table_files(spark: SparkSession, path: str) -> TableFiles:
+    """The files that a per-batch table is read from."""
+    parts, newest = _parts(spark, path)
     count, size = 0, 0
-    for part in _parts(spark, path)[0]:
-        files = part.select("_metadata.file_path", "_metadata.file_size").distinct()
-        found = files.agg(F.count("*"), F.coalesce(F.sum("file_size"), F.lit(0))).first()
-        count, size = count + found[0], size + found[1]
-    return count, size
+    for part in parts:
+        batch = F.col(BATCH_COLUMN) if BATCH_COLUMN in part.columns else F.lit(newest)
+        files = part.select("_metadata.file_path", "_metadata.file_size", batch.alias("_batch")).distinct()
+        found = files.agg(F.count("*"), F.coalesce(F.sum("file_size"), F.lit(0)), F.coalesce(F.max("_batch"), F.lit(newest))).first()
+        count, size, newest = count + found[0], size + found[1], found[2]
+    return TableFiles(count, size, newest)
 
 
-def combine_small_files(spark: SparkSession, path: str) -> bool:
+def combine_small_files(spark: SparkSession, path: str, found: TableFiles | None = None) -> bool:
     """Copy a per-batch table into few large files; return whether that was needed.
 
     No row and no batch folder changes, so streams that write and read the
-    table go on where they were.
+    table go on where they were.  ``found`` are its :func:`table_files`, where
+    they are known already.
     """
-    files, size = table_files(spark, path)
+    files, size, reached = table_files(spark, path) if found is None else found
     if files <= 1 + size // SMALL_FILE_BYTES:
         return False
-    parts, copied = _parts(spark, path)
-    reached = parts[-1].agg(F.max(BATCH_COLUMN)).first()[0]
-    reached = copied if reached is None else reached
+    parts, _ = _parts(spark, path)
     # Batches that a running stream adds meanwhile belong to the next copy.
     parts[-1] = parts[-1].where(F.col(BATCH_COLUMN) <= reached)
     rows = reduce(DataFrame.unionByName, [part.drop(BATCH_COLUMN) for part in parts])

@@ -134,14 +134,14 @@ def compact_tables(spark: SparkSession, layout: LakehouseLayout) -> DataFrame:
     report = []
     for name, stored in APPENDED.items():
         path = layout.table(stored)
-        before, (files_before, _) = table_rows(spark, layout, stored), table_files(spark, path)
-        combine_small_files(spark, path)
-        files_after, bytes_after = table_files(spark, path)
+        before, found = table_rows(spark, layout, stored), table_files(spark, path)
+        combined = combine_small_files(spark, path, found)
+        left = table_files(spark, path) if combined else found
         report.append(
             compare_rows(before, table_rows(spark, layout, stored)).select(
                 F.lit(name).alias("table_name"), F.col("rows_after").alias("row_count"), "rows_changed",
                 *[F.lit(n).cast("bigint").alias(c) for c, n in
-                  (("files_before", files_before), ("files_after", files_after), ("bytes_after", bytes_after))],
+                  (("files_before", found.files), ("files_after", left.files), ("bytes_after", left.size))],
             )
         )
     return reduce(DataFrame.unionByName, report)

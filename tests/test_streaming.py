@@ -258,7 +258,7 @@ def test_history_derives_only_changed_buckets(spark):
     assert got == {f"k{i}": [5] for i in range(100)} | {"k3": [2, 5]}
 
 
-def test_small_files_are_combined_without_changing_a_row(spark):
+def test_small_files_are_combined_without_changing_a_row(spark, monkeypatch):
     path = f"{new_run_dir(spark, 'test-combine')}/t"
 
     def rows():
@@ -266,8 +266,12 @@ def test_small_files_are_combined_without_changing_a_row(spark):
 
     for batch in range(30):
         write_batch(spark.range(batch, batch + 2).selectExpr("id AS n").coalesce(1), path, batch)
-    before = rows()
-    assert combine_small_files(spark, path) and not combine_small_files(spark, path)
+    before, found = rows(), table_files(spark, path)
+    assert found.newest == 29
+    with monkeypatch.context() as patch:  # known files aren't looked up again
+        patch.setattr("fareway.streaming.appended.table_files", None)
+        assert combine_small_files(spark, path, found)
+    assert not combine_small_files(spark, path) and table_files(spark, path).newest == 29
     assert rows() == before and table_files(spark, path)[0] == 1
     for batch in (30, 31):
         write_batch(spark.range(1).selectExpr("id AS n").coalesce(1), path, batch)
