weekly_lakehouse_runs: count only newly staged rows for each run's totals

Symptom: After every weekly run all staged and quarantined rows of all earlier runs were counted again, so this work grew with the square of the number of weeks.
Evidence: The staged rows were read twice for it, once for each source. In five runs over the sf0.01 tables the totals read 13,314 rows, 4,189 of them after the last run.
Fix: Stored totals note the micro-batch that they reach. The next run reads only later micro-batches, once for both sources, and adds their rows.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2922 -> 2727 s, shuffle 1.61 -> 1.54 GB, spill 0.00 -> 0.00 GB, read 10.14 -> 8.07 GB, longest task 32 -> 14 s, peak JVM execution memory of a task 206 -> 206 MB; at 6 GB of input CPU 10817 -> 7447 s, shuffle 10.76 -> 10.38 GB, spill 0.00 -> 0.00 GB, read 58.04 -> 46.04 GB, longest task 81 -> 29 s, peak JVM execution memory of a task 344 -> 344 MB; with hot keys, at 1 GB of input CPU 3317 -> 2448 s, shuffle 1.60 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 10.13 -> 8.05 GB, longest task 33 -> 10 s, peak JVM execution memory of a task 206 -> 206 MB.

@@ -48,8 +48,10 @@ def _parts(spark: SparkSession, path: str) -> tuple[list[DataFrame], int]:
     return [spark.read.parquet(f"{path}-combined/{copy.folder}"), batches.where(F.col(BATCH_COLUMN) > copy.reached)], copy.reached
 
 
-def read_table_rows(spark: SparkSession, path: str) -> DataFrame:
-    """All rows of a per-batch table."""
+def read_table_rows(spark: SparkSession, path: str, since: int | None = None) -> DataFrame:
+    """All rows of a per-batch table, or only those of the batches after ``since``."""
+    if since is not None:
+        return spark.read.parquet(path).where(F.col(BATCH_COLUMN) > since).drop(BATCH_COLUMN)
     return reduce(DataFrame.unionByName, [part.drop(BATCH_COLUMN) for part in _parts(spark, path)[0]])
 
 

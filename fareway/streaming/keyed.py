@@ -44,10 +44,10 @@ def read_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
     return spark.read.parquet(batch_folder(path, batch_id))
 
 
-def read_if_there(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_there(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """A Parquet folder, or None where there is none."""
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             return None

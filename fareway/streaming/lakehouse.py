@@ -477,10 +477,10 @@ def run_lakehouse(
     run_model(spark, inputs, layout, tables)
 
 
-def table_rows(spark: SparkSession, layout: LakehouseLayout, name: str) -> DataFrame:
-    """A lakehouse table with its published columns."""
+def table_rows(spark: SparkSession, layout: LakehouseLayout, name: str, since: int | None = None) -> DataFrame:
+    """A lakehouse table with its published columns; of an append-only one, all rows or those after micro-batch ``since``."""
     if name not in MAINTAINED:
-        rows = read_table_rows(spark, layout.table(name))
+        rows = read_table_rows(spark, layout.table(name), since)
         return rows.select(*QUARANTINE_COLUMNS) if name == "quarantine" else rows
     table = MAINTAINED[name]
     df = read_snapshot(spark, layout.table(name), table.reduce if table.keep_versions else None)

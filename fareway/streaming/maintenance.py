@@ -12,11 +12,11 @@ from fareway.functions.timeparts import utc_date
 from fareway.operators.relational import row_digest
 from fareway.plans import model
 from fareway.plans.quality import PAYLOAD_QUARANTINE_SQL
-from fareway.plans.staging import STAGE_RIDES_SQL
+from fareway.plans.staging import SOURCE_BACKFILL, SOURCE_LIVE, STAGE_RIDES_SQL
 from fareway.plans.tables import refresh_lookups_into
 from fareway.schemas import LOOKUP_TABLES
 from fareway.streaming.appended import combine_small_files, table_files
-from fareway.streaming.keyed import COMPRESSION
+from fareway.streaming.keyed import COMPRESSION, read_if_there, read_note
 from fareway.streaming.lakehouse import (
     LANDED, Inputs, LakehouseLayout, reset_derived, run_lakehouse, run_model, table_rows, use_derived,
 )
@@ -76,19 +76,30 @@ def rebuild_derived_tables(spark: SparkSession, root: str) -> DataFrame:
     return rebuild_derived(spark, inputs, layout)[1]
 
 
-def run_totals(spark: SparkSession, layout: LakehouseLayout) -> DataFrame:
-    """The rows that a lakehouse holds so far, by measure."""
-    staged = table_rows(spark, layout, "stg_rides")
-    counted = {
-        "backfill_rows": staged.where("source = 'backfill'"),
-        "live_rows": staged.where("source = 'live'"),
-        "new_rides": table_rows(spark, layout, "fact_rides"),
-        "new_passengers": table_rows(spark, layout, "dim_passengers"),
-        "new_drivers": table_rows(spark, layout, "dim_drivers"),
-        "quarantined": table_rows(spark, layout, "quarantine"),
+def run_totals(spark: SparkSession, layout: LakehouseLayout, earlier: DataFrame | None = None) -> DataFrame:
+    """The rows that a lakehouse holds so far, by measure, and the micro-batch that these totals reach.
+
+    Staged and quarantined rows are only ever added, so with the totals of
+    ``earlier`` runs only the rows of later micro-batches are counted.
+    """
+    known = [] if earlier is None else earlier.where("reached is not null").collect()  # a row per run and measure
+    since = max((r.reached for r in known), default=None)
+    before = {r.measure: r.total for r in known if r.reached == since}
+    staged = table_rows(spark, layout, "stg_rides", since)
+    added = {
+        "backfill_rows": F.count_if(F.col("source") == SOURCE_BACKFILL),
+        "live_rows": F.count_if(F.col("source") == SOURCE_LIVE),
     }
-    one = F.count(F.lit(1)).alias("total")
-    return reduce(DataFrame.unionByName, [df.agg(one).withColumn("measure", F.lit(m)) for m, df in counted.items()])
+    everything = F.count(F.lit(1))
+    gold = {"new_rides": "fact_rides", "new_passengers": "dim_passengers", "new_drivers": "dim_drivers"}
+    totals = [
+        staged.agg(*[(n + F.lit(before.get(m, 0))).alias(m) for m, n in added.items()]),
+        table_rows(spark, layout, "quarantine", since).agg((everything + F.lit(before.get("quarantined", 0))).alias("quarantined")),
+        *[table_rows(spark, layout, name).agg(everything.alias(m)) for m, name in gold.items()],
+    ]
+    reached = F.lit(read_note(spark, layout.table("dim_passengers")).reached).cast("bigint")
+    by_measure = [t.unpivot([], t.columns, "measure", "total") for t in totals]
+    return reduce(DataFrame.unionByName, by_measure).withColumn("reached", reached)
 
 
 def run_weekly(
@@ -165,7 +176,12 @@ def weekly_report(runs: DataFrame) -> DataFrame:
 
 def keep_totals(spark: SparkSession, folder: str) -> Callable[[LakehouseLayout, str], None]:
     """A step after each weekly run that stores the lakehouse's totals in ``folder``."""
-    return lambda layout, week: run_totals(spark, layout).write.parquet(f"{folder}/week={week}")
+
+    def keep(layout: LakehouseLayout, week: str) -> None:
+        earlier = read_if_there(spark, folder, "measure string, total bigint, reached bigint")
+        run_totals(spark, layout, earlier).write.parquet(f"{folder}/week={week}")
+
+    return keep
 
 
 def weekly_lakehouse_runs(spark: SparkSession, root: str) -> DataFrame:

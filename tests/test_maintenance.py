@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fareway.functions.payload import parse_ride_payloads
 from fareway.plans import checks, model, staging
-from fareway.streaming import lakehouse, maintenance, publishing
+from fareway.streaming import keyed, lakehouse, maintenance, publishing
 from fareway.streaming.lakehouse import GOLD_TABLES, KEYED_FACT_TABLES, Inputs, LakehouseLayout
 from fareway.workspace import new_run_dir
 from tests.support import assert_same_rows, duck_connection
@@ -45,6 +45,21 @@ def test_weekly_runs_add_up_to_one_run(spark, root, odd_root, which):
     assert all(r.files_before == r.files_after <= 1 + r.bytes_after // 67108864 for r in report)
 
 
+def test_totals_count_only_rows_of_later_batches(spark, root):
+    layout = LakehouseLayout(new_run_dir(spark, "test-totals"))
+    lakehouse.run_lakehouse(spark, Inputs.from_folder(root), layout, ["quarantine", "fact_rides", "dim_passengers", "dim_drivers"])
+    first = maintenance.run_totals(spark, layout)
+    want = {r.measure: r.total for r in first.collect()}
+    staged = lakehouse.table_rows(spark, layout, "stg_rides")
+    assert want["backfill_rows"] + want["live_rows"] == staged.count() and min(want.values()) > 0
+
+    rows = keyed.read_batch(spark, layout.table("stg_rides"), 0).where("source = 'live'").limit(3)
+    keyed.write_batch(rows, layout.table("stg_rides"), 1)
+    again = maintenance.run_totals(spark, layout, first)
+    assert {r.measure: r.total for r in again.collect()} == want | {"live_rows": want["live_rows"] + 3}
+    assert "(batch_id" in again._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rebuild_restores_damaged_tables(spark, root):
     inputs, folder = Inputs.from_folder(root), new_run_dir(spark, "test-rebuild")
     layout = LakehouseLayout(folder)
